@@ -66,6 +66,20 @@ def fit(examples: DataFrame, learner: Learner) -> LinearModel | None:
     return learner.fit_each(Blocks.of(examples), {0: [0]}).get(0)
 
 
+def solve_positive(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system by its Cholesky factor.
+
+    ``np.linalg.solve`` is avoided on purpose. The threaded LU of OpenBLAS 0.3.30, which NumPy 2.3 ships, deadlocks
+    in a process that has forked, and starting Spark forks.
+    """
+    lower, solution = np.linalg.cholesky(matrix), right.astype(float)
+    for row in range(len(lower)):
+        solution[row] = (solution[row] - lower[row, :row] @ solution[:row]) / lower[row, row]
+    for row in reversed(range(len(lower))):
+        solution[row] = (solution[row] - lower[row + 1 :, row] @ solution[row + 1 :]) / lower[row, row]
+    return solution
+
+
 def decide(scores: np.ndarray, classes: tuple[int, ...] | None) -> np.ndarray:
     """The classes that ``scores`` stand for. The first axis runs over the rows of a model's weights."""
     if classes is None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from courtform.models.blocks import Block, Blocks
-from courtform.models.linear import LinearModel
+from courtform.models.linear import LinearModel, solve_positive
 from courtform.models.moments import Moments, moments_by_part, pooled
 from courtform.models.ridge import Ridge
 
@@ -71,7 +71,7 @@ class _Descent:
             self.point = self.point + self.step
             return
         gradient = sums[1 : size + 1] + self.penalty * self.point
-        self.step = np.linalg.solve(sums[size + 1 :].reshape(size, size) + np.diag(self.penalty), gradient)
+        self.step = solve_positive(sums[size + 1 :].reshape(size, size) + np.diag(self.penalty), gradient)
         self.point, self.loss = self.point - self.step, loss
         self.done = gradient @ self.step / 2 < self.settings.tolerance * loss
 

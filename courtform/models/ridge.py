@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from courtform.models.blocks import Blocks
-from courtform.models.linear import LinearModel, decide
+from courtform.models.linear import LinearModel, decide, solve_positive
 from courtform.models.moments import CLASSES, Moments, moments_by_part, pooled
 
 
@@ -59,13 +59,13 @@ class NormalEquations:
         """The model on the features at positions ``used``, by default all. The others get weight 0."""
         used = list(range(len(names)) if used is None else used)
         weights = np.zeros_like(self.cross)
-        weights[used] = np.linalg.solve(self.gram[np.ix_(used, used)], self.cross[used])
+        weights[used] = solve_positive(self.gram[np.ix_(used, used)], self.cross[used])
         return LinearModel(names, weights.T, self.target_mean - self.feature_mean @ weights, self.classes)
 
     def extensions(self, chosen: Sequence[int]) -> "Extensions":
         """Every model that adds one feature to ``chosen``, by eliminating the chosen block once for all of them."""
         chosen = list(chosen)
-        solved = np.linalg.solve(self.gram[np.ix_(chosen, chosen)], np.hstack([self.gram[chosen], self.cross[chosen]]))
+        solved = solve_positive(self.gram[np.ix_(chosen, chosen)], np.hstack([self.gram[chosen], self.cross[chosen]]))
         explained, weights = np.hsplit(solved, [len(self.gram)])
         novelty = self.gram.diagonal() - (self.gram[chosen] * explained).sum(axis=0)
         novelty[chosen] = np.inf

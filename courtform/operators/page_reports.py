@@ -22,7 +22,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     """Per season, table kind and stat: how many tables have it or lack it, and in which columns it stands."""
     tables = stat_tables(with_calendar(game_pages(pages))).where(F.isnotnull("season"))
     headers = tables.select("season", "kind", F.col("columns.stat").alias("stats"))
-    layouts = headers.groupBy("season", "kind", "stats").agg(F.count("*").alias("n"))
+    layouts = headers.groupBy("season", "kind", "stats").agg(F.count("*").alias("n")).where(F.exists("stats", F.isnotnull))
     # Position 0 stands for the table itself, so one aggregate counts both the tables and each stat's tables.
     places = layouts.select("*", F.posexplode(F.array_prepend("stats", F.lit(""))).alias("col_idx", "stat"))
     is_first = F.array_position("stats", F.col("stat")) == F.col("col_idx")

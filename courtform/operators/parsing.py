@@ -111,7 +111,7 @@ def conform(pages: DataFrame, stats: Sequence[str]) -> DataFrame:
     sides = team_summaries(pages).withColumn("present", F.col("summary.stat"))
     in_list_order = F.transform(listed, lambda stat: F.get("summary", _index_of(F.col("present"), stat)))
     sides = sides.withColumns({"missing": F.array_except(listed, "present"), "summary": in_list_order})
-    return sides.where(F.lit(bool(stats))).select(
+    return sides.where(F.size("present") > 0 if stats else F.lit(False)).select(
         "game_id",
         "team",
         "missing",
