@@ -1,6 +1,7 @@
-"""The crawl's jobs: list the pages to fetch, and store what has been fetched.
+"""The crawl's jobs: list the pages to fetch, fetch them, and store what has been fetched.
 
-Under its folder a crawl keeps ``pages``, the store; ``frontier``, the fetcher's to-do list; and ``failed_schedules``.
+Under its folder a crawl keeps ``frontier``, its to-do list; ``fetch_log``; ``pages``, the store; and
+``failed_schedules``.
 """
 
 import logging
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.functions.urls import HOST
-from courtform.layout import BOX_SCORE, SCHEDULE
+from courtform.layout import BOX_SCORE, INDEX, SCHEDULE
 from courtform.operators.fetches import earliest, never_loaded, with_fragment
 from courtform.operators.links import SEASONS, frontier, not_stored, seeds
 from courtform.runtime import cached
 from courtform.sources.tables import Table, publish
+from courtform.sources.web import Fetcher
 
 STORED_KINDS = (SCHEDULE, BOX_SCORE)
 
@@ -59,5 +61,23 @@ def discover(
     return publish(frontier(seeds(leagues, seasons, host), log, store, host), f"{folder}/frontier")
 
 
+def fetch(wanted: DataFrame, folder: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
+    """Download the ``wanted`` URLs, append every attempt to the fetch log, and return the whole log."""
+    log = Table(wanted.sparkSession, f"{folder}/fetch_log")
+    log.append(fetcher.attempts(wanted))
+    return log.read()
+
+
+def crawl_site(
+    leagues: DataFrame, folder: str, seasons: Sequence[int] = SEASONS, host: str = HOST, fetcher: Fetcher = Fetcher()
+) -> None:
+    """Walk the site once: fetch the season indexes, then the schedules not yet stored, then their box scores."""
+    log = fetch(seeds(leagues, seasons, host).withColumn("kind", F.lit(INDEX)), folder, fetcher)
+    for kind in STORED_KINDS:
+        pending = discover(leagues, log, read_store(leagues.sparkSession, folder), folder, seasons, host)
+        log = fetch(pending.where(F.col("kind") == kind), folder, fetcher)
+        collect_pages(log, folder)
+
+
 def _store(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/pages", partition_by=["kind"])

@@ -1,6 +1,6 @@
 """Ready-made questions about a dataset. Each takes ``(spark, dataset)`` and returns a DataFrame.
 
 A dataset is a folder with the tables that the README describes. Queries that run a job let it write into a new
-folder under ``spark.checkpoint.dir``. Where SQL can state a result, ``sql/`` holds it in DuckDB's dialect, as an
+folder under ``spark.checkpoint.dir``. Where SQL can state a result, the ``*_sql`` modules hold it, as an
 independent definition that the tests compare with.
 """

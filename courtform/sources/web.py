@@ -1,9 +1,11 @@
-"""Downloading pages. Spark deals the URLs out to a fixed number of connections, and every attempt becomes a log row."""
+"""Downloading pages. Spark deals the URLs out to a set number of connections, and each attempt becomes a log row."""
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import batched
 from typing import Any
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -13,13 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Seconds to wait before the first, second and third attempt at a URL.
-WAITS = (3, 6, 9)
 TIMEOUT_SECONDS = 30
 
 # Takes a request, which is a frontier row plus ``attempt``, and gives the page, or None after a timeout.
 Download = Callable[[Mapping[str, Any]], str | None]
 
+_ATTEMPTS_PER_BATCH = 100
 _ATTEMPTS = pa.schema(
     [
         ("kind", pa.string()),
@@ -44,27 +45,36 @@ def http_get(request: Mapping[str, Any]) -> str | None:
         return None
 
 
-def fetch_pages(
-    frontier: DataFrame,
-    connections: int = 1,
-    download: Download = http_get,
-    wait: Callable[[float], None] = time.sleep,
-) -> DataFrame:
-    """Fetch-log rows for trying each URL until it answers or the attempts run out.
+@dataclass(frozen=True)
+class Fetcher:
+    """How the site is approached. It sees at most ``connections`` requests at a time, each after a pause.
 
-    The site sees at most ``connections`` requests at a time, each after its wait. Every action on the result
-    downloads again, so write it once and read it from there.
+    ``waits`` holds the seconds to pause before each attempt at a URL, and so also sets the number of attempts.
     """
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in (page for batch in batches for page in batch.to_pylist()):
-            for attempt, seconds in enumerate(WAITS, start=1):
-                wait(seconds)
-                request = {**page, "attempt": attempt}
-                html = download(request)
-                yield pa.RecordBatch.from_pylist([{**request, "fetched_at": datetime.now(UTC), "html": html}], _ATTEMPTS)
-                if html is not None:
-                    break
+    connections: int = 1
+    waits: Sequence[float] = (3, 6, 9)
+    download: Download = http_get
+    pause: Callable[[float], None] = time.sleep
 
-    attempts = frontier.repartition(connections, "url").mapInArrow(fetch, from_arrow_schema(_ATTEMPTS))
-    return attempts.select(F.xxhash64("kind", "url", "attempt", "fetched_at").alias("fetch_id"), "*")
+    def attempts(self, wanted: DataFrame) -> DataFrame:
+        """Fetch-log rows for trying each ``kind`` and ``url`` until it answers or the attempts run out.
+
+        Every action on the result downloads again, so write it once and read it from there.
+        """
+        log = wanted.repartition(self.connections, "url").mapInArrow(self._work_through, from_arrow_schema(_ATTEMPTS))
+        return log.select(F.xxhash64("kind", "url", "attempt", "fetched_at").alias("fetch_id"), "*")
+
+    def _work_through(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempts = (attempt for batch in batches for page in batch.to_pylist() for attempt in self._try(page))
+        for some in batched(attempts, _ATTEMPTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), _ATTEMPTS)
+
+    def _try(self, page: dict) -> Iterator[dict]:
+        for attempt, seconds in enumerate(self.waits, start=1):
+            self.pause(seconds)
+            request = {**page, "attempt": attempt}
+            html = self.download(request)
+            yield {**request, "fetched_at": datetime.now(UTC), "html": html}
+            if html is not None:
+                return
