@@ -7,6 +7,7 @@ It knows nothing about box scores: what the cells mean is worked out natively, i
 import re
 from collections import Counter
 from collections.abc import Collection
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -20,11 +21,16 @@ from courtform.functions.markup import ATTRIBUTES, OPAQUE, PAGE_END
 _COLUMN = pa.struct([("header", pa.string()), ("cells", pa.list_(pa.string()))])
 _TABLES = pa.list_(pa.struct([("table_id", pa.string()), ("columns", pa.list_(_COLUMN))]))
 
-# Most of a page is cells that need no cleaning. A run of them is one token, which saves nine tenths of the loop.
-_PLAIN_CELLS = r"(?-i:(?:<td>[\w.,:%+-]*+</td>)++|(?:<th>[\w.,:%+-]*+</th>)++)"
+# Most of a page is cells that need no cleaning. A run of them is one token, and so is a whole row of them with its
+# label, which spares the loop below nine tags in ten.
+_PLAIN_TD, _PLAIN_TH = (rf"(?-i:<{tag}>[\w.,:%+-]*+</{tag}>)++" for tag in ("td", "th"))
 _TOKEN = re.compile(
-    rf"([^<]*+(?:<(?![a-z!?/])[^<]*+)*+)"
-    rf"(?:({_PLAIN_CELLS})|<(?:{OPAQUE})|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>?|<[^>]*+>?|{PAGE_END})",
+    rf"(?P<text>[^<]*+(?:<(?![a-z!?/])[^<]*+)*+)"
+    rf"(?:<tr><th>(?P<label>[^<]*+)</th>(?P<row>{_PLAIN_TD})</tr>"
+    rf"|(?P<run>{_PLAIN_TD}|{_PLAIN_TH})"
+    rf"|<(?:{OPAQUE})"
+    rf"|<(?P<is_end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})>?"
+    rf"|<[^>]*+>?|{PAGE_END})",
     FLAGS,
 )
 
@@ -50,11 +56,11 @@ def html_tables(html: Column, skipped_row_classes: Collection[str] = ()) -> Colu
     return F.arrow_udf(read, from_arrow_type(_TABLES)).asNondeterministic()(html)
 
 
+@dataclass(slots=True)
 class _Row:
-    def __init__(self) -> None:
-        self.texts: list[str] = []
-        self.spans: dict[int, tuple[int, int]] = {}
-        self.has_data = False
+    texts: list[str]
+    has_data: bool = False
+    spans: dict[int, tuple[int, int]] = field(default_factory=dict)
 
 
 class _Table:
@@ -66,12 +72,20 @@ class _Table:
 
     def row_for(self, tag: str) -> _Row:
         if self.row is None:
-            self.row = _Row()
+            self.row = _Row([])
             self.sections[self.section].append(self.row)
         if tag == "td":
             self.row.has_data = True
         return self.row
 
+    def add_row(self, label: str, run: str) -> None:
+        self.close(_LEVEL["tr"])
+        self.sections[self.section].append(_Row([_clean(label), *_texts_of(run)], has_data=True))
+
+    def add_cells(self, run: str) -> None:
+        self.close(_LEVEL["td"])
+        self.row_for(run[1:3]).texts += _texts_of(run)
+
     def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in self.sections:
             self.section = tag
@@ -84,7 +98,7 @@ class _Table:
 
     def close(self, level: int) -> None:
         if self.cell is not None:
-            self.row.texts.append(" ".join(unescape("".join(self.cell)).split()))
+            self.row.texts.append(_clean("".join(self.cell)))
             self.cell = None
         if level >= _LEVEL["tr"]:
             self.row = None
@@ -108,16 +122,17 @@ def _read_tables(page: str, skipped_rows: frozenset[str]) -> list[tuple[str, lis
     at = 0
     while at < len(page):
         token = _TOKEN.match(page, at)
-        text, plain_cells, is_end, tag, source = token.groups("")
+        text, label, row, run, is_end, tag, source = token.groups("")
         at, tag = token.end(), tag.lower()
         if text:
-            for table in nest:
-                if table.cell is not None:
-                    table.cell.append(text)
-        if nest and plain_cells:
-            cell_tag = plain_cells[1:3]
-            nest[-1].close(_LEVEL[cell_tag])
-            nest[-1].row_for(cell_tag).texts += plain_cells[4:-5].split(f"</{cell_tag}><{cell_tag}>")
+            _add_text(nest, text)
+        if nest and (row or run):
+            if row:
+                nest[-1].add_row(label, row)
+            else:
+                nest[-1].add_cells(run)
+            if len(nest) > 1:
+                _add_text(nest, label + "".join(_texts_of(row or run)))
         elif nest and tag == "table":
             if is_end or nest[-1].cell is None:
                 nest.pop()
@@ -136,6 +151,13 @@ def _read_tables(page: str, skipped_rows: frozenset[str]) -> list[tuple[str, lis
     return [(table_id, columns) for table_id, table in by_id.items() if table_id and (columns := table.columns())]
 
 
+def _add_text(nest: list[_Table], text: str) -> None:
+    """Text belongs to every open cell, those of enclosing tables included."""
+    for table in nest:
+        if table.cell is not None:
+            table.cell.append(text)
+
+
 def _is_removed(tag: str, attributes: dict[str, str], skipped_rows: frozenset[str]) -> bool:
     if tag == "tr" and not skipped_rows.isdisjoint(attributes.get("class", "").split()):
         return True
@@ -148,23 +170,33 @@ def _skip_element(page: str, name: str, start: int) -> int:
         return start
     level, inside = _LEVEL.get(name, 0), Counter()
     for token in _TOKEN.finditer(page, start):
-        _, plain_cells, is_end, tag, _ = token.groups("")
-        tag = tag.lower() or plain_cells[1:3]
-        if not is_end:
+        tag = "tr" if token["row"] else "td" if token["run"] else (token["tag"] or "").lower()
+        if inside["table"] and tag != "table":
+            continue
+        if not token["is_end"]:
             ends_part = level <= _LEVEL.get(tag, -1) < _LEVEL["table"]
-            ends_item = tag in _ENDED_BY.get(name, ()) and not inside["ul"] + inside["ol"]
-            if (ends_part or ends_item) and not inside["table"]:
-                return token.end(1)
-            inside[tag] += not plain_cells
+            ends_item = tag in _ENDED_BY.get(name, ()) and not (inside["ul"] or inside["ol"])
+            if ends_part or ends_item:
+                return token.end("text")
+            inside[tag] += bool(token["tag"])
         elif inside[tag]:
             inside[tag] -= 1
         elif tag == name:
             return token.end()
         elif _LEVEL.get(tag, 0) >= level:
-            return token.end(1)
+            return token.end("text")
     return len(page)
 
 
+def _clean(text: str) -> str:
+    return " ".join(unescape(text).split())
+
+
+def _texts_of(run: str) -> list[str]:
+    tag = run[1:3]
+    return run[4:-5].split(f"</{tag}><{tag}>")
+
+
 def _span(attributes: dict[str, str], name: str) -> int:
     digits = re.match(r"\s*0*([1-9][0-9]{0,8})", attributes.get(name, ""))
     return min(int(digits[1]), _MAX_SPAN[name]) if digits else 1

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -12,16 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from courtform.functions.vectors import names_of, to_matrix
-from courtform.runtime import cached, task_count
+from courtform.runtime import cached, session_setting, task_count
 
-# Small enough for a block and its scores to stay in the processor's cache.
-BLOCK_ROWS = 256
-# The most partial results that any one task has to merge for one key.
+# A stored block is small enough to stay in the processor's cache along with its scores.
+STORED_BLOCK_ROWS = 256
+# A kernel that makes a whole matrix of each block gets larger ones, so that merging does not outweigh computing.
+SUMMED_BLOCK_ROWS = 4096
+# The most partial results of one key that are ever merged in one place.
 MERGE_FAN_IN = 256
+# Batches of this size reuse their buffers, which makes a pass twice as fast as with Spark's default of 64 MB.
+_ARROW_BATCH_SIZE = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
 
 _BLOCKS = pa.schema([("part", pa.int32()), ("features", pa.binary()), ("target", pa.binary())])
 _PARTIALS = pa.schema([("key", pa.int32()), ("numbers", pa.binary())])
-_COUNTS = pa.schema([("key", pa.int32()), ("counts", pa.list_(pa.int64()))])
 
 
 class Block(NamedTuple):
@@ -32,6 +36,7 @@ class Block(NamedTuple):
     target: np.ndarray
 
 
+Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
 Kernel = Callable[[Block], Iterable[tuple[int, np.ndarray]]]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -57,10 +62,8 @@ class Blocks:
         read = self._reader()
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in read(batches):
-                spans = [slice(at, at + BLOCK_ROWS) for at in range(0, len(block.target), BLOCK_ROWS)]
-                rows = [(block.part, block.features[span].tobytes(), block.target[span].tobytes()) for span in spans]
-                yield pa.record_batch(list(zip(*rows)), _BLOCKS)
+            for part, features, target in _in_blocks_of(STORED_BLOCK_ROWS, read(batches)):
+                yield pa.record_batch([[part], [features.tobytes()], [target.tobytes()]], _BLOCKS)
 
         with cached(self.table.mapInArrow(pack, from_arrow_schema(_BLOCKS))) as table:
             yield Blocks(table, self.names, dense=True)
@@ -70,40 +73,39 @@ class Blocks:
         return Blocks(self.table.where(F.col("part").isin(sorted(parts))), self.names, self.dense)
 
     def total(self, kernel: Kernel, merge: Merge = np.add) -> dict[int, np.ndarray]:
-        """Merge the flat float arrays that ``kernel`` yields, by key: first in each task, then in a tree of tasks."""
+        """Merge by key the large flat arrays, such as matrices, that ``kernel`` yields. One per key is collected."""
         read = self._reader()
+        return self._reduce(lambda batches: _in_blocks_of(SUMMED_BLOCK_ROWS, read(batches)), kernel, merge, collected=1)
 
-        def encode(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch([[key], [numbers.tobytes()]], _PARTIALS) for key, numbers in totals.items())
+    def count(self, kernel: Kernel) -> dict[int, np.ndarray]:
+        """Add up by key the short arrays of counts that ``kernel`` yields."""
+        totals = self._reduce(self._reader(), kernel, np.add, collected=MERGE_FAN_IN)
+        return {key: counts.astype(np.int64) for key, counts in totals.items()}
+
+    def _reduce(self, read: Reader, kernel: Kernel, merge: Merge, collected: int) -> dict[int, np.ndarray]:
+        """Merge within each task, then in a tree of tasks until at most ``collected`` results per key are left."""
+
+        def encode(items: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            for key, numbers in _merged(items, merge).items():
+                yield pa.record_batch([[key], [numbers.astype(float).tobytes()]], _PARTIALS)
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return encode(_merged((item for block in read(batches) for item in kernel(block)), merge))
+            return encode(item for block in read(batches) for item in kernel(block))
 
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return encode(_merged((item for batch in batches for item in _decode_partials(batch)), merge))
+            return encode((row["key"], np.frombuffer(row["numbers"])) for batch in batches for row in batch.to_pylist())
 
-        tasks = task_count(self.table.sparkSession)
+        spark = self.table.sparkSession
+        tasks = task_count(spark)
         partials = self.table.coalesce(tasks).mapInArrow(summarise, from_arrow_schema(_PARTIALS))
-        while tasks > 1:
-            tasks = -(-tasks // MERGE_FAN_IN)
+        while tasks > collected:
+            tasks = ceil(tasks / MERGE_FAN_IN)
             grouped = partials.withColumn("branch", F.spark_partition_id() % tasks).repartition("key", "branch")
             partials = grouped.drop("branch").mapInArrow(combine, from_arrow_schema(_PARTIALS))
-        return dict(_decode_partials(partials.toArrow()))
-
-    def count(self, kernel: Kernel) -> dict[int, np.ndarray]:
-        """Add up the integer arrays that ``kernel`` yields, by key."""
-        read = self._reader()
+        with session_setting(spark, *_ARROW_BATCH_SIZE):
+            return _merged(((key, np.frombuffer(numbers)) for key, numbers in partials.collect()), merge)
 
-        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = _merged((item for block in read(batches) for item in kernel(block)), np.add)
-            yield pa.record_batch([list(totals), list(totals.values())], _COUNTS)
-
-        partials = self.table.mapInArrow(summarise, from_arrow_schema(_COUNTS))
-        sums = partials.selectExpr("key", "posexplode(counts) AS (pos, n)").groupBy("key", "pos").sum("n")
-        key, _, total = np.array(sorted(sums.collect()), dtype=np.int64).reshape(-1, 3).T
-        return {int(one): total[key == one] for one in np.unique(key)}
-
-    def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]:
+    def _reader(self) -> Reader:
         width, read_batch = len(self.names), _dense_blocks if self.dense else _blocks_of_rows
         return lambda batches: (block for batch in batches for block in read_batch(batch, width))
 
@@ -120,9 +122,23 @@ def _dense_blocks(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
         yield Block(part.as_py(), np.frombuffer(features.as_buffer()).reshape(len(labels), width), labels)
 
 
-def _decode_partials(partials: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    for key, numbers in zip(partials["key"], partials["numbers"], strict=True):
-        yield key.as_py(), np.frombuffer(numbers.as_buffer())
+def _in_blocks_of(size: int, blocks: Iterable[Block]) -> Iterator[Block]:
+    """The same examples in blocks of ``size`` rows, apart from the last block of each part."""
+    waiting: dict[int, list[Block]] = {}
+    for block in blocks:
+        pieces = waiting.setdefault(block.part, [])
+        pieces.append(block)
+        if sum(len(piece.target) for piece in pieces) > size:
+            part, features, target = _joined(pieces)
+            *full, rest = (Block(part, features[at:][:size], target[at:][:size]) for at in range(0, len(target), size))
+            waiting[part] = [rest]
+            yield from full
+    yield from map(_joined, waiting.values())
+
+
+def _joined(pieces: list[Block]) -> Block:
+    parts, features, targets = zip(*pieces)
+    return Block(parts[0], np.concatenate(features), np.concatenate(targets))
 
 
 def _merged(items: Iterable[tuple[int, np.ndarray]], merge: Merge) -> dict[int, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -85,9 +86,10 @@ def decide(scores: np.ndarray, classes: tuple[int, ...] | None) -> np.ndarray:
     if classes is None:
         return (scores[0] > TIE).view(np.int8)
     good_enough = scores.max(axis=0) - TIE
-    decided = np.full(good_enough.shape, classes[-1], np.int8)
-    for index in reversed(range(len(classes) - 1)):
-        decided[scores[index] >= good_enough] = classes[index]
+    decided, passed_over = np.full(good_enough.shape, classes[0], np.int8), True
+    for score, (lower, higher) in zip(scores, pairwise(classes)):
+        passed_over = passed_over & (score < good_enough)
+        decided += passed_over.view(np.int8) * np.int8(higher - lower)
     return decided
 
 
@@ -102,7 +104,10 @@ def weights_frame(spark: SparkSession, model: LinearModel | None) -> DataFrame:
 
 
 def with_prediction(examples: DataFrame, model: LinearModel | None) -> DataFrame:
-    """Replace ``features`` by the highest ``score`` and the ``prediction``. Without a model there are no rows."""
+    """Replace ``features`` by the highest ``score`` and the ``prediction``, which are null if a feature is.
+
+    Without a model there are no rows.
+    """
     return with_prediction_by(examples, F.lit(0), {0: model} if model else {})
 
 
@@ -119,7 +124,7 @@ def with_prediction_by(examples: DataFrame, part: Column, models: Mapping[int, L
             chosen = part_of_row == key
             scores = model.scores(features[chosen])
             best[chosen], predictions[chosen] = scores.max(axis=0), decide(scores, model.classes)
-        return pa.StructArray.from_arrays([best, predictions], fields=list(_VERDICT))
+        return pa.StructArray.from_arrays([best, predictions], fields=list(_VERDICT), mask=pa.array(np.isnan(best)))
 
     verdict = F.arrow_udf(judge, from_arrow_type(_VERDICT))(part, "features")
     judged = examples.where(part.isin(list(models))).withColumn("verdict", verdict)

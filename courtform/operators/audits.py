@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.functions.vectors import names_of
 from courtform.layout import GAME_KEY
 from courtform.operators.matchups import next_opponent, schedule_ahead, with_next_opponent
-from courtform.operators.scaling import measure_at_pos, measure_values
+from courtform.operators.scaling import measure_at_pos
 from courtform.operators.team_games import vector_of
 from courtform.operators.timeline import FORM_GAMES
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+# A KLL sketch of this size is exact up to as many values, and beyond them typically off in rank by under 0.04%.
+SKETCH_SIZE = 8192
 
 
 def mirror_problems(wide: DataFrame) -> DataFrame:
@@ -64,14 +67,15 @@ def mislabelled_matchups(games: DataFrame) -> DataFrame:
     )
 
 
-def season_quantiles(games: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """The median and tails of each measure's finite values per season, off in rank by at most one in ``accuracy``."""
-    values = measure_values(games.dropDuplicates(GAME_KEY), "season").where(F.col("value").isNotNull())
-    sketched = values.groupBy("season", "pos").agg(
-        F.count("*").alias("n_values"), F.percentile_approx("value", list(QUANTILES.values()), accuracy).alias("at")
-    )
-    quantiles = (F.get("at", index).alias(name) for index, name in enumerate(QUANTILES))
-    return sketched.select("season", measure_at_pos(games), "n_values", *quantiles)
+def season_quantiles(games: DataFrame) -> DataFrame:
+    """The count of each measure's finite values per season, and their median and tails from mergeable sketches."""
+    values = (f"measures[{pos}]" for pos in range(len(names_of(games, "measures"))))
+    sketches = (f"kll_sketch_agg_double(if(abs({value}) < double('inf'), {value}, NULL), {SKETCH_SIZE})" for value in values)
+    seasons = games.dropDuplicates(GAME_KEY).groupBy("season").agg(F.expr(f"array({', '.join(sketches)})").alias("all"))
+    count = F.kll_sketch_get_n_double("sketch")
+    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in QUANTILES.items())
+    measures = seasons.select("season", F.posexplode("all").alias("pos", "sketch")).where(count > 0)
+    return measures.select("season", measure_at_pos(games), count.alias("n_values"), *quantiles)
 
 
 def _same_day_games(games: DataFrame) -> DataFrame:

@@ -115,7 +115,12 @@ def stat_columns(table: Column) -> Column:
 
 def first_of_each_stat(columns: Column) -> Column:
     """Of the ``stat_columns`` that have a name, the first of each name."""
-    return F.filter(columns, lambda column, index: F.array_position(columns.stat, column.stat) == index + 1)
+
+    def firsts(stats: Column) -> Column:
+        return F.filter(columns, lambda column, index: F.array_position(stats, column.stat) == index + 1)
+
+    # Going through a one-element array makes Spark gather the names once, not once per column.
+    return F.flatten(F.transform(F.array(columns.stat), firsts))
 
 
 def team_total(cells: Column) -> Column:

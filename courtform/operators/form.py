@@ -12,7 +12,7 @@ from courtform.operators.timeline import (
     in_season,
     own_rows,
     team_timelines,
-    with_rolling_mean,
+    with_form,
 )
 
 
@@ -20,7 +20,7 @@ def rolling_form(games: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:
     """Every team-game with its ``game_no``, its unscaled ``form``, and ``since_game_id``, the oldest game in that form."""
     timelines = team_timelines(games.select("game_id", "team", "season", "date", "measures"), form_games)
     timelines = timelines.withColumn("since_game_id", F.lag("game_id", form_games - 1).over(in_season()))
-    return own_rows(with_rolling_mean(timelines, "measures", form_games)).drop("measures")
+    return own_rows(with_form(timelines, form_games))
 
 
 def latest_form(games: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:

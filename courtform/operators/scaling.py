@@ -3,7 +3,7 @@
 Fitting and applying are separate, so that ranges learnt from past seasons can be applied to a new one.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -37,13 +37,24 @@ class Scaling:
         return Scaling(self.names, [0.0] * len(self.names), [1.0] * len(self.names))
 
     def apply(self, games: DataFrame) -> DataFrame:
-        """Replace ``measures`` by ``features``. Values outside the fitted range are not clipped."""
-        scaled = F.transform(self._ranges(games), lambda known: (_filled(known.pos) - known.low) / known.span)
+        """Replace ``measures`` by ``features``. New rows are not clipped to the range, and keep unexpected gaps."""
+        scaled = F.transform(self._ranges(games), lambda known: (_filled(known) - known.low) / known.span)
         return games.select("*", named(scaled, "features", self.names)).drop("measures")
 
+    def for_matrices(self, measures: Sequence[str]) -> Callable[[np.ndarray], np.ndarray]:
+        """``apply`` for rows that are in NumPy already, where it costs next to nothing."""
+        positions = [measures.index(name) for name in self.names]
+        fillers, lows, spans = np.array(self._fillers, dtype=float), np.array(self.lows), self.spans
+
+        def scale(matrix: np.ndarray) -> np.ndarray:
+            values = matrix.take(positions, axis=1)
+            return (np.where(np.isfinite(values), values, fillers) - lows) / spans
+
+        return scale
+
     def count_outside(self, games: DataFrame) -> Column:
         """How many of a row's features lie outside the fitted range."""
-        return F.size(F.filter(self._ranges(games), lambda known: ~_filled(known.pos).between(known.low, known.high)))
+        return F.size(F.filter(self._ranges(games), lambda known: ~_filled(known).between(known.low, known.high)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per feature, for saving."""
@@ -56,32 +67,31 @@ class Scaling:
         rows = sorted(ranges, key=lambda row: row.pos)
         return cls([row.feature for row in rows], [row.min_value for row in rows], [row.max_value for row in rows])
 
-    def _ranges(self, games: DataFrame) -> Column:
-        measures = names_of(games, "measures")
-        ranges = [
-            {"pos": measures.index(name), "low": low, "high": high, "span": span}
-            for name, low, high, span in zip(self.names, self.lows, self.highs, self.spans.tolist(), strict=True)
-        ]
-        return constant(ranges, "struct<pos:int,low:double,high:double,span:double>")
-
+    @property
+    def _fillers(self) -> list[float | None]:
+        return [0.0 if name in ZERO_WHEN_BLANK else None for name in self.names]
 
-def measure_values(games: DataFrame, *by: str) -> DataFrame:
-    """The measures in long form, as ``pos`` and ``value``, with null for NaN and infinities."""
-    values = games.select(*by, F.posexplode("measures").alias("pos", "value"))
-    return values.withColumn("value", finite(F.col("value")))
+    def _ranges(self, games: DataFrame) -> Column:
+        positions = map(names_of(games, "measures").index, self.names)
+        fields = "pos", "filler", "low", "high", "span"
+        rows = zip(positions, self._fillers, self.lows, self.highs, self.spans.tolist(), strict=True)
+        return constant(
+            [dict(zip(fields, row)) for row in rows], "struct<pos:int,filler:double,low:double,high:double,span:double>"
+        )
 
 
 def measure_at_pos(games: DataFrame) -> Column:
-    """The name of the measure in a long-form row."""
+    """The name of the measure whose position is in column ``pos``."""
     return F.get(constant(names_of(games, "measures"), "string"), "pos").alias("measure")
 
 
 def profile(games: DataFrame, *by: str) -> DataFrame:
     """Per measure: its nulls as delivered, its range after filling, and whether it is complete enough to be kept."""
+    value = finite(F.col("value"))
     raw = (
-        measure_values(games, *by)
+        games.select(*by, F.posexplode_outer("measures").alias("pos", "value"))
         .groupBy(*by, "pos")
-        .agg((F.count("*") - F.count("value")).alias("n_null"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.count_if(value.isNull()).alias("n_null"), F.min(value).alias("low"), F.max(value).alias("high"))
         .select("*", measure_at_pos(games))
     )
     is_filled = F.col("measure").isin(*ZERO_WHEN_BLANK)
@@ -118,5 +128,5 @@ def fit_past_scalings(games: DataFrame) -> dict[int, Scaling]:
     return {season: Scaling.from_rows(group) for season, group in groupby(rows, key=lambda row: row.season)}
 
 
-def _filled(position: Column) -> Column:
-    return F.coalesce(finite(F.get("measures", position)), F.lit(0.0))
+def _filled(known: Column) -> Column:
+    return F.coalesce(finite(F.get("measures", known.pos)), known.filler)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from courtform.functions.vectors import from_matrix, names_of, to_matrix, vector_field
 from courtform.layout import GAME_KEY
 from courtform.operators.ordering import Cuts, find_cuts
+from courtform.operators.scaling import Scaling
 from courtform.runtime import lookup_side
 
 FORM_GAMES = 10
@@ -89,29 +90,41 @@ def with_next_game(timelines: DataFrame, columns: Sequence[str], form_games: int
     )
 
 
-def with_rolling_mean(timelines: DataFrame, column: str, form_games: int = FORM_GAMES) -> DataFrame:
-    """Add ``form``, the mean of a vector over the current game and those before it in the season.
+def with_form(timelines: DataFrame, form_games: int = FORM_GAMES, scaling: Scaling | None = None) -> DataFrame:
+    """Replace ``measures`` by ``form``, their mean over the current game and those before it in the season.
 
     ``form`` is null before game number ``form_games``, and an element is null unless all its values are finite.
+    With a ``scaling``, the mean is that of the scaled ``features``, which are returned too.
     Call this after the window steps: Spark does not know that the rows are still grouped afterwards.
     """
-    names = names_of(timelines, column)
+    measures = names_of(timelines, "measures")
+    scale = scaling.for_matrices(measures) if scaling else None
+    vectors = [vector_field(name, scaling.names) for name in ("features", "form")] if scaling else [vector_field("form", measures)]
 
     def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earlier = np.zeros((form_games - 1, len(names)))
+        earlier = None
         for batch in batches:
-            values = np.concatenate([earlier, to_matrix(batch[column], len(names))])
-            values[np.isinf(values)] = np.nan
-            total = values[: len(batch)].copy()
-            for step in range(1, form_games):
-                total += values[step : step + len(batch)]
-            earlier = values[len(batch) :]
-            warming_up = batch["game_no"].to_numpy() < form_games
-            yield batch.append_column("form", from_matrix(total / form_games, absent=warming_up))
+            values, rows = to_matrix(batch["measures"], len(measures)), batch.drop_columns("measures")
+            if scale:
+                values = scale(values)
+                rows = rows.append_column("features", from_matrix(values))
+            means, earlier = _trailing_means(values, earlier, form_games)
+            yield rows.append_column("form", from_matrix(means, absent=batch["game_no"].to_numpy() < form_games))
 
     # In this order the rows before a warmed-up game are its own season's, so a task needs no notion of groups.
     ordered = timelines.sortWithinPartitions("team", "slice", "season", *PLAYING_ORDER)
-    return ordered.mapInArrow(roll, StructType([*timelines.schema, vector_field("form", names)]))
+    return ordered.mapInArrow(roll, StructType([*timelines.drop("measures").schema, *vectors]))
+
+
+def _trailing_means(values: np.ndarray, earlier: np.ndarray | None, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of each row and those before it, and the rows that the next batch needs as its ``earlier`` ones."""
+    run = np.concatenate([np.zeros((length - 1, values.shape[1])) if earlier is None else earlier, values])
+    run[np.isinf(run)] = np.nan
+    total = run[: len(values)].copy()
+    for step in range(1, length):
+        total += run[step : step + len(values)]
+    total /= length
+    return total, run[len(values) :]
 
 
 def _cuts_in_long_histories(games: DataFrame) -> Cuts:

@@ -27,8 +27,11 @@ MAX_BROADCAST_ROWS = 500_000
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("courtform").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("courtform").config(map=SESSION_DEFAULTS)
+    if master:
+        # Faster than loopback TCP, but a cluster's temporary paths can be too long for such a socket.
+        builder = builder.master(master).config("spark.python.unix.domain.socket.enabled", master.startswith("local"))
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,6 +74,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the actions inside the block only."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session is set up to divide a large table among."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
