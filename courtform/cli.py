@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.functions.urls import HOST
-from courtform.layout import BOX_SCORE, STATS, team_game_schema
+from courtform.layout import BOX_SCORE
 from courtform.models.folds import FIRST_TESTED_SEASON
 from courtform.models.selection import FEATURES_TO_SELECT
 from courtform.operators.links import SEASONS, of_kind
+from courtform.operators.parsing import first_game_stats
 from courtform.operators.team_games import pack, unpack
 from courtform.operators.timeline import FORM_GAMES
 from courtform.plans import crawl, end_to_end, features, games, prediction
 from courtform.runtime import build_session
 from courtform.sources.games_csv import read_games_csv, write_games_csv
-from courtform.sources.legacy_csv import as_team_games, read_lines
+from courtform.sources.legacy_csv import first_file_stats, read_lines
 from courtform.sources.page_files import read_page_files
 from courtform.sources.tables import read_parquet
 from courtform.sources.web import Fetcher
@@ -29,6 +30,16 @@ Job = Callable[[SparkSession, argparse.Namespace], None]
 
 STREAMS = ("page-store", "frontier", "fetch-health", "games", "labels", "form", "predictions")
 
+_COMPACTABLE = {
+    "pages": crawl.pages_table,
+    "games": games.games_table,
+    "rolling_form": features.form_table,
+    "failed_fetches": crawl_streams.failures_table,
+    "live_frontier": crawl_streams.todo_table,
+    "fetch_health": crawl_streams.health_table,
+    "labels": game_streams.labels_table,
+    "current_form": game_streams.current_form_table,
+}
 _OPTIONS = {
     "--leagues": {"required": True, "help": "table of the leagues to crawl"},
     "--fetch-log": {"required": True, "help": "table of fetch attempts"},
@@ -40,7 +51,7 @@ _OPTIONS = {
     "--host": {"default": HOST, "help": "scheme and host of the site"},
     "--connections": {"type": int, "default": 1, "help": "requests that the site sees at a time"},
     "--waits": {"type": float, "nargs": "+", "default": Fetcher.waits, "help": "seconds to pause before each attempt"},
-    "--stats": {"nargs": "+", "default": STATS, "help": "stats that every box score must have, in column order"},
+    "--own-stats": {"action": "store_true", "help": "on the first run: take the stat list from the first game or file"},
     "--form-games": {"type": int, "default": FORM_GAMES, "help": "games that a team's form is taken over"},
     "--since": {"help": "refresh only what the rows loaded from this time on touch"},
     "--alpha": {"type": float, "default": 1.0, "help": "ridge penalty"},
@@ -52,9 +63,10 @@ _OPTIONS = {
     "table": {"choices": STREAMS, "help": "the table to keep current"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--season": {"type": int, "help": "season to predict, for 'predictions'"},
+    "name": {"choices": list(_COMPACTABLE), "help": "the table to compact"},
     "--every": {"help": "keep running at an interval such as '1 minute' (default: catch up and stop)"},
 }
-_GAMES = ("--games", "--games-csv", "--stats")
+_GAMES = ("--games", "--games-csv")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -97,23 +109,28 @@ def _load_pages(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the games of the stored box scores that have not been parsed yet."""
-    games.append_new_pages(of_kind(crawl.read_store(spark, args.store or args.out), BOX_SCORE), args.out, args.stats)
+    pages = of_kind(crawl.read_store(spark, args.store or args.out), BOX_SCORE)
+    if args.own_stats:
+        games.freeze_stat_list(spark, first_game_stats(pages, required=()), args.out)
+    games.append_new_pages(pages, args.out)
 
 
 def _merge_refetched(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new and corrected box scores from a fetch log into the team-game table."""
-    games.upsert_refetched(read_parquet(spark, args.fetch_log), args.out, args.stats)
+    games.upsert_refetched(read_parquet(spark, args.fetch_log), args.out)
 
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge old-layout CSV files into the team-game table."""
-    imported, _ = games.import_legacy_lines(read_lines(spark, args.files), args.out, args.stats)
-    games.games_table(spark, args.out).upsert(as_team_games(imported))
+    lines = read_lines(spark, args.files)
+    if args.own_stats:
+        games.freeze_stat_list(spark, first_file_stats(lines), args.out)
+    games.merge_legacy_lines(lines, args.out)
 
 
 def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the team-game table as CSV."""
-    write_games_csv(unpack(_team_games(spark, args), args.stats), f"{args.out}/games_csv")
+    write_games_csv(unpack(_team_games(spark, args)), f"{args.out}/games_csv")
 
 
 def _matchups(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,7 +166,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, parse and predict in a row, skipping the stages that this run has finished."""
-    end_to_end.run_stages(read_parquet(spark, args.fetch_log), args.out, args.run_name, args.stages, args.stats)
+    end_to_end.run_stages(read_parquet(spark, args.fetch_log), args.out, args.run_name, args.stages)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,7 +181,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "fetch-health":
             writer = crawl_streams.track_health(rows, args.out)
         case "games":
-            writer = game_streams.parse_arrivals(rows, args.out, args.stats)
+            writer = game_streams.parse_arrivals(rows, args.out)
         case "labels":
             writer = game_streams.label_arrivals(rows, args.out)
         case "form":
@@ -179,9 +196,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         catch_up(writer)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table that has taken many small writes as one batch, while no job is writing to it."""
+    _COMPACTABLE[args.name](spark, args.out).compact()
+
+
 def _team_games(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.games_csv:
-        return pack(read_games_csv(spark, args.games_csv, team_game_schema(args.stats)))
+        return pack(read_games_csv(spark, args.games_csv))
     return _packed(read_parquet(spark, args.games or f"{args.out}/games", key=["game_id"]))
 
 
@@ -194,15 +216,16 @@ _JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "discover": (_discover, ["--leagues", "--fetch-log", "--store", "--seasons", "--host"]),
     "collect": (_collect, ["--fetch-log"]),
     "load-pages": (_load_pages, ["--files"]),
-    "parse": (_parse, ["--store", "--stats"]),
-    "merge-refetched": (_merge_refetched, ["--fetch-log", "--stats"]),
-    "import-csv": (_import_csv, ["--files", "--stats"]),
+    "parse": (_parse, ["--store", "--own-stats"]),
+    "merge-refetched": (_merge_refetched, ["--fetch-log"]),
+    "import-csv": (_import_csv, ["--files", "--own-stats"]),
     "export-csv": (_export_csv, _GAMES),
     "matchups": (_matchups, [*_GAMES, "--form-games"]),
     "form": (_form, [*_GAMES, "--form-games", "--since"]),
     "evaluate": (_evaluate, [*_GAMES, "--alpha", "--features", "--start", "--step"]),
     "forecast": (_forecast, [*_GAMES, "--alpha"]),
     "train": (_train, [*_GAMES, "--alpha"]),
-    "run": (_run, ["--fetch-log", "--run-name", "--stages", "--stats"]),
-    "stream": (_stream, ["table", "--inbox", "--every", "--store", "--host", "--stats", "--form-games", "--season"]),
+    "run": (_run, ["--fetch-log", "--run-name", "--stages"]),
+    "stream": (_stream, ["table", "--inbox", "--every", "--store", "--host", "--form-games", "--season"]),
+    "compact": (_compact, ["name"]),
 }

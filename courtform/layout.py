@@ -32,6 +32,11 @@ def measure_names(stats: Sequence[str] = STATS) -> list[str]:
     return own + [f"{name}_opp" for name in own]
 
 
+def stats_among(columns: Sequence[str]) -> list[str]:
+    """The stats that a table's columns or measures describe: the names that also occur with '_max'."""
+    return list(dict.fromkeys(name for name in columns if f"{name}_max" in columns))
+
+
 def team_game_schema(stats: Sequence[str] = STATS) -> T.StructType:
     """The wide team-game table, with one column per measure."""
     side = [(name, T.DoubleType()) for name in side_measures(stats) if name not in ("total", "home")]

@@ -8,7 +8,7 @@ from courtform.layout import GAME_KEY
 from courtform.operators.matchups import next_opponent, schedule_ahead, with_next_opponent
 from courtform.operators.scaling import measure_at_pos
 from courtform.operators.team_games import vector_of
-from courtform.operators.timeline import FORM_GAMES
+from courtform.operators.timeline import FORM_GAMES, in_history, own_rows, team_timelines
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # A KLL sketch of this size is exact up to as many values, and beyond them typically off in rank by under 0.04%.
@@ -69,17 +69,20 @@ def mislabelled_matchups(games: DataFrame) -> DataFrame:
 
 def season_quantiles(games: DataFrame) -> DataFrame:
     """The count of each measure's finite values per season, and their median and tails from mergeable sketches."""
-    values = (f"measures[{pos}]" for pos in range(len(names_of(games, "measures"))))
-    sketches = (f"kll_sketch_agg_double(if(abs({value}) < double('inf'), {value}, NULL), {SKETCH_SIZE})" for value in values)
-    seasons = games.dropDuplicates(GAME_KEY).groupBy("season").agg(F.expr(f"array({', '.join(sketches)})").alias("all"))
+    # As one SQL text, which is built far faster than a Column per measure.
+    sketches = ", ".join(
+        f"kll_sketch_agg_double(if(abs(measures[{pos}]) < double('inf'), measures[{pos}], NULL), {SKETCH_SIZE})"
+        for pos in range(len(names_of(games, "measures")))
+    )
+    seasons = games.dropDuplicates(GAME_KEY).groupBy("season").agg(F.expr(f"array({sketches})").alias("sketches"))
     count = F.kll_sketch_get_n_double("sketch")
-    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in QUANTILES.items())
-    measures = seasons.select("season", F.posexplode("all").alias("pos", "sketch")).where(count > 0)
+    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items())
+    measures = seasons.select("season", F.posexplode("sketches").alias("pos", "sketch")).where(count > 0)
     return measures.select("season", measure_at_pos(games), count.alias("n_values"), *quantiles)
 
 
 def _same_day_games(games: DataFrame) -> DataFrame:
-    days = games.groupBy("team", "date").agg((F.min("game_id") != F.max("game_id")).alias("crowded"))
-    keys = games.select(*GAME_KEY, "date").distinct()
-    crowded = keys.join(days.where("crowded"), ["team", "date"], "left_semi")
+    neighbours = (step("date").over(in_history()) for step in (F.lag, F.lead))
+    timelines = team_timelines(games.select(*GAME_KEY, "season", "date"), reach=1)
+    crowded = own_rows(timelines.withColumn("crowded", F.col("date").isin(*neighbours))).where("crowded")
     return crowded.select(*GAME_KEY, F.lit("same_day").alias("problem"))

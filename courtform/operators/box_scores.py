@@ -1,7 +1,7 @@
 """What a box-score page says: its tables, its line score, each team's stat columns, its date and its season.
 
-A page holds everything about its game, so all of this is computed within the page's own row, without a shuffle.
-Operators take ``name`` and ``html``, and give the page's tables in long form.
+Pages are rows with ``name`` and ``html``. A page holds everything about its game, so all of this is computed within
+the page's own row, without a shuffle.
 """
 
 from collections.abc import Callable
@@ -136,7 +136,7 @@ def player_values(cells: Column) -> Column:
 def stat_tables(pages: DataFrame) -> DataFrame:
     """One row per stat table, with its side's ``team`` and ``total``, its ``players`` and its ``stat_columns``."""
     carried = [name for name in pages.columns if name != "html"]
-    sides = with_sides(pages).select(*carried, F.inline("sides"))
+    sides = with_sides(pages).select(*carried, F.inline(once("sides")))
     table = F.col("table")
     return sides.withColumn("table", F.explode("tables")).select(
         *carried,
@@ -150,7 +150,7 @@ def stat_tables(pages: DataFrame) -> DataFrame:
 
 def stat_cells(pages: DataFrame) -> DataFrame:
     """One row per figure in the teams' stat tables, as ``text`` and as a ``value``."""
-    columns = stat_tables(game_pages(pages.select("name", "html"))).select("game_id", "team", "players", F.inline("columns"))
+    columns = stat_tables(game_pages(pages.select("name", "html"))).select("game_id", "team", "players", F.inline(once("columns")))
     cells = columns.select("*", F.posexplode("cells").alias("row_idx", "text"))
     return cells.select(
         "game_id",
@@ -167,7 +167,12 @@ def stat_cells(pages: DataFrame) -> DataFrame:
 
 
 def team_summaries(pages: DataFrame) -> DataFrame:
-    """One row per side, with ``summary``: each wanted stat in page order, its total and its best player value."""
+    """One row per game, team and wanted stat, with its total and its best player value."""
+    return side_summaries(pages).select("game_id", "team", F.inline(once("summary")))
+
+
+def side_summaries(pages: DataFrame) -> DataFrame:
+    """``team_summaries`` with each side's stats gathered in page order, as the array ``summary``."""
 
     def summarise(column: Column) -> Column:
         return F.struct(
@@ -177,10 +182,20 @@ def team_summaries(pages: DataFrame) -> DataFrame:
             F.array_max(player_values(column.cells)).alias("max_value"),
         )
 
-    sides = with_sides(game_pages(pages)).select("game_id", F.inline("sides"))
-    sides = sides.withColumn("columns", F.flatten(F.transform("tables", stat_columns)))
-    wanted = F.filter(first_of_each_stat(F.col("columns")), lambda column: ~column.stat.contains(UNWANTED_STAT))
-    return sides.select("game_id", "team", "home", F.transform(wanted, summarise).alias("summary"))
+    def is_wanted(column: Column) -> Column:
+        return ~column.stat.contains(UNWANTED_STAT)
+
+    def with_columns(side: Column) -> Column:
+        return side.withField("columns", F.filter(F.flatten(F.transform(side.tables, stat_columns)), is_wanted))
+
+    sides = with_sides(game_pages(pages)).select("game_id", F.inline(F.transform("sides", with_columns)))
+    summary = F.transform(first_of_each_stat(F.col("columns")), summarise)
+    return sides.where(F.size("columns") > 0).select("game_id", "team", "home", summary.alias("summary"))
+
+
+def once(array: str) -> Column:
+    """An array column for exploding. Given a bare column, Spark first filters on its size and so computes it thrice."""
+    return F.array_compact(array)
 
 
 def _or_null(text: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """Reports on a crawl: what is linked, what is held, and what the crawl misses.
 
-Nearly every schedule links the same few pages, so links are reduced by name or URL before they meet in a join.
+Nearly every schedule links the same few pages. Links are therefore reduced before they are joined wherever the
+result allows it, and the remaining joins have the shape in which Spark splits a skewed partition by itself.
 """
 
 from pyspark.sql import DataFrame
@@ -34,14 +35,9 @@ def link_catalogue(store: DataFrame) -> DataFrame:
 
 def coverage(store: DataFrame, log: DataFrame) -> DataFrame:
     """Per league and season, how many of the linked box scores are stored, only fetched, or still pending."""
-    prefix = r"\A([^_]+)_([0-9]{4})_"
-    schedules = (
-        of_kind(store, SCHEDULE)
-        .where(is_schedule_file(F.col("name")) & F.col("name").rlike(prefix))
-        .withColumns(
-            {"league": F.regexp_extract("name", prefix, 1), "season": F.regexp_extract("name", prefix, 2).try_cast("int")}
-        )
-    )
+    name, prefix = F.col("name"), r"\A([^_]+)_([0-9]{4})_"
+    scope = {"league": F.regexp_extract(name, prefix, 1), "season": F.regexp_extract(name, prefix, 2).try_cast("int")}
+    schedules = of_kind(store, SCHEDULE).where(is_schedule_file(name) & name.rlike(prefix)).withColumns(scope)
     linked = schedules.select("league", "season", F.explode(linked_game_names(F.col("html"))).alias("name")).distinct()
     held = of_kind(store, BOX_SCORE).select("name", F.lit(True).alias("stored"))
     fetched = successful(log, BOX_SCORE).select("name", F.lit(False).alias("stored"))
@@ -89,18 +85,16 @@ def name_collisions(schedules: DataFrame) -> DataFrame:
 
 def reachability(seed_urls: DataFrame, log: DataFrame, store: DataFrame) -> DataFrame:
     """For every stored page, how many seeds lead to it and the first of them. Orphans have none."""
-    to_schedule = (
-        seeded_index_links(seed_urls, log).select(F.col("source").alias("seed"), F.col("name").alias("source")).distinct()
-    )
-    held_links = (
-        game_links(of_kind(store, SCHEDULE))
-        .select("source", "name")
-        .join(of_kind(store, BOX_SCORE).select("name"), "name", "left_semi")
-    )
-    paths = to_schedule.select(F.lit(SCHEDULE).alias("kind"), F.col("source").alias("name"), "seed").unionByName(
-        held_links.join(to_schedule, "source").select(F.lit(BOX_SCORE).alias("kind"), "name", "seed")
+    seeded = seeded_index_links(seed_urls, log).selectExpr("source AS seed", "name AS source").distinct()
+    schedules, held = of_kind(store, SCHEDULE), of_kind(store, BOX_SCORE).select("name")
+    themselves = schedules.select(F.col("name").alias("source"), F.lit(SCHEDULE).alias("kind"), "name")
+    games = game_links(schedules).join(held, "name", "left_semi").withColumn("kind", F.lit(BOX_SCORE))
+    reached = (
+        themselves.unionByName(games.select(*themselves.columns))
+        .join(seeded, "source")
+        .groupBy("kind", "name")
+        .agg(F.count_distinct("seed").alias("n_seeds"), F.min("seed").alias("first_seed"))
     )
-    reached = paths.groupBy("kind", "name").agg(F.count_distinct("seed").alias("n_seeds"), F.min("seed").alias("first_seed"))
     return store.select("kind", "name").join(reached, ["kind", "name"], "left").fillna({"n_seeds": 0})
 
 

@@ -17,33 +17,23 @@ from courtform.operators.timeline import (
 
 
 def rolling_form(games: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:
-    """Every team-game with its ``game_no``, its unscaled ``form``, and ``since_game_id``, the oldest game in that form."""
+    """Every team-game with its ``game_no``, its unscaled ``form`` and that form's oldest game, ``since_game_id``."""
     timelines = team_timelines(games.select("game_id", "team", "season", "date", "measures"), form_games)
     timelines = timelines.withColumn("since_game_id", F.lag("game_id", form_games - 1).over(in_season()))
     return own_rows(with_form(timelines, form_games))
 
 
 def latest_form(games: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:
-    """Each team's last game, with the number of games in that season and the form after them.
-
-    The games are picked by their keys alone, so only the measures of those few are fetched.
-    """
+    """Each team's last game, with the number of games in that season and the form after them."""
     last_game = ["team", "game_id", "season", "date", "won"]
-    timelines = team_timelines(games.select(*last_game), form_games).withColumns(
+    timelines = team_timelines(games.select(*last_game, "measures"), form_games).withColumns(
         {
+            "closes_season": F.lead("game_id", form_games).over(in_season()).isNull(),
             "is_last": F.lead("game_id").over(in_history()).isNull(),
-            "frame": F.array(*(F.lag("game_id", back).over(in_season()) for back in reversed(range(form_games)))),
         }
     )
-    wanted = own_rows(timelines).where("is_last").select("*", F.posexplode("frame").alias("place", "member"))
-    members = games.select("team", F.col("game_id").alias("member"), "measures")
-    frames = (
-        wanted.join(members, ["team", "member"])
-        .dropDuplicates(["team", "member"])
-        .groupBy(*last_game, F.col("game_no").alias("n_games"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "measures"))).alias("recent"))
-    )
-    return frames.select(*last_game, "n_games", form_of(F.col("recent"), names_of(games, "measures"), form_games))
+    forms = own_rows(with_form(timelines.where("closes_season"), form_games))
+    return forms.where("is_last").select(*last_game, F.col("game_no").alias("n_games"), "form")
 
 
 def form_of(recent: Column, measures: Sequence[str], form_games: int = FORM_GAMES) -> Column:

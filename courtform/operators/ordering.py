@@ -102,6 +102,7 @@ def _numbered(sliced: DataFrame, cuts: Cuts, starts: Sequence[int]) -> DataFrame
     order = cuts.schema.names
     if cuts.has_flood:
         sliced = sliced.dropDuplicates(order)
-    distinct = sliced.repartition("slice").dropDuplicates(["slice", *order])
-    within_slice = F.row_number().over(Window.partitionBy("slice").orderBy(*order)) - 1
-    return distinct.withColumn("row_index", F.get(constant(starts, "bigint"), "slice") + within_slice).drop("slice")
+    in_slice, key = Window.partitionBy("slice").orderBy(*order), F.struct(*order)
+    index = F.get(constant(starts, "bigint"), "slice") + F.dense_rank().over(in_slice) - 1
+    numbered = sliced.withColumns({"row_index": index, "is_copy": key.eqNullSafe(F.lag(key).over(in_slice))})
+    return numbered.where(~F.col("is_copy")).drop("slice", "is_copy")

@@ -17,8 +17,8 @@ from courtform.operators.box_scores import (
     from_both_sides,
     game_pages,
     player_values,
+    side_summaries,
     stat_columns,
-    team_summaries,
     team_total,
     with_calendar,
     with_sides,
@@ -101,17 +101,17 @@ def first_game_stats(pages: DataFrame, required: Sequence[str] = STATS) -> list[
     sound = parse_pages(pages.select("name", "html"), required).where(F.isnull("reason"))
     first_game = sound.agg(F.min("game_id")).first()[0]
     first_page = pages.where(F.col("name") == box_score_file(F.lit(first_game)))
-    visitor = team_summaries(first_page).where(F.col("home") == 0)
+    visitor = side_summaries(first_page).where(F.col("home") == 0)
     return [row.stat for row in visitor.select(F.inline("summary")).collect()]
 
 
 def conform(pages: DataFrame, stats: Sequence[str]) -> DataFrame:
     """Project each side's summary onto ``stats``, and list the stats that are ``missing`` from it or ``ignored``."""
     listed = constant(stats, "string")
-    sides = team_summaries(pages).withColumn("present", F.col("summary.stat"))
+    sides = side_summaries(pages).withColumn("present", F.col("summary.stat"))
     in_list_order = F.transform(listed, lambda stat: F.get("summary", _index_of(F.col("present"), stat)))
     sides = sides.withColumns({"missing": F.array_except(listed, "present"), "summary": in_list_order})
-    return sides.where(F.size("present") > 0 if stats else F.lit(False)).select(
+    return sides.where(F.lit(bool(stats))).select(
         "game_id",
         "team",
         "missing",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from courtform.functions.vectors import named, names_of
-from courtform.layout import STATS, require_columns, team_game_schema
+from courtform.layout import require_columns, stats_among, team_game_schema
 
 DESCRIPTION = ("game_id", "team", "team_opp", "home", "season", "date", "won")
 
@@ -28,13 +28,14 @@ def pack(wide: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     return wide.select(*DESCRIPTION, *map(quoted, others), named(vector_of(measures), "measures", measures))
 
 
-def unpack(games: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
+def unpack(games: DataFrame) -> DataFrame:
     """Spread the measures out into the wide table's columns."""
-    sources = {name: f"measures[{position}]" for position, name in enumerate(names_of(games, "measures"))}
+    measures = names_of(games, "measures")
+    sources = {name: f"measures[{position}]" for position, name in enumerate(measures)}
     return games.selectExpr(
         *(
             f"CAST({sources.get(field.name, field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in team_game_schema(stats)
+            for field in team_game_schema(stats_among(measures))
         )
     )
 

@@ -2,7 +2,7 @@
 
 A window over a whole team would put that team in one task, and one code can stand for a third of all rows.
 ``team_timelines`` therefore divides long histories into slices, and lets each slice *borrow* the few games on either
-side that its own rows can see. Everything else is a plain window over ``(team, slice)``, so all steps share one shuffle::
+side that its own rows can see. The other steps are plain windows over ``(team, slice)``, and share one shuffle::
 
     labelled = own_rows(with_target(team_timelines(games)))
 """
@@ -42,11 +42,16 @@ def team_timelines(games: DataFrame, reach: int = FORM_GAMES) -> DataFrame:
         games = games.dropDuplicates(GAME_KEY)
     if cuts.keys:
         sliced = _overlapping_slices(games, cuts, reach)
+        first_no = F.coalesce(F.first("known_no").over(in_season().rowsBetween(Window.unboundedPreceding, 0)), F.lit(1))
     else:
-        sliced = games.withColumns({"slice": F.lit(0), "borrowed": F.lit(False), "known_no": F.lit(1).cast("bigint")})
-    distinct = sliced.repartition("team", "slice").dropDuplicates(["team", "slice", "season", *PLAYING_ORDER])
-    first_no = F.coalesce(F.first("known_no").over(in_season().rowsBetween(Window.unboundedPreceding, 0)), F.lit(1))
-    return distinct.withColumn("game_no", first_no + F.row_number().over(in_season()) - 1).drop("known_no")
+        sliced, first_no = games.withColumns({"slice": F.lit(0), "borrowed": F.lit(False)}), F.lit(1)
+    numbered = sliced.repartition("team", "slice").withColumns(
+        {
+            "game_no": first_no.cast("bigint") + F.dense_rank().over(in_season()) - 1,
+            "is_copy": F.equal_null("game_id", F.lag("game_id").over(in_season())),
+        }
+    )
+    return numbered.where(~F.col("is_copy")).drop("is_copy", "known_no")
 
 
 def in_history() -> WindowSpec:
@@ -99,7 +104,8 @@ def with_form(timelines: DataFrame, form_games: int = FORM_GAMES, scaling: Scali
     """
     measures = names_of(timelines, "measures")
     scale = scaling.for_matrices(measures) if scaling else None
-    vectors = [vector_field(name, scaling.names) for name in ("features", "form")] if scaling else [vector_field("form", measures)]
+    added = {"features": scaling.names, "form": scaling.names} if scaling else {"form": measures}
+    schema = StructType([*timelines.drop("measures").schema, *(vector_field(*vector) for vector in added.items())])
 
     def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = None
@@ -113,7 +119,7 @@ def with_form(timelines: DataFrame, form_games: int = FORM_GAMES, scaling: Scali
 
     # In this order the rows before a warmed-up game are its own season's, so a task needs no notion of groups.
     ordered = timelines.sortWithinPartitions("team", "slice", "season", *PLAYING_ORDER)
-    return ordered.mapInArrow(roll, StructType([*timelines.drop("measures").schema, *vectors]))
+    return ordered.mapInArrow(roll, schema)
 
 
 def _trailing_means(values: np.ndarray, earlier: np.ndarray | None, length: int) -> tuple[np.ndarray, np.ndarray]:

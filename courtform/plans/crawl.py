@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtform.functions.urls import HOST
 from courtform.layout import BOX_SCORE, INDEX, SCHEDULE
@@ -25,15 +26,20 @@ _PAGE_SCHEMA = "kind string, name string, html string, saved_at timestamp, fetch
 logger = logging.getLogger(__name__)
 
 
+def pages_table(spark: SparkSession, folder: str) -> Table:
+    """The store, with one page per kind and name. Pages that did not come from the fetch log have no ``fetch_id``."""
+    return Table(spark, f"{folder}/pages", StructType.fromDDL(_PAGE_SCHEMA), partition_by=["kind"])
+
+
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored pages, one per kind and name. ``fetch_id`` is null for pages that did not come from the fetch log."""
-    return _store(spark, folder).read(_PAGE_SCHEMA)
+    """The stored pages."""
+    return pages_table(spark, folder).read()
 
 
 def store_pages(pages: DataFrame, folder: str) -> None:
     """Add the pages that are not stored yet. A stored page never changes."""
     spark = pages.sparkSession
-    _store(spark, folder).append(not_stored(pages, read_store(spark, folder)))
+    pages_table(spark, folder).append(not_stored(pages, read_store(spark, folder)))
 
 
 def store_fragments(fetches: DataFrame, folder: str) -> None:
@@ -77,7 +83,3 @@ def crawl_site(
         pending = discover(leagues, log, read_store(leagues.sparkSession, folder), folder, seasons, host)
         log = fetch(pending.where(F.col("kind") == kind), folder, fetcher)
         collect_pages(log, folder)
-
-
-def _store(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/pages", partition_by=["kind"])

@@ -1,11 +1,11 @@
 """Collection, parsing and prediction in a row, from a fetch log to the backtest's accuracy."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.layout import BOX_SCORE, STATS
+from courtform.layout import BOX_SCORE
 from courtform.operators.links import of_kind
 from courtform.plans.crawl import collect_pages, read_store
 from courtform.plans.games import append_new_pages, read_games
@@ -17,9 +17,7 @@ STAGES = ("collect", "parse", "predict")
 logger = logging.getLogger(__name__)
 
 
-def run_stages(
-    log: DataFrame, folder: str, run_name: str, stages: Collection[str] = STAGES, stats: Sequence[str] = STATS
-) -> list[str]:
+def run_stages(log: DataFrame, folder: str, run_name: str, stages: Collection[str] = STAGES) -> list[str]:
     """Run the given stages in order, each on what the one before wrote, and return those that had work to do.
 
     A stage is marked once it has finished. Starting again under the same ``run_name`` skips marked stages and
@@ -30,8 +28,8 @@ def run_stages(
     spark = log.sparkSession
     work = {
         "collect": lambda: collect_pages(log, folder),
-        "parse": lambda: append_new_pages(of_kind(read_store(spark, folder), BOX_SCORE), folder, stats),
-        "predict": lambda: evaluate(read_games(spark, folder, stats), folder),
+        "parse": lambda: append_new_pages(of_kind(read_store(spark, folder), BOX_SCORE), folder),
+        "predict": lambda: evaluate(read_games(spark, folder), folder),
     }
     ran = []
     for stage in STAGES:

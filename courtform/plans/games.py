@@ -1,7 +1,7 @@
 """The jobs that maintain the team-game table.
 
 Under their folder they keep ``games``, in packed shape, and whatever could not become a game, each with its reason:
-``rejected_pages``, ``rejected_fetches`` and ``rejected_lines``.
+``rejected_pages``, ``rejected_fetches`` and ``rejected_lines``. A site with stats of its own also has a ``stat_list``.
 """
 
 from collections.abc import Sequence
@@ -14,9 +14,9 @@ from courtform.functions.urls import box_score_file
 from courtform.functions.vectors import vector_field
 from courtform.layout import BOX_SCORE, GAME_KEY, STATS, measure_names
 from courtform.operators.fetches import fetch_order, latest, successful
-from courtform.operators.parsing import accepted_games, first_game_stats, parse_pages, rejected
+from courtform.operators.parsing import accepted_games, parse_pages, rejected
 from courtform.runtime import cached, small_frame
-from courtform.sources.legacy_csv import check_lines, imported_rows, rejected_lines
+from courtform.sources.legacy_csv import as_team_games, check_lines, imported_rows, rejected_lines
 from courtform.sources.tables import Table, publish
 
 _GAME_COLUMNS = (
@@ -27,40 +27,58 @@ _PARSED_VALUES = ("team_opp", "season", "date", "won", "measures")
 
 
 def games_table(spark: SparkSession, folder: str) -> Table:
-    """The stored team-game table. Its key is the game, so both rows of a game are always replaced together."""
-    return Table(spark, f"{folder}/games", key=["game_id"])
+    """The team-games, each with the ``run`` that appended it or else the fetch that it was merged from.
+
+    The key is the game, so both of its rows are always replaced together.
+    """
+    schema = StructType.fromDDL(_GAME_COLUMNS).add(vector_field("measures", measure_names(stat_list(spark, folder))))
+    return Table(spark, f"{folder}/games", schema, key=["game_id"])
+
+
+def read_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the team-game table."""
+    return games_table(spark, folder).read()
 
 
-def read_games(spark: SparkSession, folder: str, stats: Sequence[str] = STATS) -> DataFrame:
-    """The team-games, each with the ``run`` that appended it or else the fetch that it was merged from."""
-    schema = StructType.fromDDL(_GAME_COLUMNS).add(vector_field("measures", measure_names(stats)))
-    return games_table(spark, folder).read(schema)
+def stat_list(spark: SparkSession, folder: str) -> Sequence[str]:
+    """The stats of the table in ``folder``: the list frozen there, or else the usual ones."""
+    frozen = Table(spark, f"{folder}/stat_list")
+    return [row.stat for row in sorted(frozen.read().collect())] if frozen.batches() else STATS
 
 
-def append_new_pages(pages: DataFrame, folder: str, stats: Sequence[str] = STATS) -> None:
+def freeze_stat_list(spark: SparkSession, stats: Sequence[str], folder: str) -> None:
+    """Fix the stats that every game in ``folder`` is held to. They cannot change once games are stored."""
+    if games_table(spark, folder).batches() and list(stats) != list(stat_list(spark, folder)):
+        raise ValueError(f"The games in {folder} have other stats; use a new folder for this list")
+    Table(spark, f"{folder}/stat_list").replace(small_frame(spark, enumerate(stats), "pos int, stat string"))
+
+
+def append_new_pages(pages: DataFrame, folder: str) -> None:
     """Parse the pages that no earlier run has handled.
 
     The games and the quarantine are themselves the record of handled pages, so a run that stopped between the two
     writes is completed by the next one, and no page is ever in either of them twice.
     """
     spark = pages.sparkSession
-    games, quarantine = games_table(spark, folder), Table(spark, f"{folder}/rejected_pages")
-    parsed_before = games.read("game_id string").select(box_score_file(F.col("game_id")).alias("name"))
-    handled = parsed_before.unionByName(quarantine.read("name string"))
+    games, stats = games_table(spark, folder), stat_list(spark, folder)
+    quarantine = Table(spark, f"{folder}/rejected_pages", StructType.fromDDL("name string, reason string, html string"))
+    parsed_before = games.read().select(box_score_file(F.col("game_id")).alias("name"))
+    handled = parsed_before.unionByName(quarantine.read().select("name"))
     run = F.lit(len(games.batches()) + 1)
     with cached(parse_pages(pages.select("name", "html").join(handled, "name", "left_anti"), stats)) as parsed:
         games.append(accepted_games(parsed).withColumn("run", run))
         quarantine.append(rejected(parsed))
 
 
-def upsert_refetched(log: DataFrame, folder: str, stats: Sequence[str] = STATS) -> None:
+def upsert_refetched(log: DataFrame, folder: str) -> None:
     """Merge fetched box scores into the table. The newest sound version of a game wins; broken ones replace nothing.
 
     A merged row records its ``change``: 'inserted', 'updated' or 'unchanged'.
     """
     spark = log.sparkSession
     pages = successful(log, BOX_SCORE).select("name", F.col("fragment").alias("html"), "fetch_id", "fetched_at")
-    stored = read_games(spark, folder, stats)
+    games, stats = games_table(spark, folder), stat_list(spark, folder)
+    stored = games.read()
     merged_before = stored.where(F.isnotnull("fetch_id")).select("game_id", fetch_order().alias("merged"))
     before = stored.select(*GAME_KEY, F.struct(*_PARSED_VALUES).alias("before"))
     change = (
@@ -73,25 +91,31 @@ def upsert_refetched(log: DataFrame, folder: str, stats: Sequence[str] = STATS)
         newest = latest(sound, ["game_id"], "season", "date", "sides", "fetch_id", "fetched_at")
         superseded = (newest.game_id == merged_before.game_id) & (fetch_order() <= F.col("merged"))
         rows = accepted_games(newest.join(merged_before, superseded, "left_anti"), "fetch_id", "fetched_at")
-        games_table(spark, folder).upsert(rows.join(before, GAME_KEY, "left").withColumn("change", change).drop("before"))
+        games.upsert(rows.join(before, GAME_KEY, "left").withColumn("change", change).drop("before"))
         broken = rejected(parsed, "fetch_id").dropDuplicates(["fetch_id"])
         Table(spark, f"{folder}/rejected_fetches", key=["fetch_id"]).upsert(broken)
 
 
-def validate_pages(pages: DataFrame, folder: str, stats: Sequence[str] = STATS) -> DataFrame:
+def validate_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Check all pages afresh, and write and return those that cannot become a game."""
-    return publish(rejected(parse_pages(pages.select("name", "html"), stats)), f"{folder}/rejected_pages")
+    parsed = parse_pages(pages.select("name", "html"), stat_list(pages.sparkSession, folder))
+    return publish(rejected(parsed), f"{folder}/rejected_pages")
+
+
+def validate_legacy_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Write and return the unusable lines of old-layout CSV files."""
+    checked = check_lines(lines, stat_list(lines.sparkSession, folder))
+    return publish(rejected_lines(checked), f"{folder}/rejected_lines")
 
 
-def freeze_stat_list(pages: DataFrame, folder: str, required: Sequence[str] = STATS) -> list[str]:
-    """Write and return the stats of the first sound game, as the list that all summaries are held to."""
-    stats = first_game_stats(pages, required)
-    publish(small_frame(pages.sparkSession, enumerate(stats), "pos int, stat string"), f"{folder}/stat_list")
-    return stats
+def import_legacy_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Write and return the typed rows of old-layout CSV files, as ``imported_games``, and set bad lines aside."""
+    with cached(check_lines(lines, stat_list(lines.sparkSession, folder))) as checked:
+        publish(rejected_lines(checked), f"{folder}/rejected_lines")
+        return publish(imported_rows(checked), f"{folder}/imported_games")
 
 
-def import_legacy_lines(lines: DataFrame, folder: str, stats: Sequence[str] = STATS) -> tuple[DataFrame, DataFrame]:
-    """Write and return the typed rows of old-layout CSV files, as ``imported_games``, and their unusable lines."""
-    with cached(check_lines(lines, stats)) as checked:
-        imported = publish(imported_rows(checked), f"{folder}/imported_games")
-        return imported, publish(rejected_lines(checked), f"{folder}/rejected_lines")
+def merge_legacy_lines(lines: DataFrame, folder: str) -> None:
+    """Import old-layout CSV files and upsert their games into the team-game table."""
+    spark = lines.sparkSession
+    games_table(spark, folder).upsert(as_team_games(import_legacy_lines(lines, folder)))

@@ -15,10 +15,16 @@ def html_digest() -> Column:
     return F.sha2("html", 256).alias("html_sha256")
 
 
+def seeded_store(spark: SparkSession, dataset: str) -> str:
+    """A new job folder whose page store holds the dataset's stored pages."""
+    folder = new_folder(spark, "crawl")
+    crawl.store_pages(spread(stored_pages(spark, dataset), "name"), folder)
+    return folder
+
+
 def collect_pages(spark: SparkSession, dataset: str) -> DataFrame:
     """The page store after the fetch log's schedules and box scores have been added to the pages already held."""
-    folder = new_folder(spark, "collection")
-    crawl.store_pages(stored_pages(spark, dataset), folder)
+    folder = seeded_store(spark, dataset)
     crawl.collect_pages(table(spark, dataset, "fetch_log"), folder)
     return crawl.read_store(spark, folder).select("kind", "name", html_digest(), "fetch_id")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.operators import audits, parsing
-from courtform.operators.team_games import pack
+from courtform.operators.team_games import pack, unpack
 from courtform.plans import games
 from courtform.runtime import new_folder
 from courtform.sources.datasets import box_score_pages, table
@@ -18,8 +18,8 @@ FIRST_PARSE_AT = datetime(2023, 7, 1, tzinfo=UTC)
 
 
 def pages_to_games(spark: SparkSession, dataset: str) -> DataFrame:
-    """Two mirrored rows for every sound box score."""
-    return parsing.pages_to_games(box_score_pages(spark, dataset)).select(*GAME_COLUMNS)
+    """The wide team-game table of the stored pages: two mirrored rows for every sound box score."""
+    return unpack(parsing.pages_to_games(box_score_pages(spark, dataset)))
 
 
 def games_append_new_pages(spark: SparkSession, dataset: str, first_run_at: datetime = FIRST_PARSE_AT) -> DataFrame:
@@ -41,9 +41,8 @@ def games_upsert_refetched(spark: SparkSession, dataset: str) -> DataFrame:
 def exported_games(spark: SparkSession, dataset: str) -> DataFrame:
     """The team-game table, packed, after it has been published as CSV and read back."""
     path = new_folder(spark, "games-csv")
-    wide = table(spark, dataset, "team_games").drop("loaded_at")
-    write_games_csv(wide, path)
-    return pack(read_games_csv(spark, path, wide.schema))
+    write_games_csv(table(spark, dataset, "team_games").drop("loaded_at"), path)
+    return pack(read_games_csv(spark, path))
 
 
 def games_csv_export(spark: SparkSession, dataset: str) -> DataFrame:
@@ -53,14 +52,13 @@ def games_csv_export(spark: SparkSession, dataset: str) -> DataFrame:
 
 def games_csv_import(spark: SparkSession, dataset: str) -> DataFrame:
     """The sound lines of the old-layout CSV files as one typed table."""
-    imported, _ = games.import_legacy_lines(table(spark, dataset, "game_csv_lines"), new_folder(spark, "import"))
-    return imported
+    return games.import_legacy_lines(table(spark, dataset, "game_csv_lines"), new_folder(spark, "import"))
 
 
 def games_csv_rejects(spark: SparkSession, dataset: str) -> DataFrame:
     """The unusable lines of the old-layout CSV files, each with the first reason that applies."""
-    _, rejected = games.import_legacy_lines(table(spark, dataset, "game_csv_lines"), new_folder(spark, "import"))
-    return rejected.drop("line")
+    lines = table(spark, dataset, "game_csv_lines")
+    return games.validate_legacy_lines(lines, new_folder(spark, "validation")).drop("line")
 
 
 def mirror_audit(spark: SparkSession, dataset: str) -> DataFrame:

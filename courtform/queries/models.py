@@ -17,10 +17,12 @@ from courtform.models.selection import candidates_frame, rank_features
 from courtform.models.validation import Variant, cross_validate
 from courtform.operators.matchups import form_names, matchup_examples, single_game_examples
 from courtform.operators.scaling import fit_scaling
-from courtform.plans import crawl, end_to_end, prediction
+from courtform.plans import end_to_end, prediction
+from courtform.plans.games import merge_legacy_lines, read_games
+from courtform.queries.crawl import seeded_store
 from courtform.queries.games import exported_games
 from courtform.runtime import cached, durable, new_folder
-from courtform.sources.datasets import stored_pages, table, team_games
+from courtform.sources.datasets import table, team_games
 
 ALPHA_EXPONENTS = range(-2, 4)
 FORM_LENGTHS = (5, 10, 20)
@@ -32,10 +34,16 @@ def games_to_accuracy(spark: SparkSession, dataset: str) -> DataFrame:
         return prediction.evaluate(games, new_folder(spark, "evaluation"))
 
 
+def legacy_csv_to_accuracy(spark: SparkSession, dataset: str) -> DataFrame:
+    """The backtest's accuracy with 30 selected features, starting from the CSV files in the old layout."""
+    folder = new_folder(spark, "evaluation")
+    merge_legacy_lines(table(spark, dataset, "game_csv_lines"), folder)
+    return prediction.evaluate(read_games(spark, folder), folder)
+
+
 def pages_to_accuracy(spark: SparkSession, dataset: str) -> DataFrame:
     """The backtest's accuracy on the games of the stored and newly fetched pages, through all three stages."""
-    folder = new_folder(spark, "end-to-end")
-    crawl.store_pages(stored_pages(spark, dataset), folder)
+    folder = seeded_store(spark, dataset)
     end_to_end.run_stages(table(spark, dataset, "fetch_log"), folder, run_name="first")
     return end_to_end.read_accuracy(spark, folder)
 

@@ -1,7 +1,6 @@
 """Questions about the stored box scores: their tables, their figures and their defects."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtform.operators import box_scores, page_reports, parsing
 from courtform.plans import games
@@ -32,13 +31,15 @@ def game_calendar(spark: SparkSession, dataset: str) -> DataFrame:
 
 def team_summaries(spark: SparkSession, dataset: str) -> DataFrame:
     """The total and the best player value of every stat, per game and team."""
-    return box_scores.team_summaries(box_score_pages(spark, dataset)).select("game_id", "team", F.inline("summary"))
+    return box_scores.team_summaries(box_score_pages(spark, dataset))
 
 
 def conform_stats(spark: SparkSession, dataset: str) -> DataFrame:
     """Every team summary held to the stat list of the first game, with what does not fit."""
     pages = box_score_pages(spark, dataset)
-    return parsing.conform(pages, games.freeze_stat_list(pages, new_folder(spark, "stat-list")))
+    stats = parsing.first_game_stats(pages)
+    games.freeze_stat_list(spark, stats, new_folder(spark, "stat-list"))
+    return parsing.conform(pages, stats)
 
 
 def stat_schema_drift(spark: SparkSession, dataset: str) -> DataFrame:

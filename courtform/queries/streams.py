@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.layout import GAME_KEY
-from courtform.plans.crawl import read_store, store_pages
+from courtform.plans.crawl import read_store
 from courtform.plans.games import read_games
 from courtform.plans.prediction import train_for_newest_season
-from courtform.queries.crawl import html_digest
+from courtform.queries.crawl import html_digest, seeded_store
 from courtform.queries.games import GAME_COLUMNS
 from courtform.runtime import new_folder
 from courtform.sources.datasets import box_score_pages, stored_pages, table, team_games
@@ -17,8 +17,7 @@ from courtform.streaming.runner import replay
 
 def stream_page_store(spark: SparkSession, dataset: str) -> DataFrame:
     """The page store after the fetches have streamed into it, each name once."""
-    folder = new_folder(spark, "stream")
-    store_pages(stored_pages(spark, dataset), folder)
+    folder = seeded_store(spark, dataset)
     replay(table(spark, dataset, "fetch_log"), "fetched_at", lambda log: crawl.store_fetches(log, folder))
     return read_store(spark, folder).select("kind", "name", F.isnotnull("fetch_id").alias("is_new"), "fetch_id", html_digest())
 

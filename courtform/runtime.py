@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -67,7 +66,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    # Lets Spark size the cached partitions by the data, as it does for plans that are not cached.
+    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.cache()
     try:
         yield rows
     finally:
@@ -90,7 +91,8 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session is set up to divide a large table among."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from courtform.layout import team_game_schema
+from courtform.layout import stats_among, team_game_schema
 from courtform.operators.ordering import with_row_index
 from courtform.operators.team_games import quoted
 from courtform.sources.tables import Table
@@ -19,6 +19,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
+    # A file whose fields may span lines is read by one task, so none may grow large.
+    "maxRecordsPerFile": "200000",
 }
 
 # How values are written where Spark's own spelling differs from the file format's.
@@ -32,11 +34,14 @@ def write_games_csv(wide: DataFrame, path: str) -> None:
     _csv_table(wide.sparkSession, path).replace(rows)
 
 
-def read_games_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The current export, with its index as ``row_index``. Text columns are never null, so a blank one is ''."""
-    schema = T.StructType([T.StructField("row_index", T.LongType()), *(schema or team_game_schema())])
-    return _csv_table(spark, path).read(schema).fillna("")
+def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The current export with its ``row_index``. The header names the stats, and the types follow from them.
 
+    Text columns are never null, so a blank one is ''.
+    """
+    columns = team_game_schema(stats_among(_csv_table(spark, path).read().columns))
+    return _csv_table(spark, path, T.StructType([T.StructField("row_index", T.LongType()), *columns])).read().fillna("")
 
-def _csv_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, file_format="csv", options=_DIALECT)
+
+def _csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> Table:
+    return Table(spark, path, schema, file_format="csv", options=_DIALECT)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.text import DECIMAL, is_entirely, spell_percent, to_count, to_iso_date
 from courtform.functions.vectors import constant, named, names_of
-from courtform.layout import STATS, measure_names
+from courtform.layout import GAME_KEY, STATS, measure_names, stats_among
 from courtform.operators.team_games import DESCRIPTION
 
 REQUIRED_FIELDS = ("team", "team_opp", "home", "home_opp", "season", "date", "won")
@@ -88,15 +88,26 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "n_fields", "line")
 
 
+def first_file_stats(lines: DataFrame) -> list[str]:
+    """The stats that the header of the first file names."""
+    header = lines.where(F.col("line_no") == 0).agg(F.min_by(spell_percent(F.col("line")), "file_name")).first()[0]
+    return stats_among((header or "").split(","))
+
+
 def as_team_games(imported: DataFrame) -> DataFrame:
-    """Imported rows as a packed team-game table.
+    """Imported rows as a packed team-game table. Of several lines for one team-game, the last counts.
 
-    A game's two rows have the indexes 2k and 2k + 1, so its id is made of the date, k and the host.
+    Games get ids like the site's: the date, the host's game of that day from 0, and the host.
+    A game's two rows have the indexes 2k and 2k + 1, which tells a host's games of one day apart.
     """
-    home = F.get("measures", names_of(imported, "measures").index("home")).cast("int")
+    measures = names_of(imported, "measures")
+    home = F.get("measures", measures.index("home")).try_cast("int")
     host = F.when(home == 1, F.col("team")).otherwise(F.col("team_opp"))
-    game_id = F.format_string("%s-%09d-%s", F.date_format("date", "yyyyMMdd"), F.shiftright("row_index", 1), host)
-    return imported.withColumns({"home": home, "game_id": game_id}).select(*DESCRIPTION, "measures")
+    host_day = Window.partitionBy("file_name", "date", host).orderBy(F.floor(F.col("row_index") / 2))
+    game_id = F.format_string("%s%d%s", F.date_format("date", "yyyyMMdd"), F.dense_rank().over(host_day) - 1, host)
+    last = F.max_by(F.struct(*DESCRIPTION, "measures"), F.struct("file_name", "line_no"))
+    games = imported.withColumns({"home": home, "game_id": game_id}).groupBy(*GAME_KEY).agg(last.alias("last"))
+    return games.select("last.*").select(*DESCRIPTION, named(F.col("measures"), "measures", measures))
 
 
 def _with_header(lines: DataFrame, wanted: Sequence[str], max_broadcast_files: int) -> DataFrame:

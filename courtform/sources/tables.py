@@ -18,10 +18,14 @@ _BATCH_NAME = re.compile(r"batch=([0-9]{8})-(?:full|append|upsert)")
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. A table that takes upserts needs a ``key``."""
+    """A table at ``path``. One that takes upserts needs a ``key``.
+
+    With a ``schema``, columns that a write lacks are null, and the table is empty until it is first written.
+    """
 
     spark: SparkSession
     path: str
+    schema: StructType | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
@@ -53,31 +57,33 @@ class Table:
                     break
         return live[::-1]
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows. Given a ``schema``, only its columns are read, and a table not yet written is empty."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    def read(self) -> DataFrame:
+        """The current rows."""
         batches = self.batches()
-        if not batches and schema is None:
+        if not batches and self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        rows = self._scan(batches, schema)
+        rows = self._scan(batches)
         upserts = [batch for batch in batches[1:] if batch.endswith("upsert")]
         if upserts:
             if not self.key:
                 raise ValueError(f"The table at {self.path} has taken upserts and must be read with its key")
-            newest = self._scan(upserts, schema).groupBy(*self.key).agg(F.max("batch").alias("newest"))
+            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("batch").alias("newest"))
             current = F.isnull("newest") | (F.col("batch") >= F.col("newest"))
             rows = rows.join(newest, list(self.key), "left").where(current).select(*rows.columns)
         return rows.drop("batch")
 
-    def _scan(self, batches: Sequence[str], schema: StructType | None) -> DataFrame:
+    def _scan(self, batches: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self.options)
-        if schema is not None:
-            reader = reader.schema(StructType([*schema, StructField("batch", StringType())]))
+        if self.schema is not None:
+            reader = reader.schema(StructType([*self.schema, StructField("batch", StringType())]))
         return (reader.option("basePath", self.path) if batches else reader).load(list(batches))
 
     def _write(self, rows: DataFrame, extent: str) -> None:
         number = max((int(_BATCH_NAME.fullmatch(name)[1]) for name in self._batch_names()), default=0) + 1
         folder = f"{self.path}/batch={number:08d}-{extent}"
+        present = rows.columns
+        if absent := [column for column in self.schema or () if column.name not in present]:
+            rows = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
         rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
         if not exists(self.spark, f"{folder}/_SUCCESS"):
             touch(self.spark, f"{folder}/_SUCCESS")
@@ -88,16 +94,16 @@ class Table:
         return sorted(filter(_BATCH_NAME.fullmatch, names))
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the table at ``path``, and return them as read from there."""
-    table = Table(rows.sparkSession, path, partition_by=partition_by)
+    table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
-    return table.read(rows.schema).select(*rows.columns)
+    return table.read()
 
 
 def read_parquet(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
     """The rows at ``path``, whether it is a table of batches or plain Parquet."""
-    table = Table(spark, path, key)
+    table = Table(spark, path, key=key)
     return table.read() if table.batches() else spark.read.parquet(path)
 
 

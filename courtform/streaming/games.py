@@ -3,14 +3,13 @@
 Spark's state holds keys only. Histories stay in the written tables, where a long one is divided among tasks.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from courtform.functions.vectors import names_of
-from courtform.layout import GAME_KEY, STATS
+from courtform.layout import GAME_KEY
 from courtform.models.linear import with_prediction
 from courtform.operators.form import form_of
 from courtform.operators.matchups import labelled
@@ -18,19 +17,21 @@ from courtform.operators.timeline import FORM_GAMES, PLAYING_ORDER
 from courtform.plans.features import load_scaling
 from courtform.plans.games import append_new_pages
 from courtform.plans.prediction import load_model
-from courtform.runtime import cached
+from courtform.runtime import cached, lookup_side
 from courtform.sources.tables import Table
 from courtform.streaming.runner import writer_for
 
 _RESULT = ("game_id", "team", "season", "date", "won")
-_LABEL_SCHEMA = "game_id string, team string, season int, date date, won boolean, label_game_id string, label_date date"
+_LABEL_SCHEMA = (
+    "game_id string, team string, season int, date date, won boolean, label_game_id string, label_date date, target int"
+)
 _PREDICTION_SCHEMA = "game_id string, team string, date date, score double, prediction int"
 _TEAM_SEASON = ["team", "season"]
 
 
 def labels_table(spark: SparkSession, folder: str) -> Table:
     """Every team-game seen so far, with its label."""
-    return Table(spark, f"{folder}/labels", key=GAME_KEY)
+    return Table(spark, f"{folder}/labels", StructType.fromDDL(_LABEL_SCHEMA), key=GAME_KEY)
 
 
 def current_form_table(spark: SparkSession, folder: str) -> Table:
@@ -43,9 +44,9 @@ def read_live_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_PREDICTION_SCHEMA).parquet(f"{folder}/live_predictions")
 
 
-def parse_arrivals(pages: DataFrame, folder: str, stats: Sequence[str] = STATS) -> DataStreamWriter:
+def parse_arrivals(pages: DataFrame, folder: str) -> DataStreamWriter:
     """Append the games of arriving box scores to the team-game table, and quarantine broken pages."""
-    return writer_for(pages, folder, "games").foreachBatch(lambda batch, _batch_id: append_new_pages(batch, folder, stats))
+    return writer_for(pages, folder, "games").foreachBatch(lambda batch, _batch_id: append_new_pages(batch, folder))
 
 
 def label_arrivals(games: DataFrame, folder: str) -> DataStreamWriter:
@@ -53,13 +54,13 @@ def label_arrivals(games: DataFrame, folder: str) -> DataStreamWriter:
 
     def relabel(batch: DataFrame, _batch_id: int) -> None:
         table = labels_table(batch.sparkSession, folder)
-        oldest_arrival = batch.groupBy("team").agg(F.min("date").alias("since"))
+        oldest_arrival = lookup_side(batch.groupBy("team").agg(F.min("date").alias("since")))
         may_change = F.isnull("label_date") | (F.col("label_date") >= F.col("since"))
-        with cached(table.read(_LABEL_SCHEMA).join(oldest_arrival, "team").where(may_change)) as open_labels:
+        with cached(table.read().join(oldest_arrival, "team").where(may_change)) as open_labels:
             fresh = labelled(open_labels.select(*_RESULT).unionByName(batch))
-            same = [fresh[name].eqNullSafe(F.col(f"old_{name}")) for name in (*GAME_KEY, "label_game_id")]
-            old = open_labels.select(*(F.col(name).alias(f"old_{name}") for name in (*GAME_KEY, "label_game_id")))
-            table.upsert(fresh.join(old, same, "left_anti"))
+            before = open_labels.select(*GAME_KEY, F.struct("label_game_id").alias("before"))
+            changed = fresh.join(before, GAME_KEY, "left").where(~F.equal_null("before", F.struct("label_game_id")))
+            table.upsert(changed.drop("before"))
 
     return writer_for(games.select(*_RESULT), folder, "labels").foreachBatch(relabel)
 
@@ -71,19 +72,13 @@ def track_form(games: DataFrame, folder: str, form_games: int = FORM_GAMES) -> D
     def merge(batch: DataFrame, batch_id: int) -> None:
         table = current_form_table(batch.sparkSession, folder)
         with cached(batch):
-            arrived = _last_games(batch, form_games).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            stored = table.read(arrived.schema).select(*_TEAM_SEASON, F.struct("recent", "n_games", "batch_id").alias("old"))
-            not_yet_merged = F.isnull("old") | (F.col("old.batch_id") < batch_id)
-            newest_first = F.sort_array(F.concat("recent", F.coalesce("old.recent", F.array())), asc=False)
-            merged = arrived.join(stored, _TEAM_SEASON, "left").where(not_yet_merged).withColumns(
-                {
-                    "recent": F.reverse(F.slice(newest_first, 1, form_games)),
-                    "n_games": F.col("n_games") + F.zeroifnull("old.n_games"),
-                }
-            )
-            last = F.element_at("recent", -1)
-            form = form_of(F.col("recent"), measures, form_games)
-            table.upsert(merged.drop("old").select("*", last.game_id.alias("game_id"), last.date.alias("date"), form))
+            seasons = _last_games(batch, form_games).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            if table.batches():
+                seasons = _with_stored_games(seasons, table.read())
+            newest_first = F.slice(F.sort_array("recent", asc=False), 1, form_games)
+            last, form = F.element_at("recent", -1), form_of(F.col("recent"), measures, form_games)
+            current = seasons.withColumn("recent", F.reverse(newest_first))
+            table.upsert(current.select("*", last.game_id.alias("game_id"), last.date.alias("date"), form))
 
     distinct = games.select(*_TEAM_SEASON, *PLAYING_ORDER, "measures").dropDuplicates(GAME_KEY)
     return writer_for(distinct, folder, "current_form").foreachBatch(merge)
@@ -98,6 +93,18 @@ def predict_arrivals(games: DataFrame, folder: str, season: int | None) -> DataS
     return writer.format("parquet").option("path", f"{folder}/live_predictions")
 
 
+def _with_stored_games(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the stored games to the arrivals. A team-season that took in this batch before a restart is left out."""
+    before = stored.select(*_TEAM_SEASON, F.struct("recent", "n_games", "batch_id").alias("before"))
+    return (
+        arrived.join(before, _TEAM_SEASON, "left")
+        .where(F.isnull("before") | (F.col("before.batch_id") < F.col("batch_id")))
+        .withColumn("recent", F.concat("recent", F.coalesce("before.recent", F.array())))
+        .withColumn("n_games", F.col("n_games") + F.zeroifnull("before.n_games"))
+        .drop("before")
+    )
+
+
 def _last_games(games: DataFrame, count: int) -> DataFrame:
     """Per team-season, ``n_games`` and the ``recent`` ones. Each task applies the rank limit before the shuffle."""
     newest_first = Window.partitionBy(*_TEAM_SEASON).orderBy(*map(F.desc, PLAYING_ORDER))

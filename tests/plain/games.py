@@ -7,17 +7,27 @@ from tests.plain import crawl
 from tests.plain.pages import MEASURES, SIDE, Game, games, number, real_date
 
 
-def pages_to_games(t):
+def parsed_games(t):
     return [row for game in games(t) for row in game.rows()]
 
 
+def pages_to_games(t):
+    def side(team, figures):
+        return *figures[:-2], team, *figures[-2:]
+
+    return [
+        (game_id, *side(team, measures[: len(SIDE)]), *side(opponent, measures[len(SIDE) :]), season, day, won)
+        for game_id, team, opponent, season, day, won, measures in parsed_games(t)
+    ]
+
+
 def games_append_new_pages(t):
     early = {page["name"] for page in t["score_pages"] if page["saved_at"] < datetime(2023, 7, 1, tzinfo=UTC)}
     return [(*row, 1 if game.name in early else 2) for game in games(t) for row in game.rows()]
 
 
 def games_upsert_refetched(t):
-    before = {row[:2]: row for row in pages_to_games(t)}
+    before = {row[:2]: row for row in parsed_games(t)}
     merged = {}
     for fetch in crawl.successes(t, "scores"):
         if fetch["name"].endswith(".html") and (rows := Game(fetch["name"], fetch["fragment"]).rows()):
@@ -99,4 +109,4 @@ def mirror_audit(t):
     return found
 
 
-stream_pages_to_games = pages_to_games
+stream_pages_to_games = parsed_games

@@ -16,6 +16,7 @@ from tests.plain.features import (
     scaled_rows,
     surviving,
 )
+from tests.plain.games import games_csv_import
 from tests.plain.pages import MEASURES, Game
 
 
@@ -108,21 +109,37 @@ def games_to_accuracy(t):
     return [(scope, *accuracy(found)) for scope, found in scopes.items()]
 
 
-class _ParsedGames:
-    def __init__(self, t):
-        pages = {page["name"]: page["html"] for page in t["score_pages"]}
-        for fetch in crawl.successes(t, "scores"):
-            pages.setdefault(fetch["name"], fetch["fragment"])
+class _TeamGames:
+    """Packed rows in place of a dataset's team-game table."""
+
+    def __init__(self, rows):
         names = ["game_id", "team", "team_opp", "season", "date", "won", *MEASURES]
-        games = (Game(name, page) for name, page in pages.items() if name.endswith(".html"))
-        self.rows = [dict(zip(names, [*row[:-1], *row[-1]])) for game in games for row in game.rows()]
+        self.rows = [dict(zip(names, [*row[:-1], *row[-1]])) for row in rows]
 
     def __getitem__(self, _name):
         return self.rows
 
 
 def pages_to_accuracy(t):
-    return games_to_accuracy(_ParsedGames(t))
+    pages = {page["name"]: page["html"] for page in t["score_pages"]}
+    for fetch in crawl.successes(t, "scores"):
+        pages.setdefault(fetch["name"], fetch["fragment"])
+    games = (Game(name, page) for name, page in pages.items() if name.endswith(".html"))
+    return games_to_accuracy(_TeamGames(row for game in games for row in game.rows()))
+
+
+def legacy_csv_to_accuracy(t):
+    def host_day(line):
+        file_name, _, _, team, opponent, _, day, _, measures = line
+        return file_name, day, team if measures[MEASURES.index("home")] == 1 else opponent
+
+    lines, rows = sorted(games_csv_import(t)), []
+    that_day = grouped(lines, host_day)
+    for line in lines:
+        _, day, host = host_day(line)
+        number = sorted({other[2] // 2 for other in that_day[host_day(line)]}).index(line[2] // 2)
+        rows.append((f"{day:%Y%m%d}{number}{host}", *line[3:]))
+    return games_to_accuracy(_TeamGames(rows))
 
 
 def weight_rows(model, names, index=0):

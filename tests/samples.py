@@ -209,7 +209,15 @@ def awkward_csv_lines() -> list[tuple]:
         "a.csv": [header, sound, "", sound, header, sound[:9], *(sound.replace(*change) for change in changes)],
         "b.csv": [",won,date,season,home_opp,home,team_opp,team,pts_max_opp", "0,False,2021-01-01,2021,0,1,X,Y,-3."],
         "c.csv": [",team", "0,A"],
+        "rivals.csv": [header],
     }
+    dice = random.Random(5)
+    for number in range(48):
+        season, teams, points = 2021 + number // 16, dice.sample("CD", 2), dice.sample(range(80, 120), 2)
+        for home in (0, 1):
+            sides = f"{teams[home]},{points[home]},{home},0,{teams[1 - home]},{1 - home}"
+            result = f"{season},{season}-01-{number % 16 // 2 + 1:02},{points[home] > points[1 - home]}"
+            files["rivals.csv"].append(f"{2 * number + home},240,240,{dice.random()},,{sides},{result}")
     return [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines)] + [("d.csv", 3, sound)]
 
 

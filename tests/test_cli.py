@@ -56,11 +56,36 @@ def test_from_a_site_to_forecasts(spark, awkward_dataset, site, tmp_path, capsys
 
 
 def test_old_csv_files_with_stats_of_their_own(spark, tmp_path):
-    lines = [",3p%,+/-,team,total,home,team_opp,home_opp,season,date,won", "0,0.5,-3,A,90,0,B,1,2020,2020-01-02,False"]
-    (tmp_path / "old.csv").write_text("\n".join(lines))
-    options = ["--out", str(tmp_path / "out"), "--stats", "3p_pct", "+/-"]
-    for _ in range(2):
-        main(["import-csv", "--files", str(tmp_path / "old.csv"), *options])
-    main(["export-csv", *options])
+    header = ",3p%,+/-,3p%_max,+/-_max,team,total,home,team_opp,home_opp,season,date,won"
+    (tmp_path / "old.csv").write_text(f"{header}\n0,0.5,-3,1,,A,90,0,B,1,2020,2020-01-02,False")
+    (tmp_path / "other.csv").write_text(header.replace("3p", "2p"))
+    out = ["--out", str(tmp_path / "out")]
+    main(["import-csv", "--files", str(tmp_path / "old.csv"), "--own-stats", *out])
+    main(["import-csv", "--files", str(tmp_path / "old.csv"), *out])
+    with pytest.raises(ValueError, match="other stats"):
+        main(["import-csv", "--files", str(tmp_path / "other.csv"), "--own-stats", *out])
+    main(["compact", "games", *out])
+    main(["export-csv", *out])
     header, row = next(tmp_path.glob("out/games_csv/*/*.csv")).read_text().splitlines()
-    assert header.startswith(",game_id,3p_pct,+/-,3p_pct_max,+/-_max,team,total,") and ",0.5,-3.0,,,A,90,0," in row
+    assert header.startswith(",game_id,3p_pct,+/-,3p_pct_max,+/-_max,team,total,")
+    assert row.startswith("0,202001020B,0.5,-3.0,1.0,,A,90,0,")
+
+
+def test_a_folder_of_pages_with_stats_of_their_own(spark, tmp_path):
+    (tmp_path / "scores").mkdir()
+    (tmp_path / "scores" / "202001020BBB.html").write_text(samples.box_score(basic=["MP", "3P"], advanced=["MP", "BPM"]))
+    out = ["--out", str(tmp_path / "out")]
+    main(["load-pages", "--files", str(tmp_path), *out])
+    main(["parse", "--own-stats", *out])
+    games = read_parquet(spark, str(tmp_path / "out" / "games"))
+    assert games.count() == 2
+    assert names_of(games, "measures")[:7] == ["mp", "3p", "mp_max", "3p_max", "total", "home", "mp_opp"]
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, frame, tmp_path):
+    frame("team_games", samples.awkward_team_games()).write.parquet(str(tmp_path / "inbox"))
+    out = ["--out", str(tmp_path / "out")]
+    main(["train", "--games", str(tmp_path / "inbox"), *out])
+    main(["stream", "predictions", "--inbox", str(tmp_path / "inbox"), "--season", "2025", *out])
+    newest = {(row["game_id"], row["team"]) for row in samples.awkward_team_games() if row["season"] == 2025}
+    assert read_parquet(spark, str(tmp_path / "out" / "live_predictions")).count() == len(newest)

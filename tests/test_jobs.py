@@ -84,7 +84,7 @@ def test_parsing_resumes_and_never_looks_at_a_handled_page_again(spark, table, e
         games.append_new_pages(table("score_pages"), folder)
     games.append_new_pages(table("score_pages"), folder)
     games.append_new_pages(table("score_pages").withColumn("html", F.lit("would be rejected")), folder)
-    assert_same_rows(games.read_games(spark, folder).select(*GAME_COLUMNS), plain_games.pages_to_games(expected))
+    assert_same_rows(games.read_games(spark, folder).select(*GAME_COLUMNS), plain_games.parsed_games(expected))
     assert_same_rows(Table(spark, f"{folder}/rejected_pages").read().drop("html"), plain_pages.rejected_pages(expected))
 
 
@@ -156,7 +156,7 @@ class TestStreams:
 
     def test_games(self, spark, deliver, table, expected, folder):
         deliver(table("score_pages"), lambda pages: game_streams.parse_arrivals(pages, folder), "games")
-        assert_same_rows(games.read_games(spark, folder).select(*GAME_COLUMNS), plain_games.pages_to_games(expected))
+        assert_same_rows(games.read_games(spark, folder).select(*GAME_COLUMNS), plain_games.parsed_games(expected))
 
     def test_labels(self, spark, deliver, team_games, expected, folder):
         deliver(team_games, lambda arrivals: game_streams.label_arrivals(arrivals, folder), "labels")

@@ -22,7 +22,7 @@ def pairs(spark, *rows):
 
 def test_a_table_applies_its_writes_in_order(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), key=["key"])
-    assert table.read("key string").isEmpty()
+    assert Table(spark, table.path, pairs(spark).schema).read().isEmpty()
     table.append(pairs(spark, ("gone", 0)))
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3)))
     table.upsert(pairs(spark, ("a", 4), ("c", 5)))
@@ -93,7 +93,7 @@ def test_imported_rows_of_one_game_share_an_id(frame):
     checked = legacy_csv.check_lines(frame("game_csv_lines", [("a.csv", *line) for line in enumerate(lines)]))
     games = legacy_csv.as_team_games(legacy_csv.imported_rows(checked))
     assert games.dtypes == pack(frame("team_games", []).drop("loaded_at")).dtypes
-    assert [count for _, count in games.groupBy("game_id").count().collect()] == [2, 2]
+    assert_same_rows(games.groupBy("game_id").count(), [("202001020B", 2), ("202001021B", 2)])
 
 
 def test_the_fetcher_waits_longer_before_each_of_three_attempts(spark, tmp_path):
