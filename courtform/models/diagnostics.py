@@ -74,7 +74,9 @@ def feature_correlations(games: DataFrame) -> DataFrame:
             scale = spread[a] * spread[b]
             correlation = min(max(moments.scatter[a, b] / scale, -1.0), 1.0) if scale else None
             rows.append((scaling.names[a], scaling.names[b], correlation, (a, b) in identical))
-    return small_frame(games.sparkSession, rows, "feature_a string, feature_b string, correlation double, identical boolean")
+    return small_frame(
+        games.sparkSession, rows, "feature_a string, feature_b string, correlation double, identical boolean"
+    )
 
 
 def _identical_pairs(games: DataFrame, scaling: Scaling) -> set[tuple[int, int]]:

@@ -20,7 +20,7 @@ TIE = 1e-9
 
 WEIGHTS_SCHEMA = "target_class int, feature string, pos int, weight double"
 
-_VERDICT = pa.struct([("score", pa.float64()), ("prediction", pa.int32())])
+_OUTCOME = pa.struct([("score", pa.float64()), ("prediction", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -117,15 +117,15 @@ def with_prediction_by(examples: DataFrame, part: Column, models: Mapping[int, L
     if any(list(model.names) != names for model in models.values()):
         raise ValueError("The model was fitted to other features than the examples have")
 
-    def judge(parts: pa.Array, vectors: pa.Array) -> pa.Array:
+    def classify(parts: pa.Array, vectors: pa.Array) -> pa.Array:
         part_of_row, features = parts.to_numpy(), to_matrix(vectors, len(names))
         best, predictions = np.zeros(len(features)), np.zeros(len(features), np.int32)
         for key, model in models.items():
             chosen = part_of_row == key
             scores = model.scores(features[chosen])
             best[chosen], predictions[chosen] = scores.max(axis=0), decide(scores, model.classes)
-        return pa.StructArray.from_arrays([best, predictions], fields=list(_VERDICT), mask=pa.array(np.isnan(best)))
+        return pa.StructArray.from_arrays([best, predictions], fields=list(_OUTCOME), mask=pa.array(np.isnan(best)))
 
-    verdict = F.arrow_udf(judge, from_arrow_type(_VERDICT))(part, "features")
-    judged = examples.where(part.isin(list(models))).withColumn("verdict", verdict)
-    return judged.select("*", "verdict.*").drop("verdict", "features")
+    outcome = F.arrow_udf(classify, from_arrow_type(_OUTCOME))(part, "features")
+    classified = examples.where(part.isin(list(models))).withColumn("outcome", outcome)
+    return classified.select("*", "outcome.*").drop("outcome", "features")

@@ -30,7 +30,7 @@ class Candidate(NamedTuple):
 
 
 class Search(NamedTuple):
-    """One selection problem: a classifier and the folds that judge it."""
+    """One selection problem: a classifier and the folds to test it on."""
 
     ridge: Ridge
     folds: Sequence[Fold]
@@ -68,7 +68,8 @@ def in_column_order(picks: Sequence[Candidate]) -> list[str]:
 
 def candidates_frame(spark: SparkSession, candidates: Sequence[Candidate], numbered_as: str = "step") -> DataFrame:
     """The candidates as a table in column order, with their place in the list, from 1, as column ``numbered_as``."""
-    rows = sorted(((number, *candidate) for number, candidate in enumerate(candidates, start=1)), key=lambda row: row[2])
+    numbered = sorted(enumerate(candidates, start=1), key=lambda entry: entry[1].pos)
+    rows = ((number, *candidate) for number, candidate in numbered)
     return small_frame(spark, rows, f"{numbered_as} int, feature string, pos int, n_correct long, accuracy double")
 
 

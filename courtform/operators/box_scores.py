@@ -30,9 +30,8 @@ def table_cells(pages: DataFrame) -> DataFrame:
     tables = pages.select("name", F.inline(html_tables(F.col("html"), EXTRA_HEADER_CLASSES)))
     columns = tables.select("name", "table_id", F.posexplode("columns").alias("col_idx", "column"))
     cells = columns.select("*", F.posexplode("column.cells").alias("row_idx", "text"))
-    return cells.select(
-        "name", "table_id", "row_idx", "col_idx", _or_null("column.header").alias("header"), _or_null("text").alias("text")
-    )
+    header, text = _or_null("column.header").alias("header"), _or_null("text").alias("text")
+    return cells.select("name", "table_id", "row_idx", "col_idx", header, text)
 
 
 def game_pages(pages: DataFrame) -> DataFrame:
@@ -136,7 +135,7 @@ def player_values(cells: Column) -> Column:
 def stat_tables(pages: DataFrame) -> DataFrame:
     """One row per stat table, with its side's ``team`` and ``total``, its ``players`` and its ``stat_columns``."""
     carried = [name for name in pages.columns if name != "html"]
-    sides = with_sides(pages).select(*carried, F.inline(once("sides")))
+    sides = with_sides(pages).select(*carried, F.inline(_once("sides")))
     table = F.col("table")
     return sides.withColumn("table", F.explode("tables")).select(
         *carried,
@@ -150,7 +149,7 @@ def stat_tables(pages: DataFrame) -> DataFrame:
 
 def stat_cells(pages: DataFrame) -> DataFrame:
     """One row per figure in the teams' stat tables, as ``text`` and as a ``value``."""
-    columns = stat_tables(game_pages(pages.select("name", "html"))).select("game_id", "team", "players", F.inline(once("columns")))
+    columns = stat_tables(game_pages(pages)).select("game_id", "team", "players", F.inline(_once("columns")))
     cells = columns.select("*", F.posexplode("cells").alias("row_idx", "text"))
     return cells.select(
         "game_id",
@@ -168,7 +167,7 @@ def stat_cells(pages: DataFrame) -> DataFrame:
 
 def team_summaries(pages: DataFrame) -> DataFrame:
     """One row per game, team and wanted stat, with its total and its best player value."""
-    return side_summaries(pages).select("game_id", "team", F.inline(once("summary")))
+    return side_summaries(pages).select("game_id", "team", F.inline(_once("summary")))
 
 
 def side_summaries(pages: DataFrame) -> DataFrame:
@@ -193,7 +192,7 @@ def side_summaries(pages: DataFrame) -> DataFrame:
     return sides.where(F.size("columns") > 0).select("game_id", "team", "home", summary.alias("summary"))
 
 
-def once(array: str) -> Column:
+def _once(array: str) -> Column:
     """An array column for exploding. Given a bare column, Spark first filters on its size and so computes it thrice."""
     return F.array_compact(array)
 

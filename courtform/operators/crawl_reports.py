@@ -77,7 +77,9 @@ def name_collisions(schedules: DataFrame) -> DataFrame:
     """Names that several box-score URLs share, with the URL that the crawl keeps and those it loses."""
     urls = game_links(schedules).groupBy("name", "url").agg(F.min(crawl_order()).alias("first_seen"))
     names = urls.groupBy("name").agg(
-        F.count("*").alias("n_urls"), F.min_by("url", "first_seen").alias("kept_url"), F.collect_list("url").alias("urls")
+        F.count("*").alias("n_urls"), F.min_by(
+            "url", "first_seen"
+        ).alias("kept_url"), F.collect_list("url").alias("urls")
     )
     lost = F.sort_array(F.array_remove("urls", F.col("kept_url")))
     return names.where(F.col("n_urls") > 1).select("name", "n_urls", "kept_url", lost.alias("lost_urls"))

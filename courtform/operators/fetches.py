@@ -22,7 +22,7 @@ _SECONDS_PER_HOUR = 3600
 
 
 def with_fragment(log: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``fragment``, which is null for a failed fetch, and add the page's ``name`` and ``timed_out``."""
+    """Replace ``html`` by ``fragment``, null for a failed fetch, and add the page's ``name`` and ``timed_out``."""
     selectors = F.create_map(*(F.lit(text) for pair in SELECTORS.items() for text in pair))
     return log.withColumns(
         {

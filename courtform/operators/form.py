@@ -5,15 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.vectors import finite, named, names_of
-from courtform.operators.timeline import (
-    FORM_GAMES,
-    in_history,
-    in_season,
-    own_rows,
-    team_timelines,
-    with_form,
-)
+from courtform.functions.vectors import finite, named
+from courtform.operators.timeline import FORM_GAMES, in_history, in_season, own_rows, team_timelines, with_form
 
 
 def rolling_form(games: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:

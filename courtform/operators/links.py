@@ -40,7 +40,8 @@ def anchors(pages: DataFrame) -> DataFrame:
 def index_links(log: DataFrame, host: str = HOST) -> DataFrame:
     """The links to schedules in the latest successful fetch of each index, whose URL is the ``source``."""
     versions = successful(log, INDEX).withColumn("hrefs", anchor_hrefs(F.col("fragment")))
-    found = latest(versions, ["url"], "hrefs").select(F.col("url").alias("source"), F.posexplode("hrefs").alias("pos", "href"))
+    newest = latest(versions, ["url"], "hrefs")
+    found = newest.select(F.col("url").alias("source"), F.posexplode("hrefs").alias("pos", "href"))
     return _located(found.where(F.col("href") != ""), host)
 
 

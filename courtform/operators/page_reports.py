@@ -22,12 +22,12 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     """Per season, table kind and stat: how many tables have it or lack it, and in which columns it stands."""
     tables = stat_tables(with_calendar(game_pages(pages))).where(F.isnotnull("season"))
     headers = tables.select("season", "kind", F.col("columns.stat").alias("stats"))
-    layouts = headers.groupBy("season", "kind", "stats").agg(F.count("*").alias("n")).where(F.exists("stats", F.isnotnull))
+    layouts = headers.groupBy("season", "kind", "stats").count().where(F.exists("stats", F.isnotnull))
     # Position 0 stands for the table itself, so one aggregate counts both the tables and each stat's tables.
     places = layouts.select("*", F.posexplode(F.array_prepend("stats", F.lit(""))).alias("col_idx", "stat"))
     is_first = F.array_position("stats", F.col("stat")) == F.col("col_idx")
     counts = places.groupBy("season", "kind", "stat").agg(
-        F.sum(F.when(is_first, F.col("n"))).alias("n_tables"),
+        F.sum(F.when(is_first, F.col("count"))).alias("n_tables"),
         F.min("col_idx").alias("min_col"),
         F.max("col_idx").alias("max_col"),
     )
@@ -49,14 +49,13 @@ def unreconciled_totals(pages: DataFrame) -> DataFrame:
     basic = stat_tables(game_pages(pages)).where(F.col("kind") == "basic")
     columns = basic.select("game_id", "team", "total", F.inline(first_of_each_stat(F.col("columns"))))
     stat, cells = F.col("stat"), F.col("cells")
-    checks = F.array(
-        F.struct(stat.alias("check_name"), _sum_of_present(player_values(cells)).alias("expected")),
-        F.when(stat == "pts", F.struct(F.lit("line_score").alias("check_name"), F.col("total").cast("double").alias("expected"))),
-    )
+    against_players = F.create_map(stat, _sum_of_present(player_values(cells)))
+    against_line_score = F.create_map(F.lit("line_score"), F.col("total").cast("double"))
+    checks = F.when(stat == "pts", F.map_concat(against_players, against_line_score)).otherwise(against_players)
     compared = (
         columns.where(stat.isin(*ADDITIVE_STATS))
         .withColumn("stated", team_total(cells))
-        .select("game_id", "team", "stated", F.inline(F.array_compact(checks)))
+        .select("game_id", "team", "stated", F.explode(checks).alias("check_name", "expected"))
     )
     differing = compared.where(~F.equal_null("stated", "expected"))
     return differing.select("game_id", "team", "check_name", "stated", "expected")

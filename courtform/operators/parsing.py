@@ -61,10 +61,10 @@ def parse_pages(pages: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
         .when(F.exists("sides", lambda side: F.exists(side.cells, F.isnull)), "missing_stat")
         .when(F.isnull("season"), "bad_season")
     )
-    judged = with_sides(with_calendar(game_pages(pages))).withColumn("sides", sides).withColumn("reason", reason)
+    checked = with_sides(with_calendar(game_pages(pages))).withColumn("sides", sides).withColumn("reason", reason)
     accepted = F.isnull("reason")
-    return judged.select(
-        *(name for name in judged.columns if name not in ("sides", "html")),
+    return checked.select(
+        *(name for name in checked.columns if name not in ("sides", "html")),
         named(F.when(accepted, F.transform("sides", with_figures)), "sides", measure_names(stats)),
         F.when(~accepted, F.col("html")).alias("html"),
     )

@@ -61,7 +61,9 @@ def collect_pages(log: DataFrame, folder: str) -> None:
 
 
 def discover(
-    leagues: DataFrame, log: DataFrame, store: DataFrame, folder: str, seasons: Sequence[int] = SEASONS, host: str = HOST
+    leagues: DataFrame, log: DataFrame, store: DataFrame, folder: str, seasons: Sequence[
+        int
+    ] = SEASONS, host: str = HOST
 ) -> DataFrame:
     """Write and return the frontier: the linked pages that ``store`` does not hold."""
     return publish(frontier(seeds(leagues, seasons, host), log, store, host), f"{folder}/frontier")

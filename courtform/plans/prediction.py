@@ -22,7 +22,9 @@ from courtform.sources.tables import Table, publish
 logger = logging.getLogger(__name__)
 
 
-def select_features(examples: DataFrame, folder: str, count: int = FEATURES_TO_SELECT, ridge: Ridge = Ridge()) -> DataFrame:
+def select_features(
+    examples: DataFrame, folder: str, count: int = FEATURES_TO_SELECT, ridge: Ridge = Ridge()
+) -> DataFrame:
     """Write and return ``selected_features``: the picks of forward selection in column order, each with its step."""
     picks = candidates_frame(examples.sparkSession, forward_select(examples, count, ridge))
     return publish(picks, f"{folder}/selected_features")
@@ -36,7 +38,7 @@ def evaluate(
     start: int = FIRST_TESTED_SEASON,
     step: int = 1,
 ) -> DataFrame:
-    """Build the matchups, select features, backtest them, and write ``predictions``. Writes and returns ``accuracy``."""
+    """Select matchup features and backtest them. Writes the ``predictions``, and writes and returns ``accuracy``."""
     ridge = Ridge(alpha)
     with cached(matchup_examples(games, fit_scaling(games))) as matchups:
         selected = select_features(matchups, folder, count, ridge).select("pos", "feature").collect()
@@ -75,7 +77,7 @@ def score_season(games: DataFrame, folder: str, season: int | None) -> DataFrame
 
 
 def train_for_newest_season(games: DataFrame, folder: str, alpha: float = 1.0) -> int | None:
-    """Fit and save a win model whose ranges, rows and labels all come from before the newest season; return that season."""
+    """Save a win model whose ranges, rows and labels all predate the newest season, and return that season."""
     spark = games.sparkSession
     newest = fit_on_past_seasons(games, folder)
     examples = single_game_examples(games.where(F.col("season") < newest), load_scaling(spark, folder))

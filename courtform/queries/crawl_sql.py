@@ -14,7 +14,8 @@ def _attribute(name: str) -> str:
 
 
 def _hrefs(html: str) -> str:
-    anchors = rf"list_filter(regexp_extract_all({html}, '{_TOKEN}'), lambda token: regexp_matches(token, '(?i)^<a[\s/>]'))"
+    tokens = f"regexp_extract_all({html}, '{_TOKEN}')"
+    anchors = rf"list_filter({tokens}, lambda token: regexp_matches(token, '(?i)^<a[\s/>]'))"
     return f"list_transform({anchors}, lambda token: replace({_attribute('href')}, '&amp;', '&'))"
 
 
@@ -117,7 +118,8 @@ PAGE_LINKS = f"WITH {CRAWL} SELECT * FROM anchors"
 
 SCHEDULE_LINKS = f"""
 WITH {CRAWL}
-SELECT url AS index_url, pos, link_url AS url, link_name AS name, link_name IN (SELECT name FROM standings_pages) AS stored
+SELECT url AS index_url, pos, link_url AS url, link_name AS name,
+       link_name IN (SELECT name FROM standings_pages) AS stored
 FROM fetched_links WHERE kind = 'index' AND last_of_url
 """
 
@@ -165,7 +167,10 @@ WHERE kind = 'standings' AND last_of_name AND fetched_at > saved_at
 
 PAGE_NAME_COLLISIONS = f"""
 WITH {CRAWL},
-names AS (SELECT name, count(DISTINCT url) AS n_urls, first(url ORDER BY source, pos) AS kept_url FROM game_links GROUP BY name)
+names AS (
+    SELECT name, count(DISTINCT url) AS n_urls, first(url ORDER BY source, pos) AS kept_url
+    FROM game_links GROUP BY name
+)
 SELECT name, n_urls, kept_url, list(DISTINCT url ORDER BY url) AS lost_urls
 FROM names JOIN game_links USING (name) WHERE url <> kept_url GROUP BY ALL
 """
@@ -175,7 +180,8 @@ WITH {CRAWL},
 paths AS (
     SELECT 'standings' AS kind, name, source AS seed FROM seed_links
     UNION ALL
-    SELECT 'scores', game_links.name, seed_links.source FROM seed_links JOIN game_links ON game_links.source = seed_links.name
+    SELECT 'scores', game_links.name, seed_links.source
+    FROM seed_links JOIN game_links ON game_links.source = seed_links.name
 )
 SELECT kind, name, count(DISTINCT seed) AS n_seeds, min(seed) AS first_seed
 FROM store LEFT JOIN paths USING (kind, name) GROUP BY ALL

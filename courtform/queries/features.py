@@ -101,7 +101,8 @@ def approx_fold_boundaries(spark: SparkSession, dataset: str) -> DataFrame:
 
 def season_splits(spark: SparkSession, dataset: str) -> DataFrame:
     """The plan of the backtest: size and label balance of each season's training and test matchups."""
-    return folds.season_splits(matchups.with_next_opponent(matchups.schedule_ahead(team_games(spark, dataset)), ["team"]))
+    rows = matchups.schedule_ahead(team_games(spark, dataset))
+    return folds.season_splits(matchups.with_next_opponent(rows, ["team"]))
 
 
 def row_attrition(spark: SparkSession, dataset: str) -> DataFrame:

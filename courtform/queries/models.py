@@ -138,10 +138,9 @@ def backtest_without_leakage(spark: SparkSession, dataset: str) -> DataFrame:
 
 def backtest_logistic(spark: SparkSession, dataset: str) -> DataFrame:
     """The backtest with logistic regression, which gives each matchup a probability of winning."""
-    probability = win_probability(F.col("score"))
-    return backtest(_matchups(spark, dataset), Logistic()).select(
-        *GAME_KEY, "season", "actual", probability.alias("probability"), (probability > 0.5).cast("int").alias("prediction")
-    )
+    predicted = backtest(_matchups(spark, dataset), Logistic())
+    chances = predicted.select(*GAME_KEY, "season", "actual", win_probability(F.col("score")).alias("probability"))
+    return chances.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def form_window_search(spark: SparkSession, dataset: str) -> DataFrame:

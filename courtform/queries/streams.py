@@ -19,7 +19,8 @@ def stream_page_store(spark: SparkSession, dataset: str) -> DataFrame:
     """The page store after the fetches have streamed into it, each name once."""
     folder = seeded_store(spark, dataset)
     replay(table(spark, dataset, "fetch_log"), "fetched_at", lambda log: crawl.store_fetches(log, folder))
-    return read_store(spark, folder).select("kind", "name", F.isnotnull("fetch_id").alias("is_new"), "fetch_id", html_digest())
+    is_new = F.isnotnull("fetch_id").alias("is_new")
+    return read_store(spark, folder).select("kind", "name", is_new, "fetch_id", html_digest())
 
 
 def stream_frontier(spark: SparkSession, dataset: str) -> DataFrame:

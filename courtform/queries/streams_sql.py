@@ -10,9 +10,10 @@ discovered AS (
            min(fetched_at) AS discovered_at
     FROM fetched_links GROUP BY 1, 2
 )
-SELECT *, CASE WHEN EXISTS (SELECT 1 FROM store WHERE kind = discovered.kind AND name = discovered.name) THEN 'stored'
-               WHEN EXISTS (SELECT 1 FROM successes WHERE kind = discovered.kind AND name = discovered.name) THEN 'fetched'
-               ELSE 'pending' END AS status
+SELECT *, CASE
+    WHEN EXISTS (SELECT 1 FROM store WHERE kind = discovered.kind AND name = discovered.name) THEN 'stored'
+    WHEN EXISTS (SELECT 1 FROM successes WHERE kind = discovered.kind AND name = discovered.name) THEN 'fetched'
+    ELSE 'pending' END AS status
 FROM discovered
 """
 

@@ -1,6 +1,6 @@
 """Streams over the fetch log: the page store, the crawl's to-do list, and hourly health counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,31 +47,17 @@ def track_frontier(log: DataFrame, store: DataFrame, folder: str, host: str = HO
     Linking a page and fetching it are two kinds of evidence about the same key, merged by minimum and maximum.
     Neither repeats nor order can change those, so a page may well be fetched before it is discovered.
     """
-    kind = F.col("kind")
-    on_index = kind == INDEX
-    hrefs = F.when(kind != BOX_SCORE, anchor_hrefs(F.col("fragment"))).otherwise(F.array())
-    followed = F.filter(hrefs, lambda href: F.when(on_index, href != "").otherwise(is_game_link(href)))
-    linked = F.transform(
-        followed,
-        lambda href: F.struct(
-            F.when(on_index, SCHEDULE).otherwise(BOX_SCORE).alias("kind"),
-            page_name(site_url(href, host)).alias("name"),
-            F.lit(False).alias("fetched"),
-        ),
-    )
-    own_entry = F.struct("kind", "name", F.lit(True).alias("fetched"))
-    evidence = successful(log, INDEX, *STORED_KINDS).select("fetched_at", F.inline(F.array_append(linked, own_entry)))
-    pages = (
-        evidence.where(~on_index)
-        .groupBy("kind", "name")
-        .agg(F.min(F.when(~F.col("fetched"), F.col("fetched_at"))).alias("discovered_at"), F.max("fetched").alias("fetched"))
+    evidence = successful(log, INDEX, *STORED_KINDS).select(F.inline(_evidence(host))).where(F.col("kind") != INDEX)
+    pages = evidence.groupBy("kind", "name").agg(
+        F.min("linked_at").alias("discovered_at"), F.bool_or(F.isnull("linked_at")).alias("fetched")
     )
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         held = store.select("kind", "name", F.lit(True).alias("stored"))
         status = F.when(F.col("stored"), "stored").when(F.col("fetched"), "fetched").otherwise("pending")
         discovered = changed.where(F.isnotnull("discovered_at")).join(held, ["kind", "name"], "left")
-        todo_table(changed.sparkSession, folder).upsert(discovered.select("kind", "name", "discovered_at", status.alias("status")))
+        entries = discovered.select("kind", "name", "discovered_at", status.alias("status"))
+        todo_table(changed.sparkSession, folder).upsert(entries)
 
     return writer_for(pages, folder, "live_frontier").outputMode("update").foreachBatch(upsert)
 
@@ -83,3 +69,22 @@ def track_health(log: DataFrame, folder: str) -> DataStreamWriter:
         health_table(changed.sparkSession, folder).upsert(changed)
 
     return writer_for(hourly_health(log), folder, "fetch_health").outputMode("update").foreachBatch(upsert)
+
+
+def _evidence(host: str) -> Column:
+    """What a successful fetch tells: the pages that it links, each with ``linked_at``, and its own page without."""
+    on_index = F.col("kind") == INDEX
+
+    def is_followed(href: Column) -> Column:
+        return F.when(on_index, href != "").otherwise(is_game_link(href))
+
+    def linked_page(href: Column) -> Column:
+        return F.struct(
+            F.when(on_index, SCHEDULE).otherwise(BOX_SCORE).alias("kind"),
+            page_name(site_url(href, host)).alias("name"),
+            F.col("fetched_at").alias("linked_at"),
+        )
+
+    hrefs = F.when(F.col("kind") != BOX_SCORE, anchor_hrefs(F.col("fragment"))).otherwise(F.array())
+    own_page = F.struct("kind", "name", F.lit(None).cast("timestamp").alias("linked_at"))
+    return F.array_append(F.transform(F.filter(hrefs, is_followed), linked_page), own_page)

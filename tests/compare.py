@@ -13,7 +13,9 @@ def rows_of(table: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-12) -> None:
     found, wanted = rows_of(actual) if isinstance(actual, DataFrame) else list(actual), list(expected)
-    inexact = {at for row in found + wanted for at, value in enumerate(row) if isinstance(value, float | list | np.ndarray)}
+    inexact = {
+        at for row in found + wanted for at, value in enumerate(row) if isinstance(value, float | list | np.ndarray)
+    }
 
     def order(row: tuple) -> list:
         return [(value is not None, value) for at, value in enumerate(row) if at not in inexact]

@@ -94,7 +94,9 @@ def page_titles(t):
 
 
 def page_links(t):
-    return [(page["name"], pos, href) for page in t["standings_pages"] for pos, href in enumerate(html.hrefs(page["html"]))]
+    return [
+        (page["name"], pos, href) for page in t["standings_pages"] for pos, href in enumerate(html.hrefs(page["html"]))
+    ]
 
 
 def schedule_links(t):
@@ -137,7 +139,9 @@ def crawl_coverage(t):
     for key, pages in grouped(t["standings_pages"], scope).items():
         names = {name_of(url) for page in pages for url in game_urls(page["html"])}
         if key:
-            rows.append((*key, len(pages), *map(len, (names, names & stored, names & fetched, names - stored - fetched))))
+            rows.append(
+                (*key, len(pages), *map(len, (names, names & stored, names & fetched, names - stored - fetched)))
+            )
     return rows
 
 
@@ -153,7 +157,11 @@ def stale_schedules(t):
 
 def page_name_collisions(t):
     by_name = grouped((url for _, url in game_links(t)), name_of)
-    return [(name, len(set(urls)), urls[0], sorted(set(urls) - {urls[0]})) for name, urls in by_name.items() if len(set(urls)) > 1]
+    return [
+        (name, len(set(urls)), urls[0], sorted(set(urls) - {urls[0]}))
+        for name, urls in by_name.items()
+        if len(set(urls)) > 1
+    ]
 
 
 def crawl_reachability(t):
@@ -185,7 +193,8 @@ def stream_frontier(t):
             discovered.setdefault(key, row["fetched_at"])
     fetched = {(row["kind"], row["name"]) for row in successes(t, "standings", "scores")}
     return [
-        (*key, at, "stored" if key in store(t) else "fetched" if key in fetched else "pending") for key, at in discovered.items()
+        (*key, at, "stored" if key in store(t) else "fetched" if key in fetched else "pending")
+        for key, at in discovered.items()
     ]
 
 

@@ -9,6 +9,7 @@ from tests.plain import grouped
 from tests.plain.pages import MEASURES
 
 FILLED = ("ft_pct", "ft_pct_max", "ft_pct_opp", "ft_pct_max_opp")
+NEXT_GAME = ("game_id_next", "date_next", "home_next", "team_opp_next")
 
 
 def pick(row, *names):
@@ -25,7 +26,9 @@ def team_games(t):
     rows = in_time({pick(row, "game_id", "team"): dict(row) for row in t["team_games"]}.values())
     for row in rows:
         row["values"] = [row[name] if row[name] is not None and math.isfinite(row[name]) else None for name in MEASURES]
-        row["filled"] = [0 if value is None and name in FILLED else value for name, value in zip(MEASURES, row["values"])]
+        row["filled"] = [
+            0 if value is None and name in FILLED else value for name, value in zip(MEASURES, row["values"])
+        ]
     for history in grouped(rows, lambda row: row["team"]).values():
         for row, after in pairwise([*history, None]):
             row.update(label_game_id=after and after["game_id"], target=int(after["won"]) if after else 2)
@@ -47,7 +50,8 @@ def scaled_rows(t, before=None):
     if not len(known):
         return []
     low, high = known.min(axis=0), known.max(axis=0)
-    scaled, outside = (values - low) / np.where(high == low, 1, high - low), ((values < low) | (values > high)).sum(axis=1)
+    scaled = (values - low) / np.where(high == low, 1, high - low)
+    outside = ((values < low) | (values > high)).sum(axis=1)
     return [dict(row, features=features, n_outside=n) for row, features, n in zip(rows, scaled, outside)]
 
 
@@ -57,7 +61,11 @@ def team_seasons(rows):
 
 def frames(rows, length=10):
     """Each row with its game number and the games that make up its form."""
-    return [(row, at + 1, season[max(at + 1 - length, 0) : at + 1]) for season in team_seasons(rows) for at, row in enumerate(season)]
+    return [
+        (row, at + 1, season[max(at + 1 - length, 0) : at + 1])
+        for season in team_seasons(rows)
+        for at, row in enumerate(season)
+    ]
 
 
 def mean_values(frame):
@@ -74,7 +82,12 @@ def surviving(t, length=10, before=None):
     rows = in_time(rows)
     for history in grouped(rows, lambda row: row["team"]).values():
         for row, after in pairwise([*history, None]):
-            row.update({f"{name}_next": after and after[name] for name in ("game_id", "date", "home", "team_opp", "season", "won")})
+            row.update(
+                {
+                    f"{name}_next": after and after[name]
+                    for name in ("game_id", "date", "home", "team_opp", "season", "won")
+                }
+            )
     return rows
 
 
@@ -120,7 +133,11 @@ def scaled_features(t):
 
 def scale_on_past_seasons(t):
     newest = newest_season(t)
-    return [pick(row, "game_id", "team", "features", "n_outside") for row in scaled_rows(t, newest) if row["season"] == newest]
+    return [
+        pick(row, "game_id", "team", "features", "n_outside")
+        for row in scaled_rows(t, newest)
+        if row["season"] == newest
+    ]
 
 
 def next_game_target(t):
@@ -132,7 +149,10 @@ def stream_next_game_labels(t):
 
 
 def rolling_form(t):
-    return [(*pick(row, "game_id", "team", "season", "date"), no, mean_values(frame)) for row, no, frame in frames(team_games(t))]
+    return [
+        (*pick(row, "game_id", "team", "season", "date"), no, mean_values(frame))
+        for row, no, frame in frames(team_games(t))
+    ]
 
 
 def latest_team_form(t):
@@ -145,7 +165,12 @@ def latest_team_form(t):
 
 def stream_rolling_form(t):
     return [
-        (*pick(season[-1], "team", "season"), len(season), *pick(season[-1], "game_id", "date"), mean_values(season[-10:]))
+        (
+            *pick(season[-1], "team", "season"),
+            len(season),
+            *pick(season[-1], "game_id", "date"),
+            mean_values(season[-10:]),
+        )
         for season in team_seasons(team_games(t))
     ]
 
@@ -166,7 +191,7 @@ def form_refresh_late_games(t):
 
 
 def next_game_columns(t):
-    names = "game_id", "team", "season", "date", "game_id_next", "date_next", "home_next", "team_opp_next"
+    names = "game_id", "team", "season", "date", *NEXT_GAME
     return [pick(row, *names) for row in surviving(t)]
 
 
@@ -178,7 +203,7 @@ def matchup_keys(t):
 
 
 def games_to_matchups(t):
-    names = "game_id", "team", "season", "date", "home", "target", "game_id_next", "date_next", "home_next", "team_opp_next"
+    names = "game_id", "team", "season", "date", "home", "target", *NEXT_GAME
     return [pick(row, *names, "features") for row in matchups(t)]
 
 

@@ -66,7 +66,9 @@ def csv_lines(t):
                 "no_header": header is None,
                 "repeated_header": row["line"] == header,
                 "field_count": len(names) != len(values),
-                "missing_key": not all(map(fields.get, ("team", "team_opp", "home", "home_opp", "season", "date", "won"))),
+                "missing_key": not all(
+                    map(fields.get, ("team", "team_opp", "home", "home_opp", "season", "date", "won"))
+                ),
                 "bad_date": not day,
                 "bad_value": not all(re.fullmatch("[0-9]{1,9}", text) for text in (values[0], fields.get("season", "")))
                 or fields.get("won") not in ("True", "False")
@@ -85,7 +87,9 @@ def games_csv_import(t):
 
 
 def games_csv_rejects(t):
-    return [(row["file_name"], row["line_no"], reason, len(values)) for row, values, _, _, reason in csv_lines(t) if reason]
+    return [
+        (row["file_name"], row["line_no"], reason, len(values)) for row, values, _, _, reason in csv_lines(t) if reason
+    ]
 
 
 def mirror_audit(t):
@@ -102,7 +106,9 @@ def mirror_audit(t):
             "repeated": copies[key] > 1,
             "no_twin": twin is None,
             "mirror_mismatch": twin and not all(same(row[f"{name}_opp"], twin[name]) for name in [*SIDE, "team"]),
-            "wrong_won": row["won"] != (None not in (row["total"], row["total_opp"]) and row["total"] > row["total_opp"]),
+            "wrong_won": row["won"] != (
+                None not in (row["total"], row["total_opp"]) and row["total"] > row["total_opp"]
+            ),
             "same_day": per_day[row["team"], row["date"]] > 1,
         }
         found += [(*key, problem) for problem, applies in problems.items() if applies]

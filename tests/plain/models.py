@@ -29,7 +29,9 @@ class PlainRidge:
         self.classes = sorted(set(y.tolist())) if three_class else None
         signs = np.where(y[:, None] == (self.classes or [1]), 1.0, -1.0)
         centred = x - x.mean(axis=0)
-        self.weights = np.linalg.solve(centred.T @ centred + alpha * np.eye(x.shape[1]), centred.T @ (signs - signs.mean(axis=0)))
+        self.weights = np.linalg.solve(
+            centred.T @ centred + alpha * np.eye(x.shape[1]), centred.T @ (signs - signs.mean(axis=0))
+        )
         self.intercepts = signs.mean(axis=0) - x.mean(axis=0) @ self.weights
 
     def score(self, x):
@@ -66,14 +68,18 @@ def select(x, y, count=30, **settings):
     """The position and the hits of each pick."""
     picks = {}
     while len(y) >= 4 and len(picks) < min(count, x.shape[1]):
-        hits = {pos: sum(fold_hits(x[:, [*picks, pos]], y, **settings)) for pos in range(x.shape[1]) if pos not in picks}
+        hits = {
+            pos: sum(fold_hits(x[:, [*picks, pos]], y, **settings)) for pos in range(x.shape[1]) if pos not in picks
+        }
         best = max(hits, key=hits.get)
         picks[best] = hits[best]
     return picks
 
 
 def selection_rows(picks, names, n):
-    return [(step, names[pos], pos, hits, hits / (3 * (n // 4))) for step, (pos, hits) in enumerate(picks.items(), start=1)]
+    return [
+        (step, names[pos], pos, hits, hits / (3 * (n // 4))) for step, (pos, hits) in enumerate(picks.items(), start=1)
+    ]
 
 
 def season_sets(rows, step=1):
@@ -86,7 +92,9 @@ def scored(train, test, used=slice(None), **settings):
         return []
     (x, y), tested = arrays(train), arrays(test)[0][:, used]
     model = PlainRidge(x[:, used], y, **settings)
-    return [dict(row, score=s, prediction=p) for row, s, p in zip(test, model.score(tested), model.predict(tested).tolist())]
+    return [
+        dict(row, score=s, prediction=p) for row, s, p in zip(test, model.score(tested), model.predict(tested).tolist())
+    ]
 
 
 def backtest(rows, used=slice(None)):
@@ -143,7 +151,9 @@ def legacy_csv_to_accuracy(t):
 
 
 def weight_rows(model, names, index=0):
-    return [("intercept", -1, model.intercepts[index])] + [(name, pos, model.weights[pos, index]) for pos, name in enumerate(names)]
+    return [("intercept", -1, model.intercepts[index])] + [
+        (name, pos, model.weights[pos, index]) for pos, name in enumerate(names)
+    ]
 
 
 def ridge_fit(t):
@@ -154,7 +164,11 @@ def ridge_fit_three_class(t):
     if not scaled_rows(t):
         return []
     model = PlainRidge(*arrays(scaled_rows(t)), three_class=True)
-    return [(label, *row) for index, label in enumerate(model.classes) for row in weight_rows(model, feature_matrix(t)[0], index)]
+    return [
+        (label, *row)
+        for index, label in enumerate(model.classes)
+        for row in weight_rows(model, feature_matrix(t)[0], index)
+    ]
 
 
 def ridge_predict(t):
@@ -204,7 +218,10 @@ def forward_select_base(t):
 def forecast_next_games(t):
     rows = [dict(row, features=[*row["features"], *row["form"]]) for row in surviving(t)]
     unplayed = grouped(rows, lambda row: row["target"] == 2)
-    return [pick(row, "team", "game_id", "date", "score", "prediction") for row in scored(unplayed.get(False), unplayed.get(True))]
+    return [
+        pick(row, "team", "game_id", "date", "score", "prediction")
+        for row in scored(unplayed.get(False), unplayed.get(True))
+    ]
 
 
 def backtest_predictions(t):
@@ -265,13 +282,26 @@ def prediction_agreement(t):
         if y and x["team"] < y["team"]:
             choice = (y if y["score"] - x["score"] > 1e-9 else x)["team"]
             calls = x["prediction"], y["prediction"]
-            rows.append((x["game_id_next"], x["team"], y["team"], *calls, sum(calls) == 1, choice, won[x["game_id_next"], choice]))
+            rows.append(
+                (
+                    x["game_id_next"],
+                    x["team"],
+                    y["team"],
+                    *calls,
+                    sum(calls) == 1,
+                    choice,
+                    won[x["game_id_next"], choice],
+                )
+            )
     return rows
 
 
 def score_calibration(t):
+    def bin_of(row):
+        return max(-10, min(9, math.floor(10 * (row["score"] - 1e-9))))
+
     rows = []
-    for tenth, found in grouped(backtest(matchups(t)), lambda row: max(-10, min(9, math.floor(10 * (row["score"] - 1e-9))))).items():
+    for tenth, found in grouped(backtest(matchups(t)), bin_of).items():
         wins = sum(row["target"] == 1 for row in found)
         rows.append((tenth, len(found), wins, wins / len(found), np.mean([row["score"] for row in found])))
     return rows

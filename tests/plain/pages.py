@@ -83,7 +83,15 @@ class Game:
             summary = self.summary(team)
             sides.append([summary[stat][part] for part in (1, 2) for stat in STATS] + [self.totals[home], home])
         return [
-            (self.game_id, team, self.teams[1 - home], self.season, self.date, self.won(home), sides[home] + sides[1 - home])
+            (
+                self.game_id,
+                team,
+                self.teams[1 - home],
+                self.season,
+                self.date,
+                self.won(home),
+                sides[home] + sides[1 - home],
+            )
             for home, team in enumerate(self.teams)
         ]
 
@@ -109,7 +117,16 @@ def html_table_cells(t):
 
 def line_scores(t):
     return [
-        (g.game_id, team, home, g.totals[home], max(len(g.line[0]) - 2, 0), g.teams[1 - home], g.totals[1 - home], g.won(home))
+        (
+            g.game_id,
+            team,
+            home,
+            g.totals[home],
+            max(len(g.line[0]) - 2, 0),
+            g.teams[1 - home],
+            g.totals[1 - home],
+            g.won(home),
+        )
         for g in games(t)
         for home, team in enumerate(g.teams)
     ]
@@ -133,7 +150,9 @@ def game_calendar(t):
 
 
 def team_summaries(t):
-    return [(game.game_id, team, stat, *values) for game, team in sides(t) for stat, values in game.summary(team).items()]
+    return [
+        (game.game_id, team, stat, *values) for game, team in sides(t) for stat, values in game.summary(team).items()
+    ]
 
 
 def conform_stats(t):
@@ -156,7 +175,9 @@ def stat_schema_drift(t):
         for kind, x, stat, _, _ in game.columns(team)
         if stat and game.season is not None
     ]
-    tables = {key: {column[3] for column in found} for key, found in grouped(columns, lambda column: column[:2]).items()}
+    tables = {
+        key: {column[3] for column in found} for key, found in grouped(columns, lambda column: column[:2]).items()
+    }
     rows = []
     for key, found in grouped(columns, lambda column: column[:3]).items():
         having, places = {column[3] for column in found}, [column[4] for column in found]

@@ -41,7 +41,9 @@ SCHEMAS = {
 
 def arrow_table(name: str, rows: list) -> pa.Table:
     schema = SCHEMAS[name]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def write_dataset(folder: Path, **tables: list) -> str:
@@ -61,12 +63,16 @@ def html_table(table_id: str, header: list, body: list[list], footer: list | Non
 
 def box_score(visitor="AAA", host="BBB", season=2020, points=(90, 100), basic=BASIC, advanced=ADVANCED, seed=0) -> str:
     dice = random.Random(seed)
-    parts = [html_table("line_score", ["", "1", "2", "T"], [[team, 1, 2, n] for team, n in zip((visitor, host), points)])]
+    parts = [
+        html_table("line_score", ["", "1", "2", "T"], [[team, 1, 2, n] for team, n in zip((visitor, host), points)])
+    ]
     for team in (visitor, host):
         for kind, stats in (("basic", basic), ("advanced", advanced)):
             players = [[dice.randrange(30) for _ in stats] for _ in range(2)]
             body = [[f"Player {number}", *figures] for number, figures in enumerate(players)]
-            parts.append(html_table(f"box-{team}-game-{kind}", ["Player", *stats], body, ["Totals", *map(sum, zip(*players))]))
+            parts.append(
+                html_table(f"box-{team}-game-{kind}", ["Player", *stats], body, ["Totals", *map(sum, zip(*players))])
+            )
     links = f'<a href="/boxscores/">Day</a><a href="/teams/{visitor}/{season}_games.html">Results</a>'
     return "\n".join([*parts, f'<div id="bottom_nav_container">{links}</div>'])
 
@@ -77,16 +83,21 @@ def links(*hrefs: str | None) -> str:
 
 def fetch(fetch_id: int, kind: str, path: str, fragment: str | None, minute: int = 0, attempt: int = 1) -> tuple:
     """A fetch-log row whose page holds ``fragment`` amid decoys; None stands for a timeout."""
-    holders = {"index": "<div class=filters></div><DIV CLASS='a filter'>{}</DIV>", "standings": "<div id=all_schedule>{}</div>"}
+    holders = {
+        "index": "<div class=filters></div><DIV CLASS='a filter'>{}</DIV>", "standings": "<div id=all_schedule>{}</div>"
+    }
     page = (
         "<html><head><!-- <title>old</title> --><title>\n A &amp;amp; B&nbsp;&#8211;  C </title>"
         "<script>s = '<div id=\"content\"><div class=\"filter\" id=all_schedule>';</script></head><body>"
-        f'<div class="filter">outside</div><div id="content">{holders.get(kind, "{}").format(fragment)}</div></body></html>'
+        '<div class="filter">outside</div>'
+        f'<div id="content">{holders.get(kind, "{}").format(fragment)}</div></body></html>'
     )
     return fetch_id, kind, HOST + path, attempt, JUNE + timedelta(minutes=minute), None if fragment is None else page
 
 
-def game(game_id: str, day: date, season: int, visitor: str, host: str, dice: random.Random, complete: int = 3) -> list[dict]:
+def game(
+    game_id: str, day: date, season: int, visitor: str, host: str, dice: random.Random, complete: int = 3
+) -> list[dict]:
     """A game's two rows. Beyond the first ``complete`` stats and the free-throw shares, values are often missing."""
 
     def side(team, home):
@@ -95,7 +106,9 @@ def game(game_id: str, day: date, season: int, visitor: str, host: str, dice: ra
             name: dice.choice(gaps) if position >= complete and dice.random() < 0.03 else dice.randrange(400) / 8
             for position, name in enumerate(SIDE[:-2])
         }
-        return figures | {"mp": 240.0, "team": team, "total": dice.randrange(80, 95) + ord(team[-1]) % 5 + 2 * home, "home": home}
+        return figures | {
+            "mp": 240.0, "team": team, "total": dice.randrange(80, 95) + ord(team[-1]) % 5 + 2 * home, "home": home
+        }
 
     sides = side(visitor, 0), side(host, 1)
     loaded_at = datetime(day.year, day.month, day.day, tzinfo=UTC) + timedelta(days=dice.choice([1] * 12 + [30, 2000]))
@@ -131,7 +144,9 @@ def awkward_score_pages() -> list[tuple]:
         box_score(points=("", "1,000"), basic=[*BASIC[::-1], "GmSc", "", "FG"], advanced=[*ADVANCED, "OBPM"]),
         sound.replace("</td>", "").replace("</tr>", "").replace("<table id", "<TABLE ID"),
         sound.replace("<td>12</td>", "<td>1,234</td>").replace("<td>13</td>", "<td>38:12</td>").replace(">8<", ">1d<"),
-        sound.replace("</tbody><tfoot>", '<tr><th>P&eacute;<td colspan=9 rowspan="2">Did&nbsp; Not<tr><th>Q</tbody><tfoot>'),
+        sound.replace(
+            "</tbody><tfoot>", '<tr><th>P&eacute;<td colspan=9 rowspan="2">Did&nbsp; Not<tr><th>Q</tbody><tfoot>'
+        ),
         sound.replace("<td>4</td>", '<td><b style="display: none"><b>9</b>9</b>.5<!-- 1 --></td>'),
         f"<!-- {box_score('X', 'Y')} -->{sound}{box_score(seed=5)}",
         sound.replace("<thead>", "<tbody>").replace("</thead><tbody>", ""),
@@ -145,19 +160,28 @@ def awkward_score_pages() -> list[tuple]:
         sound.replace('<a href="/teams', '<a></a><a href="/teams'),
     ]
     pages = [(f"201911{day:02}0BBB.html", page) for day, page in enumerate(untidy, start=1)]
-    pages += [(name, sound) for name in ("20190230.html", "preview.html", "_a b%20?&.html", "20191101.html.bak", "x.HTML")]
+    pages += [
+        (name, sound) for name in ("20190230.html", "preview.html", "_a b%20?&.html", "20191101.html.bak", "x.HTML")
+    ]
     dice = random.Random(3)
     for season in (2021, 2022, 2023):
         for day in range(1, 17):
             points = dice.sample(range(80, 120), 2)
-            pages.append((f"{season}01{day:02}0.html", box_score(*dice.sample("CD", 2), season, points, seed=dice.random())))
+            pages.append(
+                (f"{season}01{day:02}0.html", box_score(*dice.sample("CD", 2), season, points, seed=dice.random()))
+            )
     return [(name, page, JUNE - timedelta(days=dice.randrange(1500))) for name, page in pages]
 
 
 def awkward_schedules() -> list[tuple]:
     first = links(None, "", "/boxscores/201911010BBB.html", "/boxscores/shots/201911010BBB.html", "/boxscores/new.html")
     second = (
-        links("/boxscores/new.html?a=1&amp;b=2", "/BoxScores/1.HTML", "https://mirror.example/boxscores/new.html", "/boxscores/")
+        links(
+            "/boxscores/new.html?a=1&amp;b=2",
+            "/BoxScores/1.HTML",
+            "https://mirror.example/boxscores/new.html",
+            "/boxscores/",
+        )
         + "<A HREF=/boxscores/202001010BBB.html>x</A><!-- <a href='/boxscores/gone.html'> --><abbr href=x>"
         + links("/boxscores/latest.html", "/boxscores/latest.html", "boxscore.html")
     )
@@ -181,8 +205,19 @@ def awkward_fetch_log() -> list[tuple]:
         fetch(3, "index", index, None, minute=200, attempt=3),
         fetch(4, "index", "/leagues/Ü_2021_games.html", links("/other/L1_2020_games-march.html", november), minute=70),
         fetch(5, "index", "/leagues/UNLISTED_2020_games.html", links("/leagues/L1_2020_games-december.html")),
-        fetch(6, "standings", november, links("/boxscores/late.html", "/boxscores/new.html", "/boxscores/preview.html"), minute=30),
-        fetch(7, "standings", "/leagues/L1_2020_games-december.html", links("/boxscores/202001010BBB.html", "/boxscores/early.html")),
+        fetch(
+            6,
+            "standings",
+            november,
+            links("/boxscores/late.html", "/boxscores/new.html", "/boxscores/preview.html"),
+            minute=30,
+        ),
+        fetch(
+            7,
+            "standings",
+            "/leagues/L1_2020_games-december.html",
+            links("/boxscores/202001010BBB.html", "/boxscores/early.html"),
+        ),
         fetch(9, "standings", "/leagues/L1_2020_games-march.html", "<div>second</div><!-- </div> -->", minute=3),
         fetch(8, "standings", "/other/L1_2020_games-march.html", "", minute=3),
         fetch(10, "standings", "/leagues/never.html", None, attempt=2),
@@ -196,7 +231,9 @@ def awkward_fetch_log() -> list[tuple]:
         (18, "scores", f"{HOST}/boxscores/cut.html", 1, JUNE, '<p id="content2"><div id="content"><div>no end'),
         (19, "scores", f"{HOST}/boxscores/blank.html", 1, JUNE, ""),
     ]
-    rows += [fetch(100 + n, "scores", "/boxscores/latest.html", None, minute=17 * n, attempt=n % 3 + 1) for n in range(12)]
+    rows += [
+        fetch(100 + n, "scores", "/boxscores/latest.html", None, minute=17 * n, attempt=n % 3 + 1) for n in range(12)
+    ]
     return rows + rows[::4]
 
 
@@ -204,7 +241,9 @@ def awkward_csv_lines() -> list[tuple]:
     header = ",mp,mp,ft%,gmsc,team,total,home,index_opp,team_opp,home_opp,season,date,won"
     sound = "7,240.0,1,.5,text,A b,1e2,0,1,B,1,2020,2020-02-29,True"
     changes = [(".5", ""), (".5", "1d"), (".5", "NaN"), (".5", " 1"), ("True", "true"), ("True", "False"), ("A b", "")]
-    changes += [("02-29", "02-30"), ("02-29", "2-9"), ("2020-", "0000-"), ("7,", ","), (",2020,", ",2020.0,"), ("True", "True,")]
+    changes += [
+        ("02-29", "02-30"), ("02-29", "2-9"), ("2020-", "0000-"), ("7,", ","), (",2020,", ",2020.0,"), ("True", "True,")
+    ]
     files = {
         "a.csv": [header, sound, "", sound, header, sound[:9], *(sound.replace(*change) for change in changes)],
         "b.csv": [",won,date,season,home_opp,home,team_opp,team,pts_max_opp", "0,False,2021-01-01,2021,0,1,X,Y,-3."],

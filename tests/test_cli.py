@@ -25,7 +25,9 @@ def site(tmp_path):
         serve("index", f"/leagues/L1_{season}_games.html", samples.links(schedule))
         serve("standings", schedule, samples.links("/boxscores/latest.html", *games))
         for path in games:
-            serve("scores", path, samples.box_score(*dice.sample("CD", 2), season, dice.sample(range(200), 2), seed=path))
+            serve(
+                "scores", path, samples.box_score(*dice.sample("CD", 2), season, dice.sample(range(200), 2), seed=path)
+            )
     return root.as_uri()
 
 
@@ -73,7 +75,9 @@ def test_old_csv_files_with_stats_of_their_own(spark, tmp_path):
 
 def test_a_folder_of_pages_with_stats_of_their_own(spark, tmp_path):
     (tmp_path / "scores").mkdir()
-    (tmp_path / "scores" / "202001020BBB.html").write_text(samples.box_score(basic=["MP", "3P"], advanced=["MP", "BPM"]))
+    (tmp_path / "scores" / "202001020BBB.html").write_text(
+        samples.box_score(basic=["MP", "3P"], advanced=["MP", "BPM"])
+    )
     out = ["--out", str(tmp_path / "out")]
     main(["load-pages", "--files", str(tmp_path), *out])
     main(["parse", "--own-stats", *out])

@@ -51,7 +51,8 @@ def test_entities_are_decoded_once(evaluate):
 
 def test_titles(evaluate):
     cases = {
-        "<!-- <title>no</title> --><script>'<title>no'</script><TITLE lang=en>\n A\t&#32;b&nbsp;</Title><title>2": "A b\xa0",
+        "<!-- <title>no</title> --><script>'<title>no'</script><title>yes</title>": "yes",
+        "<TITLE lang=en>\n A\t&#32;b&nbsp;</Title><title>2": "A b\xa0",
         "<title></title><title>second</title>": "",
         "<titles>no</titles>": "",
         "<meta content='<title>no'><title>cut off": "cut off",
@@ -112,7 +113,9 @@ def test_random_tables_agree_with_a_tree_parser(evaluate):
     dice = random.Random(1)
     pages = [random_table(dice) + random_table(dice) for _ in range(1500)]
     for page, tables in zip(pages, evaluate(lambda html: html_tables(html, ["thead"]), pages), strict=True):
-        assert as_rows(tables) == {key: table for key, table in plain.tables(page).items() if table[0] and table[1]}, page
+        assert as_rows(tables) == {
+            key: table for key, table in plain.tables(page).items() if table[0] and table[1]
+        }, page
 
 
 def test_very_long_pages_are_read_to_the_end(evaluate):
@@ -131,5 +134,7 @@ def test_numbers(evaluate):
 
 
 def test_dates_in_file_names(evaluate):
-    dates = evaluate(leading_date, ["201810160AAA.html", "20190229", "notadate.html", "2018101", "00000101", "+0181016"])
+    dates = evaluate(
+        leading_date, ["201810160AAA.html", "20190229", "notadate.html", "2018101", "00000101", "+0181016"]
+    )
     assert [day and day.isoformat() for day in dates] == ["2018-10-16", None, None, None, None, None]

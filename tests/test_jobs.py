@@ -76,7 +76,9 @@ def test_collection_resumes_and_shortens_the_frontier(spark, awkward_dataset, ta
     store = crawl.read_store(spark, folder).select("kind", "name", html_digest(), "fetch_id")
     assert_same_rows(store, plain_crawl.collect_pages(expected))
     assert pending() == before - {"L1_2020_games-march.html", "202001010BBB.html"} and "latest.html" in before
-    assert_same_rows(Table(spark, f"{folder}/failed_schedules").read().select("url"), [(f"{plain_crawl.HOST}/leagues/never.html",)])
+    assert_same_rows(
+        Table(spark, f"{folder}/failed_schedules").read().select("url"), [(f"{plain_crawl.HOST}/leagues/never.html",)]
+    )
 
 
 def test_parsing_resumes_and_never_looks_at_a_handled_page_again(spark, table, expected, folder):
@@ -172,4 +174,6 @@ class TestStreams:
     def test_predictions(self, spark, deliver, team_games, expected, folder):
         season = prediction.train_for_newest_season(team_games, folder)
         deliver(team_games, lambda arrivals: game_streams.predict_arrivals(arrivals, folder, season))
-        assert_same_rows(game_streams.read_live_predictions(spark, folder), plain_models.stream_predictions(expected), 1e-8)
+        assert_same_rows(
+            game_streams.read_live_predictions(spark, folder), plain_models.stream_predictions(expected), 1e-8
+        )

@@ -103,7 +103,9 @@ def test_logistic_agrees_with_the_estimator_of_spark_ml(examples):
     features, targets = noisy(400)
     rows = examples(features, targets, sorted([2020, 2021, 2022, 2023] * 100)).where("season < 2023")
     estimator = LogisticRegression(regParam=1 / 200, standardization=False, tol=1e-10)
-    ours, theirs = (backtest(rows, model).select("game_id", "actual", "prediction") for model in (Logistic(), estimator))
+    ours, theirs = (
+        backtest(rows, model).select("game_id", "actual", "prediction") for model in (Logistic(), estimator)
+    )
     assert_same_rows(ours, rows_of(theirs))
 
 

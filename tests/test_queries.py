@@ -65,7 +65,15 @@ def test_awkward_rows_give_the_brute_force_result(spark, awkward_dataset, tiny_s
 
 @pytest.mark.parametrize(
     "name",
-    ["page_titles", "pages_to_games", "rejected_pages", "conform_stats", "games_to_matchups", "ridge_fit", "games_to_accuracy"],
+    [
+        "page_titles",
+        "pages_to_games",
+        "rejected_pages",
+        "conform_stats",
+        "games_to_matchups",
+        "ridge_fit",
+        "games_to_accuracy",
+    ],
 )
 def test_crawled_rows_give_the_brute_force_result(spark, crawled_dataset, name):
     assert_matches_brute_force(spark, name, crawled_dataset)
@@ -132,14 +140,17 @@ class TestEstimates:
             values = sorted(cell[2] for cell in groups[season, measure])
             assert count == len(values) and estimates == sorted(estimates)
             for share, estimate in zip((0.01, 0.5, 0.99), estimates):
-                first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), 0.001 * count + 1
+                first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+                slack = 0.001 * count + 1
                 assert first <= last and first - slack <= share * count <= last + slack
 
     def test_date_folds_begin_at_quartiles_and_count_exactly(self, spark, tables):
         days = [row["date"] for row in plain_features.team_games(tables)]
         starts = [days[fold * len(days) // 4] for fold in (1, 2, 3)]
         before = [*(bisect_left(days, start) for start in starts), len(days)]
-        expected = [(fold + 1, start, before[fold], before[fold + 1] - before[fold]) for fold, start in enumerate(starts)]
+        expected = [
+            (fold + 1, start, before[fold], before[fold + 1] - before[fold]) for fold, start in enumerate(starts)
+        ]
         assert_same_rows(features.approx_fold_boundaries(spark, tables.folder), expected)
 
 

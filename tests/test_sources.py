@@ -66,7 +66,9 @@ def test_csv_export_keeps_any_text_and_a_rerun_replaces_it(spark, frame, tmp_pat
     wide = frame("team_games", rows).drop("loaded_at")
     write_games_csv(wide.replace("B", "earlier export"), str(tmp_path))
     write_games_csv(wide, str(tmp_path))
-    assert_same_rows(read_games_csv(spark, str(tmp_path)).drop("row_index"), rows_of(wide.replace(float("nan"), None)), 0)
+    assert_same_rows(
+        read_games_csv(spark, str(tmp_path)).drop("row_index"), rows_of(wide.replace(float("nan"), None)), 0
+    )
     text = "".join(file.read_text() for file in tmp_path.glob("*2-full/*.csv"))
     assert text.startswith(",game_id,mp,") and ",2020,2020-02-29,False\n" in text
 
