@@ -67,25 +67,27 @@ def feature_correlations(games: DataFrame) -> DataFrame:
     scaling = fit_scaling(games)
     examples = scaling.apply(games.dropDuplicates(GAME_KEY)).withColumn("target", F.lit(0))
     rows = []
-    for moments in moments_by_part(Blocks.of(examples)).values():
+    if moments := moments_by_part(Blocks.of(examples)).get(0):
         spread = np.sqrt(moments.scatter.diagonal())
-        identical = _identical_pairs(games, scaling)
-        for a, b in combinations(range(moments.width), 2):
+        identical = _identical_pairs(games, scaling, moments.mean)
+        for (a, name_a), (b, name_b) in combinations(enumerate(scaling.names), 2):
             scale = spread[a] * spread[b]
             correlation = min(max(moments.scatter[a, b] / scale, -1.0), 1.0) if scale else None
-            rows.append((scaling.names[a], scaling.names[b], correlation, (a, b) in identical))
-    return small_frame(
-        games.sparkSession, rows, "feature_a string, feature_b string, correlation double, identical boolean"
-    )
+            rows.append((name_a, name_b, correlation, (name_a, name_b) in identical))
+    columns = "feature_a string, feature_b string, correlation double, identical boolean"
+    return small_frame(games.sparkSession, rows, columns)
 
 
-def _identical_pairs(games: DataFrame, scaling: Scaling) -> set[tuple[int, int]]:
-    """Only features with the same range can be identical; one pass strikes out those that differ in some row."""
-    ranges = list(zip(scaling.lows, scaling.highs, strict=True))
-    suspects = [(a, b) for a, b in combinations(range(len(ranges)), 2) if ranges[a] == ranges[b]]
-    differing = F.filter(
-        constant([{"a": a, "b": b} for a, b in suspects], "struct<a:int,b:int>"),
-        lambda pair: F.get("features", pair.a) != F.get("features", pair.b),
-    )
-    cleared = scaling.unscaled().apply(games).select(F.inline(differing)).distinct().collect()
-    return set(suspects) - set(map(tuple, cleared))
+def _identical_pairs(games: DataFrame, scaling: Scaling, scaled_means: np.ndarray) -> set[tuple[str, str]]:
+    """Only features with the same range and mean can be identical; one pass strikes out those that differ anywhere."""
+    features = zip(scaling.names, zip(scaling.lows, scaling.highs), scaled_means)
+    suspects = {
+        (a, b)
+        for (a, range_a, mean_a), (b, range_b, mean_b) in combinations(features, 2)
+        if range_a == range_b and abs(mean_a - mean_b) < 1e-6
+    }
+    names = sorted({name for pair in suspects for name in pair})
+    pairs = constant([{"a": names.index(a), "b": names.index(b)} for a, b in suspects], "struct<a:int,b:int>")
+    differing = F.filter(pairs, lambda pair: F.get("features", pair.a) != F.get("features", pair.b))
+    cleared = Scaling.identity(names).apply(games).select(F.inline(differing)).distinct().collect()
+    return suspects - {(names[a], names[b]) for a, b in cleared}

@@ -16,7 +16,7 @@ from courtform.models.ridge import Ridge
 from courtform.models.selection import FEATURES_TO_SELECT, Search, in_column_order, select_together
 from courtform.models.validation import FoldedExamples, Trial
 from courtform.operators.matchups import matchup_examples, matchup_spans
-from courtform.operators.scaling import fit_past_scalings
+from courtform.operators.scaling import Scaling, fit_past_scalings
 from courtform.runtime import cached, small_frame
 
 _SCHEMA = "season int, selected array<string>, n_train long, n_predictions long, n_correct long, accuracy_pct double"
@@ -36,7 +36,7 @@ def nested_backtest(
     scalings = fit_past_scalings(games)
     if not scalings:
         return small_frame(games.sparkSession, [], _SCHEMA)
-    with cached(matchup_examples(games, scalings[max(scalings)].unscaled())) as rows:
+    with cached(matchup_examples(games, Scaling.identity(scalings[max(scalings)].names))) as rows:
         roles = {season: role for season in distinct_seasons(rows)[start:] if (role := _role(rows, season)) is not None}
         ridges = {season: Ridge(alpha * matchup_spans(scalings[season]) ** 2) for season in roles}
         results = _select_and_test(rows, roles, ridges, count) if roles else []

@@ -76,9 +76,14 @@ def season_quantiles(games: DataFrame) -> DataFrame:
     )
     seasons = games.dropDuplicates(GAME_KEY).groupBy("season").agg(F.expr(f"array({sketches})").alias("sketches"))
     count = F.kll_sketch_get_n_double("sketch")
-    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items())
-    measures = seasons.select("season", F.posexplode("sketches").alias("pos", "sketch")).where(count > 0)
-    return measures.select("season", measure_at_pos(games), count.alias("n_values"), *quantiles)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
+    return (
+        seasons.select("season", F.posexplode_outer("sketches").alias("pos", "sketch"))
+        .where(count > 0)
+        .select("season", measure_at_pos(games), count.alias("n_values"), estimates.alias("estimates"))
+        .withColumns({name: F.get("estimates", index) for index, name in enumerate(QUANTILES)})
+        .drop("estimates")
+    )
 
 
 def _same_day_games(games: DataFrame) -> DataFrame:

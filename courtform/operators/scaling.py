@@ -32,9 +32,10 @@ class Scaling:
         spans = np.subtract(self.highs, self.lows)
         return np.where(spans == 0, 1.0, spans)
 
-    def unscaled(self) -> "Scaling":
-        """The same features and filling, with values left in their own units."""
-        return Scaling(self.names, [0.0] * len(self.names), [1.0] * len(self.names))
+    @classmethod
+    def identity(cls, names: Sequence[str]) -> "Scaling":
+        """Picks and fills the features ``names``, but leaves them in their own units."""
+        return cls(list(names), [0.0] * len(names), [1.0] * len(names))
 
     def apply(self, games: DataFrame) -> DataFrame:
         """Replace ``measures`` by ``features``. New rows are not clipped to the range, and keep unexpected gaps."""

@@ -21,7 +21,7 @@ from courtform.functions.vectors import from_matrix, names_of, to_matrix, vector
 from courtform.layout import GAME_KEY
 from courtform.operators.ordering import Cuts, find_cuts
 from courtform.operators.scaling import Scaling
-from courtform.runtime import lookup_side
+from courtform.runtime import broadcast_if_small, durable
 
 FORM_GAMES = 10
 # The target of a team's last game. The others are 0 for a loss or draw and 1 for a win.
@@ -143,7 +143,7 @@ def _cuts_in_long_histories(games: DataFrame) -> Cuts:
 def _overlapping_slices(games: DataFrame, cuts: Cuts, reach: int) -> DataFrame:
     is_long = F.col("team").isin(sorted({key["team"] for key in cuts.keys}))
     placed = games.withColumn("own_slice", F.when(is_long, cuts.slice_of_row()).otherwise(0))
-    edges = lookup_side(_slice_edges(placed.where(is_long), reach))
+    edges = broadcast_if_small(durable(_slice_edges(placed.where(is_long), reach)))
     seen_from = F.sequence(F.coalesce("first_slice", "own_slice"), F.coalesce("last_slice", "own_slice"))
     return (
         placed.join(edges, GAME_KEY, "left")

@@ -15,7 +15,7 @@ from courtform.functions.urls import HOST
 from courtform.layout import BOX_SCORE, INDEX, SCHEDULE
 from courtform.operators.fetches import earliest, never_loaded, with_fragment
 from courtform.operators.links import SEASONS, frontier, not_stored, seeds
-from courtform.runtime import cached
+from courtform.runtime import cached, rows_matching
 from courtform.sources.tables import Table, publish
 from courtform.sources.web import Fetcher
 
@@ -43,10 +43,12 @@ def store_pages(pages: DataFrame, folder: str) -> None:
 
 
 def store_fragments(fetches: DataFrame, folder: str) -> None:
-    """From the output of ``with_fragment``, store the earliest successful fetch of each new page."""
+    """From the cached output of ``with_fragment``, store the earliest successful fetch of each new page."""
     usable = fetches.where(F.col("kind").isin(*STORED_KINDS) & F.isnotnull("fragment"))
     content = F.col("fragment").alias("html"), F.col("fetched_at").alias("saved_at"), "fetch_id"
-    store_pages(earliest(usable, ["kind", "name"], *content), folder)
+    store = pages_table(fetches.sparkSession, folder)
+    held = rows_matching(store.read(), usable.select("kind", "name"))
+    store.append(not_stored(earliest(usable, ["kind", "name"], *content), held))
 
 
 def collect_pages(log: DataFrame, folder: str) -> None:

@@ -10,7 +10,7 @@ from courtform.operators.matchups import matchup_examples, warmed_up
 from courtform.operators.scaling import Scaling, fit_past_scalings, fit_scaling
 from courtform.operators.team_games import DESCRIPTION
 from courtform.operators.timeline import FORM_GAMES
-from courtform.runtime import lookup_side, small_frame
+from courtform.runtime import cached, rows_matching, small_frame
 from courtform.sources.tables import Table, publish
 
 
@@ -73,12 +73,12 @@ def refresh_form(games: DataFrame, arrivals: DataFrame, folder: str, form_games:
     A game that enters a frame pushes the oldest one out, so a frame has changed exactly if its oldest game has.
     """
     table = form_table(games.sparkSession, folder)
-    touched = lookup_side(arrivals.select("team", "season").distinct())
-    recomputed = _full_frames(games.join(touched, ["team", "season"], "left_semi"), form_games)
-    stored = table.read().select(*GAME_KEY, F.col("since_game_id").alias("stored_since"))
-    changed = recomputed.join(stored, GAME_KEY, "left").where(~F.equal_null("since_game_id", "stored_since"))
     change = F.when(F.isnull("stored_since"), "inserted").otherwise("updated")
-    table.upsert(changed.withColumn("change", change).drop("stored_since"))
+    with cached(arrivals.select("team", "season").distinct()) as touched:
+        recomputed = _full_frames(rows_matching(games, touched), form_games)
+        stored = rows_matching(table.read(), touched).select(*GAME_KEY, F.col("since_game_id").alias("stored_since"))
+        changed = recomputed.join(stored, GAME_KEY, "left").where(~F.equal_null("since_game_id", "stored_since"))
+        table.upsert(changed.withColumn("change", change).drop("stored_since"))
 
 
 def _full_frames(games: DataFrame, form_games: int) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 from courtform.functions.urls import box_score_file
 from courtform.functions.vectors import vector_field
 from courtform.layout import BOX_SCORE, GAME_KEY, STATS, measure_names
+from courtform.operators.box_scores import game_pages
 from courtform.operators.fetches import fetch_order, latest, successful
 from courtform.operators.parsing import accepted_games, parse_pages, rejected
-from courtform.runtime import cached, small_frame
+from courtform.runtime import cached, rows_matching, small_frame
 from courtform.sources.legacy_csv import as_team_games, check_lines, imported_rows, rejected_lines
 from courtform.sources.tables import Table, publish
 
@@ -58,14 +59,20 @@ def append_new_pages(pages: DataFrame, folder: str) -> None:
 
     The games and the quarantine are themselves the record of handled pages, so a run that stopped between the two
     writes is completed by the next one, and no page is ever in either of them twice.
+    Names are compared first, so the HTML saved before the oldest new page is not even read.
     """
     spark = pages.sparkSession
     games, stats = games_table(spark, folder), stat_list(spark, folder)
     quarantine = Table(spark, f"{folder}/rejected_pages", StructType.fromDDL("name string, reason string, html string"))
     parsed_before = games.read().select(box_score_file(F.col("game_id")).alias("name"))
     handled = parsed_before.unionByName(quarantine.read().select("name"))
+    unhandled = game_pages(pages).join(handled, "name", "left_anti")
+    oldest = unhandled.agg(F.min(F.unix_micros("saved_at"))).first()[0]
+    if oldest is None:
+        return
+    new_pages = unhandled.where(F.col("saved_at") >= F.timestamp_micros(F.lit(oldest))).select("name", "html")
     run = F.lit(len(games.batches()) + 1)
-    with cached(parse_pages(pages.select("name", "html").join(handled, "name", "left_anti"), stats)) as parsed:
+    with cached(parse_pages(new_pages, stats)) as parsed:
         games.append(accepted_games(parsed).withColumn("run", run))
         quarantine.append(rejected(parsed))
 
@@ -77,21 +84,10 @@ def upsert_refetched(log: DataFrame, folder: str) -> None:
     """
     spark = log.sparkSession
     pages = successful(log, BOX_SCORE).select("name", F.col("fragment").alias("html"), "fetch_id", "fetched_at")
-    games, stats = games_table(spark, folder), stat_list(spark, folder)
-    stored = games.read()
-    merged_before = stored.where(F.isnotnull("fetch_id")).select("game_id", fetch_order().alias("merged"))
-    before = stored.select(*GAME_KEY, F.struct(*_PARSED_VALUES).alias("before"))
-    change = (
-        F.when(F.isnull("before"), "inserted")
-        .when(F.col("before") != F.struct(*_PARSED_VALUES), "updated")
-        .otherwise("unchanged")
-    )
-    with cached(parse_pages(pages, stats)) as parsed:
+    games = games_table(spark, folder)
+    with cached(parse_pages(pages, stat_list(spark, folder))) as parsed:
         sound = parsed.where(F.isnull("reason"))
-        newest = latest(sound, ["game_id"], "season", "date", "sides", "fetch_id", "fetched_at")
-        superseded = (newest.game_id == merged_before.game_id) & (fetch_order() <= F.col("merged"))
-        rows = accepted_games(newest.join(merged_before, superseded, "left_anti"), "fetch_id", "fetched_at")
-        games.upsert(rows.join(before, GAME_KEY, "left").withColumn("change", change).drop("before"))
+        games.upsert(_newer_versions(sound, rows_matching(games.read(), sound.select("game_id"))))
         broken = rejected(parsed, "fetch_id").dropDuplicates(["fetch_id"])
         Table(spark, f"{folder}/rejected_fetches", key=["fetch_id"]).upsert(broken)
 
@@ -119,3 +115,18 @@ def merge_legacy_lines(lines: DataFrame, folder: str) -> None:
     """Import old-layout CSV files and upsert their games into the team-game table."""
     spark = lines.sparkSession
     games_table(spark, folder).upsert(as_team_games(import_legacy_lines(lines, folder)))
+
+
+def _newer_versions(fetched: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of each game's last fetch, with their ``change``, unless that fetch or a later one is merged already."""
+    newest = latest(fetched, ["game_id"], "season", "date", "sides", "fetch_id", "fetched_at")
+    merged = stored.where(F.isnotnull("fetch_id")).groupBy("game_id").agg(F.max(fetch_order()).alias("merged"))
+    newer = newest.join(merged, "game_id", "left").where(F.isnull("merged") | (fetch_order() > F.col("merged")))
+    before = stored.select(*GAME_KEY, F.struct(*_PARSED_VALUES).alias("before"))
+    change = (
+        F.when(F.isnull("before"), "inserted")
+        .when(F.col("before") != F.struct(*_PARSED_VALUES), "updated")
+        .otherwise("unchanged")
+    )
+    rows = accepted_games(newer, "fetch_id", "fetched_at").join(before, GAME_KEY, "left")
+    return rows.withColumn("change", change).drop("before")

@@ -101,10 +101,14 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def lookup_side(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow join side once, and broadcast it only if it has at most ``max_rows`` rows."""
-    keys = durable(keys)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Count a narrow join side, and broadcast it only if it is small. A larger one is joined by a shuffle."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
+def rows_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that a change touches. For a small change, the table is scanned but not shuffled."""
+    return table.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -47,7 +47,9 @@ def check_lines(
     measures = measure_names(stats)
     wanted = [*REQUIRED_FIELDS, *measures]
     split = _with_header(lines, wanted, max_broadcast_files).withColumn("fields", F.split("line", ","))
-    picked = split.withColumn("picked", F.transform("positions", lambda at: F.coalesce(F.get("fields", at), F.lit(""))))
+    in_wanted_order = F.transform("positions", lambda at: F.coalesce(F.get("fields", at), F.lit("")))
+    # A filter on the reason cannot be pushed past this explode. Below it, each field would split the line anew.
+    picked = split.withColumn("picked", F.explode(F.array(in_wanted_order)))
     field = {name: F.get("picked", index) for index, name in enumerate(REQUIRED_FIELDS)}
     figures = F.slice("picked", len(REQUIRED_FIELDS) + 1, len(measures))
     typed = picked.withColumns(

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from courtform.functions.urls import is_box_score_file, is_schedule_file
 from courtform.layout import BOX_SCORE, SCHEDULE
 from courtform.runtime import small_frame, task_count
+from courtform.sources.tables import as_uri
 
 _FILES_PER_BATCH = 1_000
 
 
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     """``kind``, ``name``, ``saved_at`` and ``html`` of the pages directly inside the schedule and box-score folders."""
+    uri = as_uri(spark, root)
 
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(root)
+        system, base = fs.FileSystem.from_uri(uri)
         for kind in (kind for batch in batches for kind in batch["kind"].to_pylist()):
             entries = system.get_file_info(fs.FileSelector(f"{base}/{kind}", allow_not_found=True))
             for files in batched((entry for entry in entries if entry.is_file), _FILES_PER_BATCH):
@@ -32,7 +34,7 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
                 )
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(root)
+        system, base = fs.FileSystem.from_uri(uri)
 
         def text(page: dict) -> str:
             with system.open_input_stream(f"{base}/{page['kind']}/{page['name']}", compression=None) as file:
@@ -55,9 +57,10 @@ def write_page_files(pages: DataFrame, root: str) -> int:
 
     A page whose name cannot be that of a file in its folder, such as '' or '..', is not written.
     """
+    uri = as_uri(pages.sparkSession, root)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(root)
+        system, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for kind in batch["kind"].unique().to_pylist():
                 system.create_dir(f"{base}/{kind}")

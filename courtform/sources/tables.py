@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from courtform.runtime import broadcast_if_small
+
 _BATCH_NAME = re.compile(r"batch=([0-9]{8})-(?:full|append|upsert)")
 
 
@@ -69,7 +71,7 @@ class Table:
                 raise ValueError(f"The table at {self.path} has taken upserts and must be read with its key")
             newest = self._scan(upserts).groupBy(*self.key).agg(F.max("batch").alias("newest"))
             current = F.isnull("newest") | (F.col("batch") >= F.col("newest"))
-            rows = rows.join(newest, list(self.key), "left").where(current).select(*rows.columns)
+            rows = rows.join(broadcast_if_small(newest), list(self.key), "left").where(current).select(*rows.columns)
         return rows.drop("batch")
 
     def _scan(self, batches: Sequence[str]) -> DataFrame:
@@ -113,6 +115,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path that may be relative or rely on the default file system."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, located = _locate(spark, path)

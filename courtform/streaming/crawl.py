@@ -9,10 +9,12 @@ from courtform.functions.urls import HOST, is_game_link, page_name, site_url
 from courtform.layout import BOX_SCORE, INDEX, SCHEDULE
 from courtform.operators.fetches import hourly_health, successful, with_fragment
 from courtform.plans.crawl import STORED_KINDS, store_fragments
-from courtform.runtime import cached
+from courtform.runtime import cached, rows_matching
 from courtform.sources.tables import Table
 from courtform.streaming.runner import writer_for
 
+_PAGE_KEY = ["kind", "name"]
+
 
 def failures_table(spark: SparkSession, folder: str) -> Table:
     """The fetches that delivered nothing to store."""
@@ -21,7 +23,7 @@ def failures_table(spark: SparkSession, folder: str) -> Table:
 
 def todo_table(spark: SparkSession, folder: str) -> Table:
     """Every page discovered so far, with its status."""
-    return Table(spark, f"{folder}/live_frontier", key=["kind", "name"])
+    return Table(spark, f"{folder}/live_frontier", key=_PAGE_KEY)
 
 
 def health_table(spark: SparkSession, folder: str) -> Table:
@@ -48,16 +50,17 @@ def track_frontier(log: DataFrame, store: DataFrame, folder: str, host: str = HO
     Neither repeats nor order can change those, so a page may well be fetched before it is discovered.
     """
     evidence = successful(log, INDEX, *STORED_KINDS).select(F.inline(_evidence(host))).where(F.col("kind") != INDEX)
-    pages = evidence.groupBy("kind", "name").agg(
+    pages = evidence.groupBy(*_PAGE_KEY).agg(
         F.min("linked_at").alias("discovered_at"), F.bool_or(F.isnull("linked_at")).alias("fetched")
     )
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        held = store.select("kind", "name", F.lit(True).alias("stored"))
         status = F.when(F.col("stored"), "stored").when(F.col("fetched"), "fetched").otherwise("pending")
-        discovered = changed.where(F.isnotnull("discovered_at")).join(held, ["kind", "name"], "left")
-        entries = discovered.select("kind", "name", "discovered_at", status.alias("status"))
-        todo_table(changed.sparkSession, folder).upsert(entries)
+        with cached(changed.where(F.isnotnull("discovered_at"))) as discovered:
+            held = rows_matching(store.select(*_PAGE_KEY), discovered.select(*_PAGE_KEY))
+            entries = discovered.join(held.withColumn("stored", F.lit(True)), _PAGE_KEY, "left")
+            table = todo_table(changed.sparkSession, folder)
+            table.upsert(entries.select(*_PAGE_KEY, "discovered_at", status.alias("status")))
 
     return writer_for(pages, folder, "live_frontier").outputMode("update").foreachBatch(upsert)
 

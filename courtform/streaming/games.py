@@ -17,7 +17,7 @@ from courtform.operators.timeline import FORM_GAMES, PLAYING_ORDER
 from courtform.plans.features import load_scaling
 from courtform.plans.games import append_new_pages
 from courtform.plans.prediction import load_model
-from courtform.runtime import cached, lookup_side
+from courtform.runtime import broadcast_if_small, cached, rows_matching
 from courtform.sources.tables import Table
 from courtform.streaming.runner import writer_for
 
@@ -54,7 +54,7 @@ def label_arrivals(games: DataFrame, folder: str) -> DataStreamWriter:
 
     def relabel(batch: DataFrame, _batch_id: int) -> None:
         table = labels_table(batch.sparkSession, folder)
-        oldest_arrival = lookup_side(batch.groupBy("team").agg(F.min("date").alias("since")))
+        oldest_arrival = broadcast_if_small(batch.groupBy("team").agg(F.min("date").alias("since")))
         may_change = F.isnull("label_date") | (F.col("label_date") >= F.col("since"))
         with cached(table.read().join(oldest_arrival, "team").where(may_change)) as open_labels:
             fresh = labelled(open_labels.select(*_RESULT).unionByName(batch))
@@ -74,7 +74,8 @@ def track_form(games: DataFrame, folder: str, form_games: int = FORM_GAMES) -> D
         with cached(batch):
             seasons = _last_games(batch, form_games).withColumn("batch_id", F.lit(batch_id).cast("long"))
             if table.batches():
-                seasons = _with_stored_games(seasons, table.read())
+                touched = batch.select(*_TEAM_SEASON).distinct()
+                seasons = _with_stored_games(seasons, rows_matching(table.read(), touched))
             newest_first = F.slice(F.sort_array("recent", asc=False), 1, form_games)
             last, form = F.element_at("recent", -1), form_of(F.col("recent"), measures, form_games)
             current = seasons.withColumn("recent", F.reverse(newest_first))
