@@ -66,7 +66,10 @@ def moments_by_part(blocks: Blocks) -> dict[int, Moments]:
     def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (Moments.from_flat(left) + Moments.from_flat(right)).flat()
 
-    return {part: Moments.from_flat(numbers) for part, numbers in blocks.total(measure, merge).items()}
+    totals = blocks.total(measure, merge)
+    if not all(np.isfinite(numbers).all() for numbers in totals.values()):
+        raise ValueError("Training examples must have a finite value for every feature")
+    return {part: Moments.from_flat(numbers) for part, numbers in totals.items()}
 
 
 def pooled(moments: Mapping[int, Moments], parts: Iterable[int]) -> Moments | None:

@@ -69,7 +69,7 @@ class NormalEquations:
         explained, weights = np.hsplit(solved, [len(self.gram)])
         novelty = self.gram.diagonal() - (self.gram[chosen] * explained).sum(axis=0)
         novelty[chosen] = np.inf
-        gains = (self.cross - self.gram[:, chosen] @ weights).T / novelty
+        gains = np.ascontiguousarray((self.cross - self.gram[:, chosen] @ weights).T / novelty)
         offsets = np.concatenate([self.feature_mean, self.target_mean]) - self.feature_mean[chosen] @ solved
         return Extensions(chosen, np.vstack([solved, offsets]), gains, self.classes)
 

@@ -25,6 +25,8 @@ from courtform.operators.box_scores import (
 )
 from courtform.operators.team_games import DESCRIPTION
 
+_PAGES_TRIED_FIRST = 20
+
 
 def parse_pages(pages: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
     """One row per box score, with either its two ``sides`` or the ``reason`` for rejecting it and its ``html``.
@@ -97,9 +99,18 @@ def pages_to_games(pages: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
 
 
 def first_game_stats(pages: DataFrame, required: Sequence[str] = STATS) -> list[str]:
-    """The stats of the visitor in the first sound game, in page order; empty if there is no such game."""
-    sound = parse_pages(pages.select("name", "html"), required).where(F.isnull("reason"))
-    first_game = sound.agg(F.min("game_id")).first()[0]
+    """The stats of the visitor in the first sound game, in page order; empty if there is no such game.
+
+    That game is nearly always among the first few pages. The others are parsed only if it is not.
+    """
+    games = game_pages(pages.select("name", "html"))
+    last_early = games.select("game_id").orderBy("game_id").limit(_PAGES_TRIED_FIRST).agg(F.max("game_id")).first()[0]
+    is_early = F.col("game_id") <= last_early
+
+    def first_sound(candidates: DataFrame) -> str | None:
+        return parse_pages(candidates, required).where(F.isnull("reason")).agg(F.min("game_id")).first()[0]
+
+    first_game = first_sound(games.where(is_early)) or first_sound(games.where(~is_early))
     first_page = pages.where(F.col("name") == box_score_file(F.lit(first_game)))
     visitor = side_summaries(first_page).where(F.col("home") == 0)
     return [row.stat for row in visitor.select(F.inline("summary")).collect()]

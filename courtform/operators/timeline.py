@@ -143,7 +143,7 @@ def _cuts_in_long_histories(games: DataFrame) -> Cuts:
 def _overlapping_slices(games: DataFrame, cuts: Cuts, reach: int) -> DataFrame:
     is_long = F.col("team").isin(sorted({key["team"] for key in cuts.keys}))
     placed = games.withColumn("own_slice", F.when(is_long, cuts.slice_of_row()).otherwise(0))
-    edges = broadcast_if_small(durable(_slice_edges(placed.where(is_long), reach)))
+    edges = broadcast_if_small(durable(_slice_edges(placed.where(is_long), len(cuts.keys) + 1, reach)))
     seen_from = F.sequence(F.coalesce("first_slice", "own_slice"), F.coalesce("last_slice", "own_slice"))
     return (
         placed.join(edges, GAME_KEY, "left")
@@ -152,12 +152,12 @@ def _overlapping_slices(games: DataFrame, cuts: Cuts, reach: int) -> DataFrame:
     )
 
 
-def _slice_edges(placed: DataFrame, reach: int) -> DataFrame:
+def _slice_edges(placed: DataFrame, slices: int, reach: int) -> DataFrame:
     """The first and last ``reach`` games of each season in each slice, their game numbers and who sees them.
 
     These few keys per slice are all that is ever sorted for a team as a whole.
     """
-    keys = placed.select("team", "season", "own_slice", *PLAYING_ORDER).distinct()
+    keys = placed.repartition(slices, "own_slice").select("team", "season", "own_slice", *PLAYING_ORDER).distinct()
     in_slice = Window.partitionBy("team", "season", "own_slice").orderBy(*PLAYING_ORDER)
     edges = (
         keys.withColumns({"place": F.row_number().over(in_slice), "ahead": F.lead("date", reach).over(in_slice)})

@@ -54,8 +54,8 @@ def freeze_stat_list(spark: SparkSession, stats: Sequence[str], folder: str) ->
     Table(spark, f"{folder}/stat_list").replace(small_frame(spark, enumerate(stats), "pos int, stat string"))
 
 
-def append_new_pages(pages: DataFrame, folder: str) -> None:
-    """Parse the pages that no earlier run has handled.
+def append_new_pages(pages: DataFrame, folder: str, run: int | None = None) -> None:
+    """Parse the pages that no earlier run has handled, and mark their games with the number ``run``.
 
     The games and the quarantine are themselves the record of handled pages, so a run that stopped between the two
     writes is completed by the next one, and no page is ever in either of them twice.
@@ -71,9 +71,8 @@ def append_new_pages(pages: DataFrame, folder: str) -> None:
     if oldest is None:
         return
     new_pages = unhandled.where(F.col("saved_at") >= F.timestamp_micros(F.lit(oldest))).select("name", "html")
-    run = F.lit(len(games.batches()) + 1)
     with cached(parse_pages(new_pages, stats)) as parsed:
-        games.append(accepted_games(parsed).withColumn("run", run))
+        games.append(accepted_games(parsed).withColumn("run", F.lit(run).cast("int")))
         quarantine.append(rejected(parsed))
 
 

@@ -25,8 +25,8 @@ def pages_to_games(spark: SparkSession, dataset: str) -> DataFrame:
 def games_append_new_pages(spark: SparkSession, dataset: str, first_run_at: datetime = FIRST_PARSE_AT) -> DataFrame:
     """The table after three incremental runs: over the pages saved by ``first_run_at``, then twice over all."""
     pages, folder = box_score_pages(spark, dataset), new_folder(spark, "games")
-    for visible in (pages.where(F.col("saved_at") < first_run_at), pages, pages):
-        games.append_new_pages(visible, folder)
+    for run, visible in enumerate([pages.where(F.col("saved_at") < first_run_at), pages, pages], start=1):
+        games.append_new_pages(visible, folder, run)
     return games.read_games(spark, folder).select(*GAME_COLUMNS, "run")
 
 

@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike Spark's default encoding, this one lets a filter on a time skip whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -108,7 +111,7 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 
 def rows_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that a change touches. For a small change, the table is scanned but not shuffled."""
-    return table.join(broadcast_if_small(keys), keys.columns, "left_semi")
+    return table.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -105,11 +105,22 @@ def as_team_games(imported: DataFrame) -> DataFrame:
     measures = names_of(imported, "measures")
     home = F.get("measures", measures.index("home")).try_cast("int")
     host = F.when(home == 1, F.col("team")).otherwise(F.col("team_opp"))
-    host_day = Window.partitionBy("file_name", "date", host).orderBy(F.floor(F.col("row_index") / 2))
-    game_id = F.format_string("%s%d%s", F.date_format("date", "yyyyMMdd"), F.dense_rank().over(host_day) - 1, host)
-    last = F.max_by(F.struct(*DESCRIPTION, "measures"), F.struct("file_name", "line_no"))
-    games = imported.withColumns({"home": home, "game_id": game_id}).groupBy(*GAME_KEY).agg(last.alias("last"))
-    return games.select("last.*").select(*DESCRIPTION, named(F.col("measures"), "measures", measures))
+    last_line = F.max_by(F.struct("line_no", "team_opp", "home", "season", "won", "measures"), "line_no")
+    distinct = (
+        imported.withColumns({"home": home, "host": host, "pair": F.floor(F.col("row_index") / 2)})
+        .groupBy("file_name", "date", "host", "pair", "team")
+        .agg(last_line.alias("last"))
+        .select("*", "last.*")
+    )
+    game_of_day = F.dense_rank().over(Window.partitionBy("date", "host", "file_name").orderBy("pair")) - 1
+    versions = Window.partitionBy("date", "host", *GAME_KEY).orderBy(F.desc("file_name"))
+    return (
+        distinct.repartition("date", "host")
+        .withColumn("game_id", F.format_string("%s%d%s", F.date_format("date", "yyyyMMdd"), game_of_day, "host"))
+        .withColumn("version", F.row_number().over(versions))
+        .where(F.col("version") == 1)
+        .select(*DESCRIPTION, named(F.col("measures"), "measures", measures))
+    )
 
 
 def _with_header(lines: DataFrame, wanted: Sequence[str], max_broadcast_files: int) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from courtform.functions.urls import is_box_score_file, is_schedule_file
 from courtform.layout import BOX_SCORE, SCHEDULE
-from courtform.runtime import small_frame, task_count
+from courtform.runtime import durable, small_frame
 from courtform.sources.tables import as_uri
 
 _FILES_PER_BATCH = 1_000
+_FILES_PER_TASK = 10_000
 
 
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +49,10 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     columns = "kind string, name string, saved_at timestamp"
     listing = small_frame(spark, [(SCHEDULE,), (BOX_SCORE,)], "kind string").mapInArrow(list_files, columns)
     name = F.col("name")
-    wanted = listing.where(F.when(F.col("kind") == SCHEDULE, is_schedule_file(name)).otherwise(is_box_score_file(name)))
-    return wanted.repartition(task_count(spark), "name").mapInArrow(load, f"{columns}, html string")
+    is_page = F.when(F.col("kind") == SCHEDULE, is_schedule_file(name)).otherwise(is_box_score_file(name))
+    wanted = durable(listing.where(is_page))
+    tasks = max(wanted.count() // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return wanted.repartition(tasks, "name").mapInArrow(load, f"{columns}, html string")
 
 
 def write_page_files(pages: DataFrame, root: str) -> int:

@@ -9,7 +9,7 @@ from courtform.functions.urls import HOST, is_game_link, page_name, site_url
 from courtform.layout import BOX_SCORE, INDEX, SCHEDULE
 from courtform.operators.fetches import hourly_health, successful, with_fragment
 from courtform.plans.crawl import STORED_KINDS, store_fragments
-from courtform.runtime import cached, rows_matching
+from courtform.runtime import cached, durable, rows_matching
 from courtform.sources.tables import Table
 from courtform.streaming.runner import writer_for
 
@@ -55,12 +55,11 @@ def track_frontier(log: DataFrame, store: DataFrame, folder: str, host: str = HO
     )
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
+        discovered = durable(changed.where(F.isnotnull("discovered_at")))
+        held = rows_matching(store.select(*_PAGE_KEY), discovered.select(*_PAGE_KEY)).withColumn("stored", F.lit(True))
         status = F.when(F.col("stored"), "stored").when(F.col("fetched"), "fetched").otherwise("pending")
-        with cached(changed.where(F.isnotnull("discovered_at"))) as discovered:
-            held = rows_matching(store.select(*_PAGE_KEY), discovered.select(*_PAGE_KEY))
-            entries = discovered.join(held.withColumn("stored", F.lit(True)), _PAGE_KEY, "left")
-            table = todo_table(changed.sparkSession, folder)
-            table.upsert(entries.select(*_PAGE_KEY, "discovered_at", status.alias("status")))
+        entries = discovered.join(held, _PAGE_KEY, "left").select(*_PAGE_KEY, "discovered_at", status.alias("status"))
+        todo_table(changed.sparkSession, folder).upsert(entries)
 
     return writer_for(pages, folder, "live_frontier").outputMode("update").foreachBatch(upsert)
 

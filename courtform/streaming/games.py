@@ -46,7 +46,7 @@ def read_live_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_arrivals(pages: DataFrame, folder: str) -> DataStreamWriter:
     """Append the games of arriving box scores to the team-game table, and quarantine broken pages."""
-    return writer_for(pages, folder, "games").foreachBatch(lambda batch, _batch_id: append_new_pages(batch, folder))
+    return writer_for(pages, folder, "games").foreachBatch(lambda batch, run: append_new_pages(batch, folder, run))
 
 
 def label_arrivals(games: DataFrame, folder: str) -> DataStreamWriter:
@@ -74,8 +74,7 @@ def track_form(games: DataFrame, folder: str, form_games: int = FORM_GAMES) -> D
         with cached(batch):
             seasons = _last_games(batch, form_games).withColumn("batch_id", F.lit(batch_id).cast("long"))
             if table.batches():
-                touched = batch.select(*_TEAM_SEASON).distinct()
-                seasons = _with_stored_games(seasons, rows_matching(table.read(), touched))
+                seasons = _with_stored_games(seasons, rows_matching(table.read(), batch.select(*_TEAM_SEASON)))
             newest_first = F.slice(F.sort_array("recent", asc=False), 1, form_games)
             last, form = F.element_at("recent", -1), form_of(F.col("recent"), measures, form_games)
             current = seasons.withColumn("recent", F.reverse(newest_first))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from courtform.runtime import new_folder
+from courtform.runtime import new_folder, session_setting, task_count
 
 REPLAY_WAVES = 3
+# Spark cannot merge a stream's partitions as it does a batch job's, so a replay starts with no more than it needs.
+MIN_ROWS_PER_PARTITION = 20_000
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -45,7 +47,9 @@ def replay(
     inbox = new_folder(spark, "inbox")
     instant = F.unix_micros(arrived_at)
     shares = [wave / waves for wave in range(1, waves + 1)]
-    ends = rows.select(F.percentile_approx(instant, shares)).first()[0] or []
-    for after, until in pairwise([-(2**63), *ends[:-1], 2**63 - 1]):
+    count, ends = rows.select(F.count("*"), F.percentile_approx(instant, shares)).first()
+    partitions = min(max(count // MIN_ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism), task_count(spark))
+    for after, until in pairwise([-(2**63), *(ends or [])[:-1], 2**63 - 1]):
         rows.where((instant > after) & (instant <= until)).write.mode("append").parquet(inbox)
-        catch_up(job(read_arrivals(spark, inbox, rows.schema)))
+        with session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+            catch_up(job(read_arrivals(spark, inbox, rows.schema)))

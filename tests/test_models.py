@@ -18,6 +18,7 @@ from courtform.models.linear import LinearModel, decide, fit, weights_frame, wit
 from courtform.models.logistic import Logistic, win_probability
 from courtform.models.ridge import Ridge
 from courtform.models.selection import forward_select, in_column_order
+from courtform.models.validation import FoldedExamples
 from courtform.runtime import small_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.plain.models import PlainRidge
@@ -82,6 +83,23 @@ def test_selection_breaks_ties_by_position_and_reports_in_column_order(examples)
     assert in_column_order(picks) == ["a", "b"]
 
 
+def test_selection_survives_losing_its_cached_rows(spark, examples, monkeypatch):
+    rows = examples(*noisy(200))
+    undisturbed, count_hits = forward_select(rows, count=3), FoldedExamples.count_hits
+
+    def lose_cache_first(data, trials):
+        spark.catalog.clearCache()
+        return count_hits(data, trials)
+
+    monkeypatch.setattr(FoldedExamples, "count_hits", lose_cache_first)
+    assert forward_select(rows.repartition(3), count=3) == undisturbed
+
+
+def test_a_gap_in_the_training_rows_is_an_error(examples):
+    with pytest.raises(ValueError, match="finite"):
+        fit(examples([[0], [None]], [0, 1]), Ridge())
+
+
 def test_start_and_step_count_the_seasons_present():
     seasons = [2023, 2018, 2021, 2019, 2022]
     assert walk_forward(seasons, step=2) == {2021: [2018, 2019], 2023: [2018, 2019, 2021, 2022]}
