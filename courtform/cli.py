@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.functions.urls import HOST
-from courtform.layout import BOX_SCORE
+from courtform.layout import BOX_SCORE, require_columns
 from courtform.models.folds import FIRST_TESTED_SEASON
 from courtform.models.selection import FEATURES_TO_SELECT
 from courtform.operators.links import SEASONS, of_kind
@@ -76,13 +76,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (job, options) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("--out", required=True, help="folder of the tables that the job maintains")
+        command.add_argument("--master", help="where to run, such as 'local[8]' (default: as spark-submit says)")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(job=job)
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("courtform").setLevel(logging.INFO)
-    args.job(SparkSession.getActiveSession() or build_session(), args)
+    args.job(SparkSession.getActiveSession() or build_session(args.master), args)
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,6 +143,7 @@ def _form(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build or refresh the rolling form, and publish each team's latest."""
     rows = _team_games(spark, args)
     if args.since:
+        require_columns(rows, ["loaded_at"])
         features.refresh_form(rows, rows.where(F.col("loaded_at") >= args.since), args.out, args.form_games)
     else:
         features.build_form(rows, args.out, args.form_games)

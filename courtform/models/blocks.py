@@ -21,7 +21,7 @@ STORED_BLOCK_ROWS = 256
 SUMMED_BLOCK_ROWS = 4096
 # The most partial results of one key that are ever merged in one place.
 MERGE_FAN_IN = 256
-# Batches of this size reuse their buffers, which makes a pass twice as fast as with Spark's default of 64 MB.
+# A pass over stored blocks is twice as fast in batches of this size as with Spark's default of 64 MB.
 _ARROW_BATCH_SIZE = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
 
 _BLOCKS = pa.schema([("part", pa.int32()), ("features", pa.binary()), ("target", pa.binary())])
@@ -66,7 +66,9 @@ class Blocks:
                 yield pa.record_batch([[part], [features.tobytes()], [target.tobytes()]], _BLOCKS)
 
         with cached(self.table.mapInArrow(pack, from_arrow_schema(_BLOCKS))) as table:
-            yield Blocks(table, self.names, dense=True)
+            table.count()
+            with session_setting(table.sparkSession, *_ARROW_BATCH_SIZE):
+                yield Blocks(table, self.names, dense=True)
 
     def only(self, parts: Iterable[int]) -> "Blocks":
         """The examples of some parts."""
@@ -95,15 +97,13 @@ class Blocks:
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return encode((row["key"], np.frombuffer(row["numbers"])) for batch in batches for row in batch.to_pylist())
 
-        spark = self.table.sparkSession
-        tasks = task_count(spark)
+        tasks = task_count(self.table.sparkSession)
         partials = self.table.coalesce(tasks).mapInArrow(summarise, from_arrow_schema(_PARTIALS))
         while tasks > collected:
             tasks = ceil(tasks / MERGE_FAN_IN)
             grouped = partials.withColumn("branch", F.spark_partition_id() % tasks).repartition("key", "branch")
             partials = grouped.drop("branch").mapInArrow(combine, from_arrow_schema(_PARTIALS))
-        with session_setting(spark, *_ARROW_BATCH_SIZE):
-            return _merged(((key, np.frombuffer(numbers)) for key, numbers in partials.collect()), merge)
+        return _merged(((key, np.frombuffer(numbers)) for key, numbers in partials.collect()), merge)
 
     def _reader(self) -> Reader:
         width, read_batch = len(self.names), _dense_blocks if self.dense else _blocks_of_rows

@@ -40,8 +40,6 @@ class Cuts:
 
     def slice_of_row(self) -> Column:
         """The number of cuts at or before the row, by binary search."""
-        if not self.keys:
-            return F.lit(0)
         cuts = constant(self.keys, self.schema.simpleString())
         key = F.struct(*self.schema.names)
         strides = constant([1 << bit for bit in reversed(range(len(self.keys).bit_length()))], "int")

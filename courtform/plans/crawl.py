@@ -81,9 +81,12 @@ def fetch(wanted: DataFrame, folder: str, fetcher: Fetcher = Fetcher()) -> DataF
 def crawl_site(
     leagues: DataFrame, folder: str, seasons: Sequence[int] = SEASONS, host: str = HOST, fetcher: Fetcher = Fetcher()
 ) -> None:
-    """Walk the site once: fetch the season indexes, then the schedules not yet stored, then their box scores."""
+    """Walk the site once: fetch the season indexes, then the schedules not yet stored, then their box scores.
+
+    A link such as '@elsewhere/' would lead away from the host. It stays on the frontier and is never requested.
+    """
     log = fetch(seeds(leagues, seasons, host).withColumn("kind", F.lit(INDEX)), folder, fetcher)
     for kind in STORED_KINDS:
         pending = discover(leagues, log, read_store(leagues.sparkSession, folder), folder, seasons, host)
-        log = fetch(pending.where(F.col("kind") == kind), folder, fetcher)
+        log = fetch(pending.where((F.col("kind") == kind) & F.col("url").startswith(f"{host}/")), folder, fetcher)
         collect_pages(log, folder)

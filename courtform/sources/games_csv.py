@@ -40,7 +40,8 @@ def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
     Text columns are never null, so a blank one is ''.
     """
     columns = team_game_schema(stats_among(_csv_table(spark, path).read().columns))
-    return _csv_table(spark, path, T.StructType([T.StructField("row_index", T.LongType()), *columns])).read().fillna("")
+    rows = _csv_table(spark, path, T.StructType([T.StructField("", T.LongType()), *columns])).read()
+    return rows.withColumnRenamed("", "row_index").fillna("")
 
 
 def _csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> Table:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from courtform.runtime import broadcast_if_small
+from courtform.runtime import broadcast_if_small, small_frame
 
 _BATCH_NAME = re.compile(r"batch=([0-9]{8})-(?:full|append|upsert)")
 
@@ -62,8 +62,10 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows."""
         batches = self.batches()
-        if not batches and self.schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
+        if not batches:
+            if self.schema is None:
+                raise FileNotFoundError(f"No table has been written to {self.path}")
+            return small_frame(self.spark, [], self.schema)
         rows = self._scan(batches)
         upserts = [batch for batch in batches[1:] if batch.endswith("upsert")]
         if upserts:
@@ -78,7 +80,7 @@ class Table:
         reader = self.spark.read.format(self.file_format).options(**self.options)
         if self.schema is not None:
             reader = reader.schema(StructType([*self.schema, StructField("batch", StringType())]))
-        return (reader.option("basePath", self.path) if batches else reader).load(list(batches))
+        return reader.option("basePath", self.path).load(list(batches))
 
     def _write(self, rows: DataFrame, extent: str) -> None:
         number = max((int(_BATCH_NAME.fullmatch(name)[1]) for name in self._batch_names()), default=0) + 1

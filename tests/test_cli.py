@@ -12,7 +12,7 @@ from tests import samples
 
 @pytest.fixture
 def site(tmp_path):
-    """Three seasons of fourteen games. Each schedule also links a page that never loads."""
+    """Three seasons of fourteen games. Each schedule also links a page that never loads and one off the site."""
     dice, root = random.Random(0), tmp_path / "site"
 
     def serve(kind, path, fragment):
@@ -23,7 +23,7 @@ def site(tmp_path):
         schedule = f"/leagues/L1_{season}_games-january.html"
         games = [f"/boxscores/{season}01{day:02}0.html" for day in range(1, 15)]
         serve("index", f"/leagues/L1_{season}_games.html", samples.links(schedule))
-        serve("standings", schedule, samples.links("/boxscores/latest.html", *games))
+        serve("standings", schedule, samples.links("/boxscores/latest.html", "@away/boxscore.html", *games))
         for path in games:
             serve(
                 "scores", path, samples.box_score(*dice.sample("CD", 2), season, dice.sample(range(200), 2), seed=path)
@@ -43,7 +43,8 @@ def test_from_a_site_to_forecasts(spark, awkward_dataset, site, tmp_path, capsys
     run(f"crawl --leagues {awkward_dataset}/leagues.parquet --host {site} --waits 0 0 0 --connections 2")
     assert dict(table("pages").groupBy("kind").count().collect()) == {"standings": 3, "scores": 42}
     run(f"discover --leagues {awkward_dataset}/leagues.parquet --fetch-log {out}/fetch_log --host {site}")
-    assert [row.name for row in table("frontier").collect()] == ["latest.html"]
+    assert {row.name for row in table("frontier").collect()} == {"latest.html", "boxscore.html"}
+    assert table("fetch_log").where("url LIKE '%@away%'").isEmpty()
     run("parse")
     run("export-csv")
     run(f"matchups --games-csv {out}/games_csv")
