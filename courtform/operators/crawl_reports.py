@@ -88,9 +88,9 @@ def name_collisions(schedules: DataFrame) -> DataFrame:
 def reachability(seed_urls: DataFrame, log: DataFrame, store: DataFrame) -> DataFrame:
     """For every stored page, how many seeds lead to it and the first of them. Orphans have none."""
     seeded = seeded_index_links(seed_urls, log).selectExpr("source AS seed", "name AS source").distinct()
-    schedules, held = of_kind(store, SCHEDULE), of_kind(store, BOX_SCORE).select("name")
+    schedules = of_kind(store, SCHEDULE)
     themselves = schedules.select(F.col("name").alias("source"), F.lit(SCHEDULE).alias("kind"), "name")
-    games = game_links(schedules).join(held, "name", "left_semi").withColumn("kind", F.lit(BOX_SCORE))
+    games = game_links(schedules).withColumn("kind", F.lit(BOX_SCORE))
     reached = (
         themselves.unionByName(games.select(*themselves.columns))
         .join(seeded, "source")

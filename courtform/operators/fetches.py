@@ -72,26 +72,29 @@ def never_loaded(fetches: DataFrame) -> DataFrame:
         F.bool_or("usable").alias("loaded"),
         F.count_if(timed_out).alias("n_timeouts"),
         F.count_if(~timed_out).alias("n_unusable"),
-        F.count_if(timed_out & (F.col("attempt") >= MAX_ATTEMPTS)).alias("n_given_up"),
+        _count_given_up(),
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
     )
     return urls.where(~F.col("loaded")).drop("loaded")
 
 
-def hourly_health(log: DataFrame) -> DataFrame:
-    """Attempts, timeouts, retries and abandoned requests per page kind and UTC hour. ``log`` may be a stream."""
-    timed_out, attempt = F.col("timed_out"), F.col("attempt")
+def without_pages(log: DataFrame) -> DataFrame:
+    """The attempts of a fetch log, with only whether they ``timed_out`` in place of their URL and page."""
+    return log.select("fetch_id", "kind", "attempt", "fetched_at", F.isnull("html").alias("timed_out"))
+
+
+def hourly_health(attempts: DataFrame) -> DataFrame:
+    """Of distinct attempts: their number, timeouts, retries and abandoned requests per page kind and UTC hour."""
     second = F.unix_seconds("fetched_at")
     hour = F.timestamp_seconds(second - F.pmod(second, _SECONDS_PER_HOUR))
-    attempts = log.select("fetch_id", "kind", attempt, hour.alias("hour_start"), F.isnull("html").alias("timed_out"))
-    return (
-        attempts.dropDuplicates(["fetch_id"])
-        .groupBy("kind", "hour_start")
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if(timed_out).alias("n_timeouts"),
-            F.count_if(attempt > 1).alias("n_retries"),
-            F.count_if(timed_out & (attempt >= MAX_ATTEMPTS)).alias("n_given_up"),
-        )
+    return attempts.groupBy("kind", hour.alias("hour_start")).agg(
+        F.count("*").alias("n_attempts"),
+        F.count_if("timed_out").alias("n_timeouts"),
+        F.count_if(F.col("attempt") > 1).alias("n_retries"),
+        _count_given_up(),
     )
+
+
+def _count_given_up() -> Column:
+    return F.count_if(F.col("timed_out") & (F.col("attempt") >= MAX_ATTEMPTS)).alias("n_given_up")

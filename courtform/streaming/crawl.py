@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from courtform.functions.markup import anchor_hrefs
 from courtform.functions.urls import HOST, is_game_link, page_name, site_url
 from courtform.layout import BOX_SCORE, INDEX, SCHEDULE
-from courtform.operators.fetches import hourly_health, successful, with_fragment
+from courtform.operators.fetches import hourly_health, successful, with_fragment, without_pages
 from courtform.plans.crawl import STORED_KINDS, store_fragments
 from courtform.runtime import cached, durable, rows_matching
 from courtform.sources.tables import Table
-from courtform.streaming.runner import writer_for
+from courtform.streaming.runner import first_arrivals, writer_for
 
 _PAGE_KEY = ["kind", "name"]
 
@@ -70,7 +70,8 @@ def track_health(log: DataFrame, folder: str) -> DataStreamWriter:
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         health_table(changed.sparkSession, folder).upsert(changed)
 
-    return writer_for(hourly_health(log), folder, "fetch_health").outputMode("update").foreachBatch(upsert)
+    counts = hourly_health(first_arrivals(without_pages(log), ["fetch_id"]))
+    return writer_for(counts, folder, "fetch_health").outputMode("update").foreachBatch(upsert)
 
 
 def _evidence(host: str) -> Column:

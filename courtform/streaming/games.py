@@ -19,7 +19,7 @@ from courtform.plans.games import append_new_pages
 from courtform.plans.prediction import load_model
 from courtform.runtime import broadcast_if_small, cached, rows_matching
 from courtform.sources.tables import Table
-from courtform.streaming.runner import writer_for
+from courtform.streaming.runner import first_arrivals, writer_for
 
 _RESULT = ("game_id", "team", "season", "date", "won")
 _LABEL_SCHEMA = (
@@ -80,7 +80,7 @@ def track_form(games: DataFrame, folder: str, form_games: int = FORM_GAMES) -> D
             current = seasons.withColumn("recent", F.reverse(newest_first))
             table.upsert(current.select("*", last.game_id.alias("game_id"), last.date.alias("date"), form))
 
-    distinct = games.select(*_TEAM_SEASON, *PLAYING_ORDER, "measures").dropDuplicates(GAME_KEY)
+    distinct = first_arrivals(games.select(*_TEAM_SEASON, *PLAYING_ORDER, "measures"), GAME_KEY)
     return writer_for(distinct, folder, "current_form").foreachBatch(merge)
 
 
@@ -89,7 +89,7 @@ def predict_arrivals(games: DataFrame, folder: str, season: int | None) -> DataS
     spark = games.sparkSession
     examples = load_scaling(spark, folder).apply(games.where(F.col("season") == season))
     predicted = with_prediction(examples, load_model(spark, folder)).select(*GAME_KEY, "date", "score", "prediction")
-    writer = writer_for(predicted.dropDuplicates(GAME_KEY), folder, "live_predictions")
+    writer = writer_for(first_arrivals(predicted, GAME_KEY), folder, "live_predictions")
     return writer.format("parquet").option("path", f"{folder}/live_predictions")
 
 

@@ -1,8 +1,9 @@
-"""Starting streams, and replaying a stored table through one."""
+"""Reading and starting streams, and replaying a stored table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +22,20 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: StructType, files_per
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first row, however much later its copies come.
+
+    A stream, unlike a batch job, sends every copy to the task that holds the key's state. Copies that arrive together
+    are therefore thinned out first, so that a flood of them cannot swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
+
+
 def writer_for(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     """A stream writer whose progress is kept under ``folder``, beside the tables that it writes."""
     return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{name}")
