@@ -6,15 +6,23 @@ from pyspark.sql import functions as F
 from courtform.functions.vectors import names_of
 from courtform.layout import GAME_KEY
 from courtform.operators.matchups import next_opponent, schedule_ahead, with_next_opponent
-from courtform.operators.scaling import measure_at_pos
+from courtform.operators.scaling import measure_at_pos, profile
 from courtform.operators.team_games import vector_of
 from courtform.operators.timeline import FORM_GAMES, in_history, own_rows, team_timelines
+from courtform.runtime import small_frame
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # A KLL sketch of this size is exact up to as many values, and beyond them typically off in rank by under 0.04%.
 SKETCH_SIZE = 8192
 
 
+def column_report(games: DataFrame) -> DataFrame:
+    """The ``profile`` of the distinct rows, with a line for every measure even if the table is empty."""
+    measures = small_frame(games.sparkSession, enumerate(names_of(games, "measures")), "pos int, measure string")
+    report = measures.join(profile(games.dropDuplicates(GAME_KEY)), ["measure", "pos"], "left")
+    return report.fillna({"n_null": 0, "kept": True})
+
+
 def mirror_problems(wide: DataFrame) -> DataFrame:
     """One row per team-game and ``problem`` that keeps it from being half of a consistent, mirrored pair.
 

@@ -6,6 +6,7 @@ Under its folder a crawl keeps ``frontier``, its to-do list; ``fetch_log``; ``pa
 
 import logging
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from courtform.sources.tables import Table, publish
 from courtform.sources.web import Fetcher
 
 STORED_KINDS = (SCHEDULE, BOX_SCORE)
+# Per connection; about an hour of polite fetching.
+PAGES_PER_INSTALMENT = 1_000
 
 _PAGE_SCHEMA = "kind string, name string, html string, saved_at timestamp, fetch_id long"
 
@@ -83,10 +86,15 @@ def crawl_site(
 ) -> None:
     """Walk the site once: fetch the season indexes, then the schedules not yet stored, then their box scores.
 
+    Downloads are logged in instalments, so a crawl that is stopped repeats at most the one that was under way.
     A link such as '@elsewhere/' would lead away from the host. It stays on the frontier and is never requested.
     """
     log = fetch(seeds(leagues, seasons, host).withColumn("kind", F.lit(INDEX)), folder, fetcher)
     for kind in STORED_KINDS:
-        pending = discover(leagues, log, read_store(leagues.sparkSession, folder), folder, seasons, host)
-        log = fetch(pending.where((F.col("kind") == kind) & F.col("url").startswith(f"{host}/")), folder, fetcher)
         collect_pages(log, folder)
+        pending = discover(leagues, log, read_store(leagues.sparkSession, folder), folder, seasons, host)
+        wanted = pending.where((F.col("kind") == kind) & F.col("url").startswith(f"{host}/"))
+        instalments = ceil(wanted.count() / (PAGES_PER_INSTALMENT * fetcher.connections))
+        for instalment in range(instalments):
+            log = fetch(wanted.where(F.pmod(F.xxhash64("url"), instalments) == instalment), folder, fetcher)
+    collect_pages(log, folder)

@@ -20,7 +20,7 @@ FIRST_FORM_AT = datetime(2025, 1, 15, tzinfo=UTC)
 
 def column_profile(spark: SparkSession, dataset: str) -> DataFrame:
     """Every measure's nulls and range, and whether it survives as a feature."""
-    return scaling.profile(team_games(spark, dataset).dropDuplicates(GAME_KEY))
+    return audits.column_report(team_games(spark, dataset))
 
 
 def scaled_features(spark: SparkSession, dataset: str) -> DataFrame:

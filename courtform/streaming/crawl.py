@@ -48,6 +48,7 @@ def track_frontier(log: DataFrame, store: DataFrame, folder: str, host: str = HO
 
     Linking a page and fetching it are two kinds of evidence about the same key, merged by minimum and maximum.
     Neither repeats nor order can change those, so a page may well be fetched before it is discovered.
+    ``store`` holds the pages that were stored before the stream began.
     """
     evidence = successful(log, INDEX, *STORED_KINDS).select(F.inline(_evidence(host))).where(F.col("kind") != INDEX)
     pages = evidence.groupBy(*_PAGE_KEY).agg(

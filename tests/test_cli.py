@@ -1,11 +1,13 @@
 """The command line, from a made-up site in a folder all the way to forecasts."""
 
 import random
+from itertools import count
 
 import pytest
 
 from courtform.cli import main
 from courtform.functions.vectors import names_of
+from courtform.plans import crawl
 from courtform.sources.tables import read_parquet
 from tests import samples
 
@@ -58,6 +60,27 @@ def test_from_a_site_to_forecasts(spark, awkward_dataset, site, tmp_path, capsys
     assert table("latest_form").count() == table("forecasts").count() == 2
 
 
+def test_a_stopped_crawl_does_not_download_a_page_again(spark, awkward_dataset, site, tmp_path, monkeypatch):
+    command = f"crawl --leagues {awkward_dataset}/leagues.parquet --host {site} --waits 0 --out {tmp_path}/out".split()
+    fetch, downloads = crawl.fetch, count(1)
+
+    def fetch_until_stopped(*args):
+        if next(downloads) == 4:
+            raise KeyboardInterrupt
+        return fetch(*args)
+
+    def box_scores_downloaded():
+        return read_parquet(spark, f"{tmp_path}/out/fetch_log").where("kind = 'scores' AND html IS NOT NULL").count()
+
+    monkeypatch.setattr(crawl, "PAGES_PER_INSTALMENT", 25)
+    monkeypatch.setattr(crawl, "fetch", fetch_until_stopped)
+    with pytest.raises(KeyboardInterrupt):
+        main(command)
+    assert 0 < box_scores_downloaded() < 42
+    main(command)
+    assert box_scores_downloaded() == 42
+
+
 def test_old_csv_files_with_stats_of_their_own(spark, tmp_path):
     header = ",3p%,+/-,3p%_max,+/-_max,team,total,home,team_opp,home_opp,season,date,won"
     (tmp_path / "old.csv").write_text(f"{header}\n0,0.5,-3,1,,A,90,0,B,1,2020,2020-01-02,False")

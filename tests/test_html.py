@@ -118,6 +118,24 @@ def test_random_tables_agree_with_a_tree_parser(evaluate):
         }, page
 
 
+def test_random_tag_soup_agrees_with_the_standard_parser(evaluate):
+    dice = random.Random(2)
+    attributes = [" id=c", ' ID="c"', " id='C'", " class=f", ' class = "e f"', " href=x&amp;y", " HREF='<a>'", " b"]
+    others = ["text", "\n", " < ", "<!-- <a href=1></div> -->", "<script>'</div><a>'</script>", "<style>p>a{}</style>"]
+
+    def piece():
+        tag = dice.choice(["div", "DIV", "a", "A", "span", "abbr"])
+        start = f"<{tag}{''.join(dice.sample(attributes, dice.randrange(3)))}>"
+        return dice.choice([start, start, f"</{tag}>", dice.choice(others)])
+
+    def everything(html):
+        return F.struct(anchor_hrefs(html), inner_html(html, F.lit("#c")), inner_html(html, F.lit("#c .f")))
+
+    pages = ["".join(piece() for _ in range(25)) for _ in range(2000)]
+    for page, found in zip(pages, evaluate(everything, pages), strict=True):
+        assert tuple(found) == (plain.hrefs(page), plain.inner(page, "c"), plain.inner(page, "c", "f")), page
+
+
 def test_very_long_pages_are_read_to_the_end(evaluate):
     page = "<li class='x'>line" * 200_000 + "<title>t</title><p id=end><a href=last><table id=t><td>1"
 

@@ -114,6 +114,10 @@ def test_empty_tables_give_no_rows(spark, empty_dataset, name):
     assert QUERIES[name](spark, empty_dataset).isEmpty()
 
 
+def test_an_empty_table_still_has_a_profile_of_every_measure(spark, empty_dataset):
+    assert_matches_brute_force(spark, "column_profile", empty_dataset)
+
+
 @pytest.mark.parametrize("dataset", ["awkward_dataset", "crawled_dataset"])
 class TestEstimates:
     @pytest.fixture
