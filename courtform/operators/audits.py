@@ -7,7 +7,6 @@ from courtform.functions.vectors import names_of
 from courtform.layout import GAME_KEY
 from courtform.operators.matchups import next_opponent, schedule_ahead, with_next_opponent
 from courtform.operators.scaling import measure_at_pos, profile
-from courtform.operators.team_games import vector_of
 from courtform.operators.timeline import FORM_GAMES, in_history, own_rows, team_timelines
 from courtform.runtime import small_frame
 
@@ -23,19 +22,23 @@ def column_report(games: DataFrame) -> DataFrame:
     return report.fillna({"n_null": 0, "kept": True})
 
 
-def mirror_problems(wide: DataFrame) -> DataFrame:
+def mirror_problems(games: DataFrame) -> DataFrame:
     """One row per team-game and ``problem`` that keeps it from being half of a consistent, mirrored pair.
 
     The problems are 'repeated', 'no_twin', 'mirror_mismatch', 'wrong_won' and 'same_day'.
     """
-    columns = wide.columns
-    mirrored = [name for name in columns if f"{name}_opp" in columns and name != "team"]
-    outscored = F.coalesce(F.col("total") > F.col("total_opp"), F.lit(False))
-    claims = wide.groupBy(*GAME_KEY, "team_opp", (F.col("won") != outscored).alias("wrong_won")).agg(
-        F.count("*").alias("copies"), F.first(vector_of([f"{name}_opp" for name in mirrored])).alias("claimed")
+    names = names_of(games, "measures")
+    half = len(names) // 2
+    if names[half:] != [f"{name}_opp" for name in names[:half]]:
+        raise ValueError("The measures must be a team's own, followed by the same ones ending in _opp")
+    total, total_opp = (F.get("measures", names.index(name)) for name in ("total", "total_opp"))
+    wrong_won = F.col("won") != F.coalesce(total > total_opp, F.lit(False))
+    claims = games.groupBy(*GAME_KEY, "team_opp", wrong_won.alias("wrong_won")).agg(
+        F.count("*").alias("copies"), F.first(F.slice("measures", half + 1, half)).alias("claimed")
     )
-    twins = wide.select("game_id", F.col("team").alias("team_opp"), vector_of(mirrored).alias("actual"))
-    paired = claims.join(twins.dropDuplicates(["game_id", "team_opp"]), ["game_id", "team_opp"], "left")
+    twins = games.select("game_id", F.col("team").alias("team_opp"), F.slice("measures", 1, half).alias("actual"))
+    # Spark takes a vector for a single number when it estimates sizes, and would broadcast far too much.
+    paired = claims.join(twins.dropDuplicates(["game_id", "team_opp"]).hint("merge"), ["game_id", "team_opp"], "left")
     checks = {
         "repeated": F.col("copies") > 1,
         "no_twin": F.col("actual").isNull(),
@@ -43,7 +46,7 @@ def mirror_problems(wide: DataFrame) -> DataFrame:
         "wrong_won": F.col("wrong_won"),
     }
     problems = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in checks.items())))
-    return paired.select(*GAME_KEY, F.explode(problems).alias("problem")).unionByName(_same_day_games(wide))
+    return paired.select(*GAME_KEY, F.explode(problems).alias("problem")).unionByName(_same_day_games(games))
 
 
 def attrition(games: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:

@@ -6,7 +6,7 @@ vector ``measures`` and is what the operators work on.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -25,7 +25,8 @@ def pack(wide: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
         measures = [name for name in numeric if name not in _NOT_MEASURES]
     require_columns(wide, [*DESCRIPTION, *measures])
     others = [name for name in wide.columns if name not in DESCRIPTION and name not in measures]
-    return wide.select(*DESCRIPTION, *map(quoted, others), named(vector_of(measures), "measures", measures))
+    vector = F.expr(f"array({', '.join(map(quoted, measures))})").cast("array<double>")
+    return wide.select(*DESCRIPTION, *map(quoted, others), named(vector, "measures", measures))
 
 
 def unpack(games: DataFrame) -> DataFrame:
@@ -40,11 +41,6 @@ def unpack(games: DataFrame) -> DataFrame:
     )
 
 
-def vector_of(columns: Sequence[str]) -> Column:
-    """Numeric columns as one ``array<double>``."""
-    return F.expr(f"array({', '.join(map(quoted, columns))})").cast("array<double>")
-
-
 def quoted(name: str) -> str:
     """A column name as SQL, for stats such as '+/-'."""
     return "`" + name.replace("`", "``") + "`"

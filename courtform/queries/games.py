@@ -9,7 +9,7 @@ from courtform.operators import audits, parsing
 from courtform.operators.team_games import pack, unpack
 from courtform.plans import games
 from courtform.runtime import new_folder
-from courtform.sources.datasets import box_score_pages, table
+from courtform.sources.datasets import box_score_pages, table, team_games
 from courtform.sources.games_csv import read_games_csv, write_games_csv
 
 GAME_COLUMNS = ("game_id", "team", "team_opp", "season", "date", "won", "measures")
@@ -63,4 +63,4 @@ def games_csv_rejects(spark: SparkSession, dataset: str) -> DataFrame:
 
 def mirror_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """The team-games that are not one half of a consistent, mirrored pair."""
-    return audits.mirror_problems(table(spark, dataset, "team_games"))
+    return audits.mirror_problems(team_games(spark, dataset))
