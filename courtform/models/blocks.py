@@ -19,6 +19,8 @@ from courtform.runtime import cached, session_setting, task_count
 STORED_BLOCK_ROWS = 256
 # A kernel that makes a whole matrix of each block gets larger ones, so that merging does not outweigh computing.
 SUMMED_BLOCK_ROWS = 4096
+# How many examples a task holds at a time to sort them into blocks, however many parts there are.
+GATHERED_ROWS = 16_384
 # The most partial results of one key that are ever merged in one place.
 MERGE_FAN_IN = 256
 # A pass over stored blocks is twice as fast in batches of this size as with Spark's default of 64 MB.
@@ -123,17 +125,23 @@ def _dense_blocks(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
 
 
 def _in_blocks_of(size: int, blocks: Iterable[Block]) -> Iterator[Block]:
-    """The same examples in blocks of ``size`` rows, apart from the last block of each part."""
+    """The same examples, gathered by part into blocks of up to ``size`` rows."""
     waiting: dict[int, list[Block]] = {}
+    waiting_rows = 0
+
+    def release() -> Iterator[Block]:
+        while waiting:
+            part, features, target = _joined(waiting.popitem()[1])
+            for at in range(0, len(target), size):
+                yield Block(part, features[at : at + size], target[at : at + size])
+
     for block in blocks:
-        pieces = waiting.setdefault(block.part, [])
-        pieces.append(block)
-        if sum(len(piece.target) for piece in pieces) > size:
-            part, features, target = _joined(pieces)
-            *full, rest = (Block(part, features[at:][:size], target[at:][:size]) for at in range(0, len(target), size))
-            waiting[part] = [rest]
-            yield from full
-    yield from map(_joined, waiting.values())
+        waiting.setdefault(block.part, []).append(block)
+        waiting_rows += len(block.target)
+        if waiting_rows >= GATHERED_ROWS:
+            yield from release()
+            waiting_rows = 0
+    yield from release()
 
 
 def _joined(pieces: list[Block]) -> Block:

@@ -59,7 +59,8 @@ def test_the_lowest_of_tied_classes_wins():
 
 
 def test_a_large_constant_offset_and_a_deep_merge_tree_cost_no_precision(examples, monkeypatch):
-    monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
+    for name, value in {"MERGE_FAN_IN": 2, "GATHERED_ROWS": 500, "SUMMED_BLOCK_ROWS": 300}.items():
+        monkeypatch.setattr(blocks, name, value)
     features, targets = noisy(10_000)
     model = fit(examples(features + 1e6, targets).repartition(7), Ridge())
     assert model.weights[0] == pytest.approx(PlainRidge(features, targets).weights[:, 0], abs=1e-8)
