@@ -62,10 +62,12 @@ _OPTIONS = {
     "--stages": {"nargs": "+", "choices": end_to_end.STAGES, "default": end_to_end.STAGES, "help": "stages to run"},
     "table": {"choices": STREAMS, "help": "the table to keep current"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
+    "--files-per-batch": {"type": int, "help": "most files to take into one micro-batch (default: all that are new)"},
     "--season": {"type": int, "help": "season to predict, for 'predictions'"},
     "name": {"choices": list(_COMPACTABLE), "help": "the table to compact"},
     "--every": {"help": "keep running at an interval such as '1 minute' (default: catch up and stop)"},
 }
+_ARRIVALS = ("--inbox", "--files-per-batch", "--every")
 _GAMES = ("--games", "--games-csv")
 
 
@@ -173,7 +175,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as fetches, pages or team-games arrive."""
-    rows = read_arrivals(spark, args.inbox, spark.read.parquet(args.inbox).schema)
+    rows = read_arrivals(spark, args.inbox, spark.read.parquet(args.inbox).schema, args.files_per_batch)
     match args.table:
         case "page-store":
             writer = crawl_streams.store_fetches(rows, args.out)
@@ -228,6 +230,6 @@ _JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "forecast": (_forecast, [*_GAMES, "--alpha"]),
     "train": (_train, [*_GAMES, "--alpha"]),
     "run": (_run, ["--fetch-log", "--run-name", "--stages"]),
-    "stream": (_stream, ["table", "--inbox", "--every", "--store", "--host", "--form-games", "--season"]),
+    "stream": (_stream, ["table", *_ARRIVALS, "--store", "--host", "--form-games", "--season"]),
     "compact": (_compact, ["name"]),
 }

@@ -67,10 +67,11 @@ def append_new_pages(pages: DataFrame, folder: str, run: int | None = None) -> N
     parsed_before = games.read().select(box_score_file(F.col("game_id")).alias("name"))
     handled = parsed_before.unionByName(quarantine.read().select("name"))
     unhandled = game_pages(pages).join(handled, "name", "left_anti")
-    oldest = unhandled.agg(F.min(F.unix_micros("saved_at"))).first()[0]
-    if oldest is None:
+    count, oldest = unhandled.agg(F.count("*"), F.min(F.unix_micros("saved_at"))).first()
+    if count == 0:
         return
-    new_pages = unhandled.where(F.col("saved_at") >= F.timestamp_micros(F.lit(oldest))).select("name", "html")
+    recent = F.isnull("saved_at") | (F.col("saved_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+    new_pages = unhandled.where(recent).select("name", "html")
     with cached(parse_pages(new_pages, stats)) as parsed:
         games.append(accepted_games(parsed).withColumn("run", F.lit(run).cast("int")))
         quarantine.append(rejected(parsed))

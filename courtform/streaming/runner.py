@@ -60,7 +60,7 @@ def replay(
     """
     spark = rows.sparkSession
     inbox = new_folder(spark, "inbox")
-    instant = F.unix_micros(arrived_at)
+    instant = F.zeroifnull(F.unix_micros(arrived_at))
     shares = [wave / waves for wave in range(1, waves + 1)]
     count, ends = rows.select(F.count("*"), F.percentile_approx(instant, shares)).first()
     partitions = min(max(count // MIN_ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism), task_count(spark))

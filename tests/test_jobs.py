@@ -14,7 +14,7 @@ from courtform.sources import datasets
 from courtform.sources.tables import Table
 from courtform.streaming import crawl as crawl_streams
 from courtform.streaming import games as game_streams
-from courtform.streaming.runner import catch_up, read_arrivals
+from courtform.streaming.runner import catch_up, keep_running, read_arrivals, replay
 from tests.compare import assert_same_rows
 from tests.plain import Tables
 from tests.plain import crawl as plain_crawl
@@ -123,6 +123,24 @@ def test_a_restart_skips_finished_stages(spark, table, folder):
     assert games.read_games(spark, folder).count() == 6
 
 
+def test_pages_without_a_time_are_not_lost(spark, table, expected, folder):
+    pages = table("score_pages").withColumn("saved_at", F.when(F.col("name") > "2023", F.col("saved_at")))
+    replay(pages, "saved_at", lambda arrivals: game_streams.parse_arrivals(arrivals, folder))
+    assert_same_rows(games.read_games(spark, folder).select(*GAME_COLUMNS), plain_games.parsed_games(expected))
+
+
+def test_a_running_stream_takes_its_files_one_at_a_time(spark, team_games, expected, folder, tmp_path):
+    team_games.repartition(3).write.parquet(str(tmp_path / "inbox"))
+    arrivals = read_arrivals(spark, str(tmp_path / "inbox"), team_games.schema, files_per_batch=1)
+    running = keep_running(game_streams.track_form(arrivals, folder), "10 milliseconds")
+    running.processAllAvailable()
+    running.stop()
+    form = game_streams.current_form_table(spark, folder)
+    assert len(form.batches()) == 3
+    columns = "team", "season", "n_games", "game_id", "date", "form"
+    assert_same_rows(form.read().select(*columns), plain_features.stream_rolling_form(expected))
+
+
 class TestStreams:
     @pytest.fixture
     def deliver(self, spark, tmp_path):
