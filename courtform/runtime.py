@@ -57,6 +57,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of ``path`` and the path on it, for any location that Spark can read."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 def durable(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

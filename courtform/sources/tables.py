@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from courtform.runtime import broadcast_if_small, small_frame
+from courtform.runtime import broadcast_if_small, hadoop_path, small_frame
 
 _BATCH_NAME = re.compile(r"batch=([0-9]{8})-(?:full|append|upsert)")
 
@@ -93,7 +93,7 @@ class Table:
             touch(self.spark, f"{folder}/_SUCCESS")
 
     def _batch_names(self) -> list[str]:
-        system, path = _locate(self.spark, self.path)
+        system, path = hadoop_path(self.spark, self.path)
         names = [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
         return sorted(filter(_BATCH_NAME.fullmatch, names))
 
@@ -113,22 +113,17 @@ def read_parquet(spark: SparkSession, path: str, key: Sequence[str] = ()) -> Dat
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on any file system that Spark can read."""
-    system, located = _locate(spark, path)
+    system, located = hadoop_path(spark, path)
     return system.exists(located)
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
     """The full URI of a path that may be relative or rely on the default file system."""
-    system, located = _locate(spark, path)
+    system, located = hadoop_path(spark, path)
     return system.makeQualified(located).toUri().toASCIIString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    system, located = _locate(spark, path)
+    system, located = hadoop_path(spark, path)
     system.createNewFile(located)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
