@@ -9,19 +9,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtform.llm.language_model import score_documents
+from courtform.llm.near_duplicates import Similarity, near_duplicate_groups
+from courtform.llm.neighbours import build_index, nearest_neighbours
 from courtform.llm.packing import pack_documents
 from courtform.llm.ragged import Ragged
+from courtform.llm.repeated_passages import remove_repeats
 from courtform.llm.sentence_pieces import PieceCodec
 from courtform.llm.sharding import assign_shards, shard_of
 from courtform.llm.tasks import struct_array
 from courtform.llm.token_files import read_token_files, write_token_files
 from courtform.llm.tokenizing import tokenizer_file
+from courtform.llm.toxicity import train_toxicity, with_toxicity
 from courtform.runtime import new_folder, spread
 from courtform.sources.datasets import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SHARDS = 8
+SEARCH_RELAXATION = 3.0
 
 
 def documents(spark: SparkSession, dataset: str) -> DataFrame:
@@ -34,6 +40,42 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def toxicity_scores(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each document's toxicity by a classifier that never saw the labels of the ``held_out`` quarter."""
+    corpus, held_out = documents(spark, dataset), fold(4) == 2
+    model = train_toxicity(corpus, table(spark, dataset, "labels").where(~held_out))
+    return with_toxicity(corpus, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_components(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles that are at least 80 percent alike."""
+    return near_duplicate_groups(documents(spark, dataset), Similarity(words_per_shingle=4, percent=80))
+
+
+def repeated_passage_report(spark: SparkSession, dataset: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur elsewhere, with a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(table(spark, dataset, "documents"), min_bytes=400).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each document's log10 probability under a language model that never saw the ``held_out`` fifth."""
+    return score_documents(table(spark, dataset, "documents"), held_out=fold(5) == 1)
+
+
+def embedding_neighbours(spark: SparkSession, dataset: str) -> DataFrame:
+    """The five nearest embeddings, among all, of every embedding whose id is divisible by 50."""
+    embeddings = table(spark, dataset, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 50 == 0)
+    return nearest_neighbours(build_index(embeddings), queries, count=5, relaxation=SEARCH_RELAXATION)
+
+
 def sentence_piece_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL))

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from courtform.runtime import hadoop_path, new_folder, session_setting
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder, release the shuffle files behind them, and read them back."""
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> DataFrame:
+    """Write ``rows`` to a Parquet folder, release the shuffle files behind them, and read them back."""
     spark = rows.sparkSession
     with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         writer = rows.write.option("compression", "zstd").option("parquet.block.size", 32 << 20)
-        writer.partitionBy(*partition_by).parquet(path)
+        writer.partitionBy(*partition_by).parquet(path, mode)
     return spark.read.schema(rows.schema).parquet(path)
 
 
