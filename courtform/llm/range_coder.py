@@ -169,7 +169,7 @@ def decode_block(block: bytes) -> np.ndarray:
         above_low -= unit * start
         span = unit * width
         narrow = np.flatnonzero(span < _WORD)
-        above_low[narrow] = above_low[narrow] << _WORD_BITS | words[cursor[narrow]]
+        above_low[narrow] = above_low[narrow] << _WORD_BITS | words.take(cursor[narrow], mode="clip")
         span[narrow] <<= _WORD_BITS
         cursor[narrow] += 1
         model.learn(step)

@@ -93,7 +93,7 @@ class SuffixIndex:
         Old texts are not needed. After a stop, open the index and add the same batch again.
         """
         grown = replace(self, batches=self.batches + 1)
-        prefixes = suffixes.groupBy("prefix").count()
+        prefixes = suffixes.groupBy("prefix").agg(F.sum("copies").alias("count"))
         known = self._read_levels(self.levels).select("prefix").distinct().withColumn("known", F.lit(True))
         scanned = prefixes.hint("merge").join(known, "prefix", "left")
         matches = scanned.where((F.col("count") > 1) | F.col("known")).select("prefix")
