@@ -30,13 +30,17 @@ def inner_html(html: Column, selector: Column) -> Column:
 
     def cut(pages: pa.Array, selectors: pa.Array) -> pa.Array:
         pairs = zip(pages.to_pylist(), selectors.to_pylist(), strict=True)
-        found = [_content(page, steps.split(), 0, len(page)) if page and steps else None for page, steps in pairs]
-        return pa.array(found, pa.string())
+        return pa.array([element_content(*pair) for pair in pairs], pa.string())
 
     # Declared nondeterministic only so that a filter on the result does not scan each page a second time.
     return F.arrow_udf(cut, StringType()).asNondeterministic()(html, selector)
 
 
+def element_content(page: str | None, selector: str | None) -> str | None:
+    """What ``inner_html`` gives for one page."""
+    return _content(page, selector.split(), 0, len(page)) if page and selector else None
+
+
 def parse_attributes(source: str) -> dict[str, str]:
     """A start tag's attributes by lower-case name; of a repeated name the first counts."""
     return {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}

@@ -5,28 +5,33 @@ It knows nothing about box scores: what the cells mean is worked out natively, i
 """
 
 import re
-from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from courtform.functions.elements import FLAGS, VOID_ELEMENTS, parse_attributes
+from courtform.functions.elements import FLAGS, parse_attributes
 from courtform.functions.markup import ATTRIBUTES, OPAQUE, PAGE_END
+from courtform.functions.nesting import OpenElements
 
-_COLUMN = pa.struct([("header", pa.string()), ("cells", pa.list_(pa.string()))])
+_COLUMN = pa.struct({"header": pa.string(), "cells": pa.list_(pa.string()), "first": pa.int64(), "width": pa.int64()})
 _TABLES = pa.list_(pa.struct([("table_id", pa.string()), ("columns", pa.list_(_COLUMN))]))
 
 # Most of a page is cells that need no cleaning. A run of them is one token, and so is a whole row of them with its
 # label, which spares the loop below nine tags in ten.
-_PLAIN_TD, _PLAIN_TH = (rf"(?-i:<{tag}>[\w.,:%+-]*+</{tag}>)++" for tag in ("td", "th"))
+_IDLE_ATTRIBUTES = r"""(?: (?!style|colspan|rowspan{})[a-z-]++="[^"<>]*+")*+ ?+>"""
+_IDLE_IN_CELL, _IDLE_IN_ROW = _IDLE_ATTRIBUTES.format(""), _IDLE_ATTRIBUTES.format("|class")
+_PLAIN_TD, _PLAIN_TH = (rf"(?-i:<{tag}(?:>|{_IDLE_IN_CELL})[\w.,:%+-]*+</{tag}>)++" for tag in ("td", "th"))
+_PLAIN_TEXT = re.compile(r">([^<]*+)</t.>")
 _TOKEN = re.compile(
     rf"(?P<text>[^<]*+(?:<(?![a-z!?/])[^<]*+)*+)"
-    rf"(?:<tr><th>(?P<label>[^<]*+)</th>(?P<row>{_PLAIN_TD})</tr>"
+    rf"(?:<tr{_IDLE_IN_ROW}<th{_IDLE_IN_CELL}(?P<label>[^<]*+)</th>(?P<row>{_PLAIN_TD})</tr>"
     rf"|(?P<run>{_PLAIN_TD}|{_PLAIN_TH})"
     rf"|<(?:{OPAQUE})"
     rf"|<(?P<is_end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})>?"
@@ -36,16 +41,14 @@ _TOKEN = re.compile(
 
 # Parts of a table from the inside out. A part ends at the next tag of its own level or a higher one.
 _LEVEL = {"td": 1, "th": 1, "tr": 2, "thead": 3, "tbody": 3, "tfoot": 3, "table": 4}
-# Other elements whose end tag may be omitted, with the start tags that end them.
-_ENDED_BY = {"p": {"p", "div", "table", "ul", "ol", "h1", "h2", "h3"}, "li": {"li"}, "option": {"option"}}
-# The largest spans that HTML allows.
-_MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 
 
 def html_tables(html: Column, skipped_row_classes: Collection[str] = ()) -> Column:
-    """The first visible table of each id, as ``array<struct<table_id, columns: array<struct<header, cells>>>>``.
+    """The first visible table of each id, as an array of ``table_id`` and ``columns``.
 
-    ``cells`` holds body rows, then footer rows, with '' for a blank. Tables without data rows are left out.
+    An entry of ``columns`` stands for ``width`` equal columns from position ``first`` on, so a span costs no more for
+    being wide. It has their ``header`` and their ``cells``: body rows, then footer rows, with '' for a blank.
+    Tables without data rows are left out.
     """
     skipped = frozenset(skipped_row_classes)
 
@@ -63,12 +66,21 @@ class _Row:
     spans: dict[int, tuple[int, int]] = field(default_factory=dict)
 
 
+class _Placed(NamedTuple):
+    """A cell's text and the positions that it covers in one row."""
+
+    start: int
+    stop: int
+    text: str
+
+
 class _Table:
     def __init__(self) -> None:
         self.sections: dict[str, list[_Row]] = {"thead": [], "tbody": [], "tfoot": []}
         self.section = "tbody"
         self.row: _Row | None = None
         self.cell: list[str] | None = None
+        self.elements = OpenElements()
 
     def row_for(self, tag: str) -> _Row:
         if self.row is None:
@@ -100,26 +112,31 @@ class _Table:
         if self.cell is not None:
             self.row.texts.append(_clean("".join(self.cell)))
             self.cell = None
+            self.elements.cut_to(0)
         if level >= _LEVEL["tr"]:
             self.row = None
         if level >= _LEVEL["tbody"]:
             self.section = "tbody"
 
-    def columns(self) -> list[tuple[str, tuple[str, ...]]]:
+    def columns(self) -> list[tuple[str, tuple[str, ...], int, int]]:
         self.close(_LEVEL["table"])
-        head, body, foot = (_expand_spans(rows) for rows in self.sections.values())
+        placings = [_place_spans(rows) for rows in self.sections.values()]
+        widest = max((len(row.texts) for rows in self.sections.values() for row in rows), default=0)
+        cells = (cell for placing in placings for row in placing.values() for cell in row)
+        edges = sorted({*range(widest + 1), *(edge for cell in cells for edge in cell[:2])})
+        head, body, foot = (_lay_out(*section, edges) for section in zip(self.sections.values(), placings))
         if not head:
             first = next((at for at, row in enumerate(self.sections["tbody"]) if row.has_data), len(body))
             head, body = body[:first], body[first:]
-        width = max(map(len, head + body + foot), default=0)
-        header, *data = (texts + [""] * (width - len(texts)) for texts in [head[-1] if head else [], *body, *foot])
-        return list(zip(header, zip(*data)))
+        headers = head[-1] if head else [""] * len(edges)
+        runs = zip(headers, zip(*body, *foot), pairwise(edges))
+        return [(header, texts, start, stop - start) for header, texts, (start, stop) in runs]
 
 
 def _read_tables(page: str, skipped_rows: frozenset[str]) -> list[tuple[str, list]]:
     by_id: dict[str, _Table] = {}
     nest: list[_Table] = []
-    at = 0
+    outside_tables, at = OpenElements(), 0
     while at < len(page):
         token = _TOKEN.match(page, at)
         text, label, row, run, is_end, tag, source = token.groups("")
@@ -138,15 +155,26 @@ def _read_tables(page: str, skipped_rows: frozenset[str]) -> list[tuple[str, lis
                 nest.pop()
         elif nest and tag in _LEVEL:
             nest[-1].close(_LEVEL[tag])
-        if is_end or not tag:
+        if not tag:
             continue
+        elements = nest[-1].elements if nest else outside_tables
+        if is_end:
+            elements.close(tag)
+            continue
+        elements.make_way_for(tag)
         attributes = parse_attributes(source) if source else {}
-        if attributes and _is_removed(tag, attributes, skipped_rows):
-            at = _skip_element(page, tag, at)
+        removed = attributes and _is_removed(tag, attributes, skipped_rows)
+        if tag not in _LEVEL:
+            depth = len(elements)
+            elements.open(tag)
+            if removed:
+                at = _skip_element(page, at, elements, depth, in_table=bool(nest))
+        elif removed:
+            at = _skip_table_part(page, at, tag)
         elif tag == "table":
             nest.append(_Table())
             by_id.setdefault(attributes.get("id", ""), nest[-1])
-        elif nest and tag in _LEVEL:
+        elif nest:
             nest[-1].open(tag, attributes)
     return [(table_id, columns) for table_id, table in by_id.items() if table_id and (columns := table.columns())]
 
@@ -164,26 +192,46 @@ def _is_removed(tag: str, attributes: dict[str, str], skipped_rows: frozenset[st
     return "display:none" in "".join(attributes.get("style", "").lower().split())
 
 
-def _skip_element(page: str, name: str, start: int) -> int:
-    """Where reading resumes after the element whose content begins at ``start``."""
-    if name in VOID_ELEMENTS:
-        return start
-    level, inside = _LEVEL.get(name, 0), Counter()
+def _tags_outside_inner_tables(page: str, start: int) -> Iterator[tuple[str, re.Match]]:
+    """The tags from ``start`` on, with their tokens. Of a table that opens on the way, only its start tag comes."""
+    inner_tables = 0
     for token in _TOKEN.finditer(page, start):
         tag = "tr" if token["row"] else "td" if token["run"] else (token["tag"] or "").lower()
-        if inside["table"] and tag != "table":
-            continue
-        if not token["is_end"]:
-            ends_part = level <= _LEVEL.get(tag, -1) < _LEVEL["table"]
-            ends_item = tag in _ENDED_BY.get(name, ()) and not (inside["ul"] or inside["ol"])
-            if ends_part or ends_item:
-                return token.end("text")
-            inside[tag] += bool(token["tag"])
-        elif inside[tag]:
-            inside[tag] -= 1
-        elif tag == name:
+        if tag and not inner_tables:
+            yield tag, token
+        if tag == "table":
+            inner_tables = max(inner_tables - 1, 0) if token["is_end"] else inner_tables + 1
+
+
+def _skip_element(page: str, start: int, elements: OpenElements, depth: int, in_table: bool) -> int:
+    """Where reading resumes after the element that was just opened at ``depth``.
+
+    It ends at its own end tag, at that of an open ancestor, at a start tag that implies either, or with its cell.
+    """
+    if len(elements) == depth:
+        return start
+    for tag, token in _tags_outside_inner_tables(page, start):
+        if in_table and tag in _LEVEL and (token["is_end"] or tag != "table"):
+            elements.cut_to(depth)
+        elif token["is_end"]:
+            elements.close(tag)
+            if len(elements) <= depth:
+                return token.end()
+        else:
+            elements.make_way_for(tag)
+        if len(elements) <= depth:
+            return token.end("text")
+        if not token["is_end"] and tag not in _LEVEL:
+            elements.open(tag)
+    return len(page)
+
+
+def _skip_table_part(page: str, start: int, name: str) -> int:
+    """Where reading resumes after a cell, row, section or table whose content begins at ``start``."""
+    for tag, token in _tags_outside_inner_tables(page, start):
+        if token["is_end"] and tag == name:
             return token.end()
-        elif _LEVEL.get(tag, 0) >= level:
+        if _LEVEL.get(tag, 0) >= _LEVEL[name] and (token["is_end"] or tag != "table"):
             return token.end("text")
     return len(page)
 
@@ -193,28 +241,40 @@ def _clean(text: str) -> str:
 
 
 def _texts_of(run: str) -> list[str]:
+    if " " in run:
+        return _PLAIN_TEXT.findall(run)
     tag = run[1:3]
     return run[4:-5].split(f"</{tag}><{tag}>")
 
 
 def _span(attributes: dict[str, str], name: str) -> int:
-    digits = re.match(r"\s*0*([1-9][0-9]{0,8})", attributes.get(name, ""))
-    return min(int(digits[1]), _MAX_SPAN[name]) if digits else 1
+    """The number that the attribute starts with. Like every count on a page it has one to nine digits, else it is 1."""
+    digits = re.match(r"\s*0*([1-9][0-9]{0,8})(?![0-9])", attributes.get(name, ""))
+    return int(digits[1]) if digits else 1
 
 
-def _expand_spans(rows: list[_Row]) -> list[list[str]]:
-    """One section's rows, with each spanning cell repeated in every position that it covers."""
-    grid, covered = [], {}
+def _place_spans(rows: list[_Row]) -> dict[int, list[_Placed]]:
+    """The cells of each row of a section that has a spanning cell or is reached by one, earlier cells first."""
+    placing: dict[int, list[_Placed]] = {}
     for at, row in enumerate(rows):
-        if not row.spans and at not in covered:
-            grid.append(row.texts)
-            continue
-        placed, column = covered.setdefault(at, {}), 0
-        for index, text in enumerate(row.texts):
-            while column in placed:
-                column += 1
-            wide, tall = row.spans.get(index, (1, 1))
-            for below in range(at, min(at + tall, len(rows))):
-                covered.setdefault(below, {}).update(dict.fromkeys(range(column, column + wide), text))
-        grid.append([placed.get(column, "") for column in range(max(placed) + 1)])
+        if row.spans or at in placing:
+            from_above, column = sorted(placing.setdefault(at, []), reverse=True), 0
+            for index, text in enumerate(row.texts):
+                while from_above and from_above[-1].start <= column:
+                    column = max(column, from_above.pop().stop)
+                wide, tall = row.spans.get(index, (1, 1))
+                for below in range(at, min(at + tall, len(rows))):
+                    placing.setdefault(below, []).append(_Placed(column, column + wide, text))
+                column += wide
+    return placing
+
+
+def _lay_out(rows: list[_Row], placing: dict[int, list[_Placed]], edges: list[int]) -> list[list[str]]:
+    """A section's rows, each with one text for every stretch between two ``edges``."""
+    width, stretch_at = len(edges) - 1, {edge: index for index, edge in enumerate(edges)}
+    grid = [row.texts + [""] * (width - len(row.texts)) for row in rows]
+    for at, cells in placing.items():
+        grid[at] = [""] * width
+        for start, stop, text in cells:
+            grid[at][stretch_at[start] : stretch_at[stop]] = [text] * (stretch_at[stop] - stretch_at[start])
     return grid

@@ -52,18 +52,21 @@ def page_title(html: Column) -> Column:
 
 def unescape(text: Column, in_attribute: bool = False) -> Column:
     """Decode named and numeric entities once. In an attribute, '&copy=1' is a query parameter and stays."""
-    boundary = "(?![=A-Za-z0-9])" if in_attribute else ""
-    piece = rf"[^&]++|&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|\w++;|(?:{_NAMES_WITHOUT_SEMICOLON}){boundary})?"
-    decoded = F.transform(F.regexp_extract_all(text, F.lit(piece), 0), _decode_piece)
+    unterminated = f"(?:{_NAMES_WITHOUT_SEMICOLON})" + ("(?![=A-Za-z0-9])" if in_attribute else "")
+    pieces = rf"[^&]++|&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|\w++;|{unterminated})?"
+    decoded = F.transform(F.regexp_extract_all(text, F.lit(pieces), 0), lambda piece: _decode(piece, unterminated))
     return F.when(text.contains("&"), F.array_join(decoded, "")).otherwise(text)
 
 
-def _decode_piece(piece: Column) -> Column:
-    named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), piece)
+def _decode(piece: Column, unterminated: str) -> Column:
+    """One piece of text. Of an unknown name, the longest start that is an entity counts: '&copy2020;' is '©2020;'."""
+    entities = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
+    start = F.regexp_extract(piece, f"&{unterminated}", 0)
+    partly = F.concat(F.try_element_at(entities, start), F.substr(piece, F.length(start) + 1))
     return (
         F.when(~piece.startswith("&"), piece)
         .when(piece.startswith("&#"), _numbered_character(piece))
-        .otherwise(F.coalesce(named, piece))
+        .otherwise(F.coalesce(F.try_element_at(entities, piece), partly, piece))
     )
 
 

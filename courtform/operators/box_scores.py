@@ -28,9 +28,10 @@ UNWANTED_STAT = "bpm"
 def table_cells(pages: DataFrame) -> DataFrame:
     """One row per data position of every table that has an id."""
     tables = pages.select("name", F.inline(html_tables(F.col("html"), EXTRA_HEADER_CLASSES)))
-    columns = tables.select("name", "table_id", F.posexplode("columns").alias("col_idx", "column"))
-    cells = columns.select("*", F.posexplode("column.cells").alias("row_idx", "text"))
-    header, text = _or_null("column.header").alias("header"), _or_null("text").alias("text")
+    columns = tables.select("name", "table_id", F.inline("columns"))
+    columns = columns.withColumn("col_idx", F.explode(_positions(F.col("first"), F.col("width"))))
+    cells = columns.select("*", F.posexplode("cells").alias("row_idx", "text"))
+    header, text = _or_null("header").alias("header"), _or_null("text").alias("text")
     return cells.select("name", "table_id", "row_idx", "col_idx", header, text)
 
 
@@ -54,7 +55,7 @@ def with_sides(pages: DataFrame) -> DataFrame:
     tables = pages.withColumn("page_tables", html_tables(F.col("html"), EXTRA_HEADER_CLASSES))
     tables = tables.withColumn("page_tables", F.map_from_entries("page_tables"))
     line = F.try_element_at("page_tables", F.lit(LINE_SCORE_ID))
-    teams, totals = F.get(line, 0).cells, F.try_element_at(line, F.lit(-1)).cells
+    teams, last = F.get(line, 0).cells, F.try_element_at(line, F.lit(-1))
 
     def stat_table(team: Column, kind: str) -> Column:
         columns = F.try_element_at("page_tables", F.format_string(STAT_TABLE_ID, team, F.lit(kind)))
@@ -65,8 +66,8 @@ def with_sides(pages: DataFrame) -> DataFrame:
         return F.struct(
             team.alias("team"),
             home.alias("home"),
-            to_count(F.get(totals, home)).alias("total"),
-            F.greatest(F.size(line) - 2, F.lit(0)).alias("n_periods"),
+            to_count(F.get(last.cells, home)).alias("total"),
+            F.greatest(last["first"] + last.width - 2, F.lit(0)).try_cast("int").alias("n_periods"),
             F.filter(wanted, lambda table: table.columns.isNotNull()).alias("tables"),
         )
 
@@ -99,17 +100,32 @@ def beats(own: Column, other: Column) -> Column:
 
 
 def stat_columns(table: Column) -> Column:
-    """A stat table's columns after the players' names, each with ``kind``, ``col_idx``, ``stat`` and ``cells``."""
+    """A stat table's columns after the players' names, each with ``kind``, ``col_idx``, ``stat`` and ``cells``.
+
+    Neighbouring columns that spanning cells make equal come once, with their number as ``width``.
+    """
 
-    def describe(column: Column, index: Column) -> Column:
+    def describe(column: Column) -> Column:
+        first = F.greatest(column["first"], F.lit(1))
         return F.struct(
             table.kind.alias("kind"),
-            (index + 1).alias("col_idx"),
+            first.alias("col_idx"),
+            (column["first"] + column.width - first).alias("width"),
             F.when(column.header != "", spell_percent(F.lower(column.header))).alias("stat"),
             column.cells.alias("cells"),
         )
 
-    return F.transform(F.slice(table.columns, 2, F.size(table.columns)), describe)
+    after_names = F.when(F.get(table.columns, 0).width > 1, 1).otherwise(2)
+    return F.transform(F.slice(table.columns, after_names, F.size(table.columns)), describe)
+
+
+def one_by_one(columns: Column) -> Column:
+    """``stat_columns`` with an entry for every position."""
+
+    def copies(column: Column) -> Column:
+        return F.transform(_positions(column.col_idx, column.width), lambda at: column.withField("col_idx", at))
+
+    return F.flatten(F.transform(columns, copies))
 
 
 def first_of_each_stat(columns: Column) -> Column:
@@ -143,7 +159,7 @@ def stat_tables(pages: DataFrame) -> DataFrame:
         "total",
         "table.kind",
         F.get(table.columns, 0).cells.alias("players"),
-        stat_columns(table).alias("columns"),
+        one_by_one(stat_columns(table)).alias("columns"),
     )
 
 
@@ -192,6 +208,10 @@ def side_summaries(pages: DataFrame) -> DataFrame:
     return sides.where(F.size("columns") > 0).select("game_id", "team", "home", summary.alias("summary"))
 
 
+def _positions(first: Column, width: Column) -> Column:
+    return F.sequence(first.cast("int"), (first + width - 1).cast("int"))
+
+
 def _once(array: str) -> Column:
     """An array column for exploding. Given a bare column, Spark first filters on its size and so computes it thrice."""
     return F.array_compact(array)

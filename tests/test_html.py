@@ -9,7 +9,10 @@ from courtform.functions.elements import inner_html
 from courtform.functions.grids import html_tables
 from courtform.functions.markup import anchor_hrefs, page_title, unescape
 from courtform.functions.text import leading_date, to_number
+from courtform.operators import box_scores, parsing
 from courtform.runtime import small_frame
+from tests import samples
+from tests.compare import assert_same_rows, rows_of
 from tests.plain import html as plain
 
 
@@ -23,13 +26,12 @@ def evaluate(spark):
 
 
 def as_rows(tables):
-    return {
-        table.table_id: (
-            [column.header or None for column in table.columns],
-            [[cell or None for cell in row] for row in zip(*(column.cells for column in table.columns))],
-        )
-        for table in tables
-    }
+    def header_and_rows(runs):
+        columns = [column for column in runs for _ in range(column.width)]
+        rows = zip(*(column.cells for column in columns))
+        return [column.header or None for column in columns], [[cell or None for cell in row] for row in rows]
+
+    return {table.table_id: header_and_rows(table.columns) for table in tables}
 
 
 def test_anchors_keep_their_order_and_gaps(evaluate):
@@ -49,6 +51,11 @@ def test_entities_are_decoded_once(evaluate):
     assert evaluate(unescape, [text]) == ["&lt; é'🏀–��� ©2020 &nosuch; '&# & &#;"]
 
 
+def test_the_longest_known_start_of_an_unknown_entity_counts(evaluate):
+    assert evaluate(unescape, ["&copy2020; &notit; &notin; &ampere;"]) == ["©2020; ¬it; ∉ &ere;"]
+    assert evaluate(lambda text: unescape(text, in_attribute=True), ["&copy2020;&not_it;"]) == ["&copy2020;¬_it;"]
+
+
 def test_titles(evaluate):
     cases = {
         "<!-- <title>no</title> --><script>'<title>no'</script><title>yes</title>": "yes",
@@ -89,6 +96,48 @@ def test_table_layout(evaluate):
     assert as_rows(*evaluate(lambda html: html_tables(html, ["skip"]), [page])) == {"t": (["a", "b", "b"], rows)}
 
 
+def test_a_hidden_element_ends_only_where_html_ends_it(evaluate):
+    def cell(content):
+        return f"<table id=t><tr><td>{content}</table>"
+
+    hidden = 'style="display:none"'
+    cases = {
+        f"<div {hidden}>a</p>{cell('decoy')}</div>{cell('real')}": "real",
+        f"<div {hidden}></td></tr></table>{cell('decoy')}</div>{cell('real')}": "real",
+        f"<p>text<div {hidden}></p>{cell('decoy')}</div>{cell('real')}": "real",
+        f"<section><div {hidden}>a</section>{cell('real')}": "real",
+        f"<b>{cell(f'1<span {hidden}>9</b>9</span>')}</b>": "1",
+        cell(f"1<span {hidden}>9</b>9</span>"): "1",
+        cell(f"<b>1<span {hidden}>9</b>2"): "12",
+        cell(f"<span {hidden}><span>9</span>9</span>3"): "3",
+        cell(f"<p {hidden}>a<h4>7</h4>"): "7",
+        cell(f"<ul><li {hidden}>a<ol><li>b</ol><li>4</ul>"): "4",
+        cell(f"<dl><dt {hidden}>a<dd>5</dl>"): "5",
+        cell(f"<img {hidden}>6"): "6",
+    }
+    found = [as_rows(tables)["t"][1] for tables in evaluate(html_tables, cases)]
+    assert found == [[[text]] for text in cases.values()]
+
+
+def test_spans_of_any_size_cover_all_their_positions(frame):
+    wide = "<table id=t><tr><td colspan=1200>x<td>y</table>"
+    tall = "<table id=t><tr><td rowspan=66000>x" + "<tr>" * 65_999 + "<td>y</table>"
+    cells = box_scores.table_cells(frame("score_pages", [("wide", wide, None), ("tall", tall, None)]))
+    texts = cells.where("text IS NOT NULL").groupBy("name", "text")
+    assert_same_rows(
+        texts.agg(F.count("*"), F.max("row_idx"), F.max("col_idx")),
+        [("wide", "x", 1200, 0, 1199), ("wide", "y", 1, 0, 1200)]
+        + [("tall", "x", 66_000, 65_999, 0), ("tall", "y", 1, 65_999, 1)],
+    )
+
+
+def test_a_vast_span_costs_the_parser_nothing(frame):
+    sound = samples.box_score()
+    vast = sound.replace("</tbody><tfoot>", "<tr><td colspan=999999999>Reserves</tbody><tfoot>")
+    plain_page, spanned = (frame("score_pages", [("202001010.html", page, None)]) for page in (sound, vast))
+    assert_same_rows(parsing.pages_to_games(spanned), rows_of(parsing.pages_to_games(plain_page)))
+
+
 def random_table(dice, depth=0):
     def element(tag, content, attributes=("",), may_stay_open=True):
         attribute = dice.choice([*attributes, *[""] * 8, ' style="display: none"'])
@@ -98,11 +147,12 @@ def random_table(dice, depth=0):
     def cell(tag):
         texts = ["1", "2.5", "", " a &amp; b ", element("span", "x", may_stay_open=False), "<!-- <td> -->", "<br>"]
         content = random_table(dice, depth + 1) if depth < 2 and dice.random() < 0.04 else dice.choice(texts)
-        return element(tag, content, [" colspan=2", " rowspan='2'"])
+        attributes = [" colspan=2", " rowspan='2'", ' class="right" data-stat="fg" ', ' x="1" colspan="3"', ' x="a>b"']
+        return element(tag, content, attributes)
 
     def row():
         cells = cell("th") + "".join(cell(dice.choice(["td", "td", "th"])) for _ in range(dice.randrange(4)))
-        return element("tr", cells, [' class="thead"'])
+        return element("tr", cells, [' class="thead"', ' data-row="0"'])
 
     sections = dice.sample(["thead", "tbody", "tbody", "tfoot"], dice.randrange(1, 4))
     content = "".join(element(tag, "".join(row() for _ in range(dice.randrange(4)))) for tag in sections)
