@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.text import DECIMAL, is_entirely, spell_percent, to_count, to_iso_date
 from courtform.functions.vectors import constant, named, names_of
-from courtform.layout import GAME_KEY, STATS, measure_names, stats_among
+from courtform.layout import STATS, measure_names, stats_among
 from courtform.operators.team_games import DESCRIPTION
 
 REQUIRED_FIELDS = ("team", "team_opp", "home", "home_opp", "season", "date", "won")
@@ -97,30 +97,32 @@ def first_file_stats(lines: DataFrame) -> list[str]:
 
 
 def as_team_games(imported: DataFrame) -> DataFrame:
-    """Imported rows as a packed team-game table. Of several lines for one team-game, the last counts.
+    """Imported rows as a packed team-game table. Of several lines for one team-game, the last file's last counts.
 
-    Games get ids like the site's: the date, the host's game of that day from 0, and the host.
-    A game's two rows have the indexes 2k and 2k + 1, which tells a host's games of one day apart.
+    A game is its date, its host, its visitor and its place among that pair's games of the day. Within a file, a game's
+    two rows have the indexes 2k and 2k + 1, which gives that place. Once the files are merged, games get ids like the
+    site's: the date, the host's game of that day from 0 in order of first appearance, and the host.
     """
     measures = names_of(imported, "measures")
     home = F.get("measures", measures.index("home")).try_cast("int")
-    host = F.when(home == 1, F.col("team")).otherwise(F.col("team_opp"))
-    last_line = F.max_by(F.struct("line_no", "team_opp", "home", "season", "won", "measures"), "line_no")
-    distinct = (
-        imported.withColumns({"home": home, "host": host, "pair": F.floor(F.col("row_index") / 2)})
-        .groupBy("file_name", "date", "host", "pair", "team")
-        .agg(last_line.alias("last"))
-        .select("*", "last.*")
-    )
-    game_of_day = F.dense_rank().over(Window.partitionBy("date", "host", "file_name").orderBy("pair")) - 1
-    versions = Window.partitionBy("date", "host", *GAME_KEY).orderBy(F.desc("file_name"))
-    return (
-        distinct.repartition("date", "host")
-        .withColumn("game_id", F.format_string("%s%d%s", F.date_format("date", "yyyyMMdd"), game_of_day, "host"))
-        .withColumn("version", F.row_number().over(versions))
-        .where(F.col("version") == 1)
-        .select(*DESCRIPTION, named(F.col("measures"), "measures", measures))
+    sides = {
+        "host": F.when(home == 1, F.col("team")).otherwise(F.col("team_opp")),
+        "visitor": F.when(home == 1, F.col("team_opp")).otherwise(F.col("team")),
+    }
+    day, game = ["date", "host"], ["date", "host", "visitor", "meeting"]
+    lines = (
+        imported.withColumns({"home": home, "pair": F.floor(F.col("row_index") / 2), **sides})
+        .groupBy(*day, "visitor", "file_name", "pair", "team")
+        .agg(F.max_by(F.struct("team_opp", "home", "season", "won", "measures"), "line_no").alias("line"))
+        .repartition(*day)
+        .withColumn("meeting", F.dense_rank().over(Window.partitionBy(*day, "visitor", "file_name").orderBy("pair")))
+        .withColumn("first_seen", F.min(F.struct("file_name", "pair", "visitor")).over(Window.partitionBy(*game)))
+        .withColumn("game_of_day", F.dense_rank().over(Window.partitionBy(*day).orderBy("first_seen")) - 1)
     )
+    merged = lines.groupBy(*day, "game_of_day", "team").agg(F.max_by("line", "file_name").alias("line"))
+    game_id = F.format_string("%s%d%s", F.date_format("date", "yyyyMMdd"), "game_of_day", "host")
+    games = merged.select("*", "line.*", game_id.alias("game_id"))
+    return games.select(*DESCRIPTION, named(F.col("measures"), "measures", measures))
 
 
 def _with_header(lines: DataFrame, wanted: Sequence[str], max_broadcast_files: int) -> DataFrame:
