@@ -13,6 +13,8 @@ from courtform.runtime import small_frame
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # A KLL sketch of this size is exact up to as many values, and beyond them typically off in rank by under 0.04%.
 SKETCH_SIZE = 8192
+# The sketches of all measures travel together only until those of this many tasks are merged.
+TASKS_PER_MERGE = 8
 
 
 def column_report(games: DataFrame) -> DataFrame:
@@ -85,11 +87,14 @@ def season_quantiles(games: DataFrame) -> DataFrame:
         f"kll_sketch_agg_double(if(abs(measures[{pos}]) < double('inf'), measures[{pos}], NULL), {SKETCH_SIZE})"
         for pos in range(len(names_of(games, "measures")))
     )
-    seasons = games.dropDuplicates(GAME_KEY).groupBy("season").agg(F.expr(f"array({sketches})").alias("sketches"))
+    salted = games.dropDuplicates(GAME_KEY).withColumn("salt", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+    partial = salted.groupBy("season", "salt").agg(F.expr(f"array({sketches})").alias("sketches"))
     count = F.kll_sketch_get_n_double("sketch")
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
     return (
-        seasons.select("season", F.posexplode_outer("sketches").alias("pos", "sketch"))
+        partial.select("season", F.posexplode_outer("sketches").alias("pos", "sketch"))
+        .groupBy("season", "pos")
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
         .where(count > 0)
         .select("season", measure_at_pos(games), count.alias("n_values"), estimates.alias("estimates"))
         .withColumns({name: F.get("estimates", index) for index, name in enumerate(QUANTILES)})

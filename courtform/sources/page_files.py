@@ -4,6 +4,7 @@ Spark's own file sources pass over empty files and names that begin with '_' or
 The files are therefore opened in tasks, through PyArrow, which reaches mounted folders, HDFS and object stores.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import batched
 
@@ -28,38 +29,41 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
         for kind in (kind for batch in batches for kind in batch["kind"].to_pylist()):
-            entries = system.get_file_info(fs.FileSelector(f"{base}/{kind}", allow_not_found=True))
-            for files in batched((entry for entry in entries if entry.is_file), _FILES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(
-                    [{"kind": kind, "name": file.base_name, "saved_at": file.mtime} for file in files]
-                )
+            for names in batched(_file_names(system, f"{base}/{kind}"), _FILES_PER_BATCH):
+                yield pa.record_batch({"kind": [kind] * len(names), "name": names})
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
 
-        def text(page: dict) -> str:
-            with system.open_input_stream(f"{base}/{page['kind']}/{page['name']}", compression=None) as file:
+        def text(path: str) -> str:
+            with system.open_input_stream(path, compression=None) as file:
                 return file.readall().decode(errors="replace")
 
         for batch in batches:
             for start in range(0, len(batch), _FILES_PER_BATCH):
                 files = batch.slice(start, _FILES_PER_BATCH)
-                yield files.append_column("html", pa.array(map(text, files.to_pylist()), pa.string()))
+                paths = [f"{base}/{file['kind']}/{file['name']}" for file in files.to_pylist()]
+                times = pa.array([info.mtime for info in system.get_file_info(paths)], pa.timestamp("us", "UTC"))
+                yield files.append_column("saved_at", times).append_column("html", pa.array(map(text, paths)))
 
-    columns = "kind string, name string, saved_at timestamp"
+    columns = "kind string, name string"
     listing = small_frame(spark, [(SCHEDULE,), (BOX_SCORE,)], "kind string").mapInArrow(list_files, columns)
     name = F.col("name")
     is_page = F.when(F.col("kind") == SCHEDULE, is_schedule_file(name)).otherwise(is_box_score_file(name))
     wanted = durable(listing.where(is_page))
     tasks = max(wanted.count() // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return wanted.repartition(tasks, "name").mapInArrow(load, f"{columns}, html string")
+    return wanted.repartition(tasks, "name").mapInArrow(load, f"{columns}, saved_at timestamp, html string")
 
 
 def write_page_files(pages: DataFrame, root: str) -> int:
     """Write each page to ``root/kind/name`` and count them. A retried task writes the same bytes again.
 
-    A page whose name cannot be that of a file in its folder, such as '' or '..', is not written.
+    If a name cannot be that of a file in its folder, such as '' or '..', nothing is written and an error says which.
     """
+    is_unusable = F.isnull("name") | F.col("name").rlike(r"\A\.{0,2}\z|[/\x00]")
+    count, example = pages.where(is_unusable).agg(F.count("*"), F.max("name")).first()
+    if count:
+        raise ValueError(f"{count} pages have names that cannot be file names, such as {example!r}")
     uri = as_uri(pages.sparkSession, root)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,5 +76,14 @@ def write_page_files(pages: DataFrame, root: str) -> int:
                     file.write(html.as_py().encode())
             yield batch.select(["kind"])
 
-    writable = pages.where(~F.col("name").rlike(r"\A\.{0,2}\z|[/\x00]"))
-    return writable.select("kind", "name", "html").mapInArrow(save, "kind string").count()
+    return pages.select("kind", "name", "html").mapInArrow(save, "kind string").count()
+
+
+def _file_names(system: fs.FileSystem, folder: str) -> Iterator[str]:
+    """The files directly inside a folder. A mounted folder is streamed; PyArrow lists other stores in one piece."""
+    if not isinstance(system, fs.LocalFileSystem):
+        entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from (entry.base_name for entry in entries if entry.is_file)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
