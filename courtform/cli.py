@@ -20,7 +20,8 @@ from courtform.runtime import build_session
 from courtform.sources.games_csv import read_games_csv, write_games_csv
 from courtform.sources.legacy_csv import first_file_stats, read_lines
 from courtform.sources.page_files import read_page_files
-from courtform.sources.tables import read_parquet
+from courtform.sources.recording import Recording
+from courtform.sources.tables import exists
 from courtform.sources.web import Fetcher
 from courtform.streaming import crawl as crawl_streams
 from courtform.streaming import games as game_streams
@@ -30,25 +31,17 @@ Job = Callable[[SparkSession, argparse.Namespace], None]
 
 STREAMS = ("page-store", "frontier", "fetch-health", "games", "labels", "form", "predictions")
 
-_COMPACTABLE = {
-    "pages": crawl.pages_table,
-    "games": games.games_table,
-    "rolling_form": features.form_table,
-    "failed_fetches": crawl_streams.failures_table,
-    "live_frontier": crawl_streams.todo_table,
-    "fetch_health": crawl_streams.health_table,
-    "labels": game_streams.labels_table,
-    "current_form": game_streams.current_form_table,
-}
+_COMPACTABLE = {"pages": crawl.pages_table, "games": games.games_table}
 _OPTIONS = {
     "--leagues": {"required": True, "help": "table of the leagues to crawl"},
     "--fetch-log": {"required": True, "help": "table of fetch attempts"},
     "--store": {"help": "folder of the crawl that holds the pages (default: --out)"},
     "--files": {"required": True, "help": "file or folder to read"},
     "--games": {"help": "team-game table, wide or packed (default: the one under --out)"},
-    "--games-csv": {"help": "CSV export to read in place of --games"},
+    "--games-csv": {"help": "CSV file, or folder of them, to read in place of --games"},
     "--seasons": {"type": int, "nargs": "+", "default": list(SEASONS), "help": "seasons, by the year they end in"},
     "--host": {"default": HOST, "help": "scheme and host of the site"},
+    "--recording": {"help": "table of the site's recorded answers, to crawl in place of the network"},
     "--connections": {"type": int, "default": 1, "help": "requests that the site sees at a time"},
     "--waits": {"type": float, "nargs": "+", "default": Fetcher.waits, "help": "seconds to pause before each attempt"},
     "--own-stats": {"action": "store_true", "help": "on the first run: take the stat list from the first game or file"},
@@ -90,19 +83,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch and store every page of the site that is not stored yet."""
-    fetcher = Fetcher(args.connections, args.waits)
-    crawl.crawl_site(read_parquet(spark, args.leagues), args.out, args.seasons, args.host, fetcher)
+    if args.recording:
+        site = Recording(spark.read.parquet(args.recording), args.waits)
+    else:
+        site = Fetcher(args.connections, args.waits)
+    crawl.crawl_site(spark.read.parquet(args.leagues), args.out, args.seasons, args.host, site)
 
 
 def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the pages that are linked but not stored, for a fetcher of your own."""
-    leagues, log = read_parquet(spark, args.leagues), read_parquet(spark, args.fetch_log)
+    leagues, log = spark.read.parquet(args.leagues), spark.read.parquet(args.fetch_log)
     crawl.discover(leagues, log, crawl.read_store(spark, args.store or args.out), args.out, args.seasons, args.host)
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the schedules and box scores of a fetch log."""
-    crawl.collect_pages(read_parquet(spark, args.fetch_log), args.out)
+    crawl.collect_pages(spark.read.parquet(args.fetch_log), args.out)
 
 
 def _load_pages(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +116,7 @@ def _parse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_refetched(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new and corrected box scores from a fetch log into the team-game table."""
-    games.upsert_refetched(read_parquet(spark, args.fetch_log), args.out)
+    games.upsert_refetched(spark.read.parquet(args.fetch_log), args.out)
 
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,6 +159,11 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     prediction.forecast(_team_games(spark, args), args.out, args.alpha)
 
 
+def _fixtures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pick the winner of every unplayed game on the stored schedules."""
+    prediction.forecast_fixtures(crawl.read_store(spark, args.store or args.out), args.out, args.alpha, args.features)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save a model of all seasons before the newest, for 'stream predictions'."""
     prediction.train_for_newest_season(_team_games(spark, args), args.out, args.alpha)
@@ -170,7 +171,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, parse and predict in a row, skipping the stages that this run has finished."""
-    end_to_end.run_stages(read_parquet(spark, args.fetch_log), args.out, args.run_name, args.stages)
+    end_to_end.run_stages(spark.read.parquet(args.fetch_log), args.out, args.run_name, args.stages)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -201,14 +202,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a table that has taken many small writes as one batch, while no job is writing to it."""
+    """Rewrite a table that has taken many small appends as few files, while no job is writing to it."""
     _COMPACTABLE[args.name](spark, args.out).compact()
 
 
 def _team_games(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.games_csv:
         return pack(read_games_csv(spark, args.games_csv))
-    return _packed(read_parquet(spark, args.games or f"{args.out}/games", key=["game_id"]))
+    if args.games:
+        return _packed(spark.read.parquet(args.games))
+    if not exists(spark, f"{args.out}/games"):
+        raise SystemExit(f"courtform: {args.out} holds no games; parse or import some, or give --games or --games-csv")
+    return games.read_games(spark, args.out)
 
 
 def _packed(rows: DataFrame) -> DataFrame:
@@ -216,7 +221,7 @@ def _packed(rows: DataFrame) -> DataFrame:
 
 
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {
-    "crawl": (_crawl, ["--leagues", "--seasons", "--host", "--connections", "--waits"]),
+    "crawl": (_crawl, ["--leagues", "--seasons", "--host", "--recording", "--connections", "--waits"]),
     "discover": (_discover, ["--leagues", "--fetch-log", "--store", "--seasons", "--host"]),
     "collect": (_collect, ["--fetch-log"]),
     "load-pages": (_load_pages, ["--files"]),
@@ -228,6 +233,7 @@ _JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "form": (_form, [*_GAMES, "--form-games", "--since"]),
     "evaluate": (_evaluate, [*_GAMES, "--alpha", "--features", "--start", "--step"]),
     "forecast": (_forecast, [*_GAMES, "--alpha"]),
+    "fixtures": (_fixtures, ["--store", "--alpha", "--features"]),
     "train": (_train, [*_GAMES, "--alpha"]),
     "run": (_run, ["--fetch-log", "--run-name", "--stages"]),
     "stream": (_stream, ["table", *_ARRIVALS, "--store", "--host", "--form-games", "--season"]),

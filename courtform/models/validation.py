@@ -1,7 +1,7 @@
 """Cross-validation over time. Any number of ridge variants costs two passes: one for moments, one to count hits."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -64,10 +64,12 @@ class FoldedExamples:
 @contextmanager
 def folded_by_time(examples: DataFrame, folds: int = FOLD_COUNT) -> Iterator[tuple[FoldedExamples, list[Fold]]]:
     """The examples in time blocks, and the expanding folds over them; no folds if there are too few examples."""
-    with cached(examples) as rows:
-        block = time_block(rows, folds)
-        with Blocks.of(rows, block).held() as blocks:
-            yield FoldedExamples(blocks, moments_by_part(blocks)), [] if block is None else expanding_folds(folds)
+    with ExitStack() as holding:
+        # The rows are needed only until the blocks exist, so the passes run beside a single copy of the examples.
+        with cached(examples) as rows:
+            block = time_block(rows, folds)
+            blocks = holding.enter_context(Blocks.of(rows, block).held())
+        yield FoldedExamples(blocks, moments_by_part(blocks)), [] if block is None else expanding_folds(folds)
 
 
 def cross_validate(examples: DataFrame, variants: Mapping[str, Variant], folds: int = FOLD_COUNT) -> DataFrame:

@@ -7,7 +7,6 @@ result allows it, and the remaining joins have the shape in which Spark splits a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.urls import is_schedule_file
 from courtform.layout import BOX_SCORE, SCHEDULE
 from courtform.operators.fetches import latest, successful
 from courtform.operators.links import (
@@ -18,6 +17,7 @@ from courtform.operators.links import (
     seeded_index_links,
     with_stored_flag,
 )
+from courtform.operators.schedules import league_schedules
 
 # A sketch of 2^14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -35,9 +35,7 @@ def link_catalogue(store: DataFrame) -> DataFrame:
 
 def coverage(store: DataFrame, log: DataFrame) -> DataFrame:
     """Per league and season, how many of the linked box scores are stored, only fetched, or still pending."""
-    name, prefix = F.col("name"), r"\A([^_]+)_([0-9]{4})_"
-    scope = {"league": F.regexp_extract(name, prefix, 1), "season": F.regexp_extract(name, prefix, 2).try_cast("int")}
-    schedules = of_kind(store, SCHEDULE).where(is_schedule_file(name) & name.rlike(prefix)).withColumns(scope)
+    schedules = league_schedules(of_kind(store, SCHEDULE))
     linked = schedules.select("league", "season", F.explode(linked_game_names(F.col("html"))).alias("name")).distinct()
     held = of_kind(store, BOX_SCORE).select("name", F.lit(True).alias("stored"))
     fetched = successful(log, BOX_SCORE).select("name", F.lit(False).alias("stored"))
@@ -77,9 +75,9 @@ def name_collisions(schedules: DataFrame) -> DataFrame:
     """Names that several box-score URLs share, with the URL that the crawl keeps and those it loses."""
     urls = game_links(schedules).groupBy("name", "url").agg(F.min(crawl_order()).alias("first_seen"))
     names = urls.groupBy("name").agg(
-        F.count("*").alias("n_urls"), F.min_by(
-            "url", "first_seen"
-        ).alias("kept_url"), F.collect_list("url").alias("urls")
+        F.count("*").alias("n_urls"),
+        F.min_by("url", "first_seen").alias("kept_url"),
+        F.collect_list("url").alias("urls"),
     )
     lost = F.sort_array(F.array_remove("urls", F.col("kept_url")))
     return names.where(F.col("n_urls") > 1).select("name", "n_urls", "kept_url", lost.alias("lost_urls"))

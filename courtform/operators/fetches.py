@@ -16,19 +16,31 @@ from courtform.layout import BOX_SCORE, INDEX, SCHEDULE
 
 # The element that is kept of each kind of page.
 SELECTORS = {INDEX: "#content .filter", SCHEDULE: "#all_schedule", BOX_SCORE: "#content"}
-MAX_ATTEMPTS = 3
+# The seconds to pause before each attempt at a URL.
+WAITS = (3, 6, 9)
+MAX_ATTEMPTS = len(WAITS)
 
 _SECONDS_PER_HOUR = 3600
 
 
+def fragment_of() -> Column:
+    """The wanted element of a fetch's ``html``, by its ``kind``; null if the fetch failed."""
+    selectors = F.create_map(*(F.lit(text) for pair in SELECTORS.items() for text in pair))
+    return inner_html(F.col("html"), F.try_element_at(selectors, "kind"))
+
+
+def with_fetch_id(attempts: DataFrame) -> DataFrame:
+    """New attempts as fetch-log rows."""
+    return attempts.select(F.xxhash64("kind", "url", "attempt", "fetched_at").alias("fetch_id"), "*")
+
+
 def with_fragment(log: DataFrame) -> DataFrame:
     """Replace ``html`` by ``fragment``, null for a failed fetch, and add the page's ``name`` and ``timed_out``."""
-    selectors = F.create_map(*(F.lit(text) for pair in SELECTORS.items() for text in pair))
     return log.withColumns(
         {
             "name": page_name(F.col("url")),
             "timed_out": F.col("html").isNull(),
-            "fragment": inner_html(F.col("html"), F.try_element_at(selectors, "kind")),
+            "fragment": fragment_of(),
         }
     ).drop("html")
 

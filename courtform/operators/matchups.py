@@ -39,13 +39,13 @@ def single_game_examples(games: DataFrame, scaling: Scaling) -> DataFrame:
 def form_examples(games: DataFrame, scaling: Scaling, form_games: int = FORM_GAMES) -> DataFrame:
     """Every warmed-up team-game, with the features of that game followed by the team's form."""
     names = scaling.names + form_names(scaling.names, form_games)
-    rows = _with_features_and_form(games, scaling, form_games)
+    rows = with_features_and_form(games, scaling, form_games)
     return rows.select(*DESCRIPTION, "target", named(F.concat("features", "form"), "features", names))
 
 
 def matchup_examples(games: DataFrame, scaling: Scaling, form_games: int = FORM_GAMES) -> DataFrame:
     """Team-games whose next opponent is warmed up too: features, own form, next venue, then the opponent's form."""
-    pairs = with_next_opponent(_with_features_and_form(games, scaling, form_games), ["form"])
+    pairs = with_next_opponent(with_features_and_form(games, scaling, form_games), ["form"])
     features = F.concat("features", "form", F.array(F.col("home_next").cast("double")), "opponent.form")
     return pairs.select(
         *DESCRIPTION,
@@ -107,7 +107,8 @@ def _looking_ahead(games: DataFrame, form_games: int) -> DataFrame:
     return with_next_game(with_target(team_timelines(games, form_games)), _NEXT_GAME, form_games)
 
 
-def _with_features_and_form(games: DataFrame, scaling: Scaling, form_games: int) -> DataFrame:
+def with_features_and_form(games: DataFrame, scaling: Scaling, form_games: int = FORM_GAMES) -> DataFrame:
+    """Every warmed-up team-game with its label, its next game, its scaled ``features`` and its ``form``."""
     timelines = _looking_ahead(games.select(*DESCRIPTION, "measures"), form_games)
     rows = warmed_up(own_rows(with_form(timelines, form_games, scaling)), form_games)
     season_and_result = F.array(F.col("season").cast("double"), F.col("won").cast("double"))

@@ -1,37 +1,48 @@
 """The crawl's jobs: list the pages to fetch, fetch them, and store what has been fetched.
 
-Under its folder a crawl keeps ``frontier``, its to-do list; ``fetch_log``; ``pages``, the store; and
-``failed_schedules``.
+Under its folder a crawl keeps ``frontier``, its to-do list; ``fetch_log``; ``pages``, the store; and the reports
+``crawled``, ``failed_urls`` and ``failed_schedules``.
 """
 
 import logging
 from collections.abc import Sequence
-from math import ceil
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtform.functions.urls import HOST
 from courtform.layout import BOX_SCORE, INDEX, SCHEDULE
-from courtform.operators.fetches import earliest, never_loaded, with_fragment
-from courtform.operators.links import SEASONS, frontier, not_stored, seeds
-from courtform.runtime import cached, rows_matching
+from courtform.operators.fetches import earliest, never_loaded, successful, with_fragment
+from courtform.operators.links import (
+    SEASONS,
+    crawl_order,
+    frontier,
+    game_links,
+    index_links,
+    not_stored,
+    of_kind,
+    seeds,
+)
+from courtform.runtime import cached, durable, rows_matching, small_frame
+from courtform.sources.recording import Recording
 from courtform.sources.tables import Table, publish
 from courtform.sources.web import Fetcher
 
+Site = Fetcher | Recording
+
 STORED_KINDS = (SCHEDULE, BOX_SCORE)
-# Per connection; about an hour of polite fetching.
-PAGES_PER_INSTALMENT = 1_000
 
-_PAGE_SCHEMA = "kind string, name string, html string, saved_at timestamp, fetch_id long"
+_PAGE_SCHEMA = "kind string, name string, html string, saved_at timestamp, fetch_id long, url string"
+_LOG_SCHEMA = "fetch_id long, kind string, url string, attempt int, fetched_at timestamp, html string"
 
 logger = logging.getLogger(__name__)
 
 
 def pages_table(spark: SparkSession, folder: str) -> Table:
-    """The store, with one page per kind and name. Pages that did not come from the fetch log have no ``fetch_id``."""
-    return Table(spark, f"{folder}/pages", StructType.fromDDL(_PAGE_SCHEMA), partition_by=["kind"])
+    """The store, with one page per kind and name. Only fetched pages have a ``fetch_id`` and a ``url``."""
+    return Table(spark, f"{folder}/pages", StructType.fromDDL(_PAGE_SCHEMA), partition_by={"kind": "kind"})
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +59,7 @@ def store_pages(pages: DataFrame, folder: str) -> None:
 def store_fragments(fetches: DataFrame, folder: str) -> None:
     """From the cached output of ``with_fragment``, store the earliest successful fetch of each new page."""
     usable = fetches.where(F.col("kind").isin(*STORED_KINDS) & F.isnotnull("fragment"))
-    content = F.col("fragment").alias("html"), F.col("fetched_at").alias("saved_at"), "fetch_id"
+    content = F.col("fragment").alias("html"), F.col("fetched_at").alias("saved_at"), "fetch_id", "url"
     store = pages_table(fetches.sparkSession, folder)
     held = rows_matching(store.read(), usable.select("kind", "name"))
     store.append(not_stored(earliest(usable, ["kind", "name"], *content), held))
@@ -66,35 +77,75 @@ def collect_pages(log: DataFrame, folder: str) -> None:
 
 
 def discover(
-    leagues: DataFrame, log: DataFrame, store: DataFrame, folder: str, seasons: Sequence[
-        int
-    ] = SEASONS, host: str = HOST
+    leagues: DataFrame,
+    log: DataFrame,
+    store: DataFrame,
+    folder: str,
+    seasons: Sequence[int] = SEASONS,
+    host: str = HOST,
 ) -> DataFrame:
     """Write and return the frontier: the linked pages that ``store`` does not hold."""
     return publish(frontier(seeds(leagues, seasons, host), log, store, host), f"{folder}/frontier")
 
 
-def fetch(wanted: DataFrame, folder: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
-    """Download the ``wanted`` URLs, append every attempt to the fetch log, and return the whole log."""
-    log = Table(wanted.sparkSession, f"{folder}/fetch_log")
-    log.append(fetcher.attempts(wanted))
-    return log.read()
+def fetch(wanted: DataFrame, folder: str, site: Site = Fetcher()) -> DataFrame:
+    """Request the ``wanted`` URLs, append every attempt to the fetch log, and return these attempts."""
+    attempts = durable(site.attempts(wanted))
+    Table(wanted.sparkSession, f"{folder}/fetch_log", StructType.fromDDL(_LOG_SCHEMA)).append(attempts)
+    return attempts
 
 
 def crawl_site(
-    leagues: DataFrame, folder: str, seasons: Sequence[int] = SEASONS, host: str = HOST, fetcher: Fetcher = Fetcher()
-) -> None:
+    leagues: DataFrame, folder: str, seasons: Sequence[int] = SEASONS, host: str = HOST, site: Site = Fetcher()
+) -> DataFrame:
     """Walk the site once: fetch the season indexes, then the schedules not yet stored, then their box scores.
 
-    Downloads are logged in instalments, so a crawl that is stopped repeats at most the one that was under way.
-    A link such as '@elsewhere/' would lead away from the host. It stays on the frontier and is never requested.
+    Writes and returns ``crawled``, the linked pages that were missing, with the ``url`` that loaded. Those without one
+    stay pending, and ``failed_urls`` lists the indexes and schedules that failed. Pages are stored in instalments, so
+    a crawl that is stopped downloads at most one of them again.
+    """
+    spark = leagues.sparkSession
+    indexes = fetch(seeds(leagues, seasons, host).withColumn("kind", F.lit(INDEX)), folder, site)
+    schedules = _missing_pages(index_links(indexes, host), SCHEDULE, folder)
+    schedule_attempts = _fetch_in_link_order(schedules, folder, host, site)
+    publish(never_loaded(with_fragment(indexes.unionByName(schedule_attempts))), f"{folder}/failed_urls")
+
+    games = _missing_pages(game_links(of_kind(read_store(spark, folder), SCHEDULE), host), BOX_SCORE, folder)
+    _fetch_in_link_order(games, folder, host, site)
+    missing = schedules.unionByName(games).select("kind", "name").distinct()
+    loaded = read_store(spark, folder).select("kind", "name", "url")
+    return publish(missing.join(loaded, ["kind", "name"], "left"), f"{folder}/crawled")
+
+
+def _missing_pages(links: DataFrame, kind: str, folder: str) -> DataFrame:
+    """The distinct URLs of the linked names that are not stored, each with its place in link ``order``."""
+    urls = links.groupBy(F.lit(kind).alias("kind"), "name", "url").agg(F.min(crawl_order()).alias("order"))
+    return durable(not_stored(urls, read_store(links.sparkSession, folder)))
+
+
+def _fetch_in_link_order(urls: DataFrame, folder: str, host: str, site: Site) -> DataFrame:
+    """Try each name's URLs until one loads, store the first that does, and return all attempts.
+
+    A name that keeps failing gets ever more URLs per pass, so that thousands of them take only a few dozen passes.
+    A link such as '@elsewhere/' would lead away from the host, and is never requested.
     """
-    log = fetch(seeds(leagues, seasons, host).withColumn("kind", F.lit(INDEX)), folder, fetcher)
-    for kind in STORED_KINDS:
-        collect_pages(log, folder)
-        pending = discover(leagues, log, read_store(leagues.sparkSession, folder), folder, seasons, host)
-        wanted = pending.where((F.col("kind") == kind) & F.col("url").startswith(f"{host}/"))
-        instalments = ceil(wanted.count() / (PAGES_PER_INSTALMENT * fetcher.connections))
-        for instalment in range(instalments):
-            log = fetch(wanted.where(F.pmod(F.xxhash64("url"), instalments) == instalment), folder, fetcher)
-    collect_pages(log, folder)
+    spark = urls.sparkSession
+    untried, tried = urls.where(F.col("url").startswith(f"{host}/")), 0
+    attempts = [small_frame(spark, [], _LOG_SCHEMA)]
+    place = F.row_number().over(Window.partitionBy("name").orderBy("order"))
+    while not untried.isEmpty():
+        at_once = max(1, tried // 2)
+        requests = durable(untried.withColumn("place", place).where(F.col("place") <= at_once))
+        for instalment in site.instalments(requests):
+            attempts.append(fetch(instalment, folder, site))
+            _store_first_linked(attempts[-1], instalment, folder)
+        untried = durable(not_stored(untried.join(requests, "url", "left_anti"), read_store(spark, folder)))
+        tried += at_once
+    return reduce(DataFrame.unionByName, attempts)
+
+
+def _store_first_linked(attempts: DataFrame, requests: DataFrame, folder: str) -> None:
+    loaded = successful(attempts, *STORED_KINDS).join(requests.select("url", "place"), "url")
+    page = F.struct(F.col("fragment").alias("html"), F.col("fetched_at").alias("saved_at"), "fetch_id", "url")
+    firsts = loaded.groupBy("kind", "name").agg(F.min_by(page, "place").alias("page"))
+    pages_table(attempts.sparkSession, folder).append(firsts.select("kind", "name", "page.*"))

@@ -10,7 +10,7 @@ from courtform.operators.links import of_kind
 from courtform.plans.crawl import collect_pages, read_store
 from courtform.plans.games import append_new_pages, read_games
 from courtform.plans.prediction import evaluate
-from courtform.sources.tables import Table, exists, touch
+from courtform.sources.tables import exists, touch
 
 STAGES = ("collect", "parse", "predict")
 
@@ -44,4 +44,4 @@ def run_stages(log: DataFrame, folder: str, run_name: str, stages: Collection[st
 
 def read_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy that the last finished prediction stage found."""
-    return Table(spark, f"{folder}/accuracy").read()
+    return spark.read.parquet(f"{folder}/accuracy")

@@ -1,10 +1,13 @@
 """The feature jobs. Under their folder they keep ``matchups``, ``scaling``, ``rolling_form`` and ``latest_form``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from courtform.functions.vectors import names_of
-from courtform.layout import GAME_KEY, require_columns
+from courtform.functions.vectors import names_of, vector_field
+from courtform.layout import GAME_KEY, measure_names, require_columns
 from courtform.operators.form import latest_form, rolling_form
 from courtform.operators.matchups import matchup_examples, warmed_up
 from courtform.operators.scaling import Scaling, fit_past_scalings, fit_scaling
@@ -13,6 +16,8 @@ from courtform.operators.timeline import FORM_GAMES
 from courtform.runtime import cached, rows_matching, small_frame
 from courtform.sources.tables import Table, publish
 
+_FORM_COLUMNS = "game_id string, team string, season int, date date, since_game_id string"
+
 
 def build_matchups(games: DataFrame, folder: str, form_games: int = FORM_GAMES) -> DataFrame:
     """Write and return the matchup table, along with its ``candidate_names`` and the ``scaling`` behind it."""
@@ -28,12 +33,12 @@ def build_matchups(games: DataFrame, folder: str, form_games: int = FORM_GAMES)
 
 def save_scaling(spark: SparkSession, scaling: Scaling, folder: str) -> None:
     """Write the features with their minima and maxima."""
-    Table(spark, f"{folder}/scaling").replace(scaling.to_frame(spark))
+    publish(scaling.to_frame(spark).coalesce(1), f"{folder}/scaling")
 
 
 def load_scaling(spark: SparkSession, folder: str) -> Scaling:
     """The scaling last saved in ``folder``."""
-    return Scaling.from_rows(Table(spark, f"{folder}/scaling").read().collect())
+    return Scaling.from_rows(spark.read.parquet(f"{folder}/scaling").collect())
 
 
 def fit_on_past_seasons(games: DataFrame, folder: str) -> int | None:
@@ -55,30 +60,32 @@ def publish_latest_form(games: DataFrame, folder: str, form_games: int = FORM_GA
     return publish(latest_form(games, form_games), f"{folder}/latest_form")
 
 
-def form_table(spark: SparkSession, folder: str) -> Table:
-    """The stored form of every team-game that has one."""
-    return Table(spark, f"{folder}/rolling_form", key=GAME_KEY)
+def form_table(spark: SparkSession, folder: str, measures: Sequence[str] = tuple(measure_names())) -> Table:
+    """The stored form of every team-game that has one, by season and team."""
+    schema = StructType.fromDDL(_FORM_COLUMNS).add(vector_field("form", measures)).add("change", "string")
+    return Table(spark, f"{folder}/rolling_form", schema, GAME_KEY, {"season": "season"}, bucket_by="team")
 
 
 def build_form(games: DataFrame, folder: str, form_games: int = FORM_GAMES) -> None:
     """Write the form table from scratch."""
     rows = _full_frames(games, form_games).withColumn("change", F.lit("unchanged"))
-    form_table(games.sparkSession, folder).replace(rows)
+    form_table(games.sparkSession, folder, names_of(games, "measures")).replace(rows)
 
 
 def refresh_form(games: DataFrame, arrivals: DataFrame, folder: str, form_games: int = FORM_GAMES) -> None:
     """Bring the form table up to date after ``arrivals``, which may be old games, were added to ``games``.
 
-    Only their team-seasons are recomputed, and only rows whose ``change`` is 'inserted' or 'updated' are written.
+    Only their seasons are read and their team-seasons recomputed. Rows get the ``change`` 'inserted' or 'updated'.
     A game that enters a frame pushes the oldest one out, so a frame has changed exactly if its oldest game has.
     """
-    table = form_table(games.sparkSession, folder)
+    table = form_table(games.sparkSession, folder, names_of(games, "measures"))
     change = F.when(F.isnull("stored_since"), "inserted").otherwise("updated")
     with cached(arrivals.select("team", "season").distinct()) as touched:
-        recomputed = _full_frames(rows_matching(games, touched), form_games)
-        stored = rows_matching(table.read(), touched).select(*GAME_KEY, F.col("since_game_id").alias("stored_since"))
-        changed = recomputed.join(stored, GAME_KEY, "left").where(~F.equal_null("since_game_id", "stored_since"))
-        table.upsert(changed.withColumn("change", change).drop("stored_since"))
+        seasons = touched.agg(F.collect_set("season")).first()[0]
+        stored = table.rows_for(touched).select(*GAME_KEY, F.col("since_game_id").alias("stored_since"))
+        with cached(rows_matching(games.where(F.col("season").isin(seasons)), touched)) as affected:
+            compared = _full_frames(affected, form_games).join(stored, GAME_KEY, "left")
+            table.upsert(compared.where(~F.equal_null("since_game_id", "stored_since")).withColumn("change", change))
 
 
 def _full_frames(games: DataFrame, form_games: int) -> DataFrame:

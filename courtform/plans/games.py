@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtform.functions.text import leading_date
 from courtform.functions.urls import box_score_file
 from courtform.functions.vectors import vector_field
 from courtform.layout import BOX_SCORE, GAME_KEY, STATS, measure_names
 from courtform.operators.box_scores import game_pages
 from courtform.operators.fetches import fetch_order, latest, successful
 from courtform.operators.parsing import accepted_games, parse_pages, rejected
-from courtform.runtime import cached, rows_matching, small_frame
+from courtform.runtime import broadcast_if_small, cached, durable, rows_matching, small_frame
 from courtform.sources.legacy_csv import as_team_games, check_lines, imported_rows, rejected_lines
-from courtform.sources.tables import Table, publish
+from courtform.sources.tables import Table, exists, is_published, publish
 
 _GAME_COLUMNS = (
     "game_id string, team string, team_opp string, home int, season int, date date, won boolean, "
@@ -30,10 +31,10 @@ _PARSED_VALUES = ("team_opp", "season", "date", "won", "measures")
 def games_table(spark: SparkSession, folder: str) -> Table:
     """The team-games, each with the ``run`` that appended it or else the fetch that it was merged from.
 
-    The key is the game, so both of its rows are always replaced together.
+    The key is the game, so both of its rows are always replaced together. Its id spells its date.
     """
     schema = StructType.fromDDL(_GAME_COLUMNS).add(vector_field("measures", measure_names(stat_list(spark, folder))))
-    return Table(spark, f"{folder}/games", schema, key=["game_id"])
+    return Table(spark, f"{folder}/games", schema, ["game_id"], {"year": "year(date)"}, bucket_by="game_id")
 
 
 def read_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,15 +44,41 @@ def read_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def stat_list(spark: SparkSession, folder: str) -> Sequence[str]:
     """The stats of the table in ``folder``: the list frozen there, or else the usual ones."""
-    frozen = Table(spark, f"{folder}/stat_list")
-    return [row.stat for row in sorted(frozen.read().collect())] if frozen.batches() else STATS
+    frozen = f"{folder}/stat_list"
+    return [row.stat for row in sorted(spark.read.parquet(frozen).collect())] if is_published(spark, frozen) else STATS
 
 
 def freeze_stat_list(spark: SparkSession, stats: Sequence[str], folder: str) -> None:
     """Fix the stats that every game in ``folder`` is held to. They cannot change once games are stored."""
-    if games_table(spark, folder).batches() and list(stats) != list(stat_list(spark, folder)):
+    if not exists(spark, f"{folder}/games"):
+        publish(small_frame(spark, enumerate(stats), "pos int, stat string"), f"{folder}/stat_list")
+    elif list(stats) != list(stat_list(spark, folder)):
         raise ValueError(f"The games in {folder} have other stats; use a new folder for this list")
-    Table(spark, f"{folder}/stat_list").replace(small_frame(spark, enumerate(stats), "pos int, stat string"))
+
+
+def quarantine_table(spark: SparkSession, folder: str) -> Table:
+    """The pages that could not become a game."""
+    return Table(spark, f"{folder}/rejected_pages", StructType.fromDDL("name string, reason string, html string"))
+
+
+def unhandled_names(arrived: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``arrived``, which have a page's ``name`` and ``game_id``, that are neither parsed nor quarantined.
+
+    The tables are probed with the arriving names, so a small arrival scans its own partitions and shuffles none.
+    """
+    spark = arrived.sparkSession
+    parsed = games_table(spark, folder).rows_for(arrived.select("game_id", leading_date(F.col("name")).alias("date")))
+    set_aside = rows_matching(quarantine_table(spark, folder).read(), arrived.select("name"))
+    handled = parsed.select(box_score_file(F.col("game_id")).alias("name")).union(set_aside.select("name"))
+    return arrived.join(handled, "name", "left_anti")
+
+
+def pages_named(pages: DataFrame, names: DataFrame) -> DataFrame | None:
+    """The pages among ``names``, or None if there are none. HTML saved before the oldest of them is not even read."""
+    count, oldest = names.agg(F.count("*"), F.min(F.unix_micros("saved_at"))).first()
+    recent = F.isnull("saved_at") | (F.col("saved_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+    wanted = broadcast_if_small(names.select("name"), count)
+    return pages.where(recent).select("name", "html").join(wanted, "name", "left_semi") if count else None
 
 
 def append_new_pages(pages: DataFrame, folder: str, run: int | None = None) -> None:
@@ -59,22 +86,14 @@ def append_new_pages(pages: DataFrame, folder: str, run: int | None = None) -> N
 
     The games and the quarantine are themselves the record of handled pages, so a run that stopped between the two
     writes is completed by the next one, and no page is ever in either of them twice.
-    Names are compared first, so the HTML saved before the oldest new page is not even read.
     """
     spark = pages.sparkSession
-    games, stats = games_table(spark, folder), stat_list(spark, folder)
-    quarantine = Table(spark, f"{folder}/rejected_pages", StructType.fromDDL("name string, reason string, html string"))
-    parsed_before = games.read().select(box_score_file(F.col("game_id")).alias("name"))
-    handled = parsed_before.unionByName(quarantine.read().select("name"))
-    unhandled = game_pages(pages).join(handled, "name", "left_anti")
-    count, oldest = unhandled.agg(F.count("*"), F.min(F.unix_micros("saved_at"))).first()
-    if count == 0:
-        return
-    recent = F.isnull("saved_at") | (F.col("saved_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
-    new_pages = unhandled.where(recent).select("name", "html")
-    with cached(parse_pages(new_pages, stats)) as parsed:
-        games.append(accepted_games(parsed).withColumn("run", F.lit(run).cast("int")))
-        quarantine.append(rejected(parsed))
+    with cached(game_pages(pages).select("name", "game_id", "saved_at")) as arrived:
+        new_pages = pages_named(pages, durable(unhandled_names(arrived, folder)))
+    if new_pages is not None:
+        with cached(parse_pages(new_pages, stat_list(spark, folder))) as parsed:
+            games_table(spark, folder).append(accepted_games(parsed).withColumn("run", F.lit(run).cast("int")))
+            quarantine_table(spark, folder).append(rejected(parsed))
 
 
 def upsert_refetched(log: DataFrame, folder: str) -> None:
@@ -87,9 +106,9 @@ def upsert_refetched(log: DataFrame, folder: str) -> None:
     games = games_table(spark, folder)
     with cached(parse_pages(pages, stat_list(spark, folder))) as parsed:
         sound = parsed.where(F.isnull("reason"))
-        games.upsert(_newer_versions(sound, rows_matching(games.read(), sound.select("game_id"))))
+        games.upsert(_newer_versions(sound, games.rows_for(sound.select("game_id", "date"))))
         broken = rejected(parsed, "fetch_id").dropDuplicates(["fetch_id"])
-        Table(spark, f"{folder}/rejected_fetches", key=["fetch_id"]).upsert(broken)
+        Table(spark, f"{folder}/rejected_fetches", broken.schema, ["fetch_id"], bucket_by="fetch_id").upsert(broken)
 
 
 def validate_pages(pages: DataFrame, folder: str) -> DataFrame:

@@ -5,19 +5,25 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.functions.vectors import keep_elements
-from courtform.layout import GAME_KEY
+from courtform.functions.vectors import keep_elements, names_of
+from courtform.layout import BOX_SCORE, GAME_KEY, SCHEDULE
 from courtform.models.backtest import accuracy_report, backtest
+from courtform.models.fixtures import pick_winners
 from courtform.models.folds import FIRST_TESTED_SEASON
 from courtform.models.linear import LinearModel, fit, weights_frame, with_prediction
 from courtform.models.ridge import Ridge
 from courtform.models.selection import FEATURES_TO_SELECT, candidates_frame, forward_select
+from courtform.operators.links import of_kind
 from courtform.operators.matchups import form_examples, matchup_examples, single_game_examples
 from courtform.operators.scaling import fit_scaling
+from courtform.operators.schedules import open_fixtures, scheduled_games
+from courtform.operators.team_games import pack
 from courtform.operators.timeline import NO_NEXT_GAME
 from courtform.plans.features import fit_on_past_seasons, load_scaling, save_scaling
-from courtform.runtime import cached
-from courtform.sources.tables import Table, publish
+from courtform.plans.games import append_new_pages, read_games
+from courtform.runtime import cached, durable
+from courtform.sources.games_csv import read_games_csv
+from courtform.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +33,7 @@ def select_features(
 ) -> DataFrame:
     """Write and return ``selected_features``: the picks of forward selection in column order, each with its step."""
     picks = candidates_frame(examples.sparkSession, forward_select(examples, count, ridge))
-    return publish(picks, f"{folder}/selected_features")
+    return publish(picks.coalesce(1), f"{folder}/selected_features")
 
 
 def evaluate(
@@ -40,24 +46,30 @@ def evaluate(
 ) -> DataFrame:
     """Select matchup features and backtest them. Writes the ``predictions``, and writes and returns ``accuracy``."""
     ridge = Ridge(alpha)
-    with cached(matchup_examples(games, fit_scaling(games))) as matchups:
-        selected = select_features(matchups, folder, count, ridge).select("pos", "feature").collect()
-        narrowed = keep_elements(matchups, "features", [row.feature for row in sorted(selected)])
-        predicted = backtest(narrowed, ridge, start, step).select(*GAME_KEY, "season", "actual", "score", "prediction")
+    with cached(games):
+        matchups = durable(matchup_examples(games, fit_scaling(games)))
+    predicted = backtest(_with_selected_features(matchups, folder, count, ridge), ridge, start, step)
+    predicted = predicted.select(*GAME_KEY, "season", "actual", "score", "prediction")
     report = publish(accuracy_report(publish(predicted, f"{folder}/predictions")), f"{folder}/accuracy")
     for pooled in report.where(F.col("scope") == "all").collect():
         logger.info("Accuracy: %.2f%% of %d predictions", pooled.accuracy_pct, pooled.n_predictions)
     return report
 
 
+def evaluate_csv(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Run ``evaluate`` on one team-game CSV file or a plain folder of them, and return its ``predictions``."""
+    evaluate(pack(read_games_csv(spark, path)), folder)
+    return spark.read.parquet(f"{folder}/predictions")
+
+
 def save_model(spark: SparkSession, model: LinearModel | None, folder: str) -> None:
     """Write a model's weights, by feature name, beside the scaling that it expects."""
-    Table(spark, f"{folder}/model").replace(weights_frame(spark, model))
+    publish(weights_frame(spark, model).coalesce(1), f"{folder}/model")
 
 
 def load_model(spark: SparkSession, folder: str) -> LinearModel | None:
     """The model last saved in ``folder``; None if there was nothing to train on."""
-    return LinearModel.from_rows(Table(spark, f"{folder}/model").read().collect())
+    return LinearModel.from_rows(spark.read.parquet(f"{folder}/model").collect())
 
 
 def train_single_game_model(games: DataFrame, folder: str, before_season: int | None, alpha: float = 1.0) -> None:
@@ -91,3 +103,23 @@ def forecast(games: DataFrame, folder: str, alpha: float = 1.0) -> DataFrame:
     with cached(form_examples(games, fit_scaling(games))) as examples:
         predicted = with_prediction(examples.where(unplayed), fit(examples.where(~unplayed), Ridge(alpha)))
         return publish(predicted.select("team", "game_id", "date", "score", "prediction"), f"{folder}/forecasts")
+
+
+def forecast_fixtures(store: DataFrame, folder: str, alpha: float = 1.0, count: int = FEATURES_TO_SELECT) -> DataFrame:
+    """Write and return ``fixture_forecasts``: a winner for each unplayed game on the schedules of a page store.
+
+    The store's box scores are parsed first, and the matchup model is selected and fitted on all of them.
+    """
+    append_new_pages(of_kind(store, BOX_SCORE), folder)
+    games, ridge = read_games(store.sparkSession, folder), Ridge(alpha)
+    scaling = fit_scaling(games)
+    examples = _with_selected_features(durable(matchup_examples(games, scaling)), folder, count, ridge)
+    model = fit(examples, ridge) if names_of(examples, "features") else None
+    fixtures = open_fixtures(scheduled_games(of_kind(store, SCHEDULE)), games)
+    with cached(fixtures):
+        return publish(pick_winners(fixtures, games, scaling, model), f"{folder}/fixture_forecasts")
+
+
+def _with_selected_features(examples: DataFrame, folder: str, count: int, ridge: Ridge) -> DataFrame:
+    selected = select_features(examples, folder, count, ridge).select("pos", "feature").collect()
+    return keep_elements(examples, "features", [row.feature for row in sorted(selected)])

@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtform.functions.vectors import constant
 from courtform.operators import crawl_reports, fetches, links
 from courtform.plans import crawl
 from courtform.runtime import new_folder, spread
 from courtform.sources.datasets import stored_pages, table
 from courtform.sources.page_files import read_page_files, write_page_files
+from courtform.sources.recording import Recording
 
 
-def html_digest() -> Column:
-    """A stored page's SHA-256, which stands in for its text in results."""
-    return F.sha2("html", 256).alias("html_sha256")
+def html_digest(html: str = "html") -> Column:
+    """A page's SHA-256, which stands in for its text in results."""
+    return F.sha2(html, 256).alias("html_sha256")
 
 
 def seeded_store(spark: SparkSession, dataset: str) -> str:
@@ -35,6 +37,23 @@ def crawl_frontier(spark: SparkSession, dataset: str) -> DataFrame:
     return crawl.discover(leagues, log, stored_pages(spark, dataset), new_folder(spark, "discovery"))
 
 
+def fetch_frontier_pages(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every attempt at the frontier's pages in the dataset's recording of the site, with its pause and its outcome."""
+    site = Recording(table(spark, dataset, "site_pages"))
+    attempts = fetches.with_fragment(crawl.fetch(crawl_frontier(spark, dataset), new_folder(spark, "fetch"), site))
+    wait = F.element_at(constant(site.waits, "int"), F.col("attempt")).alias("wait_seconds")
+    status = F.when(F.isnotnull("fragment"), "ok").when(F.col("timed_out"), "timeout").otherwise("no_fragment")
+    return attempts.select("kind", "name", "url", "attempt", wait, status.alias("status"), html_digest("fragment"))
+
+
+def crawl_site(spark: SparkSession, dataset: str) -> DataFrame:
+    """The pages that were missing before a whole crawl of the recorded site, with the URL and the text that loaded."""
+    folder, site = seeded_store(spark, dataset), Recording(table(spark, dataset, "site_pages"))
+    crawled = crawl.crawl_site(table(spark, dataset, "leagues"), folder, site=site)
+    fetched = crawl.read_store(spark, folder).where(F.isnotnull("url")).select("kind", "name", html_digest())
+    return crawled.join(fetched, ["kind", "name"], "left")
+
+
 def page_folder_scan(spark: SparkSession, dataset: str) -> DataFrame:
     """The page store that results from exporting the pages as files and loading those folders."""
     folder = new_folder(spark, "page-files")

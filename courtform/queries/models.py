@@ -21,8 +21,9 @@ from courtform.plans import end_to_end, prediction
 from courtform.plans.games import merge_legacy_lines, read_games
 from courtform.queries.crawl import seeded_store
 from courtform.queries.games import exported_games
-from courtform.runtime import cached, durable, new_folder
-from courtform.sources.datasets import table, team_games
+from courtform.runtime import cached, durable, new_folder, spread
+from courtform.sources.datasets import stored_pages, table, team_games
+from courtform.sources.games_csv import write_games_csv
 
 ALPHA_EXPONENTS = range(-2, 4)
 FORM_LENGTHS = (5, 10, 20)
@@ -30,8 +31,19 @@ FORM_LENGTHS = (5, 10, 20)
 
 def games_to_accuracy(spark: SparkSession, dataset: str) -> DataFrame:
     """The backtest's accuracy with 30 selected features, starting from the team-game table as CSV."""
-    with cached(exported_games(spark, dataset)) as games:
-        return prediction.evaluate(games, new_folder(spark, "evaluation"))
+    return prediction.evaluate(exported_games(spark, dataset), new_folder(spark, "evaluation"))
+
+
+def csv_path_to_predictions(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every backtest prediction with 30 selected features, given only the path of a folder of plain CSV files."""
+    folder = new_folder(spark, "evaluation")
+    write_games_csv(table(spark, dataset, "team_games").drop("loaded_at"), f"{folder}/files", mark_success=False)
+    return prediction.evaluate_csv(spark, f"{folder}/files", folder)
+
+
+def forecast_fixtures(spark: SparkSession, dataset: str) -> DataFrame:
+    """The likely winner of every scheduled, unplayed game, by the matchup model of the stored box scores."""
+    return prediction.forecast_fixtures(spread(stored_pages(spark, dataset), "name"), new_folder(spark, "forecast"))
 
 
 def legacy_csv_to_accuracy(spark: SparkSession, dataset: str) -> DataFrame:

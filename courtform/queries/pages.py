@@ -1,11 +1,11 @@
-"""Questions about the stored box scores: their tables, their figures and their defects."""
+"""Questions about the stored box scores and schedules: their tables, their figures and their defects."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.operators import box_scores, page_reports, parsing
+from courtform.operators import box_scores, page_reports, parsing, schedules
 from courtform.plans import games
 from courtform.runtime import new_folder
-from courtform.sources.datasets import box_score_pages
+from courtform.sources.datasets import box_score_pages, table
 
 
 def html_table_cells(spark: SparkSession, dataset: str) -> DataFrame:
@@ -29,6 +29,11 @@ def game_calendar(spark: SparkSession, dataset: str) -> DataFrame:
     return box_scores.with_calendar(pages).select("game_id", "date", "season")
 
 
+def schedule_games(spark: SparkSession, dataset: str) -> DataFrame:
+    """The results and the unplayed fixtures on the stored schedules, whether or not they have a box score."""
+    return schedules.scheduled_games(table(spark, dataset, "standings_pages"))
+
+
 def team_summaries(spark: SparkSession, dataset: str) -> DataFrame:
     """The total and the best player value of every stat, per game and team."""
     return box_scores.team_summaries(box_score_pages(spark, dataset))

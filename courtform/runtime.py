@@ -110,9 +110,9 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a narrow join side, and broadcast it only if it is small. A larger one is joined by a shuffle."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+def broadcast_if_small(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Broadcast a narrow join side only if its ``count``, taken now unless given, is small. Else it is shuffled."""
+    return F.broadcast(keys) if (keys.count() if count is None else count) <= MAX_BROADCAST_ROWS else keys
 
 
 def rows_matching(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -3,46 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from courtform.layout import stats_among, team_game_schema
+from courtform.layout import STATS, require_columns, stats_among, team_game_schema
 from courtform.operators.ordering import with_row_index
 from courtform.operators.team_games import quoted
-from courtform.sources.tables import Table
+from courtform.sources.tables import folder_entries, require_replaceable
 
 # Quoting as in RFC 4180, and none of the trimming that Spark does by default.
 _DIALECT = {
     "header": "true",
     "escape": '"',
     "emptyValue": "",
-    "lineSep": "\n",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "mode": "FAILFAST",
-    # A file whose fields may span lines is read by one task, so none may grow large.
-    "maxRecordsPerFile": "200000",
 }
+# A file whose fields may span lines is read by one task, so none may grow large.
+_WRITING = {"lineSep": "\n", "maxRecordsPerFile": "200000"}
+_READING = {"multiLine": "true", "mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}
 
 # How values are written where Spark's own spelling differs from the file format's.
 _SPELLING = {T.BooleanType(): "initcap(string({}))", T.DoubleType(): "nanvl({}, NULL)"}
+# What Spark calls a first column without a name.
+_UNNAMED = "_c0"
 
 
-def write_games_csv(wide: DataFrame, path: str) -> None:
+def write_games_csv(wide: DataFrame, path: str, mark_success: bool = True) -> None:
     """Export each distinct row, with a game's rows side by side, visitor first. This replaces any earlier export."""
+    require_replaceable(wide.sparkSession, path)
     fields = (f"{_SPELLING.get(f.dataType, '{}').format(quoted(f.name))} AS {quoted(f.name)}" for f in wide.schema)
     rows = with_row_index(wide, ["game_id", "home", "team"]).selectExpr("row_index AS ``", *fields)
-    _csv_table(wide.sparkSession, path).replace(rows)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
+    writer.options(**_DIALECT, **_WRITING).csv(path, mode="overwrite")
 
 
 def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The current export with its ``row_index``. The header names the stats, and the types follow from them.
+    """The wide table in one CSV file or a folder of them, whichever tool wrote it, with ``row_index`` if it has one.
 
-    Text columns are never null, so a blank one is ''.
+    The header names the stats, and the types follow from them. Other columns are left out, and a blank text is ''.
+    A missing column, a malformed line or a file with another header is an error.
     """
-    columns = team_game_schema(stats_among(_csv_table(spark, path).read().columns))
-    rows = _csv_table(spark, path, T.StructType([T.StructField("", T.LongType()), *columns])).read()
-    return rows.withColumnRenamed("", "row_index").fillna("")
-
-
-def _csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> Table:
-    return Table(spark, path, schema, file_format="csv", options=_DIALECT)
+    passed_over = [name for name in folder_entries(spark, path) if name[0] in "_." and name.lower().endswith(".csv")]
+    if passed_over:
+        raise ValueError(f"Spark does not read files whose names start with '_' or '.'; rename {passed_over[0]!r}")
+    header = spark.read.options(**_DIALECT, **_READING).csv(path)
+    stats = stats_among(header.columns)
+    # The order of features breaks ties in selection, so the usual stats keep theirs however a file arranges them.
+    wanted = team_game_schema(STATS if set(stats) == set(STATS) else stats)
+    require_columns(header, wanted.names)
+
+    # Other tools write whole numbers as '90.0' once their column has a gap.
+    types = {f.name: T.DoubleType() if f.dataType == T.IntegerType() else f.dataType for f in wanted}
+    fields = [T.StructField(name.replace(_UNNAMED, ""), types.get(name, T.StringType())) for name in header.columns]
+    rows = spark.read.options(**_DIALECT, **_READING).csv(path, T.StructType(fields), enforceSchema=False)
+    index = ["try_cast(`` AS bigint) AS row_index"] if _UNNAMED in header.columns else []
+    typed = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in wanted)
+    return rows.selectExpr(*index, *typed).fillna("")

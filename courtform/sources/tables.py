@@ -1,114 +1,151 @@
-"""Tables that jobs write again and again: folders of numbered batches.
+"""The jobs' tables. All are ordinary Parquet folders, which any tool reads without this library.
 
-Each write is an ordinary Spark write into a new subfolder, and counts once its ``_SUCCESS`` marker exists. Nothing is
-overwritten or deleted, so a job may stop at any point, readers never see half a write, and an upsert costs as much
-as the rows it changes. A table has one writer at a time.
+A result that is computed whole is *published* in place of the last one. A table that grows or changes in small steps
+is partitioned, and a change rewrites only the partitions that it touches. A table has one writer at a time.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from courtform.runtime import broadcast_if_small, hadoop_path, small_frame
+from courtform.functions.vectors import constant
+from courtform.runtime import broadcast_if_small, cached, hadoop_path, rows_matching, small_frame
 
-_BATCH_NAME = re.compile(r"batch=([0-9]{8})-(?:full|append|upsert)")
+BUCKETS_SETTING = "spark.courtform.tableBuckets"
+CORES_PER_BUCKET = 8
+
+_BUCKET_FOLDER = re.compile(r"bucket_of_([0-9]+)=[0-9]+")
+_WRITTEN_BY_SPARK = re.compile(r"\.?(?:part-.*|_SUCCESS(?:\.crc)?|_temporary|spark-staging-.*)")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. One that takes upserts needs a ``key``.
+    """A table at ``path``, which is empty until it is first written. Columns that a write lacks are null.
 
-    With a ``schema``, columns that a write lacks are null, and the table is empty until it is first written.
+    ``partition_by`` maps the names of partition columns to SQL over the rows. With ``bucket_by``, the table is further
+    divided by a hash of that column. The number of buckets is chosen at the first write and kept in the folder names.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType | None = None
+    schema: StructType
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
+
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The current rows, or those in some ``partitions``."""
+        if not self._has_files():
+            return small_frame(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
+        return (rows if partitions is None else rows.where(partitions)).select(*self.schema.names)
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that ``rows`` belong in. Only the partitions' names are collected.
+
+        This is where every change begins, so one that was stopped midway is completed first.
+        """
+        self._apply_staged()
+        name = F.concat_ws("/", *self._partitioning)
+        touched = rows.withColumns(self._partitioning).agg(F.collect_set(name)).first()[0]
+        return F.array_contains(constant(touched, "string"), name)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal one of ``keys``, which must hold the columns that decide a row's partition."""
+        return rows_matching(self.read(self.partitions_of(keys)), keys)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to those already there."""
-        self._write(rows, "append")
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows`` in place of all earlier rows that have one of their keys."""
-        self._write(rows, "upsert")
+        self._writer(rows.to(self.schema)).parquet(self.path, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Earlier batches are no longer read, and may be archived."""
-        self._write(rows, "full")
+        """Make ``rows``, which must not be read from this table, the whole table."""
+        self._writer(rows.to(self.schema)).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+
+    def upsert(self, rows: DataFrame, partitions: Column | None = None) -> None:
+        """Add ``rows`` in place of all earlier rows that have one of their keys.
+
+        The partitions of ``rows`` are rewritten, or else the given ones, which must hold both the old and the new rows.
+        """
+        with cached(rows.to(self.schema)) as changes:
+            partitions = self.partitions_of(changes) if partitions is None else partitions
+            if not self._has_files():
+                self.append(changes)
+            elif count := changes.count():
+                keys = broadcast_if_small(changes.select(*self.key), count)
+                self._rewrite(self.read(partitions).join(keys, list(self.key), "left_anti").unionByName(changes))
 
     def compact(self) -> None:
-        """Rewrite the table as one batch."""
-        self.replace(self.read())
-
-    def batches(self) -> list[str]:
-        """The folders that make up the table, oldest first."""
-        live = []
-        for name in reversed(self._batch_names()):
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.append(f"{self.path}/{name}")
-                if name.endswith("full"):
-                    break
-        return live[::-1]
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        batches = self.batches()
-        if not batches:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.path}")
-            return small_frame(self.spark, [], self.schema)
-        rows = self._scan(batches)
-        upserts = [batch for batch in batches[1:] if batch.endswith("upsert")]
-        if upserts:
-            if not self.key:
-                raise ValueError(f"The table at {self.path} has taken upserts and must be read with its key")
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("batch").alias("newest"))
-            current = F.isnull("newest") | (F.col("batch") >= F.col("newest"))
-            rows = rows.join(broadcast_if_small(newest), list(self.key), "left").where(current).select(*rows.columns)
-        return rows.drop("batch")
-
-    def _scan(self, batches: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**self.options)
-        if self.schema is not None:
-            reader = reader.schema(StructType([*self.schema, StructField("batch", StringType())]))
-        return reader.option("basePath", self.path).load(list(batches))
-
-    def _write(self, rows: DataFrame, extent: str) -> None:
-        number = max((int(_BATCH_NAME.fullmatch(name)[1]) for name in self._batch_names()), default=0) + 1
-        folder = f"{self.path}/batch={number:08d}-{extent}"
-        present = rows.columns
-        if absent := [column for column in self.schema or () if column.name not in present]:
-            rows = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
-        rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
-        if not exists(self.spark, f"{folder}/_SUCCESS"):
-            touch(self.spark, f"{folder}/_SUCCESS")
-
-    def _batch_names(self) -> list[str]:
-        system, path = hadoop_path(self.spark, self.path)
-        names = [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
-        return sorted(filter(_BATCH_NAME.fullmatch, names))
+        """Rewrite a partitioned table that has taken many small appends as few large files."""
+        self._apply_staged()
+        self._rewrite(self.read().hint("rebalance"))
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Replace the partitions of ``rows``.
+
+        Spark swaps them in one by one, so they are first written aside: a stop during the swap then loses nothing.
+        """
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/_staged/rows", mode="overwrite")
+        self._apply_staged()
+
+    def _apply_staged(self) -> None:
+        staged = f"{self.path}/_staged/rows"
+        if is_published(self.spark, staged) and not exists(self.spark, f"{staged}/_APPLIED"):
+            writer = self._writer(self.spark.read.schema(self.schema).parquet(staged))
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+            touch(self.spark, f"{staged}/_APPLIED")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        placed = rows.withColumns(self._partitioning)
+        gathered = placed.hint("rebalance", *self._partitioning) if self.key else placed
+        return gathered.write.partitionBy(*self._partitioning)
+
+    def _has_files(self) -> bool:
+        return any(not name.startswith(("_", ".")) for name in folder_entries(self.spark, self.path))
+
+    @cached_property
+    def _partitioning(self) -> dict[str, Column]:
+        columns = {name: F.expr(sql) for name, sql in self.partition_by.items()}
+        if not self.bucket_by:
+            return columns
+        default = max(1, self.spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
+        named = (match[1] for match in map(_BUCKET_FOLDER.fullmatch, folder_entries(self.spark, self.path)) if match)
+        buckets = int(next(named, self.spark.conf.get(BUCKETS_SETTING, str(default))))
+        return {f"bucket_of_{buckets}": F.pmod(F.xxhash64(self.bucket_by), buckets).cast("int")} | columns
+
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        return small_frame(self.spark, [], self.schema).withColumns(self._partitioning).schema
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the table at ``path``, and return them as read from there."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
+    """Make ``rows`` the one copy at ``path``, and return them as read from there."""
+    require_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a ``path`` that holds anything but the flat output of an earlier Spark write."""
+    foreign = [name for name in folder_entries(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not part of an earlier result")
 
 
-def read_parquet(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
-    """The rows at ``path``, whether it is a table of batches or plain Parquet."""
-    table = Table(spark, path, key=key)
-    return table.read() if table.batches() else spark.read.parquet(path)
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a table's folder, or a file's own name; none if it does not exist."""
+    system, located = hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in system.listStatus(located)] if system.exists(located) else []
 
 
 def exists(spark: SparkSession, path: str) -> bool:

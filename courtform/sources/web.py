@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
 from itertools import batched
+from math import ceil
 from typing import Any
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -15,7 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from courtform.functions.elements import element_content
+from courtform.operators.fetches import SELECTORS, WAITS, with_fetch_id
+
 TIMEOUT_SECONDS = 30
+# Per connection; about an hour of polite fetching.
+PAGES_PER_INSTALMENT = 1_000
 
 # Takes a request, which is a frontier row plus ``attempt``, and gives the page, or None after a timeout.
 Download = Callable[[Mapping[str, Any]], str | None]
@@ -53,17 +59,22 @@ class Fetcher:
     """
 
     connections: int = 1
-    waits: Sequence[float] = (3, 6, 9)
+    waits: Sequence[float] = WAITS
     download: Download = http_get
     pause: Callable[[float], None] = time.sleep
 
+    def instalments(self, wanted: DataFrame) -> list[DataFrame]:
+        """Divide requests by their ``name`` into parts that are stored one by one, so that a stop loses little."""
+        parts = ceil(wanted.count() / (PAGES_PER_INSTALMENT * self.connections))
+        return [wanted.where(F.pmod(F.xxhash64("name"), parts) == part) for part in range(parts)]
+
     def attempts(self, wanted: DataFrame) -> DataFrame:
-        """Fetch-log rows for trying each ``kind`` and ``url`` until it answers or the attempts run out.
+        """Fetch-log rows for trying each ``kind`` and ``url`` until it loads or the attempts run out.
 
         Every action on the result downloads again, so write it once and read it from there.
         """
-        log = wanted.repartition(self.connections, "url").mapInArrow(self._work_through, from_arrow_schema(_ATTEMPTS))
-        return log.select(F.xxhash64("kind", "url", "attempt", "fetched_at").alias("fetch_id"), "*")
+        requests = wanted.select("kind", "url").repartition(self.connections, "url")
+        return with_fetch_id(requests.mapInArrow(self._work_through, from_arrow_schema(_ATTEMPTS)))
 
     def _work_through(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempts = (attempt for batch in batches for page in batch.to_pylist() for attempt in self._try(page))
@@ -76,5 +87,5 @@ class Fetcher:
             request = {**page, "attempt": attempt}
             html = self.download(request)
             yield {**request, "fetched_at": datetime.now(UTC), "html": html}
-            if html is not None:
+            if element_content(html, SELECTORS[page["kind"]]) is not None:
                 return

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from courtform.functions.markup import anchor_hrefs
 from courtform.functions.urls import HOST, is_game_link, page_name, site_url
@@ -11,24 +12,31 @@ from courtform.operators.fetches import hourly_health, successful, with_fragment
 from courtform.plans.crawl import STORED_KINDS, store_fragments
 from courtform.runtime import cached, durable, rows_matching
 from courtform.sources.tables import Table
-from courtform.streaming.runner import first_arrivals, writer_for
+from courtform.streaming.runner import writer_for
 
 _PAGE_KEY = ["kind", "name"]
+_FAILURES = "fetch_id long, kind string, url string, attempt int, fetched_at timestamp, name string, timed_out boolean"
+_TODO = "kind string, name string, discovered_at timestamp, status string"
+_HEALTH = "kind string, hour_start timestamp, n_attempts long, n_timeouts long, n_retries long, n_given_up long"
+# Counted from the epoch, so that no time zone moves a row to another partition.
+_WEEK_OF = "unix_seconds({}) div 604800"
 
 
 def failures_table(spark: SparkSession, folder: str) -> Table:
     """The fetches that delivered nothing to store."""
-    return Table(spark, f"{folder}/failed_fetches", key=["fetch_id"])
+    by_week = {"week": _WEEK_OF.format("fetched_at")}
+    return Table(spark, f"{folder}/failed_fetches", StructType.fromDDL(_FAILURES), ["fetch_id"], by_week, "fetch_id")
 
 
 def todo_table(spark: SparkSession, folder: str) -> Table:
     """Every page discovered so far, with its status."""
-    return Table(spark, f"{folder}/live_frontier", key=_PAGE_KEY)
+    return Table(spark, f"{folder}/live_frontier", StructType.fromDDL(_TODO), _PAGE_KEY, {"kind": "kind"}, "name")
 
 
 def health_table(spark: SparkSession, folder: str) -> Table:
     """The hourly counts of attempts."""
-    return Table(spark, f"{folder}/fetch_health", key=["kind", "hour_start"])
+    by_week = {"week": _WEEK_OF.format("hour_start")}
+    return Table(spark, f"{folder}/fetch_health", StructType.fromDDL(_HEALTH), ["kind", "hour_start"], by_week)
 
 
 def store_fetches(log: DataFrame, folder: str) -> DataStreamWriter:
@@ -71,7 +79,7 @@ def track_health(log: DataFrame, folder: str) -> DataStreamWriter:
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         health_table(changed.sparkSession, folder).upsert(changed)
 
-    counts = hourly_health(first_arrivals(without_pages(log), ["fetch_id"]))
+    counts = hourly_health(without_pages(log).dropDuplicates(["fetch_id"]))
     return writer_for(counts, folder, "fetch_health").outputMode("update").foreachBatch(upsert)
 
 

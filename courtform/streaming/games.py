@@ -3,40 +3,53 @@
 Spark's state holds keys only. Histories stay in the written tables, where a long one is divided among tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from courtform.functions.vectors import names_of
-from courtform.layout import GAME_KEY
+from courtform.functions.vectors import names_of, vector_field
+from courtform.layout import GAME_KEY, measure_names
 from courtform.models.linear import with_prediction
 from courtform.operators.form import form_of
-from courtform.operators.matchups import labelled
-from courtform.operators.timeline import FORM_GAMES, PLAYING_ORDER
+from courtform.operators.timeline import FORM_GAMES, PLAYING_ORDER, in_history, own_rows, team_timelines, with_target
 from courtform.plans.features import load_scaling
 from courtform.plans.games import append_new_pages
 from courtform.plans.prediction import load_model
-from courtform.runtime import broadcast_if_small, cached, rows_matching
+from courtform.runtime import broadcast_if_small, cached
 from courtform.sources.tables import Table
-from courtform.streaming.runner import first_arrivals, writer_for
+from courtform.streaming.runner import writer_for
 
 _RESULT = ("game_id", "team", "season", "date", "won")
+_LABEL = ("label_date", "label_game_id")
 _LABEL_SCHEMA = (
-    "game_id string, team string, season int, date date, won boolean, label_game_id string, label_date date, target int"
+    "game_id string, team string, season int, date date, won boolean, label_game_id string, label_date date, "
+    "target int, period int"
+)
+# The period of a team's first and last game in each calendar year. That of any other game is its year.
+_YEAR_ENDS = 0
+_FORM_SCHEMA = (
+    "team string, season int, n_games long, game_id string, date date, batch_id long, "
+    "recent array<struct<date: date, game_id: string, measures: array<double>>>"
 )
 _PREDICTION_SCHEMA = "game_id string, team string, date date, score double, prediction int"
 _TEAM_SEASON = ["team", "season"]
 
 
 def labels_table(spark: SparkSession, folder: str) -> Table:
-    """Every team-game seen so far, with its label."""
-    return Table(spark, f"{folder}/labels", StructType.fromDDL(_LABEL_SCHEMA), key=GAME_KEY)
+    """Every team-game seen so far, with its label.
+
+    A game's neighbours are in its own year or at the end of another, so they always lie in two known partitions.
+    """
+    return Table(spark, f"{folder}/labels", StructType.fromDDL(_LABEL_SCHEMA), GAME_KEY, {"period": "period"}, "team")
 
 
-def current_form_table(spark: SparkSession, folder: str) -> Table:
+def current_form_table(spark: SparkSession, folder: str, measures: Sequence[str] = tuple(measure_names())) -> Table:
     """Every team-season seen so far, with its last game and its form."""
-    return Table(spark, f"{folder}/current_form", key=_TEAM_SEASON)
+    schema = StructType.fromDDL(_FORM_SCHEMA).add(vector_field("form", measures))
+    return Table(spark, f"{folder}/current_form", schema, _TEAM_SEASON, {"season": "season"}, bucket_by="team")
 
 
 def read_live_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +67,10 @@ def label_arrivals(games: DataFrame, folder: str) -> DataStreamWriter:
 
     def relabel(batch: DataFrame, _batch_id: int) -> None:
         table = labels_table(batch.sparkSession, folder)
-        oldest_arrival = broadcast_if_small(batch.groupBy("team").agg(F.min("date").alias("since")))
-        may_change = F.isnull("label_date") | (F.col("label_date") >= F.col("since"))
-        with cached(table.read().join(oldest_arrival, "team").where(may_change)) as open_labels:
-            fresh = labelled(open_labels.select(*_RESULT).unionByName(batch))
-            before = open_labels.select(*GAME_KEY, F.struct("label_game_id").alias("before"))
-            changed = fresh.join(before, GAME_KEY, "left").where(~F.equal_null("before", F.struct("label_game_id")))
-            table.upsert(changed.drop("before"))
+        periods = batch.select("team", F.explode(F.array(F.year("date"), F.lit(_YEAR_ENDS))).alias("period"))
+        partitions = table.partitions_of(periods)
+        with cached(_with_neighbours(batch, table.read(partitions))) as nearby:
+            table.upsert(_relabelled(nearby), partitions)
 
     return writer_for(games.select(*_RESULT), folder, "labels").foreachBatch(relabel)
 
@@ -70,17 +80,16 @@ def track_form(games: DataFrame, folder: str, form_games: int = FORM_GAMES) -> D
     measures = names_of(games, "measures")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = current_form_table(batch.sparkSession, folder)
+        table = current_form_table(batch.sparkSession, folder, measures)
         with cached(batch):
-            seasons = _last_games(batch, form_games).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            if table.batches():
-                seasons = _with_stored_games(seasons, rows_matching(table.read(), batch.select(*_TEAM_SEASON)))
+            arrived = _last_games(batch, form_games).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            seasons = _with_stored_games(arrived, table.rows_for(batch.select(*_TEAM_SEASON)))
             newest_first = F.slice(F.sort_array("recent", asc=False), 1, form_games)
             last, form = F.element_at("recent", -1), form_of(F.col("recent"), measures, form_games)
             current = seasons.withColumn("recent", F.reverse(newest_first))
             table.upsert(current.select("*", last.game_id.alias("game_id"), last.date.alias("date"), form))
 
-    distinct = first_arrivals(games.select(*_TEAM_SEASON, *PLAYING_ORDER, "measures"), GAME_KEY)
+    distinct = games.select(*_TEAM_SEASON, *PLAYING_ORDER, "measures").dropDuplicates(GAME_KEY)
     return writer_for(distinct, folder, "current_form").foreachBatch(merge)
 
 
@@ -89,10 +98,33 @@ def predict_arrivals(games: DataFrame, folder: str, season: int | None) -> DataS
     spark = games.sparkSession
     examples = load_scaling(spark, folder).apply(games.where(F.col("season") == season))
     predicted = with_prediction(examples, load_model(spark, folder)).select(*GAME_KEY, "date", "score", "prediction")
-    writer = writer_for(first_arrivals(predicted, GAME_KEY), folder, "live_predictions")
+    writer = writer_for(predicted.dropDuplicates(GAME_KEY), folder, "live_predictions")
     return writer.format("parquet").option("path", f"{folder}/live_predictions")
 
 
+def _with_neighbours(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrivals, and the stored games that may stand next to one, with what they held ``before``."""
+    first_dates = arrivals.groupBy("team", F.year("date").alias("period")).agg(F.min("date").alias("since"))
+    year_ends = arrivals.select("team", F.lit(_YEAR_ENDS).alias("period")).distinct()
+    wanted = broadcast_if_small(first_dates.unionByName(year_ends, allowMissingColumns=True))
+    near = stored.join(wanted, ["team", "period"]).where(F.isnull("since") | (F.col("label_date") >= F.col("since")))
+    held = near.select(*_RESULT, F.struct(*_LABEL, "target", "period").alias("before"))
+    return held.unionByName(arrivals, allowMissingColumns=True)
+
+
+def _relabelled(nearby: DataFrame) -> DataFrame:
+    """The arrivals, and the stored games that they give a new label or displace from the end of a year."""
+    year = F.year("date")
+    within_year = (F.lag(year).over(in_history()) == year) & (F.lead(year).over(in_history()) == year)
+    timelines = with_target(team_timelines(nearby, reach=1))
+    rows = own_rows(timelines.withColumn("period", F.when(within_year, year).otherwise(_YEAR_ENDS)))
+    # Games that were not read lie between a stored game and its next row here, unless an arrival comes first.
+    old, new = F.struct(*(f"before.{name}" for name in _LABEL)), F.struct(*_LABEL)
+    stays = F.isnotnull("before.label_date") & (F.isnull("label_date") | (old <= new))
+    kept = {name: F.when(stays, F.col(f"before.{name}")).otherwise(F.col(name)) for name in (*_LABEL, "target")}
+    return rows.withColumns(kept).where(~F.equal_null("before", F.struct(*_LABEL, "target", "period")))
+
+
 def _with_stored_games(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the stored games to the arrivals. A team-season that took in this batch before a restart is left out."""
     before = stored.select(*_TEAM_SEASON, F.struct("recent", "n_games", "batch_id").alias("before"))

@@ -66,6 +66,50 @@ def crawl_frontier(t):
     return [(*key, url) for key, url in first.items() if key not in store(t)]
 
 
+@cache
+def recorded(t):
+    return {(row["url"], row["attempt"]): row["html"] for row in t["site_pages"]}
+
+
+def request(t, kind, url):
+    """The number, outcome and fragment of each attempt at a URL."""
+    attempts = []
+    for attempt in (1, 2, 3):
+        page = recorded(t).get((url, attempt))
+        fragment = None if page is None else html.inner(page, *WANTED[kind])
+        attempts.append((attempt, "timeout" if page is None else "no_fragment" if fragment is None else "ok", fragment))
+        if fragment is not None:
+            break
+    return attempts
+
+
+def fetch_frontier_pages(t):
+    return [
+        (kind, name, url, attempt, 3 * attempt, status, None if fragment is None else sha(fragment))
+        for kind, name, url in crawl_frontier(t)
+        for attempt, status, fragment in request(t, kind, url)
+    ]
+
+
+def crawl_site(t):
+    held, crawled = dict(store(t)), {}
+
+    def visit(kind, url):
+        key = kind, name_of(url)
+        if key not in held:
+            fragment, crawled[key] = request(t, kind, url)[-1][-1], (None, None)
+            if fragment is not None:
+                held[key], crawled[key] = fragment, (url, sha(fragment))
+
+    for seed in sorted(row[2] for row in seed_urls(t)):
+        for href in filter(None, html.hrefs(request(t, "index", seed)[-1][-1] or "")):
+            visit("standings", HOST + href)
+    for (kind, name), page in sorted(held.items()):
+        for url in game_urls(page) if kind == "standings" and ".html" in name else []:
+            visit("scores", url)
+    return [(*key, *outcome) for key, outcome in crawled.items()]
+
+
 def page_folder_scan(t):
     return [
         (kind, name, len(page.encode()), sha(page))

@@ -15,9 +15,10 @@ from tests.plain.features import (
     pick,
     scaled_rows,
     surviving,
+    team_games,
 )
-from tests.plain.games import games_csv_import
-from tests.plain.pages import MEASURES, Game
+from tests.plain.games import games_csv_import, parsed_games
+from tests.plain.pages import MEASURES, Game, schedule_games
 
 
 def arrays(rows):
@@ -117,6 +118,11 @@ def games_to_accuracy(t):
     return [(scope, *accuracy(found)) for scope, found in scopes.items()]
 
 
+def csv_path_to_predictions(t):
+    rows = backtest(matchups(t), sorted(matchup_picks(t)))
+    return [pick(row, "game_id", "team", "season", "target", "score", "prediction") for row in rows]
+
+
 class _TeamGames:
     """Packed rows in place of a dataset's team-game table."""
 
@@ -136,6 +142,27 @@ def pages_to_accuracy(t):
     return games_to_accuracy(_TeamGames(row for game in games for row in game.rows()))
 
 
+def forecast_fixtures(t):
+    history = _TeamGames(parsed_games(t))
+    used = sorted(matchup_picks(history)) if matchups(history) else []
+    hosted = {pick(row, "date", "team_opp", "team") for row in team_games(history) if row["home"] == 1}
+    warmed_up = grouped(surviving(history), lambda row: pick(row, "team", "season"))
+    x, y = arrays(matchups(history))
+    model, rows = PlainRidge(x[:, used], y) if used else None, []
+    for league, season, day, visitor, host, game_no, *_, played in schedule_games(t):
+        earlier = [[row for row in warmed_up.get((team, season), []) if row["date"] < day] for team in (host, visitor)]
+        outcome = None, None, None
+        if model and all(earlier):
+            (*_, at_home), (*_, away) = earlier
+            sides = ((at_home, 1, away), (away, 0, at_home))
+            vectors = np.array([[*own["features"], *own["form"], home, *other["form"]] for own, home, other in sides])
+            host_score, visitor_score = model.score(vectors[:, used]).tolist()
+            outcome = host_score, visitor_score, visitor if visitor_score - host_score > 1e-9 else host
+        if not played and (day, visitor, host) not in hosted:
+            rows.append((league, season, day, visitor, host, game_no, *outcome))
+    return rows
+
+
 def legacy_csv_to_accuracy(t):
     def host_day(line):
         file_name, _, _, team, opponent, _, day, _, measures = line

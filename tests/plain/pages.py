@@ -149,6 +149,23 @@ def game_calendar(t):
     return [(game.game_id, game.date, game.season) for game in games(t)]
 
 
+def schedule_games(t):
+    points = {}
+    for page in sorted(t["standings_pages"], key=lambda page: (-page["saved_at"].timestamp(), page["name"])):
+        scope = re.match("([^_]+)_([0-9]{4})_", page["name"])
+        listed = []
+        for row in html.tables(page["html"]).get("schedule", [[]])[-1] if scope and ".html" in page["name"] else []:
+            day, visitor, visitor_points, host, host_points = [*row, *[None] * 5][:5]
+            day = re.fullmatch("([0-9]{4})-([0-9]{2})-([0-9]{2})", day or "")
+            day = day and real_date(*day.groups())
+            if day and visitor and host and visitor != host:
+                game = scope[1], int(scope[2]), day, visitor, host
+                figures = [re.fullmatch("[0-9]{1,9}", text or "") for text in (visitor_points, host_points)]
+                points.setdefault((*game, listed.count(game)), [figure and int(figure[0]) for figure in figures])
+                listed.append(game)
+    return [(*game, *pair, None not in pair) for game, pair in points.items()]
+
+
 def team_summaries(t):
     return [
         (game.game_id, team, stat, *values) for game, team in sides(t) for stat, values in game.summary(team).items()

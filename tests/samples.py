@@ -36,6 +36,7 @@ SCHEMAS = {
         | {"season": pa.int32(), "date": pa.date32(), "won": pa.bool_(), "loaded_at": _TIME}
     ),
     "game_csv_lines": pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line": pa.string()}),
+    "site_pages": pa.schema({"url": pa.string(), "attempt": pa.int64(), "html": pa.string()}),
 }
 
 
@@ -194,7 +195,48 @@ def awkward_schedules() -> list[tuple]:
         "notes.html": links("/boxscores/201911020BBB.html"),
         "_2020_games.html": links("/boxscores/latest.html"),
     }
-    return [(name, page, JUNE + timedelta(minutes=5)) for name, page in pages.items()]
+    rows = [(name, page, JUNE + timedelta(minutes=5)) for name, page in pages.items()]
+    return rows + awkward_fixture_lists()
+
+
+def awkward_fixture_lists() -> list[tuple]:
+    def schedule(*games):
+        return html_table("schedule", ["When", "Away"], [game.split("|") for game in games])
+
+    january = schedule(
+        *(f"2023-01-{day:02}|{sides}" for day in (3, 10, 11, 16, 17, 30) for sides in ("C||D|", "D||C")),
+        *("2023-01-30|C||D|", "2023-01-31|C|1,000|D|007", "2023-01-31|NEW||D||x", "2023-01-02|C|90|D|80"),
+        *("2023-02-30|C||D|", "2023-1-5|C||D|", "2023-01-05|C||C|", "2023-01-05|||C|", "2023-01-05|C"),
+    ).replace("</tbody>", "<tr><th>2023-01-29<td colspan=2>7<td colspan=900>8</tbody>")
+    return [
+        ("L2_2023_games-january.html", january, JUNE),
+        ("L2_2023_games-january.html.bak", schedule("2023-01-30|C|1|D|2", "2023-01-04|c||D|"), JUNE),
+        ("L2_2023_games-late.html", schedule("2023-01-17|D|70|C|71"), JUNE + timedelta(microseconds=1)),
+        ("L2_2024_games-october.html", schedule("2023-10-01|C||D|"), JUNE),
+        ("L2_2023_games-may.txt", schedule("2023-05-01|C||D|"), JUNE),
+    ]
+
+
+def awkward_site() -> list[tuple]:
+    def answers(kind, path, *fragments):
+        """Each fragment is one attempt's answer. None is a timeout, and ... an error page."""
+        pages = ["<h1>Busy</h1>" if text is ... else fetch(0, kind, path, text)[-1] for text in fragments]
+        return [(HOST + path, attempt, page) for attempt, page in enumerate(pages, start=1)]
+
+    november, march = "/leagues/L1_2020_games-november.html", "/leagues/L1_2020_games-march.html"
+    mirrors = [f"/boxscores/{mirror}/many.html" for mirror in "zyxwvuts"]
+    return [
+        *answers("index", "/leagues/L1_2020_games.html", None, links(november, "", march, "/gone.html", "/notes.txt")),
+        *answers("index", "/leagues/Ü_2021_games.html", ..., ..., None, links("/unreached.html")),
+        *answers("index", "/leagues/UNLISTED_2020_games.html", links("/unlisted.html")),
+        *answers("standings", november, links("/boxscores/only-in-the-newer-version.html")),
+        *answers("standings", march, ..., links(*mirrors, "/boxscores/blank.html"), links("/boxscores/unreached.html")),
+        *answers("standings", "/notes.txt", links("/boxscores/not-on-a-schedule.html")),
+        *answers("scores", "/boxscores/blank.html", "", "after a success"),
+        *answers("scores", "/boxscores/new.html", None, None, "third time lucky")[2:],
+        *answers("scores", "/boxscores/201911010BBB.html", "stored already"),
+        *(row for mirror in mirrors[4:] for row in answers("scores", mirror, mirror)),
+    ]
 
 
 def awkward_fetch_log() -> list[tuple]:
@@ -269,4 +311,5 @@ def write_awkward_dataset(folder: Path) -> str:
         score_pages=awkward_score_pages(),
         team_games=awkward_team_games(),
         game_csv_lines=awkward_csv_lines(),
+        site_pages=awkward_site(),
     )

@@ -8,7 +8,7 @@ import pytest
 from courtform.cli import main
 from courtform.functions.vectors import names_of
 from courtform.plans import crawl
-from courtform.sources.tables import read_parquet
+from courtform.sources import web
 from tests import samples
 
 
@@ -40,7 +40,7 @@ def test_from_a_site_to_forecasts(spark, awkward_dataset, site, tmp_path, capsys
         main([*command.split(), "--out", out])
 
     def table(name):
-        return read_parquet(spark, f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
 
     run(f"crawl --leagues {awkward_dataset}/leagues.parquet --host {site} --waits 0 0 0 --connections 2")
     assert dict(table("pages").groupBy("kind").count().collect()) == {"standings": 3, "scores": 42}
@@ -56,6 +56,8 @@ def test_from_a_site_to_forecasts(spark, awkward_dataset, site, tmp_path, capsys
     assert (table("selected_features").count(), table("predictions").count()) == (3, 8)
     assert "accuracy_pct" in capsys.readouterr().out
     run("form")
+    run("form")
+    run("fixtures")
     run("forecast")
     assert table("latest_form").count() == table("forecasts").count() == 2
 
@@ -70,9 +72,9 @@ def test_a_stopped_crawl_does_not_download_a_page_again(spark, awkward_dataset,
         return fetch(*args)
 
     def box_scores_downloaded():
-        return read_parquet(spark, f"{tmp_path}/out/fetch_log").where("kind = 'scores' AND html IS NOT NULL").count()
+        return spark.read.parquet(f"{tmp_path}/out/fetch_log").where("kind = 'scores' AND html IS NOT NULL").count()
 
-    monkeypatch.setattr(crawl, "PAGES_PER_INSTALMENT", 25)
+    monkeypatch.setattr(web, "PAGES_PER_INSTALMENT", 25)
     monkeypatch.setattr(crawl, "fetch", fetch_until_stopped)
     with pytest.raises(KeyboardInterrupt):
         main(command)
@@ -92,7 +94,7 @@ def test_old_csv_files_with_stats_of_their_own(spark, tmp_path):
         main(["import-csv", "--files", str(tmp_path / "other.csv"), "--own-stats", *out])
     main(["compact", "games", *out])
     main(["export-csv", *out])
-    header, row = next(tmp_path.glob("out/games_csv/*/*.csv")).read_text().splitlines()
+    header, row = next(tmp_path.glob("out/games_csv/*.csv")).read_text().splitlines()
     assert header.startswith(",game_id,3p_pct,+/-,3p_pct_max,+/-_max,team,total,")
     assert row.startswith("0,202001020B,0.5,-3.0,1.0,,A,90,0,")
 
@@ -105,7 +107,7 @@ def test_a_folder_of_pages_with_stats_of_their_own(spark, tmp_path):
     out = ["--out", str(tmp_path / "out")]
     main(["load-pages", "--files", str(tmp_path), *out])
     main(["parse", "--own-stats", *out])
-    games = read_parquet(spark, str(tmp_path / "out" / "games"))
+    games = spark.read.parquet(str(tmp_path / "out" / "games"))
     assert games.count() == 2
     assert names_of(games, "measures")[:7] == ["mp", "3p", "mp_max", "3p_max", "total", "home", "mp_opp"]
 
@@ -116,4 +118,4 @@ def test_a_stream_catches_up_with_its_inbox(spark, frame, tmp_path):
     main(["train", "--games", str(tmp_path / "inbox"), *out])
     main(["stream", "predictions", "--inbox", str(tmp_path / "inbox"), "--season", "2025", *out])
     newest = {(row["game_id"], row["team"]) for row in samples.awkward_team_games() if row["season"] == 2025}
-    assert read_parquet(spark, str(tmp_path / "out" / "live_predictions")).count() == len(newest)
+    assert spark.read.parquet(str(tmp_path / "out" / "live_predictions")).count() == len(newest)

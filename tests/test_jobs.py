@@ -10,8 +10,10 @@ from courtform.plans import crawl, end_to_end, features, games, prediction
 from courtform.queries.crawl import html_digest
 from courtform.queries.features import FIRST_FORM_AT
 from courtform.queries.games import GAME_COLUMNS
+from courtform.runtime import session_setting
 from courtform.sources import datasets
-from courtform.sources.tables import Table
+from courtform.sources.recording import Recording
+from courtform.sources.tables import BUCKETS_SETTING, Table
 from courtform.streaming import crawl as crawl_streams
 from courtform.streaming import games as game_streams
 from courtform.streaming.runner import catch_up, keep_running, read_arrivals, replay
@@ -31,15 +33,24 @@ class Stopped(Exception):
 @contextmanager
 def stopped_after_writing(table_name):
     """Expect the job in the block to die right after its first write to a table."""
-    write = Table._write
 
-    def write_and_stop(table, *args):
-        write(table, *args)
-        if table.path.endswith(f"/{table_name}"):
-            raise Stopped("stopped by the test")
+    def stopping(write):
+        def write_and_stop(table, *args):
+            write(table, *args)
+            if table.path.endswith(f"/{table_name}"):
+                raise Stopped("stopped by the test")
+
+        return write_and_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises((Stopped, StreamingQueryException), match="by the test"):
-        patch.setattr(Table, "_write", write_and_stop)
+        patch.setattr(Table, "append", stopping(Table.append))
+        patch.setattr(Table, "upsert", stopping(Table.upsert))
+        yield
+
+
+@pytest.fixture(autouse=True)
+def several_buckets(spark):
+    with session_setting(spark, BUCKETS_SETTING, "2"):
         yield
 
 
@@ -77,7 +88,7 @@ def test_collection_resumes_and_shortens_the_frontier(spark, awkward_dataset, ta
     assert_same_rows(store, plain_crawl.collect_pages(expected))
     assert pending() == before - {"L1_2020_games-march.html", "202001010BBB.html"} and "latest.html" in before
     assert_same_rows(
-        Table(spark, f"{folder}/failed_schedules").read().select("url"), [(f"{plain_crawl.HOST}/leagues/never.html",)]
+        spark.read.parquet(f"{folder}/failed_schedules").select("url"), [(f"{plain_crawl.HOST}/leagues/never.html",)]
     )
 
 
@@ -87,7 +98,7 @@ def test_parsing_resumes_and_never_looks_at_a_handled_page_again(spark, table, e
     games.append_new_pages(table("score_pages"), folder)
     games.append_new_pages(table("score_pages").withColumn("html", F.lit("would be rejected")), folder)
     assert_same_rows(games.read_games(spark, folder).select(*GAME_COLUMNS), plain_games.parsed_games(expected))
-    assert_same_rows(Table(spark, f"{folder}/rejected_pages").read().drop("html"), plain_pages.rejected_pages(expected))
+    assert_same_rows(games.quarantine_table(spark, folder).read().drop("html"), plain_pages.rejected_pages(expected))
 
 
 def test_merging_again_or_merging_older_fetches_changes_nothing(spark, table, expected, folder):
@@ -98,19 +109,34 @@ def test_merging_again_or_merging_older_fetches_changes_nothing(spark, table, ex
     games.upsert_refetched(table("fetch_log").where("fetch_id = 11"), folder)
     merged = games.read_games(spark, folder).select(*GAME_COLUMNS, "fetch_id", F.coalesce("change", F.lit("unchanged")))
     assert_same_rows(merged, plain_games.games_upsert_refetched(expected))
-    quarantine = Table(spark, f"{folder}/rejected_fetches", key=["fetch_id"]).read()
+    quarantine = spark.read.parquet(f"{folder}/rejected_fetches")
     assert_same_rows(quarantine.select("fetch_id", "reason"), [(13, "bad_line_score"), (18, "bad_date")])
 
 
-def test_refreshing_form_writes_only_changed_rows_and_only_once(spark, team_games, expected, folder):
-    known = F.col("loaded_at") < FIRST_FORM_AT
+def test_refreshing_form_again_writes_nothing(spark, team_games, expected, folder):
+    known, files = F.col("loaded_at") < FIRST_FORM_AT, []
     features.build_form(team_games.where(known), folder)
     for _ in range(2):
         features.refresh_form(team_games, team_games.where(~known), folder)
-    form, rows = features.form_table(spark, folder), plain_features.form_refresh_late_games(expected)
-    assert_same_rows(form.read().drop("since_game_id"), rows)
-    written = [spark.read.parquet(batch).count() for batch in form.batches()[1:]]
-    assert sum(written) == sum(row[-1] != "unchanged" for row in rows) < len(rows)
+        form = features.form_table(spark, folder).read()
+        files.append(sorted(form.inputFiles()))
+    assert_same_rows(form.drop("since_game_id"), plain_features.form_refresh_late_games(expected))
+    assert files[0] == files[1]
+
+
+def test_a_crawl_resumes_and_never_requests_a_stored_page(spark, awkward_dataset, table, expected, folder):
+    crawl.store_pages(datasets.stored_pages(spark, awkward_dataset), folder)
+    site = Recording(table("site_pages"))
+    with stopped_after_writing("pages"):
+        crawl.crawl_site(table("leagues"), folder, site=site)
+    crawl.crawl_site(table("leagues"), folder, site=site)
+    fetched = crawl.read_store(spark, folder).where("url IS NOT NULL").select("kind", "name", "url", html_digest())
+    assert_same_rows(fetched, [row for row in plain_crawl.crawl_site(expected) if row[2]])
+    requests = dict(spark.read.parquet(f"{folder}/fetch_log").where("attempt = 1").groupBy("url").count().collect())
+    assert requests[f"{plain_crawl.HOST}/leagues/L1_2020_games-march.html"] == 1
+    assert not {plain_crawl.name_of(url) for url in requests} & {name for _, name in plain_crawl.store(expected)}
+    failed = {plain_crawl.name_of(row.url) for row in spark.read.parquet(f"{folder}/failed_urls").collect()}
+    assert {"gone.html", "Ü_2021_games.html"} < failed and "L1_2020_games.html" not in failed
 
 
 def test_a_restart_skips_finished_stages(spark, table, folder):
@@ -136,7 +162,7 @@ def test_a_running_stream_takes_its_files_one_at_a_time(spark, team_games, expec
     running.processAllAvailable()
     running.stop()
     form = game_streams.current_form_table(spark, folder)
-    assert len(form.batches()) == 3
+    assert form.read().agg(F.max("batch_id")).first()[0] == 2
     columns = "team", "season", "n_games", "game_id", "date", "form"
     assert_same_rows(form.read().select(*columns), plain_features.stream_rolling_form(expected))
 

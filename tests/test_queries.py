@@ -20,6 +20,7 @@ from courtform.queries import (
     streams_sql,
 )
 from tests import samples
+from tests.columns import COLUMNS
 from tests.compare import assert_same_rows, rows_of
 from tests.plain import Tables, grouped
 from tests.plain import crawl as plain_crawl
@@ -51,10 +52,16 @@ SQL = {
 WITH_BRUTE_FORCE = [name for name in QUERIES if name in BRUTE_FORCE]
 
 
+def run(spark, name, dataset):
+    result = QUERIES[name](spark, dataset)
+    assert ", ".join(" ".join(column) for column in result.dtypes) == COLUMNS[name]
+    return result
+
+
 def assert_matches_brute_force(spark, name, dataset):
     fits_a_model = BRUTE_FORCE[name].__module__ == plain_models.__name__
     tolerance = 1e-4 if name == "backtest_logistic" else 1e-8 if fits_a_model else 1e-12
-    assert_same_rows(QUERIES[name](spark, dataset), BRUTE_FORCE[name](tables_in(dataset)), tolerance)
+    assert_same_rows(run(spark, name, dataset), BRUTE_FORCE[name](tables_in(dataset)), tolerance)
 
 
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
@@ -70,6 +77,9 @@ def test_awkward_rows_give_the_brute_force_result(spark, awkward_dataset, tiny_s
         "pages_to_games",
         "rejected_pages",
         "conform_stats",
+        "schedule_games",
+        "crawl_site",
+        "forecast_fixtures",
         "games_to_matchups",
         "ridge_fit",
         "games_to_accuracy",
@@ -84,7 +94,7 @@ def test_crawled_rows_give_the_sql_result(spark, crawled_dataset, name):
     with duckdb.connect() as database:
         for table in samples.SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{crawled_dataset}/{table}.parquet'")
-        expected = database.execute(SQL[name]).to_arrow_table()
+        expected = database.sql(SQL[name]).to_arrow_table()
     result = QUERIES[name](spark, crawled_dataset)
     assert result.columns == expected.column_names
     assert_same_rows(result, zip(*(column.to_pylist() for column in expected.columns)), tolerance=0)
@@ -96,6 +106,9 @@ def test_crawled_rows_give_the_sql_result(spark, crawled_dataset, name):
         "pages_to_accuracy",
         "games_to_accuracy",
         "crawl_frontier",
+        "crawl_site",
+        "forecast_fixtures",
+        "form_refresh_late_games",
         "page_folder_scan",
         "conform_stats",
         "scale_on_past_seasons",
@@ -125,7 +138,7 @@ class TestEstimates:
         return tables_in(request.getfixturevalue(dataset))
 
     def test_distinct_links_are_within_five_percent(self, spark, tables):
-        found = sorted(rows_of(crawl.approx_distinct_links(spark, tables.folder)))
+        found = sorted(rows_of(run(spark, "approx_distinct_links", tables.folder)))
         exact = sorted(plain_crawl.exact_distinct_links(tables))
         assert [row[:2] for row in found] == [row[:2] for row in exact]
         assert [row[2] for row in found] == pytest.approx([row[2] for row in exact], rel=0.05)
@@ -138,7 +151,7 @@ class TestEstimates:
             if value is not None
         ]
         groups = grouped(cells, lambda cell: cell[:2])
-        found = rows_of(features.approx_feature_quantiles(spark, tables.folder))
+        found = rows_of(run(spark, "approx_feature_quantiles", tables.folder))
         assert sorted(row[:2] for row in found) == sorted(groups)
         for season, measure, count, *estimates in found:
             values = sorted(cell[2] for cell in groups[season, measure])
@@ -155,7 +168,7 @@ class TestEstimates:
         expected = [
             (fold + 1, start, before[fold], before[fold + 1] - before[fold]) for fold, start in enumerate(starts)
         ]
-        assert_same_rows(features.approx_fold_boundaries(spark, tables.folder), expected)
+        assert_same_rows(run(spark, "approx_fold_boundaries", tables.folder), expected)
 
 
 def test_streamed_store_holds_one_successful_fetch_of_each_new_page(spark, awkward_dataset):
@@ -166,6 +179,6 @@ def test_streamed_store_holds_one_successful_fetch_of_each_new_page(spark, awkwa
         for row in plain_crawl.successes(tables, "standings", "scores")
         if (row["kind"], row["name"]) not in plain_crawl.store(tables)
     }
-    found = rows_of(streams.stream_page_store(spark, awkward_dataset))
+    found = rows_of(run(spark, "stream_page_store", awkward_dataset))
     assert set(found) <= allowed
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in plain_crawl.collect_pages(tables))

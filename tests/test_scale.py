@@ -1,16 +1,21 @@
 """What keeps the jobs efficient on large tables: the shape of their plans, and the paths that small tables skip."""
 
 import re
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from courtform import runtime
-from courtform.operators import parsing
+from courtform.functions.vectors import named
+from courtform.operators import audits, links, parsing
+from courtform.operators.box_scores import game_pages
 from courtform.operators.matchups import matchup_examples
 from courtform.operators.scaling import Scaling
 from courtform.operators.team_games import pack
+from courtform.plans import features as feature_jobs
+from courtform.plans import games as game_jobs
 from courtform.queries import crawl, features, games
 from courtform.sources import datasets, legacy_csv
 from tests import samples
@@ -83,6 +88,62 @@ def test_sides_too_large_to_broadcast_give_the_same_rows(
         assert_same_rows(result, expected(Tables(awkward_dataset)))
 
 
+@pytest.fixture
+def only_checked_broadcasts(spark):
+    with runtime.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+def test_a_table_is_read_by_a_plain_scan_and_a_change_by_a_pruned_one(
+    spark, awkward_dataset, only_checked_broadcasts, plan, tmp_path
+):
+    rows = datasets.team_games(spark, awkward_dataset)
+    feature_jobs.build_form(rows.where("day(date) > 3"), str(tmp_path))
+    feature_jobs.refresh_form(rows, rows.where("season = 2020"), str(tmp_path))
+    table = feature_jobs.form_table(spark, str(tmp_path))
+    assert "Exchange" not in plan(table.read())
+    touched = table.read(table.partitions_of(rows.where("season = 2020")))
+    assert re.search(r"PartitionFilters: \[array_contains", plan(touched))
+    assert touched.select("season").distinct().collect() == [(2020,)]
+
+
+def test_a_small_arrival_shuffles_neither_html_nor_the_stored_names(
+    spark, awkward_dataset, only_checked_broadcasts, plan, tmp_path
+):
+    pages = datasets.table(spark, awkward_dataset, "score_pages")
+    game_jobs.append_new_pages(pages.where("name < '2023'"), str(tmp_path))
+    names = game_jobs.unhandled_names(game_pages(pages).drop("html"), str(tmp_path))
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan(names))) == 2
+    assert shuffles(plan(game_jobs.pages_named(pages, runtime.durable(names)))) == 0
+
+
+def test_a_page_name_that_most_links_share_is_divided_among_tasks(spark, only_checked_broadcasts, plan):
+    name = F.when(F.col("id") % 3 > 0, "latest.html").otherwise(F.col("id").cast("string")).alias("name")
+    linked, pages = spark.range(60_000, numPartitions=8).select("id", name), spark.range(0, 900, 3).select(name)
+    sizes_of_a_large_table = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with ExitStack() as settings:
+        for setting in sizes_of_a_large_table.items():
+            settings.enter_context(runtime.session_setting(spark, *setting))
+        flagged = links.with_stored_flag(linked, pages)
+        assert sum(row.stored for row in flagged.collect()) == 300
+    assert "skew=true" in plan(flagged)
+
+
+def test_quantiles_of_a_large_season_are_merged_in_stages_and_within_their_rank_bound(spark, plan):
+    count = 400_000
+    ranks = named(F.array((F.col("id") * 7919 % count + 1).cast("double")), "measures", ["rank"])
+    rows = spark.range(count).select(F.col("id").alias("game_id"), F.lit("A").alias("team"), ranks)
+    quantiles = audits.season_quantiles(rows.withColumn("season", F.floor(F.col("game_id") / count)))
+    assert not re.search(r"hashpartitioning\(season#\w+, \d", plan(quantiles))
+    [(_, _, n_values, *estimates)] = quantiles.collect()
+    assert n_values == count
+    assert estimates == pytest.approx([share * count for share in (0.01, 0.5, 0.99)], abs=0.001 * count + 1)
+
+
 def test_the_first_sound_game_is_found_behind_any_number_of_broken_pages(frame):
     broken = [(f"20190101{number}.html", "", samples.JUNE) for number in range(50)]
     sound = [

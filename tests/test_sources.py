@@ -1,16 +1,18 @@
 """Tables, page folders, CSV and the fetcher. All pages and corrupted files are made up for the test."""
 
+import csv
 import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtform.operators.team_games import pack
 from courtform.runtime import session_setting, small_frame
-from courtform.sources import legacy_csv
+from courtform.sources import legacy_csv, tables
 from courtform.sources.games_csv import read_games_csv, write_games_csv
 from courtform.sources.page_files import read_page_files, write_page_files
-from courtform.sources.tables import Table
+from courtform.sources.tables import BUCKETS_SETTING, Table, publish
 from courtform.sources.web import Fetcher, http_get
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
@@ -20,39 +22,67 @@ def pairs(spark, *rows):
     return small_frame(spark, rows, "key string, value int")
 
 
-def test_a_table_applies_its_writes_in_order(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "table"), key=["key"])
-    assert Table(spark, table.path, pairs(spark).schema).read().isEmpty()
-    table.append(pairs(spark, ("gone", 0)))
+def table_of_pairs(spark, path):
+    return Table(spark, str(path), pairs(spark).schema, ["key"], {"initial": "left(key, 1)"}, bucket_by="key")
+
+
+def test_a_table_applies_its_writes_in_order_and_stays_plain_parquet(spark, tmp_path):
+    assert table_of_pairs(spark, tmp_path).read().isEmpty()
+    with session_setting(spark, BUCKETS_SETTING, "3"):
+        table_of_pairs(spark, tmp_path).append(pairs(spark, ("gone", 0)))
+    table = table_of_pairs(spark, tmp_path)
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3)))
     table.upsert(pairs(spark, ("a", 4), ("c", 5)))
     table.upsert(pairs(spark, ("c", 6)))
-    table.append(pairs(spark, ("c", 7)))
+    table.append(pairs(spark, ("c", 7)).drop("value"))
     table.upsert(pairs(spark))
-    expected = [("a", 4), ("b", 3), ("c", 6), ("c", 7)]
-    assert_same_rows(table.read(), expected)
-    with pytest.raises(ValueError, match="key"):
-        Table(spark, table.path).read()
     table.compact()
-    assert len(table.batches()) == 1
+    expected = [("a", 4), ("b", 3), ("c", 6), ("c", None)]
     assert_same_rows(table.read(), expected)
+    assert_same_rows(spark.read.parquet(table.path).drop("initial", "bucket_of_3"), expected)
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_an_upsert_rewrites_only_its_partitions_and_leaves_no_more_files(spark, tmp_path):
+    table = table_of_pairs(spark, tmp_path)
+    table.append(pairs(spark, ("a", 0), ("b", 0), ("c", 0)))
+    before = set(table.read().inputFiles())
+    for value in range(4):
+        table.upsert(pairs(spark, (f"a{value}", value)))
+    after = set(table.read().inputFiles())
+    assert (len(after), len(before & after)) == (3, 2)
+
+
+def test_an_upsert_that_stops_while_partitions_are_swapped_loses_nothing(spark, tmp_path, monkeypatch):
+    table = table_of_pairs(spark, tmp_path)
+    table.append(pairs(spark, ("a1", 1), ("a2", 2), ("b", 3)))
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "touch", lambda *_: None)
+        table.upsert(pairs(spark, ("a1", 4)))
+    for half_swapped in tmp_path.glob("bucket*/initial=a/*.parquet"):
+        half_swapped.unlink()
+    table.upsert(pairs(spark, ("b", 5)))
+    assert_same_rows(table.read(), [("a1", 4), ("a2", 2), ("b", 5)])
 
 
-def test_an_unfinished_write_is_never_read(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    table.append(pairs(spark, ("a", 1)))
-    table.replace(pairs(spark, ("half written", 2)))
-    (tmp_path / "batch=00000002-full" / "_SUCCESS").unlink()
-    table.append(pairs(spark, ("b", 3)))
-    assert_same_rows(table.read(), [("a", 1), ("b", 3)])
+def test_publishing_leaves_one_copy_and_never_replaces_other_files(spark, tmp_path):
+    for value in (1, 2):
+        publish(pairs(spark, ("a", value)), str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [("a", 2)])
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        publish(pairs(spark), str(tmp_path))
 
 
 def test_page_files_come_back_unchanged(spark, tmp_path):
     kept = [("scores", name, "é\r\n x\r") for name in ("_a.html", ".html", "a b:*[1]{2},%41?&.html")]
     kept += [("standings", "a.html.gz", "text"), ("standings", "empty.html", "")]
     passed_over = [("scores", "a.html.bak", "x"), ("scores", "A.HTML", "x"), ("standings", "a.txt", "x")]
-    unwritable = [("scores", "../outside.html", "x"), ("scores", "", "x")]
-    pages = small_frame(spark, kept + passed_over + unwritable, "kind string, name string, html string")
+    schema = "kind string, name string, html string"
+    unwritable = small_frame(spark, [("scores", "../outside.html", "x"), ("scores", "", "x")], schema)
+    with pytest.raises(ValueError, match="2 pages .* '../outside.html'"):
+        write_page_files(unwritable, str(tmp_path))
+    pages = small_frame(spark, kept + passed_over, schema)
     assert write_page_files(pages, str(tmp_path)) == len(kept + passed_over)
     (tmp_path / "scores" / "folder.html").mkdir()
     (tmp_path / "scores" / "folder.html" / "deeper.html").write_text("x")
@@ -69,10 +99,34 @@ def test_csv_export_keeps_any_text_and_a_rerun_replaces_it(spark, frame, tmp_pat
     assert_same_rows(
         read_games_csv(spark, str(tmp_path)).drop("row_index"), rows_of(wide.replace(float("nan"), None)), 0
     )
-    text = "".join(file.read_text() for file in tmp_path.glob("*2-full/*.csv"))
+    text = "".join(file.read_text() for file in tmp_path.rglob("*.csv"))
+    assert "earlier export" not in text
     assert text.startswith(",game_id,mp,") and ",2020,2020-02-29,False\n" in text
 
 
+def test_csv_of_another_tool_is_read_from_a_file_or_a_folder(spark, frame, tmp_path):
+    rows = samples.game("g", date(2020, 2, 29), 2020, "A", "B", random.Random(0))
+
+    def write(name, columns, *games):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            lines = [[float(row[name]) if name == "total" else row[name] for name in columns] for row in games]
+            csv.writer(file).writerows([columns, *([cell if cell == cell else "" for cell in line] for line in lines)])
+
+    columns = sorted(rows[0])
+    write("first.txt", columns, rows[0])
+    write("second games.csv", columns, rows[1])
+    expected = rows_of(frame("team_games", rows).drop("loaded_at").replace(float("nan"), None))
+    assert_same_rows(read_games_csv(spark, str(tmp_path)), expected, 0)
+    assert_same_rows(read_games_csv(spark, str(tmp_path / "first.txt")), expected[:1], 0)
+
+    write("reordered.csv", [columns[1], columns[0], *columns[2:]], rows[0])
+    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+        read_games_csv(spark, str(tmp_path)).collect()
+    write("short.csv", [name for name in columns if name != "won"], rows[0])
+    with pytest.raises(ValueError, match="required columns: won"):
+        read_games_csv(spark, str(tmp_path / "short.csv"))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"a.csv": [f"line {number}" if number % 7 else "" for number in range(300)], "b.csv": ["only"]}
     for name, lines in files.items():
@@ -89,18 +143,37 @@ def test_many_files_are_joined_to_their_headers_without_a_broadcast(frame, monke
     assert_same_rows(legacy_csv.check_lines(lines, max_broadcast_files=0), rows_of(legacy_csv.check_lines(lines)))
 
 
-def test_imported_rows_of_one_game_share_an_id(frame):
-    lines = [",team,team_opp,home,home_opp,season,date,won"]
-    lines += [f"{at},{sides},2020,2020-01-02,False" for at, sides in enumerate(["A,B,0,1", "B,A,1,0"] * 2)]
-    checked = legacy_csv.check_lines(frame("game_csv_lines", [("a.csv", *line) for line in enumerate(lines)]))
-    games = legacy_csv.as_team_games(legacy_csv.imported_rows(checked))
+def imported_games(frame, **files):
+    """The team-games of files that each list the visitors of the host H on one day."""
+    lines = []
+    for name, visitors in files.items():
+        sides = [side for visitor in visitors for side in (f"{visitor},H,0,1", f"H,{visitor},1,0")]
+        rows = [f"{at},{side},2020,2020-01-02,{name == 'b'}" for at, side in enumerate(sides)]
+        lines += [(name, *line) for line in enumerate([",team,team_opp,home,home_opp,season,date,won", *rows])]
+    return legacy_csv.as_team_games(legacy_csv.imported_rows(legacy_csv.check_lines(frame("game_csv_lines", lines))))
+
+
+@pytest.mark.parametrize(
+    ("files", "expected"),
+    [
+        ({"a": "AA"}, [("A,H", False), ("A,H", False)]),
+        ({"a": "A", "b": "B"}, [("A,H", False), ("B,H", True)]),
+        ({"a": "A", "b": "A"}, [("A,H", True)]),
+        ({"a": "ABA", "b": "BA"}, [("A,H", True), ("A,H", False), ("B,H", True)]),
+    ],
+)
+def test_imported_games_are_neither_lost_nor_mixed_and_the_last_file_counts(frame, files, expected):
+    games = imported_games(frame, **files)
     assert games.dtypes == pack(frame("team_games", []).drop("loaded_at")).dtypes
-    assert_same_rows(games.groupBy("game_id").count(), [("202001020B", 2), ("202001021B", 2)])
+    teams = F.array_join(F.sort_array(F.collect_list("team")), ",")
+    assert_same_rows(games.groupBy("game_id", "won").agg(teams.alias("teams")).select("teams", "won"), expected)
 
 
 def test_the_fetcher_waits_longer_before_each_of_three_attempts(spark, tmp_path):
+    page = "<p id=content>"
+
     def download(request):
-        return "page" if request["attempt"] == int(request["url"]) else None
+        return page if request["attempt"] == int(request["url"]) else "Busy" if request["url"] == "2" else None
 
     def pause(seconds):
         with (tmp_path / "pauses").open("a") as pauses:
@@ -110,7 +183,7 @@ def test_the_fetcher_waits_longer_before_each_of_three_attempts(spark, tmp_path)
     log = Fetcher(download=download, pause=pause).attempts(wanted).collect()
     assert_same_rows(
         [(row.url, row.attempt, row.html) for row in log],
-        [("1", 1, "page"), ("2", 1, None), ("2", 2, "page"), ("4", 1, None), ("4", 2, None), ("4", 3, None)],
+        [("1", 1, page), ("2", 1, "Busy"), ("2", 2, page), ("4", 1, None), ("4", 2, None), ("4", 3, None)],
     )
     assert len({row.fetch_id for row in log}) == 6
     assert sorted((tmp_path / "pauses").read_text().split("3")[1:]) == ["", "6", "69"]
