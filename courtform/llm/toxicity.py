@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.llm.ragged import Ragged, run_starts
+from courtform.llm.ragged import Ragged
 from courtform.llm.tasks import once_per_worker, struct_array, text_function
 from courtform.llm.words import GOLDEN_RATIO, as_strings, code_points, is_space
 from courtform.llm.workspace import workspace
@@ -26,8 +26,10 @@ THRESHOLD = 0.3
 _BREAKS_WORD = is_space(np.arange(129)) | np.isin(np.arange(129), list(b'.,;:!?"()[]{}'))
 _COUNTING_BYTES = 1 << 19
 _LEARNING_RATE, _PENALTY = 0.1, 0.0003
-# Chance gives an n-gram this G statistic about once in 100,000 times.
-_CLEAR_EVIDENCE = 18
+# Long texts hold many n-grams by chance, so a text counts fully only for those that it has once in this many words.
+_WORDS_PER_OCCURRENCE = 200
+# The G statistic below which an n-gram is taken for noise.
+_CLEAR_EVIDENCE = 6
 
 
 @dataclass(frozen=True)
@@ -120,6 +122,11 @@ def _spaced_words(texts: Ragged) -> Ragged:
     return Ragged(points.values * ~_BREAKS_WORD[np.minimum(points.values, 128)], points.offsets)
 
 
+def _word_counts(points: Ragged) -> np.ndarray:
+    starts = np.flatnonzero((points.values[:-1] == 0) & (points.values[1:] != 0))
+    return np.diff(np.searchsorted(starts, points.offsets))
+
+
 def _ngrams(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram size, the bucket of the n-gram at every position, and whether it lies within one word."""
     in_word = points != 0
@@ -145,14 +152,12 @@ def _bags(texts: Ragged, rows_of_buckets: np.ndarray) -> tuple[Ragged, np.ndarra
         places = np.flatnonzero((rows >= 0) & within)
         found.append(Ragged(places, np.searchsorted(places, points.offsets)).owners() << 32 | rows[places])
     keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    word_starts = np.flatnonzero((points.values[:-1] == 0) & (points.values[1:] != 0))
-    words = np.diff(np.searchsorted(word_starts, points.offsets))
     rows = Ragged(keys.astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) << 32))
-    return rows, (counts / words[keys >> 32]).astype(np.float32)
+    return rows, (counts / _word_counts(points)[keys >> 32]).astype(np.float32)
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic texts each bucket occurs."""
+    """In how many of a task's clean and toxic texts each bucket occurs, in hundredths of a text."""
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for label in (0, 1):
@@ -160,8 +165,9 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for points in map(_spaced_words, texts.chunks(_COUNTING_BYTES)):
                 owners = points.owners() << BUCKET_BITS
                 keys = [(owners[: len(buckets)] | buckets)[within] for buckets, within in _ngrams(points.values)]
-                keys = np.sort(np.concatenate(keys))
-                np.add.at(counts[label], keys[run_starts(keys)] & (1 << BUCKET_BITS) - 1, np.int32(1))
+                keys, occurrences = np.unique(np.concatenate(keys), return_counts=True)
+                weights = 100 * _WORDS_PER_OCCURRENCE * occurrences // _word_counts(points)[keys >> BUCKET_BITS]
+                np.add.at(counts[label], keys & (1 << BUCKET_BITS) - 1, np.minimum(weights, 100).astype(np.int32))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -172,7 +178,7 @@ def _telling_buckets(examples: DataFrame, max_ngrams: int) -> np.ndarray:
     if not toxic_total or toxic_total == total:
         return np.zeros(0, np.int64)
     counts = examples.select("text", "toxic").mapInArrow(_count_buckets, "bucket long, clean int, toxic int")
-    counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = counts.groupBy("bucket").agg(*((F.sum(name) / 100).alias(name) for name in ("clean", "toxic")))
     toxic, clean, prior = F.col("toxic"), F.col("clean"), toxic_total / total
 
     def deviance(observed: Column, expected: Column) -> Column:
