@@ -29,13 +29,15 @@ from courtform.llm.tasks import struct_array, text_function, whole_groups
 from courtform.llm.workspace import Workspace, stored, workspace
 from courtform.runtime import rows_matching
 
+_SHINGLES_PER_TILE_PLACE = 1_024
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Two texts are linked if their sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
     With the default bands, a pair at exactly 80 percent shares no bucket less than once in ten million times.
-    ``tile_side`` only sizes tasks.
+    ``tile_side`` only sizes tasks: it is the documents along a side of a tile, or fewer if they are long.
     """
 
     words_per_shingle: int = 5
@@ -132,7 +134,7 @@ def _with_pivots(members: DataFrame, own_shingles: DataFrame, similarity: Simila
     typical = F.min(F.struct("own", "doc_id")).alias("typical")
     pivoted = with_group_totals(hopeful, ["bucket"], ["doc_id"], [typical])
     possible = pivoted.where(shared >= similarity.percent * (F.col("size") + F.col("typical.own")))
-    return possible.select("bucket", "doc_id", F.col("typical.doc_id").alias("pivot")).where("doc_id != pivot")
+    return possible.select("bucket", "doc_id", "size", F.col("typical.doc_id").alias("pivot")).where("doc_id != pivot")
 
 
 def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,11 +156,12 @@ def _unsettled_tiles(members: DataFrame, roots: DataFrame, similarity: Similarit
     all members make its columns.
     """
     rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    rooted = space.store(rooted.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")))
-    buckets = rooted.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("main"),
-        F.ceil((F.sum("count") - F.max("count")) / similarity.tile_side).alias("rows"),
-        F.ceil(F.sum("count") / similarity.tile_side).alias("columns"),
+    rooted = space.store(rooted.select("bucket", "doc_id", "size", F.coalesce("root", "doc_id").alias("root")))
+    places = F.least(F.ceil(F.col("size") / _SHINGLES_PER_TILE_PLACE), F.lit(similarity.tile_side))
+    buckets = rooted.groupBy("bucket", "root").agg(F.sum(places).alias("places")).groupBy("bucket").agg(
+        F.max(F.struct("places", "root"))["root"].alias("main"),
+        F.ceil((F.sum("places") - F.max("places")) / similarity.tile_side).alias("rows"),
+        F.ceil(F.sum("places") / similarity.tile_side).alias("columns"),
     )
     unsettled = lookup(rooted, buckets.where(F.col("rows") > 0), ["bucket"], ["doc_id"])
     row = F.when(F.col("root") != F.col("main"), F.pmod(F.xxhash64("doc_id"), "rows"))

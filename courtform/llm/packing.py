@@ -86,6 +86,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, identity: Sequence[str]) -> Da
     return placed.withColumns(places).drop(number, run)
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """From pieces that were packed with ``keep_ids``: each ``sequence_id`` with its ``ids``, unpadded.
+
+    ``doc_ids`` and ``offsets`` tell where each document's piece begins, which is what an attention mask needs.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    return packed.groupBy("sequence_id").agg(pieces).select(
+        "sequence_id",
+        F.flatten("pieces.ids").alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def _runs(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each size in each pattern, the range of piece numbers that it takes and where the first of them goes."""
     taken, sequence = {}, 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtform.llm.bin_patterns import best_fit_decreasing, pack_histogram, reduce_by_dominance
-from courtform.llm.packing import pack_documents, pack_pieces
+from courtform.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from courtform.llm.tokenizing import tokenizer_file
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import plain
@@ -64,7 +64,8 @@ def test_the_plan_for_billions_of_pieces_stays_small_and_tight():
 def test_odd_long_and_repeated_documents_are_cut_and_placed(corpus, name):
     texts = [*ODD_TEXTS, "a " * 62 + "a", "a " * 63 + "a", prose(0, 20_000), "twice", "twice"]
     doc_ids, library = [None, *range(len(texts) - 3), 99, 99], Tokenizer.from_file(tokenizer_file(name))
-    packed = pack_documents(corpus(texts, doc_ids), tokenizer_file(name), end_id=0, capacity=64, keep_ids=True).collect()
+    pieces = pack_documents(corpus(texts, doc_ids), tokenizer_file(name), end_id=0, capacity=64, keep_ids=True)
+    packed, assembled = pieces.collect(), {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}
     expected = [
         (doc_id, start // 64, start, len(part), plain.id_checksum(part), part)
         for doc_id, text in zip(doc_ids, texts)
@@ -75,6 +76,7 @@ def test_odd_long_and_repeated_documents_are_cut_and_placed(corpus, name):
     assert_same_rows([(r.doc_id, r.piece, r.start, r.length, r.ids_crc32, r.ids) for r in packed], expected)
     sequences = plain.assert_gapless([(row.sequence_id, row.offset, row.length) for row in packed], 64)
     assert sequences <= sum(row.length for row in packed) // 64 + 2
+    assert all(assembled[row.sequence_id][row.offset : row.offset + row.length] == row.ids for row in packed)
 
 
 def test_a_common_length_is_placed_alike_under_any_partitioning(spark):

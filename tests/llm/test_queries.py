@@ -123,7 +123,8 @@ def test_every_stage_of_the_pipeline_takes_effect_and_leaves_clean_texts_alone(s
     # 'zorglump' is an insult made up for the test.
     passage, clean = prose("passage", 51), {doc_id: prose(doc_id, 120) for doc_id in range(40)}
     toxic = {doc_id: f"{prose(doc_id, 60)} zorglump zorglump" for doc_id in range(100, 112)}
-    others = {200: clean[0], 201: f"{clean[1]} again", 202: f"a{passage}b", 203: f"c{passage}d", 204: None, 205: ""}
+    own = {doc_id: f"{prose(doc_id, 60)}{doc_id}" for doc_id in (202, 203)}
+    others = {200: clean[0], 201: f"{clean[1]} again", 204: None, 205: ""} | {n: own[n] + passage for n in own}
     rows = [(doc_id, text, None, "web", 0) for doc_id, text in (clean | toxic | others).items()]
     tables = {
         "documents": (rows + rows[:3], "doc_id long, text string, lang string, source string, n_chars long"),
@@ -131,7 +132,7 @@ def test_every_stage_of_the_pipeline_takes_effect_and_leaves_clean_texts_alone(s
     }
     for name, table in tables.items():
         small_frame(spark, *table).write.parquet(str(tmp_path / f"{name}.parquet"))
-    kept = clean | {202: "ab", 203: "cd", 204: "", 205: ""}
+    kept = clean | own | {204: "", 205: ""}
     expected = [(doc_id, plain.id_checksum([*tokenize(text), 0])) for doc_id, text in kept.items()]
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids_crc32"), expected)
 
