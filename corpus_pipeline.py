@@ -14,12 +14,9 @@ from courtform.llm.queries import training_sequences
 from courtform.llm.repeated_passages import drop_repeated_passages
 from courtform.llm.toxicity import drop_toxic, train_toxicity
 from courtform.llm.workspace import stored, workspace
-from courtform.runtime import build_session
+from courtform.runtime import build_session, spread
 from courtform.sources.datasets import table
 
-# Short enough that a passage of fifty words is longer, even if its words have only three letters.
-MIN_REPEAT_BYTES = 200
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the dataset's labels rejects."""
@@ -32,8 +29,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur more than once, and count each text's characters again."""
-    cut = drop_repeated_passages(docs, MIN_REPEAT_BYTES)
+    """Cut out repeated passages from fifty words or 400 bytes on, and count each text's characters again."""
+    cut = drop_repeated_passages(docs, min_bytes=400, min_words=50)
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
@@ -52,7 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents. Each result is written as Parquet and read again by the next."""
-    docs = table(spark, sf_dir, "documents")
+    docs = spread(table(spark, sf_dir, "documents"), "doc_id")
     *cleaning, (last_name, last_stage) = STAGES
     with workspace(spark, "corpus-pipeline") as space:
         for _, stage in cleaning:

@@ -5,7 +5,7 @@ copies and the inside of shared passages without reading a text. Where the stret
 each kind is read, and the match is extended byte by byte in both directions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,17 +43,20 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, batches: int = 4)
         return cut_spans(documents, repeated_spans(documents, index))
 
 
-def drop_repeated_passages(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """The rows with what ``remove_repeats`` keeps as their ``text``, and no other change.
 
-    A character goes whole if any of its bytes goes. A row that loses all its text is dropped; null and empty texts stay.
+    With ``min_words``, shorter passages go too if they have that many words and at least half of ``min_bytes``.
+    A character goes whole if any of its bytes goes. A row that loses all its text goes; null and empty texts stay.
     """
     row = unused_name(documents, "row")
-    cut = remove_repeats(documents.select("doc_id", "text", F.struct("*").alias(row)), min_bytes)
+    rows = documents.select("doc_id", "text", F.struct("*").alias(row))
+    cut = remove_repeats(rows, min_bytes // 2 if min_words else min_bytes)
+    cut = cut.withColumn("spans", _with_bytes(lambda raw: _passages(raw, min_bytes, min_words or 0)))
     touched = F.size("spans") > 0
-    text = F.when(touched, _without(_bytes(), _whole_characters(F.col("spans"))).cast("string")).otherwise(F.col("text"))
-    cleaned = cut.select(F.col(row).withField("text", text).alias(row), touched.alias("touched"))
-    return cleaned.where(~F.col("touched") | (F.col(row)["text"] != "")).select(f"{row}.*")
+    text = F.when(touched, _with_bytes(_between_spans)).otherwise(F.col("text"))
+    is_emptied = F.get("spans", 0)["stop"] - F.get("spans", 0)["start"] == F.octet_length("text")
+    return cut.where(~touched | ~is_emptied).select(F.col(row).withField("text", text).alias(row)).select(f"{row}.*")
 
 
 def repeated_spans(documents: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -78,7 +81,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     own_key = [mine == F.col(found)[name] for mine, name in zip(text_key(), TEXT_KEY)]
     joined = documents.join(spans.select(F.struct("*").alias(found)), own_key, "left")
     spanned = joined.withColumn("spans", F.coalesce(F.col(found)["spans"], F.array())).drop(found)
-    return spanned.withColumn("kept", _without(_bytes(), F.col("spans")))
+    return spanned.withColumn("kept", _with_bytes(_between_spans).cast("binary"))
 
 
 def _extended_matches(kinds: DataFrame, documents: DataFrame, min_bytes: int, space: Workspace) -> DataFrame:
@@ -187,29 +190,31 @@ def _bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def _without(raw: Column, spans: Column) -> Column:
-    """The bytes between the spans, end to end."""
+def _with_bytes(compute: Callable[[Column], Column]) -> Column:
+    """``compute`` of the text's bytes. As the element of an array, they are made once and not for every span."""
+    return F.transform(F.array(_bytes()), compute)[0]
 
-    def gaps(held: Column) -> Column:
-        starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(held))
-        return F.zip_with(starts, stops, lambda start, stop: F.substring(held, start + 1, stop - start).cast("string"))
 
-    # As the element of an array, the text is turned into bytes once and not for every gap.
-    return F.array_join(F.transform(F.array(raw), gaps)[0], "").cast("binary")
+def _between_spans(raw: Column) -> Column:
+    starts, stops = F.array_prepend("spans.stop", 0), F.array_append("spans.start", F.length(raw))
+    gaps = F.zip_with(starts, stops, lambda start, stop: F.substring(raw, start + 1, stop - start).cast("string"))
+    return F.array_join(gaps, "")
 
 
-def _whole_characters(spans: Column) -> Column:
-    """The spans, widened so that they neither start nor stop inside a character."""
+def _passages(raw: Column, min_bytes: int, min_words: int) -> Column:
+    """The spans with enough bytes or enough words, widened so that they neither start nor stop inside a character."""
 
-    def widened(held: Column) -> Column:
-        def boundary(place: Column, step: int) -> Column:
-            places = [place + step * moved for moved in range(3)]
-            whole = [F.when(~F.substring(held, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in places]
-            return F.coalesce(*whole, place + 3 * step)
+    def is_passage(span: Column) -> Column:
+        length = span["stop"] - span["start"]
+        words = F.regexp_count(F.substring(raw, span["start"] + 1, length).cast("string"), F.lit(r"\S+"))
+        return (length >= min_bytes) | (words >= min_words)
 
-        def widen(span: Column) -> Column:
-            return F.struct(boundary(span["start"], -1).alias("start"), boundary(span["stop"], 1).alias("stop"))
+    def boundary(place: Column, step: int) -> Column:
+        places = [place + step * moved for moved in range(3)]
+        whole = [F.when(~F.substring(raw, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in places]
+        return F.coalesce(*whole, place + 3 * step)
 
-        return F.transform(spans, widen)
+    def widen(span: Column) -> Column:
+        return F.struct(boundary(span["start"], -1).alias("start"), boundary(span["stop"], 1).alias("stop"))
 
-    return F.transform(F.array(_bytes()), widened)[0]
+    return F.transform(F.filter("spans", is_passage), widen)

@@ -64,7 +64,8 @@ def test_sentence_pieces(run, texts):
 
 
 def test_packing_comes_within_one_sequence_of_the_lower_bound(run, texts, tokenize):
-    columns = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    piece = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+    columns = f"{piece}, sequence_id bigint, offset bigint"
     rows, total = run(queries.packed_sequences, columns), sum(len(tokenize(text)) + 1 for text in texts.values())
     assert sum(row[3] for row in rows) == total
     assert plain.assert_gapless([(*row[5:], row[3]) for row in rows], 2048) <= total // 2048 + 2
@@ -100,7 +101,7 @@ def test_the_language_model_beats_its_exact_base_on_held_out_text(run, texts):
     counts = "n_tokens bigint, n_known bigint, train_tokens bigint"
     columns = f"doc_id bigint, held_out boolean, {counts}, base_score double, score double"
     rows, held_out = run(queries.language_model_scores, columns), [zlib.crc32(str(n).encode()) % 5 == 1 for n in texts]
-    expected = [(*row, *scores) for *row, scores in zip(texts, held_out, plain.unigram_scores(texts.values(), held_out))]
+    expected = [(*row, *base) for *row, base in zip(texts, held_out, plain.unigram_scores(texts.values(), held_out))]
     assert_same_rows([row[:-1] for row in rows], expected, tolerance=1e-7)
     assert sum(row[-1] - row[-2] for row in rows if row[1]) > 0.1 * sum(row[2] for row in rows if row[1])
 

@@ -70,6 +70,14 @@ def test_cleaned_texts_hold_whole_characters_and_keep_their_columns(corpus):
     assert_same_rows(cleaned, [(*row, *["theirs"] * len(CLASHING)) for row in expected])
 
 
+def test_a_limit_in_words_also_takes_shorter_passages_but_no_quotations(corpus):
+    wordy, quotation, unspaced = " ".join(map(str, range(20))), prose("quotation", 9), prose(0, 25).replace(" ", "")
+    assert SIZE <= len(quotation) < 2 * SIZE <= len(unspaced) and len(wordy) < 2 * SIZE
+    texts = [f"{mark}{passage}{mark}" for passage in (wordy, quotation, unspaced) for mark in "<>"]
+    cleaned = drop_repeated_passages(corpus(texts), 2 * SIZE, min_words=20)
+    assert [row.text for row in sorted(cleaned.collect())] == ["<<", ">>", *texts[2:4], "<<", ">>"]
+
+
 def test_an_empty_table_and_too_short_a_limit(corpus):
     assert remove_repeats(corpus([]), batches=1).isEmpty()
     with pytest.raises(ValueError, match="at least 32"):
