@@ -17,7 +17,7 @@ from courtform.llm.salting import unused_name, with_group_totals
 from courtform.llm.suffix_index import PREFIX_BYTES, TEXT_KEY, SuffixIndex, keyed_texts, picked_suffixes, text_key
 from courtform.llm.tasks import whole_groups
 from courtform.llm.workspace import Workspace, stored, workspace
-from courtform.runtime import rows_matching, task_count
+from courtform.runtime import task_count
 
 # The suffixes of one prefix are extended in one task if they are at most a task's fair share, within these bounds.
 GROUP_SIZE_BOUNDS = (256, 8_192)
@@ -62,7 +62,7 @@ def drop_repeated_passages(documents: DataFrame, min_bytes: int = 400, min_words
 def repeated_spans(documents: DataFrame, index: SuffixIndex) -> DataFrame:
     """For each text with repeats, its ``TEXT_KEY`` and ordered ``spans``. ``documents`` are all that are indexed."""
     with workspace(index.spark, "repeats") as space:
-        matched = space.store(rows_matching(index.suffixes(), index.matched_prefixes()))
+        matched = space.store(index.suffixes().join(index.matched_prefixes().hint("merge"), "prefix", "left_semi"))
         place = F.struct(*TEXT_KEY, "start")
         totals = [F.sum("copies").alias("occurrences"), F.min(place).alias("first")]
         stretches = matched.withColumn("prefix", F.xxhash64("prefix"))
@@ -79,7 +79,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Give every row its ``spans`` from ``repeated_spans``, and the bytes that are ``kept`` without them."""
     found = unused_name(documents, "found")
     own_key = [mine == F.col(found)[name] for mine, name in zip(text_key(), TEXT_KEY)]
-    joined = documents.join(spans.select(F.struct("*").alias(found)), own_key, "left")
+    joined = documents.join(spans.select(F.struct("*").alias(found)).hint("merge"), own_key, "left")
     spanned = joined.withColumn("spans", F.coalesce(F.col(found)["spans"], F.array())).drop(found)
     return spanned.withColumn("kept", _with_bytes(_between_spans).cast("binary"))
 
@@ -92,9 +92,8 @@ def _extended_matches(kinds: DataFrame, documents: DataFrame, min_bytes: int, sp
     limit = min(max(rivals.count() // task_count(documents.sparkSession), smallest), largest)
 
     wanted = F.collect_list(F.struct("prefix", "size", "start", "windows", "lead")).alias("wanted")
-    texts = rows_matching(keyed_texts(documents), rivals.select(*TEXT_KEY))
     copy = F.row_number().over(Window.partitionBy(*TEXT_KEY).orderBy(*TEXT_KEY))
-    texts = texts.select(*TEXT_KEY, _bytes().alias("raw"), copy.alias("copy")).where(F.col("copy") == 1)
+    texts = keyed_texts(documents).select(*TEXT_KEY, _bytes().alias("raw"), copy.alias("copy")).where("copy = 1")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +172,8 @@ def _window_matches(stretches: DataFrame, min_bytes: int, space: Workspace) -> D
     window = F.xxhash64(F.substring("bytes", F.col("shift") + 1, min_bytes)).alias("window")
     windows = each.select(*TEXT_KEY, (F.col("start") + F.col("shift")).alias("start"), "prefix", window)
     repeated = space.store(windows.groupBy("prefix", "window").count().where(F.col("count") > 1).drop("count"))
-    return rows_matching(windows, repeated).select(*TEXT_KEY, "start", (F.col("start") + min_bytes).alias("stop"))
+    twins = windows.join(repeated.hint("merge"), repeated.columns, "left_semi")
+    return twins.select(*TEXT_KEY, "start", (F.col("start") + min_bytes).alias("stop"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
