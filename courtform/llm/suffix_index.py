@@ -35,7 +35,7 @@ SUFFIX_SCHEMA = (
 
 def text_key() -> list[Column]:
     """What tells texts apart, even where ids are null or repeated."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.hash("text")]
+    return [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.hash("text")]
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
