@@ -18,6 +18,7 @@ from courtform.operators.links import (
     with_stored_flag,
 )
 from courtform.operators.schedules import league_schedules
+from courtform.runtime import durable
 
 # A sketch of 2^14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -39,7 +40,8 @@ def coverage(store: DataFrame, log: DataFrame) -> DataFrame:
     linked = schedules.select("league", "season", F.explode(linked_game_names(F.col("html"))).alias("name")).distinct()
     held = of_kind(store, BOX_SCORE).select("name", F.lit(True).alias("stored"))
     fetched = successful(log, BOX_SCORE).select("name", F.lit(False).alias("stored"))
-    known = held.unionByName(fetched).groupBy("name").agg(F.max("stored").alias("stored"))
+    # Spark splits a hot name only if the join's other side does not come straight out of an aggregate.
+    known = durable(held.unionByName(fetched).groupBy("name").agg(F.max("stored").alias("stored")))
     counts = (
         linked.join(known, "name", "left")
         .groupBy("league", "season")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions.grids import html_tables
-from courtform.functions.text import to_count, to_iso_date
+from courtform.functions.text import leading_date, to_count, to_iso_date
 from courtform.functions.urls import is_schedule_file
 from courtform.operators.box_scores import EXTRA_HEADER_CLASSES
 
@@ -52,6 +52,47 @@ def open_fixtures(schedule: DataFrame, games: DataFrame) -> DataFrame:
     return schedule.where(~F.col("played")).join(hosted, hosted.columns, "left_anti").select(*FIXTURE_KEY)
 
 
+def standings(schedule: DataFrame) -> DataFrame:
+    """Each team's record in each league and season, from the played ``scheduled_games``.
+
+    ``place`` ranks by the share of games won, then by the difference in points. Teams equal in both share a place.
+    """
+    sides = (
+        F.struct(
+            F.col(own).alias("team"), F.col(f"{own}_points").alias("scored"), F.col(f"{other}_points").alias("allowed")
+        )
+        for own, other in (("host", "visitor"), ("visitor", "host"))
+    )
+    results = schedule.where("played").select("league", "season", F.inline(F.array(*sides)))
+    records = results.groupBy("league", "season", "team").agg(
+        F.count("*").alias("n_games"),
+        F.count_if(F.col("scored") > F.col("allowed")).alias("n_wins"),
+        F.count_if(F.col("scored") < F.col("allowed")).alias("n_losses"),
+        F.sum("scored").alias("points_for"),
+        F.sum("allowed").alias("points_against"),
+    )
+    merit = (F.col("n_wins") / F.col("n_games")).desc(), (F.col("points_for") - F.col("points_against")).desc()
+    return records.withColumn("place", F.rank().over(Window.partitionBy("league", "season").orderBy(*merit)))
+
+
+def contradicted_games(schedule: DataFrame, line_scores: DataFrame) -> DataFrame:
+    """The ``scheduled_games`` whose pair has a box score that day, but none with the schedule's points.
+
+    The ``problem`` is 'different_points', or 'listed_unplayed' if the schedule has no result.
+    """
+    results = line_scores.where(F.col("home") == 1).select(
+        leading_date(F.col("game_id")).alias("date"),
+        F.col("team_opp").alias("visitor"),
+        F.col("team").alias("host"),
+        F.array("total_opp", "total").alias("points"),
+    )
+    pairing = ["date", "visitor", "host"]
+    compared = schedule.join(results.groupBy(*pairing).agg(F.collect_set("points").alias("results")), pairing)
+    confirmed = F.col("played") & F.array_contains("results", F.array("visitor_points", "host_points"))
+    problem = F.when(F.col("played"), "different_points").otherwise("listed_unplayed")
+    return compared.where(~confirmed).select(*FIXTURE_KEY, "visitor_points", "host_points", problem.alias("problem"))
+
+
 def _cells_at(place: int) -> Column:
     """The cells of the table's column at ``place``, or none if it is not that wide."""
     reaching = F.filter("columns", lambda column: column["first"] + column["width"] > place)

@@ -34,6 +34,16 @@ def schedule_games(spark: SparkSession, dataset: str) -> DataFrame:
     return schedules.scheduled_games(table(spark, dataset, "standings_pages"))
 
 
+def league_standings(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every league's table for every season, from the results on the stored schedules."""
+    return schedules.standings(schedule_games(spark, dataset))
+
+
+def schedule_contradictions(spark: SparkSession, dataset: str) -> DataFrame:
+    """The scheduled games whose stored box score gives another result, or one that the schedule lacks."""
+    return schedules.contradicted_games(schedule_games(spark, dataset), line_scores(spark, dataset))
+
+
 def team_summaries(spark: SparkSession, dataset: str) -> DataFrame:
     """The total and the best player value of every stat, per game and team."""
     return box_scores.team_summaries(box_score_pages(spark, dataset))

@@ -83,6 +83,10 @@ COLUMNS = {
     "latest_team_form": (
         "team string, game_id string, season int, date date, won boolean, n_games bigint, form array<double>"
     ),
+    "league_standings": (
+        "league string, season int, team string, n_games bigint, n_wins bigint, n_losses bigint, points_for bigint, "
+        "points_against bigint, place int"
+    ),
     "legacy_csv_to_accuracy": "scope string, n_predictions bigint, n_correct bigint, accuracy_pct double",
     "line_scores": (
         "game_id string, team string, home int, total int, n_periods int, team_opp string, total_opp int, won boolean"
@@ -121,6 +125,10 @@ COLUMNS = {
     ),
     "scale_on_past_seasons": "game_id string, team string, features array<double>, n_outside int",
     "scaled_features": "game_id string, team string, season int, features array<double>",
+    "schedule_contradictions": (
+        "league string, season int, date date, visitor string, host string, game_no int, visitor_points int, "
+        "host_points int, problem string"
+    ),
     "schedule_games": (
         "league string, season int, date date, visitor string, host string, game_no int, visitor_points int, "
         "host_points int, played boolean"

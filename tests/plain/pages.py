@@ -166,6 +166,33 @@ def schedule_games(t):
     return [(*game, *pair, None not in pair) for game, pair in points.items()]
 
 
+def league_standings(t):
+    results = {}
+    for league, season, _, visitor, host, _, *points, played in schedule_games(t):
+        for team, result in ((visitor, points), (host, points[::-1])) if played else ():
+            results.setdefault((league, season), {}).setdefault(team, []).append(result)
+    rows = []
+    for scope, teams in results.items():
+        margins = {team: [own - other for own, other in played] for team, played in teams.items()}
+        merits = {team: (sum(m > 0 for m in found) / len(found), sum(found)) for team, found in margins.items()}
+        for team, found in margins.items():
+            record = len(found), sum(m > 0 for m in found), sum(m < 0 for m in found), *map(sum, zip(*teams[team]))
+            rows.append((*scope, team, *record, 1 + sum(merit > merits[team] for merit in merits.values())))
+    return rows
+
+
+def schedule_contradictions(t):
+    hosted = [row for row in line_scores(t) if row[2] == 1]
+    results = {(game_id[:8], visitor, host, away, own) for game_id, host, _, own, _, visitor, away, _ in hosted}
+    pairings = {result[:3] for result in results}
+    return [
+        (*game, *points, "different_points" if played else "listed_unplayed")
+        for row in schedule_games(t)
+        for game, points, played, pairing in [(row[:6], row[6:8], row[8], (f"{row[2]:%Y%m%d}", *row[3:5]))]
+        if pairing in pairings and not (played and (*pairing, *points) in results)
+    ]
+
+
 def team_summaries(t):
     return [
         (game.game_id, team, stat, *values) for game, team in sides(t) for stat, values in game.summary(team).items()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtform import runtime
 from courtform.functions.vectors import named
-from courtform.operators import audits, links, parsing
+from courtform.operators import audits, crawl_reports, links, parsing
 from courtform.operators.box_scores import game_pages
 from courtform.operators.matchups import matchup_examples
 from courtform.operators.scaling import Scaling
@@ -117,20 +117,32 @@ def test_a_small_arrival_shuffles_neither_html_nor_the_stored_names(
     assert shuffles(plan(game_jobs.pages_named(pages, runtime.durable(names)))) == 0
 
 
-def test_a_page_name_that_most_links_share_is_divided_among_tasks(spark, only_checked_broadcasts, plan):
-    name = F.when(F.col("id") % 3 > 0, "latest.html").otherwise(F.col("id").cast("string")).alias("name")
-    linked, pages = spark.range(60_000, numPartitions=8).select("id", name), spark.range(0, 900, 3).select(name)
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda seeds, log, store: links.with_stored_flag(links.index_links(log), links.of_kind(store, "standings")),
+        lambda seeds, log, store: crawl_reports.coverage(store, log),
+        crawl_reports.reachability,
+    ],
+    ids=["stored flag", "coverage", "reachability"],
+)
+def test_a_page_that_all_others_link_is_divided_among_tasks(spark, frame, only_checked_broadcasts, plan, report):
+    leagues, popular = [f"L{number}" for number in range(5000)], samples.links("/boxscores/L0_2020_may.html")
+    seeds = links.seeds(frame("leagues", [(league, None) for league in leagues]), [2020])
+    indexes = [samples.fetch(0, "index", f"/leagues/{league}_2020_games.html", popular) for league in leagues]
+    schedules = frame("standings_pages", [(f"{league}_2020_may.html", popular, None) for league in leagues])
+    store = schedules.withColumn("kind", F.explode(F.array(F.lit("standings"), F.lit("scores"))))
     sizes_of_a_large_table = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with ExitStack() as settings:
         for setting in sizes_of_a_large_table.items():
             settings.enter_context(runtime.session_setting(spark, *setting))
-        flagged = links.with_stored_flag(linked, pages)
-        assert sum(row.stored for row in flagged.collect()) == 300
-    assert "skew=true" in plan(flagged)
+        result = report(seeds, frame("fetch_log", indexes), store)
+        assert len(result.collect()) >= len(leagues)
+    assert "skew=true" in plan(result)
 
 
 def test_quantiles_of_a_large_season_are_merged_in_stages_and_within_their_rank_bound(spark, plan):
