@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop toxic texts, near copies and repeated passages, then pack.
 
 Run it with ``spark-submit corpus_pipeline.py DATASET OUTPUT``. The dataset is a folder with ``documents.parquet`` and
-``labels.parquet``.
+``labels.parquet``. Every stage reads whole texts of any length and turns an empty table into an empty one. The first
+three pass all other columns through, whatever their names and also where they are null.
 """
 
 import argparse
@@ -19,23 +20,36 @@ from courtform.sources.datasets import table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the dataset's labels rejects."""
+    """Drop the documents that a classifier trained on the dataset's labels rejects.
+
+    Each row is judged on its own, repeated or not. A null text counts as empty, and null labels are ignored.
+    """
     return drop_toxic(docs, train_toxicity(docs, table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80 percent alike."""
+    """Keep one document of each group whose five-word shingles are at least 80 percent alike.
+
+    The smallest id stays, and a repeated row stays once. Null and empty texts, and rows without an id, all stay.
+    """
     return drop_near_duplicates(docs, Similarity(words_per_shingle=5, percent=80))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages from fifty words or 400 bytes on, and count each text's characters again."""
+    """Cut out repeated passages from fifty words or 400 bytes on, and count each text's characters again.
+
+    All occurrences go, and so does a row with nothing left, such as a long text in a repeated row. Null and empty texts
+    stay, and a null id makes no difference.
+    """
     cut = drop_repeated_passages(docs, min_bytes=400, min_words=50)
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
+    """Give every piece of every document its place in a sequence of 2,048 tokens.
+
+    Every row is packed, also if it is repeated or has no id. A null or empty text is one piece with the end id alone.
+    """
     return training_sequences(docs)
 
 

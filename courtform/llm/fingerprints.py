@@ -50,7 +50,7 @@ def fingerprint_texts(
     Signatures are hexadecimal and joined by ``-``; a subset without a term of the text leaves its place empty. A text
     with under ``min_terms`` lexicon terms, such as a null or empty one, takes its first signature from all its terms,
     so that unrelated short texts do not match. Null is a key like any other, rows that share a key are one text, and
-    other columns are ignored. Input that is already partitioned by part of the key is not shuffled.
+    other columns are ignored. An empty table stays empty. Input that is partitioned by part of the key is not shuffled.
     """
     terms, place, term, whole, kept = (unused_name(texts, name) for name in ("terms", "place", "term", "whole", "kept"))
     listed = texts.select(*key, distinct_terms("text").alias(terms))
@@ -60,9 +60,7 @@ def fingerprint_texts(
     # A text's first row stays even if its term is not in the lexicon, so that no text is lost.
     each = each.join(known, F.col(term) == F.col(kept), "left")
     each = each.where(F.col(kept).isNotNull() | (F.coalesce(place, F.lit(0)) == 0))
-    gathered = each.groupBy(*key).agg(
-        F.sort_array(F.array_distinct(F.collect_list(kept))).alias(kept), F.min(whole).alias(whole)
-    )
+    gathered = each.groupBy(*key).agg(F.sort_array(F.collect_set(kept)).alias(kept), F.min(whole).alias(whole))
     first = F.hex(F.when(F.size(kept) >= min_terms, F.xxhash64(kept)).otherwise(F.col(whole)))
     others = [_subset_signature(F.col(kept), seed, share) for seed, share in enumerate(subset_shares)]
     return gathered.select(*key, F.concat_ws("-", first, *others).alias("fingerprint"))

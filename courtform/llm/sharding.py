@@ -42,14 +42,16 @@ def shard_of(key: Column | str, shards: int) -> Column:
     return F.arrow_udf(jump, "int")(F.xxhash64((F.col(key) if isinstance(key, str) else key).cast("string")))
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot``, the row's place in its shard from 0 without gaps, in a stable shuffled order.
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
+    """Add ``shard`` and ``slot``, the row's place in its shard from 0 without gaps, in order of a hash of ``row_id``.
 
-    No task ever holds a whole shard. Rows with the same key, null included, share a shard and get neighbouring slots.
-    Columns with the two new names are replaced, all others are kept as they are, and an empty table stays empty.
+    Rows with the same key, null included, share a shard, but no task holds all rows of a shard or of a common key.
+    Repeated rows get neighbouring slots. Columns with the two new names are replaced, all others, texts too, are kept
+    as they are, and an empty table stays empty.
     """
     # Declaring the shard non-null keeps Spark from computing it a second time to filter the join's input.
-    return number_within(rows.withColumn("shard", F.coalesce(shard_of(key, shards), F.lit(0))), "shard", [key], "slot")
+    shard = F.coalesce(shard_of(key, shards), F.lit(0))
+    return number_within(rows.withColumn("shard", shard), "shard", [row_id], "slot")
 
 
 def shard_moves(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:

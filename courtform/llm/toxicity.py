@@ -106,6 +106,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float =
     """Add ``score`` and ``predicted``, which is 1 from ``threshold`` on, replacing columns of these names.
 
     Each row is scored on its own whole text, without a shuffle, so repeated rows and null ids are scored like others.
+    Null and empty texts get the same score, and an empty table stays empty.
     """
     scored = documents.withColumn("score", model.score(documents.sparkSession, "text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

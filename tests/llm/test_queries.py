@@ -15,7 +15,7 @@ from courtform.llm.tokenizing import tokenizer_file
 from courtform.runtime import small_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import plain
-from tests.llm.corpus import prose
+from tests.llm.corpus import CLASHING, prose
 
 
 def column(dataset, table, key, value):
@@ -126,15 +126,22 @@ def test_every_stage_of_the_pipeline_takes_effect_and_leaves_clean_texts_alone(s
     toxic = {doc_id: f"{prose(doc_id, 60)} zorglump zorglump" for doc_id in range(100, 112)}
     own = {doc_id: f"{prose(doc_id, 60)}{doc_id}" for doc_id in (202, 203)}
     others = {200: clean[0], 201: f"{clean[1]} again", 204: None, 205: ""} | {n: own[n] + passage for n in own}
-    rows = [(doc_id, text, None, "web", 0) for doc_id, text in (clean | toxic | others).items()]
+    clean |= {None: prose("no id", 80), 300: prose("long", 160_000)}
+    rows = [(doc_id, text, None, "web", None) for doc_id, text in (clean | toxic | others).items()]
     tables = {
         "documents": (rows + rows[:3], "doc_id long, text string, lang string, source string, n_chars long"),
         "labels": ([(doc_id, int(doc_id in toxic)) for doc_id in range(10, 110)], "doc_id long, toxic int"),
     }
     for name, table in tables.items():
-        small_frame(spark, *table).write.parquet(str(tmp_path / f"{name}.parquet"))
+        with_extras = small_frame(spark, *table).selectExpr("*", *(f"1 AS {extra}" for extra in CLASHING))
+        with_extras.write.parquet(str(tmp_path / f"{name}.parquet"))
     kept = clean | own | {204: "", 205: ""}
-    expected = [(doc_id, plain.id_checksum([*tokenize(text), 0])) for doc_id, text in kept.items()]
+    expected = [
+        (doc_id, plain.id_checksum(ids[start : start + 2048]))
+        for doc_id, text in kept.items()
+        for ids in [[*tokenize(text), 0]]
+        for start in range(0, len(ids), 2048)
+    ]
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids_crc32"), expected)
 
 

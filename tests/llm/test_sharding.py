@@ -40,6 +40,12 @@ def test_slots_are_gapless_amid_null_and_repeated_keys(corpus):
     assert assign_shards(corpus([]), 8).isEmpty()
 
 
+def test_a_key_with_a_third_of_the_rows_stays_in_one_shard(spark):
+    rows = spark.range(900).withColumn("source", F.when(F.col("id") % 3 > 0, F.col("id")))
+    common = assign_shards(rows, 4, key="source", row_id="id").where("source IS NULL").collect()
+    assert len({row.shard for row in common}) == 1 and len({row.slot for row in common}) == 300
+
+
 def test_written_shards_do_not_depend_on_the_type_of_the_key(spark, tmp_path):
     write_shards(spark.range(200), str(tmp_path / "shards"), 3, key="id")
     expected = spark.range(200).select("id", shard_of(F.col("id").cast("int"), 3))
