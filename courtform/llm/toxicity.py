@@ -26,10 +26,10 @@ THRESHOLD = 0.3
 _BREAKS_WORD = is_space(np.arange(129)) | np.isin(np.arange(129), list(b'.,;:!?"()[]{}'))
 _COUNTING_BYTES = 1 << 19
 _LEARNING_RATE, _PENALTY = 0.1, 0.0003
-# Long texts hold many n-grams by chance, so a text counts fully only for those that it has once in this many words.
-_WORDS_PER_OCCURRENCE = 200
-# The G statistic below which an n-gram is taken for noise.
-_CLEAR_EVIDENCE = 6
+# Long texts hold many n-grams by chance, so one occurrence counts for half in a text of this many words, and so on.
+_HALF_WEIGHT_WORDS = 100
+# The G statistics below which an n-gram is taken for noise, and from which on it is fully trusted.
+_LEAST_EVIDENCE, _FULL_EVIDENCE = 4, 20
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def train_toxicity(
     with workspace(spark, "toxicity") as space:
         texts = documents.select("doc_id", "text").join(chosen, "doc_id")
         examples = space.store(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        buckets = _telling_buckets(examples, max_ngrams)
+        buckets, trust = _telling_buckets(examples, max_ngrams)
         rows_of_buckets = once_per_worker(spark, _row_table, buckets)
 
         def bags_of(texts: Ragged) -> pa.Array:
@@ -98,8 +98,10 @@ def train_toxicity(
         bag = text_function(bags_of, "rows array<int>, shares array<float>")("text").alias("bag")
         sample = examples.select("doc_id", "toxic", bag).select("doc_id", "toxic", "bag.*").toArrow().sort_by("doc_id")
     rows, shares = (Ragged.from_lists(sample[name].combine_chunks()) for name in ("rows", "shares"))
-    toxic = sample["toxic"].to_numpy()
-    return ToxicityModel(buckets, *_fit(rows, shares.values, toxic, (len(buckets), dimensions), steps))
+    # Fitting on shrunken shares penalises the vectors of doubtful n-grams more.
+    shrunken, toxic = shares.values * trust[rows.values], sample["toxic"].to_numpy()
+    vectors, softmax, bias = _fit(rows, shrunken, toxic, (len(buckets), dimensions), steps)
+    return ToxicityModel(buckets, vectors * trust[:, None], softmax, bias)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -167,17 +169,18 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 owners = points.owners() << BUCKET_BITS
                 keys = [(owners[: len(buckets)] | buckets)[within] for buckets, within in _ngrams(points.values)]
                 keys, occurrences = np.unique(np.concatenate(keys), return_counts=True)
-                weights = 100 * _WORDS_PER_OCCURRENCE * occurrences // _word_counts(points)[keys >> BUCKET_BITS]
+                words = _word_counts(points)[keys >> BUCKET_BITS]
+                weights = 100 * occurrences * _HALF_WEIGHT_WORDS // (words + _HALF_WEIGHT_WORDS)
                 np.add.at(counts[label], keys & (1 << BUCKET_BITS) - 1, np.minimum(weights, 100).astype(np.int32))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _telling_buckets(examples: DataFrame, max_ngrams: int) -> np.ndarray:
-    """The buckets that are most clearly more common in toxic texts than in clean ones, by the G-test."""
+def _telling_buckets(examples: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the G-test ties most clearly to toxic texts, and how far each is trusted, up to 1."""
     total, toxic_total = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic_total or toxic_total == total:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     counts = examples.select("text", "toxic").mapInArrow(_count_buckets, "bucket long, clean int, toxic int")
     counts = counts.groupBy("bucket").agg(*((F.sum(name) / 100).alias(name) for name in ("clean", "toxic")))
     toxic, clean, prior = F.col("toxic"), F.col("clean"), toxic_total / total
@@ -190,7 +193,9 @@ def _telling_buckets(examples: DataFrame, max_ngrams: int) -> np.ndarray:
     best = leaning.orderBy(F.desc("evidence"), "bucket").limit(max_ngrams).toArrow()
     buckets, strengths = (column.to_numpy() for column in best.columns)
     # A handful of examples cannot give clear evidence, and then the best there is has to do.
-    return np.sort(buckets[strengths >= min(_CLEAR_EVIDENCE, strengths.max(initial=0) / 2)])
+    strongest = strengths.max(initial=0)
+    kept = strengths > min(_LEAST_EVIDENCE, strongest / 2)
+    return buckets[kept], np.minimum(strengths[kept] / min(_FULL_EVIDENCE, strongest), 1) ** 2
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
