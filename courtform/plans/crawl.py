@@ -25,7 +25,7 @@ from courtform.operators.links import (
     of_kind,
     seeds,
 )
-from courtform.runtime import cached, durable, rows_matching, small_frame
+from courtform.runtime import cached, durable, rows_matching
 from courtform.sources.recording import Recording
 from courtform.sources.tables import Table, publish
 from courtform.sources.web import Fetcher
@@ -107,8 +107,8 @@ def crawl_site(
     spark = leagues.sparkSession
     indexes = fetch(seeds(leagues, seasons, host).withColumn("kind", F.lit(INDEX)), folder, site)
     schedules = _missing_pages(index_links(indexes, host), SCHEDULE, folder)
-    schedule_attempts = _fetch_in_link_order(schedules, folder, host, site)
-    publish(never_loaded(with_fragment(indexes.unionByName(schedule_attempts))), f"{folder}/failed_urls")
+    attempts = reduce(DataFrame.unionByName, _fetch_in_link_order(schedules, folder, host, site), indexes)
+    publish(never_loaded(with_fragment(attempts)), f"{folder}/failed_urls")
 
     games = _missing_pages(game_links(of_kind(read_store(spark, folder), SCHEDULE), host), BOX_SCORE, folder)
     _fetch_in_link_order(games, folder, host, site)
@@ -123,15 +123,14 @@ def _missing_pages(links: DataFrame, kind: str, folder: str) -> DataFrame:
     return durable(not_stored(urls, read_store(links.sparkSession, folder)))
 
 
-def _fetch_in_link_order(urls: DataFrame, folder: str, host: str, site: Site) -> DataFrame:
-    """Try each name's URLs until one loads, store the first that does, and return all attempts.
+def _fetch_in_link_order(urls: DataFrame, folder: str, host: str, site: Site) -> list[DataFrame]:
+    """Try each name's URLs until one loads, store the first that does, and return each instalment's attempts.
 
     A name that keeps failing gets ever more URLs per pass, so that thousands of them take only a few dozen passes.
     A link such as '@elsewhere/' would lead away from the host, and is never requested.
     """
     spark = urls.sparkSession
-    untried, tried = urls.where(F.col("url").startswith(f"{host}/")), 0
-    attempts = [small_frame(spark, [], _LOG_SCHEMA)]
+    untried, tried, attempts = urls.where(F.col("url").startswith(f"{host}/")), 0, []
     place = F.row_number().over(Window.partitionBy("name").orderBy("order"))
     while not untried.isEmpty():
         at_once = max(1, tried // 2)
@@ -141,7 +140,7 @@ def _fetch_in_link_order(urls: DataFrame, folder: str, host: str, site: Site) ->
             _store_first_linked(attempts[-1], instalment, folder)
         untried = durable(not_stored(untried.join(requests, "url", "left_anti"), read_store(spark, folder)))
         tried += at_once
-    return reduce(DataFrame.unionByName, attempts)
+    return attempts
 
 
 def _store_first_linked(attempts: DataFrame, requests: DataFrame, folder: str) -> None:

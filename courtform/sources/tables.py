@@ -19,6 +19,8 @@ from courtform.runtime import broadcast_if_small, cached, hadoop_path, rows_matc
 BUCKETS_SETTING = "spark.courtform.tableBuckets"
 CORES_PER_BUCKET = 8
 
+# Readers pass over folders whose names start with an underscore.
+_STAGED = "_staged/rows"
 _BUCKET_FOLDER = re.compile(r"bucket_of_([0-9]+)=[0-9]+")
 _WRITTEN_BY_SPARK = re.compile(r"\.?(?:part-.*|_SUCCESS(?:\.crc)?|_temporary|spark-staging-.*)")
 
@@ -40,7 +42,7 @@ class Table:
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The current rows, or those in some ``partitions``."""
-        if not self._has_files():
+        if not exists(self.spark, self.path):
             return small_frame(self.spark, [], self.schema)
         rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
         return (rows if partitions is None else rows.where(partitions)).select(*self.schema.names)
@@ -75,7 +77,7 @@ class Table:
         """
         with cached(rows.to(self.schema)) as changes:
             partitions = self.partitions_of(changes) if partitions is None else partitions
-            if not self._has_files():
+            if not exists(self.spark, self.path):
                 self.append(changes)
             elif count := changes.count():
                 keys = broadcast_if_small(changes.select(*self.key), count)
@@ -91,11 +93,11 @@ class Table:
 
         Spark swaps them in one by one, so they are first written aside: a stop during the swap then loses nothing.
         """
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/_staged/rows", mode="overwrite")
+        _overwrite(rows.select(*self.schema.names), f"{self.path}/{_STAGED}")
         self._apply_staged()
 
     def _apply_staged(self) -> None:
-        staged = f"{self.path}/_staged/rows"
+        staged = f"{self.path}/{_STAGED}"
         if is_published(self.spark, staged) and not exists(self.spark, f"{staged}/_APPLIED"):
             writer = self._writer(self.spark.read.schema(self.schema).parquet(staged))
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
@@ -106,9 +108,6 @@ class Table:
         gathered = placed.hint("rebalance", *self._partitioning) if self.key else placed
         return gathered.write.partitionBy(*self._partitioning)
 
-    def _has_files(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in folder_entries(self.spark, self.path))
-
     @cached_property
     def _partitioning(self) -> dict[str, Column]:
         columns = {name: F.expr(sql) for name, sql in self.partition_by.items()}
@@ -127,7 +126,7 @@ class Table:
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the one copy at ``path``, and return them as read from there."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
+    _overwrite(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -165,3 +164,8 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, located = hadoop_path(spark, path)
     system.createNewFile(located)
+
+
+def _overwrite(rows: DataFrame, path: str) -> None:
+    """Write with the marker that ``is_published`` looks for, even where the cluster has turned it off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
