@@ -1,13 +1,17 @@
 """Token ids from a ``tokenizers`` vocabulary file, for the operators that pack or store them."""
 
 import os
+import re
 import zlib
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from courtform.llm.ragged import Ragged, offsets_of
 from courtform.llm.tasks import once_per_worker
@@ -15,6 +19,9 @@ from courtform.llm.words import WordMemo, Words, as_strings
 
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's\t2 words,\n\n or  more\r\n\x0b\x0c. "
+# Latin-1 letters, which no Unicode normalisation changes, and perhaps a full stop or comma.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_PLAIN_PROBE = ("a", "Straße,", "ÉTÉ.", "camelCase", "mañana")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,7 +32,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    If white space only separates words for this tokenizer, the library is asked once per distinct word.
+    If white space only separates words for this tokenizer, the library is asked once per distinct word. If it also
+    does no more to a plain word than lower its case and split off its punctuation, such words go straight to its
+    model, which is three times as fast. Probes decide whether either holds.
     """
 
     def __init__(self, definition: str):
@@ -33,25 +42,45 @@ class TextTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         word_by_word = [token for word in _SPACING_PROBE.split() for token in self._encode_text(word)]
-        self._memo = WordMemo(self._encode_words) if word_by_word == self._encode_text(_SPACING_PROBE) else None
+        self._words = WordMemo(self._encode_words) if word_by_word == self._encode_text(_SPACING_PROBE) else None
+
+        model = Tokenizer(self._tokenizer.model)
+        model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._stems = WordMemo(partial(_encode_each, model), slot_bits=21)
+        probe = [*_PLAIN_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
+        probed = self._encode_words(Ragged.from_texts(pa.array(probe)))
+        if [ids.tolist() for ids in probed] != list(map(self._encode_text, probe)):
+            self._stems = None
 
     def encode(self, texts: Ragged) -> Ragged:
         """The 32-bit ids of each text."""
-        if self._memo:
-            return self._memo.encode(Words.split(texts))
+        if self._words:
+            return self._words.encode(Words.split(texts))
         return Ragged.from_rows([self._encode_text(text) for text in as_strings(texts)])
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, spellings: Ragged) -> Ragged:
-        words, ids, counts = as_strings(spellings), [], np.zeros(len(spellings), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        return Ragged(np.array(ids, np.int32), offsets_of(counts))
+        if not self._stems:
+            return _encode_each(self._tokenizer, spellings)
+        matches = map(_PLAIN_WORD.fullmatch, as_strings(spellings))
+        plain = [f"{match[1].lower()} {match[2]}" if match else "" for match in matches]
+        plain = Ragged.from_texts(pa.array(plain, pa.large_string()))
+        others, rows = np.flatnonzero(plain.lengths == 0), np.arange(len(plain))
+        rows[others] = len(plain) + np.arange(len(others))
+        both = [self._stems.encode(Words.split(plain)), _encode_each(self._tokenizer, spellings.take(others))]
+        return Ragged.stack(both).take(rows)
+
+
+def _encode_each(tokenizer: Tokenizer, spellings: Ragged) -> Ragged:
+    words, ids, counts = as_strings(spellings), [], np.zeros(len(spellings), np.int64)
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        counts[first : first + len(some)] = np.bincount(np.fromiter(encoding.word_ids, np.int64), minlength=len(some))
+    return Ragged(np.fromiter(ids, np.int32), offsets_of(counts))
 
 
 def shared_tokenizer(spark: SparkSession, path: str) -> Callable[[], TextTokenizer]:
