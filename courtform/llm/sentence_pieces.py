@@ -100,7 +100,7 @@ class PieceModel:
 
         self._surfaces = pa.array([_surface(piece, kind) for piece, kind in zip(pieces, kinds)], pa.large_binary())
         self._opens_word = np.array([piece in id_of and piece.startswith(SPACE_MARK) for piece in pieces])
-        self._memo = WordMemo(self._encode_words, slot_bits=21)
+        self._memo = WordMemo(self.size, slot_bits=21)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text. A word is a run of spaces with the characters up to the next space."""
@@ -112,7 +112,8 @@ class PieceModel:
         begins[spaced.offsets[:-1][spaced.lengths > 0]] = True
         starts = np.flatnonzero(begins)
         lengths = np.diff(starts, append=len(begins))
-        return self._memo.encode(Words(spaced.values, starts, lengths, np.searchsorted(starts, spaced.offsets)))
+        words = Words(spaced.values, starts, lengths, np.searchsorted(starts, spaced.offsets))
+        return self._memo.encode(words, self._encode_words)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids. A byte piece that is not part of a whole character gives U+FFFD."""

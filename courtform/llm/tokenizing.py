@@ -42,11 +42,12 @@ class TextTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         word_by_word = [token for word in _SPACING_PROBE.split() for token in self._encode_text(word)]
-        self._words = WordMemo(self._encode_words) if word_by_word == self._encode_text(_SPACING_PROBE) else None
+        size = max(self._tokenizer.get_vocab().values()) + 1
+        self._words = WordMemo(size, slot_bits=20) if word_by_word == self._encode_text(_SPACING_PROBE) else None
 
-        model = Tokenizer(self._tokenizer.model)
-        model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self._stems = WordMemo(partial(_encode_each, model), slot_bits=21)
+        self._model_only = Tokenizer(self._tokenizer.model)
+        self._model_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._stems = WordMemo(size, slot_bits=21)
         probe = [*_PLAIN_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
         probed = self._encode_words(Ragged.from_texts(pa.array(probe)))
         if [ids.tolist() for ids in probed] != list(map(self._encode_text, probe)):
@@ -55,7 +56,7 @@ class TextTokenizer:
     def encode(self, texts: Ragged) -> Ragged:
         """The 32-bit ids of each text."""
         if self._words:
-            return self._words.encode(Words.split(texts))
+            return self._words.encode(Words.split(texts), self._encode_words)
         return Ragged.from_rows([self._encode_text(text) for text in as_strings(texts)])
 
     def _encode_text(self, text: str) -> list[int]:
@@ -69,8 +70,8 @@ class TextTokenizer:
         plain = Ragged.from_texts(pa.array(plain, pa.large_string()))
         others, rows = np.flatnonzero(plain.lengths == 0), np.arange(len(plain))
         rows[others] = len(plain) + np.arange(len(others))
-        both = [self._stems.encode(Words.split(plain)), _encode_each(self._tokenizer, spellings.take(others))]
-        return Ragged.stack(both).take(rows)
+        stems = self._stems.encode(Words.split(plain), partial(_encode_each, self._model_only))
+        return Ragged.stack([stems, _encode_each(self._tokenizer, spellings.take(others))]).take(rows)
 
 
 def _encode_each(tokenizer: Tokenizer, spellings: Ragged) -> Ragged:

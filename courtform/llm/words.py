@@ -11,6 +11,7 @@ from courtform.llm.ragged import Ragged, offsets_of, span_indexes
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 40
+_IDS_PER_SLOT = 4
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -92,25 +93,24 @@ class Words:
 
 
 class WordMemo:
-    """Remembers the token ids of recent words, so that ``encode_words`` is asked only about new ones.
+    """Remembers the token ids of recent words by their 64-bit hashes, so that only new words have to be encoded.
 
     Memory is fixed: a word replaces the one whose hash has the same slot, and all is forgotten when the ids fill up.
     """
 
-    def __init__(self, encode_words: Callable[[Ragged], Ragged], slot_bits: int = 22, max_ids: int = 1 << 23):
-        self._encode_words = encode_words
+    def __init__(self, vocabulary_size: int, slot_bits: int):
         self._shift = np.uint64(64 - slot_bits)
         self._slots = np.zeros(1 << slot_bits, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
-        self._ids = np.empty(max_ids, np.int32)
+        self._ids = np.empty(_IDS_PER_SLOT << slot_bits, np.min_scalar_type(vocabulary_size))
         self._used = 0
 
-    def encode(self, words: Words) -> Ragged:
-        """The ids of each text's words, end to end."""
+    def encode(self, words: Words, encode_words: Callable[[Ragged], Ragged]) -> Ragged:
+        """The 32-bit ids of each text's words, end to end. ``encode_words`` must be the same in every call."""
         hashes = words.hashes().values
         entries = self._slots.take(self._slot_of(hashes))
         missing = np.flatnonzero(entries["hash"] != hashes)
         new_hashes, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        new_ids = self._encode_words(words.spellings(missing[first]))
+        new_ids = encode_words(words.spellings(missing[first]))
 
         new_entries = np.empty(len(new_hashes), self._slots.dtype)
         new_entries["hash"], new_entries["count"] = new_hashes, new_ids.lengths
@@ -118,7 +118,7 @@ class WordMemo:
         entries[missing] = new_entries[which]
         ids = self._remember(new_entries, new_ids.values)
         counts = entries["count"].astype(np.int64)
-        return Ragged(ids[span_indexes(entries["start"], counts)], offsets_of(counts)[words.offsets])
+        return Ragged(ids[span_indexes(entries["start"], counts)].astype(np.int32), offsets_of(counts)[words.offsets])
 
     def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self._shift).view(np.int64)
