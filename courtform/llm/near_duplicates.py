@@ -44,7 +44,7 @@ class Similarity:
     percent: int = 80
     bands: int = 32
     rows_per_band: int = 4
-    tile_side: int = 512
+    tile_side: int = 256
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
