@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtform.runtime import hadoop_path, new_folder, session_setting
 
+_RELEASE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+# Tasks work a megabyte at a time, so Spark's default of 64 MB would only cost memory.
+_SMALL_ARROW_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> DataFrame:
     """Write ``rows`` to a Parquet folder, release the shuffle files behind them, and read them back."""
     spark = rows.sparkSession
-    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with session_setting(spark, *_RELEASE_SHUFFLES), session_setting(spark, *_SMALL_ARROW_BATCHES):
         writer = rows.write.option("compression", "zstd").option("parquet.block.size", 32 << 20)
         writer.partitionBy(*partition_by).parquet(path, mode)
     return spark.read.schema(rows.schema).parquet(path)
