@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from courtform.llm.log_bilinear import BOUNDARY, LogBilinear, NormalisedScores, trigrams
 from courtform.llm.ragged import Ragged
+from courtform.llm.salting import lookup
 from courtform.llm.tasks import once_per_worker, struct_array, text_chunks, text_function
 from courtform.llm.words import Words, lower_ascii
 from courtform.llm.workspace import stored, workspace
@@ -185,7 +186,10 @@ def _symbol_score(documents: DataFrame, model: LogBilinear, masses: np.ndarray)
 
 
 def _rare_word_totals(encoded: DataFrame, rare_counts: DataFrame) -> DataFrame:
-    """Per row, how many of its rare tokens were seen in training, and what that adds to its log10 counts."""
-    seen = encoded.select("row", F.explode("rare").alias("token")).join(rare_counts, "token")
+    """Per row, how many of its rare tokens were seen in training, and what that adds to its log10 counts.
+
+    The join is salted, since a word that is rare in training can still fill the held-out texts.
+    """
+    seen = lookup(encoded.select("row", F.explode("rare").alias("token")), rare_counts, ["token"], ["row"])
     gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1))
     return seen.groupBy("row").agg(F.count("*").alias("rare_known"), gain.alias("rare_gain"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.llm.ragged import Ragged, bounded_ranges, run_starts
-from courtform.llm.salting import unused_name, with_group_totals
+from courtform.llm.salting import semi_join, unused_name, with_group_totals
 from courtform.llm.suffix_index import PREFIX_BYTES, TEXT_KEY, SuffixIndex, keyed_texts, picked_suffixes, text_key
 from courtform.llm.tasks import whole_groups
 from courtform.llm.workspace import Workspace, stored, workspace
@@ -62,7 +62,8 @@ def drop_repeated_passages(documents: DataFrame, min_bytes: int = 400, min_words
 def repeated_spans(documents: DataFrame, index: SuffixIndex) -> DataFrame:
     """For each text with repeats, its ``TEXT_KEY`` and ordered ``spans``. ``documents`` are all that are indexed."""
     with workspace(index.spark, "repeats") as space:
-        matched = space.store(index.suffixes().join(index.matched_prefixes().hint("merge"), "prefix", "left_semi"))
+        prefixes = space.store(index.matched_prefixes())
+        matched = space.store(semi_join(index.suffixes(), prefixes, ["prefix"], ["text_id", "start"]))
         place = F.struct(*TEXT_KEY, "start")
         totals = [F.sum("copies").alias("occurrences"), F.min(place).alias("first")]
         stretches = matched.withColumn("prefix", F.xxhash64("prefix"))
@@ -171,8 +172,8 @@ def _window_matches(stretches: DataFrame, min_bytes: int, space: Workspace) -> D
     each = stretches.select("*", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("shift"))
     window = F.xxhash64(F.substring("bytes", F.col("shift") + 1, min_bytes)).alias("window")
     windows = each.select(*TEXT_KEY, (F.col("start") + F.col("shift")).alias("start"), "prefix", window)
-    repeated = space.store(windows.groupBy("prefix", "window").count().where(F.col("count") > 1).drop("count"))
-    twins = windows.join(repeated.hint("merge"), repeated.columns, "left_semi")
+    repeated = space.store(windows.groupBy("prefix", "window").count().where(F.col("count") > 1))
+    twins = semi_join(windows, repeated, ["prefix", "window"], ["text_id", "start"])
     return twins.select(*TEXT_KEY, "start", (F.col("start") + min_bytes).alias("stop"))
 
 

@@ -38,6 +38,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], member: Sequen
     return salted.join(table.join(wanted, list(key)).withColumn(salt, F.explode(salt)), [*key, salt]).drop(salt)
 
 
+def semi_join(rows: DataFrame, sizes: DataFrame, key: Sequence[str], member: Sequence[str]) -> DataFrame:
+    """The rows whose key is in the stored table ``sizes``, which has one row per key with the ``count`` of its rows.
+
+    A key gets one salt for each fair share of a task that it fills, so ordinary keys are not copied. Only the keys with
+    several salts are broadcast, and there are fewer of those than tasks. Rough counts give the same result.
+    """
+    salt, total = unused_name(rows, "salt"), sizes.agg(F.sum("count")).first()[0] or 0
+    fair_share = total // task_count(rows.sparkSession) + 1
+    salts = sizes.select(*key, F.greatest(F.ceil(F.col("count") / fair_share), F.lit(1)).alias(salt))
+    salted = rows.join(F.broadcast(salts.where(F.col(salt) > 1)), list(key), "left")
+    salted = salted.withColumn(salt, F.pmod(F.xxhash64(*member), F.coalesce(salt, F.lit(1))))
+    copied = salts.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
+    return salted.join(copied.hint("merge"), [*key, salt], "left_semi").select(*rows.columns)
+
+
 def number_within(rows: DataFrame, key: str, member: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers the rows of each non-null key from 0 without gaps.
 

@@ -93,10 +93,10 @@ class SuffixIndex:
         Old texts are not needed. After a stop, open the index and add the same batch again.
         """
         grown = replace(self, batches=self.batches + 1)
-        prefixes = suffixes.groupBy("prefix").agg(F.sum("copies").alias("count"))
+        prefixes = suffixes.groupBy("prefix").agg(F.sum("copies").alias("copies"), F.count("*").alias("count"))
         known = self._read_levels(self.levels).select("prefix").distinct().withColumn("known", F.lit(True))
         scanned = prefixes.hint("merge").join(known, "prefix", "left")
-        matches = scanned.where((F.col("count") > 1) | F.col("known")).select("prefix")
+        matches = scanned.where((F.col("copies") > 1) | F.col("known")).select("prefix", "count")
         write_table(matches, self._path(f"matches-{self.batches}"), mode="overwrite")
 
         absorbed = [level for level in self.levels if level not in grown.levels]
@@ -109,9 +109,10 @@ class SuffixIndex:
         return self._read_levels(self.levels)
 
     def matched_prefixes(self) -> DataFrame:
-        """The prefixes that two or more suffixes have, once for every batch that found them."""
+        """Each ``prefix`` that two or more suffixes have, and the ``count`` of its rows in the batches that matched."""
         paths = [self._path(f"matches-{batch}") for batch in range(self.batches)]
-        return self.spark.read.schema("prefix binary").parquet(*paths)
+        matches = self.spark.read.schema("prefix binary, count long").parquet(*paths)
+        return matches.groupBy("prefix").agg(F.sum("count").alias("count"))
 
     def _read_levels(self, levels: list[tuple[int, int]]) -> DataFrame:
         paths = [self._path(f"level-{first}-{stop}") for first, stop in levels]
