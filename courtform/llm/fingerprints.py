@@ -2,13 +2,16 @@
 
 The *lexicon* is the terms of a corpus whose inverse document frequency lies in a band: neither stop words nor typos.
 A text's signature is a hash of its sorted distinct lexicon terms, so it ignores order, repetition, case and noise.
-Further signatures use ever smaller random subsets of the lexicon, which ever larger edits leave untouched.
+Further signatures use random subsets of the lexicon. A few *wide* ones each hold two thirds of it and outlast an edit
+of some words. Many *narrow* ones, which have no term in common and halve in size from level to level, outlast the loss
+of whole paragraphs: whatever the length of a text, some level has only one or two of its terms in each subset.
 
 Everything here is a built-in Spark expression.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,9 @@ from courtform.llm.workspace import stored
 from courtform.runtime import broadcast_if_small
 
 IDF_BAND = (math.log(10), math.log(2_000))
-SUBSET_SHARES = tuple(0.75**power for power in range(1, 25))
+NARROW_SUBSETS_PER_LEVEL = 8
+
+_HEX_DIGITS = 16
 
 
 def distinct_terms(text: Column | str) -> Column:
@@ -42,7 +47,8 @@ def fingerprint_texts(
     texts: DataFrame,
     lexicon: DataFrame,
     key: Sequence[str] = ("doc_id",),
-    subset_shares: Sequence[float] = SUBSET_SHARES,
+    wide_subsets: int = 4,
+    levels: int = 8,
     min_terms: int = 5,
 ) -> DataFrame:
     """One row per ``key`` with its ``fingerprint``: the signature by the whole lexicon, then one per subset.
@@ -52,6 +58,8 @@ def fingerprint_texts(
     so that unrelated short texts do not match. Null is a key like any other, rows that share a key are one text, and
     other columns are ignored. An empty table stays empty. Input that is partitioned by part of the key is not shuffled.
     """
+    if levels > _HEX_DIGITS:
+        raise ValueError(f"There can be at most {_HEX_DIGITS} levels of narrow subsets")
     terms, place, term, whole, kept = (unused_name(texts, name) for name in ("terms", "place", "term", "whole", "kept"))
     listed = texts.select(*key, distinct_terms("text").alias(terms))
     listed = listed.withColumn(whole, F.xxhash64(F.sort_array(terms)))
@@ -62,8 +70,13 @@ def fingerprint_texts(
     each = each.where(F.col(kept).isNotNull() | (F.coalesce(place, F.lit(0)) == 0))
     gathered = each.groupBy(*key).agg(F.sort_array(F.collect_set(kept)).alias(kept), F.min(whole).alias(whole))
     first = F.hex(F.when(F.size(kept) >= min_terms, F.xxhash64(kept)).otherwise(F.col(whole)))
-    others = [_subset_signature(F.col(kept), seed, share) for seed, share in enumerate(subset_shares)]
-    return gathered.select(*key, F.concat_ws("-", first, *others).alias("fingerprint"))
+    wide = [_signature(_wide_subset(kept, seed)) for seed in range(wide_subsets)]
+    signed = gathered.select(*key, kept, F.concat_ws("-", first, *wide).alias("fingerprint"))
+    for level in range(levels):
+        *narrow, rest = _deal(kept, level)
+        fingerprint = F.concat_ws("-", "fingerprint", *map(_signature, narrow))
+        signed = signed.select(*key, rest.alias(kept), fingerprint.alias("fingerprint"))
+    return signed.drop(kept)
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
@@ -78,8 +91,21 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     return F.try_divide(F.size(F.array_remove(agreements, False)), F.size(agreements))
 
 
-def _subset_signature(terms: Column, seed: int, share: float) -> Column:
-    """A term is in a subset if its hash under the subset's seed lies in the lowest ``share`` of all hashes."""
-    limit = min(int((share - 0.5) * 2**64), 2**63 - 1)
-    signature = F.hex(F.xxhash64(F.filter(terms, lambda term: F.xxhash64(term.bitwiseXOR(seed)) <= limit)))
-    return F.replace(signature, F.hex(F.xxhash64(F.array().cast("array<long>"))), F.lit(""))
+def _wide_subset(terms: str, seed: int) -> Column:
+    """The terms whose hash under the subset's seed does not fall in the third that is left out."""
+    return F.filter(terms, lambda term: F.xxhash64(term.bitwiseXOR(seed)) % 3 != 0)
+
+
+def _deal(terms: str, level: int) -> list[Column]:
+    """One hexadecimal digit of their hashes deals half of the terms to a level's subsets. The rest come last."""
+
+    def with_digit(first: int, stop: int) -> Column:
+        return F.filter(terms, lambda term: F.shiftright(term, 4 * level).bitwiseAND(15).isin(*range(first, stop)))
+
+    return [with_digit(*digits) for digits in pairwise([*range(NARROW_SUBSETS_PER_LEVEL + 1), 16])]
+
+
+def _signature(terms: Column) -> Column:
+    """A 32-bit hash of sorted terms, or the empty string for none. It mentions them once, so they are filtered once."""
+    signature, of_none = (F.hash(listed).bitwiseAND(2**32 - 1) for listed in (terms, F.array().cast("array<long>")))
+    return F.ltrim(F.hex(signature.bitwiseXOR(of_none)), F.lit("0"))

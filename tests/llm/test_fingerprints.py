@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,23 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark, prints):
     assert 1 == same > little > much >= whole and whole < 0.1
 
 
+def test_a_term_lies_in_some_wide_subsets_and_at_most_one_narrow_one(prints):
+    filled = np.array([[bool(signature) for signature in found.split("-")[1:]] for found in prints(TERMS)])
+    wide, narrow = filled[:, :4], filled[:, 4:].reshape(len(TERMS), 8, 8)
+    assert wide.mean(axis=0) == pytest.approx(2 / 3, abs=0.08)
+    assert narrow.sum(axis=(1, 2)).max() == 1
+    assert narrow.sum(axis=2).mean(axis=0) == pytest.approx(0.5 ** np.arange(1, 9), abs=0.06)
+
+
+@pytest.mark.parametrize("words", [30, 300])
+def test_a_text_is_recognised_after_a_third_of_it_is_replaced(spark, prints, words):
+    own = [text.split()[:words] for text in TEXTS]
+    edited = [text[: -words // 3] + other[: words // 3] for text, other in pairwise(own)]
+    whole, changed = (prints([" ".join(text) for text in texts]) for texts in (own, edited))
+    rows = small_frame(spark, zip(whole, changed, whole[1:]), "own string, edited string, other string")
+    assert rows.where(likeness("own", "edited") > likeness("own", "other")).count() >= len(edited) - 1
+
+
 def test_odd_texts_repeated_rows_and_null_keys(corpus, lexicon, prints):
     found = prints(ODD_TEXTS)
     assert len(set(found[:3])) == 1 and len(set(found)) == len(ODD_TEXTS) - 2
