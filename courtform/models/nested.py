@@ -36,10 +36,11 @@ def nested_backtest(
     scalings = fit_past_scalings(games)
     if not scalings:
         return small_frame(games.sparkSession, [], _SCHEMA)
-    with cached(matchup_examples(games, Scaling.identity(scalings[max(scalings)].names))) as rows:
-        roles = {season: role for season in distinct_seasons(rows)[start:] if (role := _role(rows, season)) is not None}
+    matchups = matchup_examples(games, Scaling.identity(scalings[max(scalings)].names))
+    with cached(matchups) as rows, cached(rows.drop("features")) as keys:
+        roles = {season: role for season in distinct_seasons(keys)[start:] if (role := _role(keys, season)) is not None}
         ridges = {season: Ridge(alpha * matchup_spans(scalings[season]) ** 2) for season in roles}
-        results = _select_and_test(rows, roles, ridges, count) if roles else []
+        results = _select_and_test(rows, keys, roles, ridges, count) if roles else []
     return small_frame(games.sparkSession, results, _SCHEMA)
 
 
@@ -53,10 +54,12 @@ def _role(rows: DataFrame, season: int) -> Column | None:
     return None if block is None else F.when(trains, block).when(F.col("season") == season, _TESTED).otherwise(_UNUSED)
 
 
-def _select_and_test(rows: DataFrame, roles: Mapping[int, Column], ridges: Mapping[int, Ridge], count: int) -> list:
+def _select_and_test(
+    rows: DataFrame, keys: DataFrame, roles: Mapping[int, Column], ridges: Mapping[int, Ridge], count: int
+) -> list:
     # Rows with the same role in every season form one part. The number of parts depends on the seasons only.
     pattern = F.array(*roles.values())
-    patterns = sorted(row[0] for row in rows.select(pattern).distinct().collect())
+    patterns = sorted(row[0] for row in keys.select(pattern).distinct().collect())
 
     def parts(season: int, wanted: Sequence[int]) -> frozenset[int]:
         place = list(roles).index(season)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from courtform.models.blocks import Block, Blocks
-from courtform.models.folds import FOLD_COUNT, Fold, expanding_folds, time_block
+from courtform.models.folds import CHRONOLOGY, FOLD_COUNT, Fold, expanding_folds, time_block
 from courtform.models.moments import Moments, moments_by_part, pooled
 from courtform.models.ridge import Ridge
 from courtform.runtime import cached, small_frame
@@ -67,7 +67,8 @@ def folded_by_time(examples: DataFrame, folds: int = FOLD_COUNT) -> Iterator[tup
     with ExitStack() as holding:
         # The rows are needed only until the blocks exist, so the passes run beside a single copy of the examples.
         with cached(examples) as rows:
-            block = time_block(rows, folds)
+            with cached(rows.select(*CHRONOLOGY)) as keys:
+                block = time_block(keys, folds)
             blocks = holding.enter_context(Blocks.of(rows, block).held())
         yield FoldedExamples(blocks, moments_by_part(blocks)), [] if block is None else expanding_folds(folds)
 

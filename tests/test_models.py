@@ -18,8 +18,8 @@ from courtform.models.linear import LinearModel, decide, fit, weights_frame, wit
 from courtform.models.logistic import Logistic, win_probability
 from courtform.models.ridge import Ridge
 from courtform.models.selection import forward_select, in_column_order
-from courtform.models.validation import FoldedExamples
-from courtform.runtime import small_frame
+from courtform.models.validation import FoldedExamples, folded_by_time
+from courtform.runtime import cached, small_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.plain.models import PlainRidge
 
@@ -96,6 +96,18 @@ def test_selection_survives_losing_its_cached_rows(spark, examples, monkeypatch)
     assert forward_select(rows.repartition(3), count=3) == undisturbed
 
 
+def test_examples_held_for_many_passes_take_no_heap(spark, examples):
+    def stored():
+        return {info.id(): info for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    before = stored()
+    with cached(examples(*noisy(600))) as rows, folded_by_time(rows) as (data, _):
+        assert data.size(frozenset(data.moments)) == 600
+        held = [info for key, info in stored().items() if key not in before]
+        assert len(held) >= 2
+        assert {(info.memSize(), info.diskSize() > 0) for info in held} == {(0, True)}
+
+
 def test_a_gap_in_the_training_rows_is_an_error(examples):
     with pytest.raises(ValueError, match="finite"):
         fit(examples([[0], [None]], [0, 1]), Ridge())
