@@ -1,6 +1,7 @@
 """The prediction jobs: select and backtest, train and save, score, and forecast."""
 
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,11 @@ def evaluate(
 ) -> DataFrame:
     """Select matchup features and backtest them. Writes the ``predictions``, and writes and returns ``accuracy``."""
     ridge = Ridge(alpha)
-    with cached(games):
-        matchups = durable(matchup_examples(games, fit_scaling(games)))
-    predicted = backtest(_with_selected_features(matchups, folder, count, ridge), ridge, start, step)
+    with ExitStack() as holding:
+        with cached(games):
+            matchups = holding.enter_context(cached(matchup_examples(games, fit_scaling(games))))
+            matchups.count()
+        predicted = backtest(_with_selected_features(matchups, folder, count, ridge), ridge, start, step)
     predicted = predicted.select(*GAME_KEY, "season", "actual", "score", "prediction")
     report = publish(accuracy_report(publish(predicted, f"{folder}/predictions")), f"{folder}/accuracy")
     for pooled in report.where(F.col("scope") == "all").collect():
