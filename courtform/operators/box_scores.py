@@ -14,6 +14,7 @@ from courtform.functions.grids import html_tables
 from courtform.functions.markup import anchor_hrefs
 from courtform.functions.text import leading_date, spell_percent, to_count, to_number, to_year
 from courtform.functions.urls import game_id_of, is_box_score_file, page_name
+from courtform.runtime import in_small_batches
 
 # The page's landmarks: classes of header rows that are not data, and ids of the elements that are read.
 EXTRA_HEADER_CLASSES = ("over_header", "thead")
@@ -27,7 +28,7 @@ UNWANTED_STAT = "bpm"
 
 def table_cells(pages: DataFrame) -> DataFrame:
     """One row per data position of every table that has an id."""
-    tables = pages.select("name", F.inline(html_tables(F.col("html"), EXTRA_HEADER_CLASSES)))
+    tables = in_small_batches(pages).select("name", F.inline(html_tables(F.col("html"), EXTRA_HEADER_CLASSES)))
     columns = tables.select("name", "table_id", F.inline("columns"))
     columns = columns.withColumn("col_idx", F.explode(_positions(F.col("first"), F.col("width"))))
     cells = columns.select("*", F.posexplode("cells").alias("row_idx", "text"))
@@ -43,7 +44,7 @@ def game_pages(pages: DataFrame) -> DataFrame:
 def with_calendar(pages: DataFrame) -> DataFrame:
     """Add ``date``, from the start of the name, and ``season``, from the second link of the navigation."""
     season_link = F.get(anchor_hrefs(inner_html(F.col("html"), F.lit(NAVIGATION))), 1)
-    named = pages.withColumn("season", F.substring_index(page_name(season_link), "_", 1))
+    named = in_small_batches(pages).withColumn("season", F.substring_index(page_name(season_link), "_", 1))
     return named.withColumns({"season": to_year(F.col("season")), "date": leading_date(F.col("name"))})
 
 
@@ -52,7 +53,7 @@ def with_sides(pages: DataFrame) -> DataFrame:
 
     A side has ``team``, ``home``, ``total``, ``n_periods`` and ``tables``, those of its stat tables that exist.
     """
-    tables = pages.withColumn("page_tables", html_tables(F.col("html"), EXTRA_HEADER_CLASSES))
+    tables = in_small_batches(pages).withColumn("page_tables", html_tables(F.col("html"), EXTRA_HEADER_CLASSES))
     tables = tables.withColumn("page_tables", F.map_from_entries("page_tables"))
     line = F.try_element_at("page_tables", F.lit(LINE_SCORE_ID))
     teams, last = F.get(line, 0).cells, F.try_element_at(line, F.lit(-1))

@@ -13,6 +13,7 @@ from courtform.functions.elements import inner_html
 from courtform.functions.markup import page_title
 from courtform.functions.urls import page_name
 from courtform.layout import BOX_SCORE, INDEX, SCHEDULE
+from courtform.runtime import in_small_batches
 
 # The element that is kept of each kind of page.
 SELECTORS = {INDEX: "#content .filter", SCHEDULE: "#all_schedule", BOX_SCORE: "#content"}
@@ -36,7 +37,7 @@ def with_fetch_id(attempts: DataFrame) -> DataFrame:
 
 def with_fragment(log: DataFrame) -> DataFrame:
     """Replace ``html`` by ``fragment``, null for a failed fetch, and add the page's ``name`` and ``timed_out``."""
-    return log.withColumns(
+    return in_small_batches(log).withColumns(
         {
             "name": page_name(F.col("url")),
             "timed_out": F.col("html").isNull(),

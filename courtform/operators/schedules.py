@@ -7,6 +7,7 @@ from courtform.functions.grids import html_tables
 from courtform.functions.text import leading_date, to_count, to_iso_date
 from courtform.functions.urls import is_schedule_file
 from courtform.operators.box_scores import EXTRA_HEADER_CLASSES
+from courtform.runtime import in_small_batches
 
 SCHEDULE_TABLE_ID = "schedule"
 # The first cells of a schedule's row, whatever its headers say.
@@ -30,7 +31,8 @@ def scheduled_games(pages: DataFrame) -> DataFrame:
     ``game_no`` tells apart a pair's games of one day in page order. Where several pages list a game, the one saved
     last counts, then the one with the smallest name. Rows without a real date or two different teams are skipped.
     """
-    tables = league_schedules(pages).withColumn("tables", html_tables(F.col("html"), EXTRA_HEADER_CLASSES))
+    schedules = in_small_batches(league_schedules(pages))
+    tables = schedules.withColumn("tables", html_tables(F.col("html"), EXTRA_HEADER_CLASSES))
     tables = tables.withColumn("columns", F.try_element_at(F.map_from_entries("tables"), F.lit(SCHEDULE_TABLE_ID)))
     cells = F.arrays_zip(*(_cells_at(place).alias(name) for place, name in enumerate(SCHEDULE_CELLS)))
     rows = tables.select("league", "season", "name", "saved_at", F.posexplode(cells).alias("pos", "row"))

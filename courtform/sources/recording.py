@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.vectors import constant
 from courtform.operators.fetches import WAITS, fragment_of, with_fetch_id
-from courtform.runtime import rows_matching
+from courtform.runtime import in_small_batches, rows_matching
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Recording:
         """Fetch-log rows for trying each distinct ``kind`` and ``url`` until it loads or the attempts run out."""
         answers = rows_matching(self.pages.select("url", "attempt", "html"), wanted.select("url"))
         tries = wanted.select("kind", "url", F.explode(constant(range(1, len(self.waits) + 1), "int")).alias("attempt"))
-        answered = tries.join(answers.hint("merge"), ["url", "attempt"], "left")
+        answered = in_small_batches(tries.join(answers.hint("merge"), ["url", "attempt"], "left"))
         answered = answered.withColumn("loaded_at", F.when(fragment_of().isNotNull(), F.col("attempt")))
         last = F.coalesce(F.min("loaded_at").over(Window.partitionBy("kind", "url")), F.lit(len(self.waits)))
         made = answered.withColumn("last", last).where(F.col("attempt") <= F.col("last"))
