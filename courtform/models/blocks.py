@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from courtform.functions.vectors import names_of, to_matrix
-from courtform.runtime import cached, session_setting, task_count
+from courtform.runtime import ARROW_BATCH_SETTING, cached, in_small_batches, session_setting, task_count
 
 # A stored block is small enough to stay in the processor's cache along with its scores.
 STORED_BLOCK_ROWS = 256
@@ -24,7 +24,7 @@ GATHERED_ROWS = 16_384
 # The most partial results of one key that are ever merged in one place.
 MERGE_FAN_IN = 256
 # A pass over stored blocks is twice as fast in batches of this size as with Spark's default of 64 MB.
-_ARROW_BATCH_SIZE = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+_ARROW_BATCH_SIZE = (ARROW_BATCH_SETTING, "1m")
 
 _BLOCKS = pa.schema([("part", pa.int32()), ("features", pa.binary()), ("target", pa.binary())])
 _PARTIALS = pa.schema([("key", pa.int32()), ("numbers", pa.binary())])
@@ -56,7 +56,7 @@ class Blocks:
         """The examples divided by ``part``, or all in part 0."""
         part = F.lit(0) if part is None else part.cast("int")
         table = examples.select(part.alias("part"), "features", F.col("target").cast("int"))
-        return cls(table, names_of(examples, "features"))
+        return cls(in_small_batches(table), names_of(examples, "features"))
 
     @contextmanager
     def held(self) -> Iterator["Blocks"]:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from courtform.functions.vectors import names_of, to_matrix
 from courtform.models.blocks import Blocks
-from courtform.runtime import small_frame
+from courtform.runtime import in_small_batches, small_frame
 
 # Scores this close count as equal, and the lower class wins. This keeps summation order out of the predictions.
 TIE = 1e-9
@@ -127,5 +127,5 @@ def with_prediction_by(examples: DataFrame, part: Column, models: Mapping[int, L
         return pa.StructArray.from_arrays([best, predictions], fields=list(_OUTCOME), mask=pa.array(np.isnan(best)))
 
     outcome = F.arrow_udf(classify, from_arrow_type(_OUTCOME))(part, "features")
-    classified = examples.where(part.isin(list(models))).withColumn("outcome", outcome)
+    classified = in_small_batches(examples).where(part.isin(list(models))).withColumn("outcome", outcome)
     return classified.select("*", "outcome.*").drop("outcome", "features")

@@ -21,7 +21,7 @@ from courtform.functions.vectors import from_matrix, names_of, to_matrix, vector
 from courtform.layout import GAME_KEY
 from courtform.operators.ordering import Cuts, find_cuts
 from courtform.operators.scaling import Scaling
-from courtform.runtime import broadcast_if_small, durable
+from courtform.runtime import broadcast_if_small, durable, in_small_batches
 
 FORM_GAMES = 10
 # The target of a team's last game. The others are 0 for a loss or draw and 1 for a win.
@@ -119,7 +119,7 @@ def with_form(timelines: DataFrame, form_games: int = FORM_GAMES, scaling: Scali
 
     # In this order the rows before a warmed-up game are its own season's, so a task needs no notion of groups.
     ordered = timelines.sortWithinPartitions("team", "slice", "season", *PLAYING_ORDER)
-    return ordered.mapInArrow(roll, schema)
+    return in_small_batches(ordered).mapInArrow(roll, schema)
 
 
 def _trailing_means(values: np.ndarray, earlier: np.ndarray | None, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtform.functions.elements import map_pages
+from courtform.functions.vectors import named
+from courtform.models.blocks import Blocks
 from courtform.operators import box_scores
 from courtform.runtime import ARROW_BATCH_SETTING, in_small_batches, session_setting
 
@@ -29,6 +31,13 @@ def test_pages_reach_python_a_few_megabytes_at_a_time(pages, step):
     assert largest_batch(step(pages), "html") < 3_000_000
 
 
+def test_examples_reach_python_a_few_megabytes_at_a_time(spark):
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    features = named(F.array_repeat(F.col("id").cast("double"), 400), "features", list(map(str, range(400))))
+    examples = spark.range(3_000, numPartitions=1).select(features, F.lit(0).alias("target"))
+    assert largest_batch(Blocks.of(examples).table, "features") < 3_000_000
+
+
 def test_a_batch_size_that_the_session_has_is_kept(spark, pages):
     with session_setting(spark, ARROW_BATCH_SETTING, "32m"):
         assert largest_batch(in_small_batches(pages), "html") >= 20_000_000
