@@ -1,6 +1,6 @@
 """Checks on the team-game table, and on what the feature job makes of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.vectors import names_of
@@ -28,6 +28,7 @@ def mirror_problems(games: DataFrame) -> DataFrame:
     """One row per team-game and ``problem`` that keeps it from being half of a consistent, mirrored pair.
 
     The problems are 'repeated', 'no_twin', 'mirror_mismatch', 'wrong_won' and 'same_day'.
+    Measures are compared by their SHA-256, so that only narrow rows are sorted and shuffled.
     """
     names = names_of(games, "measures")
     half = len(names) // 2
@@ -35,11 +36,14 @@ def mirror_problems(games: DataFrame) -> DataFrame:
         raise ValueError("The measures must be a team's own, followed by the same ones ending in _opp")
     total, total_opp = (F.get("measures", names.index(name)) for name in ("total", "total_opp"))
     wrong_won = F.col("won") != F.coalesce(total > total_opp, F.lit(False))
-    claims = games.groupBy(*GAME_KEY, "team_opp", wrong_won.alias("wrong_won")).agg(
-        F.count("*").alias("copies"), F.first(F.slice("measures", half + 1, half)).alias("claimed")
+    own, claimed = (_digest(F.slice("measures", first, half)) for first in (1, half + 1))
+    claims = (
+        games.select(*GAME_KEY, "team_opp", wrong_won.alias("wrong_won"), claimed.alias("claimed"))
+        .groupBy(*GAME_KEY, "team_opp", "wrong_won")
+        .agg(F.count("*").alias("copies"), F.first("claimed").alias("claimed"))
     )
-    twins = games.select("game_id", F.col("team").alias("team_opp"), F.slice("measures", 1, half).alias("actual"))
-    # Spark takes a vector for a single number when it estimates sizes, and would broadcast far too much.
+    twins = games.select("game_id", F.col("team").alias("team_opp"), own.alias("actual"))
+    # Both sides have a row per team-game, so neither may be broadcast, whatever Spark estimates.
     paired = claims.join(twins.dropDuplicates(["game_id", "team_opp"]).hint("merge"), ["game_id", "team_opp"], "left")
     checks = {
         "repeated": F.col("copies") > 1,
@@ -102,6 +106,11 @@ def season_quantiles(games: DataFrame) -> DataFrame:
     )
 
 
+def _digest(values: Column) -> Column:
+    """The SHA-256 of a vector's exact text, in which nulls and NaN keep their places and -0.0 counts as 0.0."""
+    return F.unhex(F.sha2(F.transform(values, lambda value: value + 0.0).cast("string"), 256))
+
+
 def _same_day_games(games: DataFrame) -> DataFrame:
     neighbours = (step("date").over(in_history()) for step in (F.lag, F.lead))
     timelines = team_timelines(games.select(*GAME_KEY, "season", "date"), reach=1)
