@@ -4,6 +4,7 @@ import csv
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,13 @@ def table_of_pairs(spark, path):
     return Table(spark, str(path), pairs(spark).schema, ["key"], {"initial": "left(key, 1)"}, bucket_by="key")
 
 
+def test_results_and_tables_are_compressed_with_zstandard(spark, tmp_path):
+    publish(pairs(spark, ("a", 1)), str(tmp_path / "result"))
+    table_of_pairs(spark, tmp_path / "table").append(pairs(spark, ("a", 1)))
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    assert [file.row_group(0).column(0).compression for file in files if file.num_rows] == ["ZSTD", "ZSTD"]
+
+
 def test_a_table_applies_its_writes_in_order_and_stays_plain_parquet(spark, tmp_path):
     assert table_of_pairs(spark, tmp_path).read().isEmpty()
     with session_setting(spark, BUCKETS_SETTING, "3"):
