@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 from courtform.functions.vectors import names_of, vector_field
 from courtform.layout import GAME_KEY, measure_names, require_columns
-from courtform.operators.form import latest_form, rolling_form
+from courtform.operators.form import JOIN_IN_PLACE, changed_form, latest_form, rolling_form
 from courtform.operators.matchups import matchup_examples, warmed_up
 from courtform.operators.scaling import Scaling, fit_past_scalings, fit_scaling
 from courtform.operators.team_games import DESCRIPTION
 from courtform.operators.timeline import FORM_GAMES
-from courtform.runtime import cached, rows_matching, small_frame
+from courtform.runtime import cached, rows_matching, session_setting, small_frame
 from courtform.sources.tables import Table, publish
 
 _FORM_COLUMNS = "game_id string, team string, season int, date date, since_game_id string"
@@ -68,7 +68,7 @@ def form_table(spark: SparkSession, folder: str, measures: Sequence[str] = tuple
 
 def build_form(games: DataFrame, folder: str, form_games: int = FORM_GAMES) -> None:
     """Write the form table from scratch."""
-    rows = _full_frames(games, form_games).withColumn("change", F.lit("unchanged"))
+    rows = _full_frames(rolling_form(games, form_games), form_games).withColumn("change", F.lit("unchanged"))
     form_table(games.sparkSession, folder, names_of(games, "measures")).replace(rows)
 
 
@@ -84,9 +84,10 @@ def refresh_form(games: DataFrame, arrivals: DataFrame, folder: str, form_games:
         seasons = touched.agg(F.collect_set("season")).first()[0]
         stored = table.rows_for(touched).select(*GAME_KEY, F.col("since_game_id").alias("stored_since"))
         with cached(rows_matching(games.where(F.col("season").isin(seasons)), touched)) as affected:
-            compared = _full_frames(affected, form_games).join(stored, GAME_KEY, "left")
-            table.upsert(compared.where(~F.equal_null("since_game_id", "stored_since")).withColumn("change", change))
+            changed = _full_frames(changed_form(affected, stored, form_games), form_games)
+            with session_setting(games.sparkSession, *JOIN_IN_PLACE):
+                table.upsert(changed.withColumn("change", change))
 
 
-def _full_frames(games: DataFrame, form_games: int) -> DataFrame:
-    return warmed_up(rolling_form(games, form_games), form_games).drop("game_no")
+def _full_frames(forms: DataFrame, form_games: int) -> DataFrame:
+    return warmed_up(forms, form_games).drop("game_no")
