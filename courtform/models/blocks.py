@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ STORED_BLOCK_ROWS = 256
 SUMMED_BLOCK_ROWS = 4096
 # How many examples a task holds at a time to sort them into blocks, however many parts there are.
 GATHERED_ROWS = 16_384
-# The most partial results of one key that are ever merged in one place.
+# How many tasks' partial results of one key are meant to be merged in one place.
 MERGE_FAN_IN = 256
 # A pass over stored blocks is twice as fast in batches of this size as with Spark's default of 64 MB.
 _ARROW_BATCH_SIZE = (ARROW_BATCH_SETTING, "1m")
@@ -45,11 +45,12 @@ Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table of examples, one per row or, if ``dense``, a block of them per row."""
+    """A table of examples, one per row or, if ``dense``, a block of them per row in so many ``partitions``."""
 
     table: DataFrame
     names: list[str]
     dense: bool = False
+    partitions: int | None = None
 
     @classmethod
     def of(cls, examples: DataFrame, part: Column | None = None) -> "Blocks":
@@ -68,13 +69,13 @@ class Blocks:
                 yield pa.record_batch([[part], [features.tobytes()], [target.tobytes()]], _BLOCKS)
 
         with cached(self.table.mapInArrow(pack, from_arrow_schema(_BLOCKS))) as table:
-            table.count()
+            partitions = table.select(F.spark_partition_id()).distinct().count()
             with session_setting(table.sparkSession, *_ARROW_BATCH_SIZE):
-                yield Blocks(table, self.names, dense=True)
+                yield Blocks(table, self.names, dense=True, partitions=partitions)
 
     def only(self, parts: Iterable[int]) -> "Blocks":
         """The examples of some parts."""
-        return Blocks(self.table.where(F.col("part").isin(sorted(parts))), self.names, self.dense)
+        return replace(self, table=self.table.where(F.col("part").isin(sorted(parts))))
 
     def total(self, kernel: Kernel, merge: Merge = np.add) -> dict[int, np.ndarray]:
         """Merge by key the large flat arrays, such as matrices, that ``kernel`` yields. One per key is collected."""
@@ -99,8 +100,9 @@ class Blocks:
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return encode((row["key"], np.frombuffer(row["numbers"])) for batch in batches for row in batch.to_pylist())
 
-        tasks = task_count(self.table.sparkSession)
-        partials = self.table.coalesce(tasks).mapInArrow(summarise, from_arrow_schema(_PARTIALS))
+        # Coalescing here would make Spark forget which executor holds a cached partition, and fetch it in every pass.
+        tasks = self.partitions or task_count(self.table.sparkSession)
+        partials = self.table.mapInArrow(summarise, from_arrow_schema(_PARTIALS))
         while tasks > collected:
             tasks = ceil(tasks / MERGE_FAN_IN)
             grouped = partials.withColumn("branch", F.spark_partition_id() % tasks).repartition("key", "branch")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
@@ -108,6 +109,15 @@ def test_examples_held_for_many_passes_take_no_heap(spark, examples):
         assert {(info.memSize(), info.diskSize() > 0) for info in held} == {(0, True)}
 
 
+def test_each_held_partition_is_read_by_a_task_of_its_own(examples):
+    def rows_per_task(block):
+        yield TaskContext.get().partitionId(), np.array([len(block.target)])
+
+    with blocks.Blocks.of(examples(*noisy(200)).repartition(9)).held() as held:
+        counts = held.count(rows_per_task)
+    assert sorted(counts) == list(range(9)) and sum(counts.values()) == 200
+
+
 def test_a_gap_in_the_training_rows_is_an_error(examples):
     with pytest.raises(ValueError, match="finite"):
         fit(examples([[0], [None]], [0, 1]), Ridge())
