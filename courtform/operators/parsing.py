@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.functions.text import leading_date
 from courtform.functions.urls import box_score_file
 from courtform.functions.vectors import constant, named, names_of
 from courtform.layout import STATS, measure_names
@@ -25,7 +26,8 @@ from courtform.operators.box_scores import (
 )
 from courtform.operators.team_games import DESCRIPTION
 
-_PAGES_TRIED_FIRST = 20
+# How many of the earliest pages have been parsed after each step of the search for the first sound game.
+_PAGES_TRIED = (20, 400, 8_000)
 
 
 def parse_pages(pages: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
@@ -101,16 +103,20 @@ def pages_to_games(pages: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
 def first_game_stats(pages: DataFrame, required: Sequence[str] = STATS) -> list[str]:
     """The stats of the visitor in the first sound game, in page order; empty if there is no such game.
 
-    That game is nearly always among the first few pages. The others are parsed only if it is not.
+    That game is nearly always among the first few pages. Later ones are parsed only if it is not, in growing steps,
+    and those whose names hold no real date not at all.
     """
-    games = game_pages(pages.select("name", "html"))
-    last_early = games.select("game_id").orderBy("game_id").limit(_PAGES_TRIED_FIRST).agg(F.max("game_id")).first()[0]
-    is_early = F.col("game_id") <= last_early
+    games = game_pages(pages.select("name", "html")).where(F.isnotnull(leading_date(F.col("name"))))
+
+    def earliest(count: int) -> DataFrame:
+        last = games.select("game_id").orderBy("game_id").limit(count).agg(F.max("game_id")).first()[0]
+        return games.where(F.col("game_id") <= last)
 
     def first_sound(candidates: DataFrame) -> str | None:
         return parse_pages(candidates, required).where(F.isnull("reason")).agg(F.min("game_id")).first()[0]
 
-    first_game = first_sound(games.where(is_early)) or first_sound(games.where(~is_early))
+    early_finds = (first_sound(earliest(count)) for count in _PAGES_TRIED)
+    first_game = next(filter(None, early_finds), None) or first_sound(games)
     first_page = pages.where(F.col("name") == box_score_file(F.lit(first_game)))
     visitor = side_summaries(first_page).where(F.col("home") == 0)
     return [row.stat for row in visitor.select(F.inline("summary")).collect()]

@@ -165,6 +165,22 @@ def test_the_first_sound_game_is_found_behind_any_number_of_broken_pages(frame):
     assert parsing.first_game_stats(frame("score_pages", broken + sound), ["fg"]) == ["fg", "first", "mp"]
 
 
+@pytest.mark.parametrize(("broken_day", "most_parsed"), [("20190230", 20), ("20190228", 420)])
+def test_broken_early_pages_do_not_get_all_pages_parsed_for_the_stat_list(frame, monkeypatch, broken_day, most_parsed):
+    parse_pages, parsed = parsing.parse_pages, []
+
+    def count_and_parse(pages, stats):
+        parsed.append(pages.count())
+        return parse_pages(pages, stats)
+
+    monkeypatch.setattr(parsing, "parse_pages", count_and_parse)
+    days = [broken_day] * 30 + ["20210101"] * 1000
+    blank = [(f"{day}{number}.html", "", samples.JUNE) for number, day in enumerate(days)]
+    sound = ("20200101.html", samples.box_score(basic=["FG"], advanced=["MP"]), samples.JUNE)
+    assert parsing.first_game_stats(frame("score_pages", [*blank, sound]), ["fg"]) == ["fg", "mp"]
+    assert sum(parsed) <= most_parsed
+
+
 def test_only_small_scans_are_dealt_out_anew(spark):
     assert runtime.spread(spark.range(9, numPartitions=1), "id").rdd.getNumPartitions() == 4
     many = spark.range(9, numPartitions=50)
