@@ -35,6 +35,11 @@ def test_a_semi_join_keeps_each_matching_row_once(rows):
     assert semi_join(rows, sizes.limit(0), ["key"], ["member"]).isEmpty()
 
 
+def test_a_common_key_costs_a_semi_join_no_second_join(rows, capsys):
+    semi_join(rows, rows.groupBy("key").count(), ["key"], ["member"]).explain()
+    assert capsys.readouterr().out.count("Join ") == 1
+
+
 def test_lookups_and_totals_reach_every_row(rows):
     expected = [(key, member, "theirs", KEYS.count(key)) for member, key in enumerate(KEYS)]
     for found in (
