@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.functions.vectors import expanded
 from courtform.models.blocks import Blocks
 from courtform.models.folds import FIRST_TESTED_SEASON, distinct_seasons, walk_forward
 from courtform.models.linear import Learner, with_prediction_by
@@ -26,7 +27,7 @@ def backtest(
     with cached(examples) as rows:
         training = walk_forward(distinct_seasons(rows), start, step)
         if isinstance(model, Estimator):
-            predicted = _with_estimator(rows, model, training)
+            predicted = _with_estimator(expanded(rows, "features"), model, training)
         else:
             season = F.col("season")
             predicted = with_prediction_by(rows, season, model.fit_each(Blocks.of(rows, season), training))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from courtform.functions.vectors import names_of, to_matrix
+from courtform.functions.compact import Coding
+from courtform.functions.vectors import coding_of, names_of, to_matrix
 from courtform.runtime import ARROW_BATCH_SETTING, cached, in_small_batches, session_setting, task_count
 
 # A stored block is small enough to stay in the processor's cache along with its scores.
@@ -45,19 +46,23 @@ Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table of examples, one per row or, if ``dense``, a block of them per row in so many ``partitions``."""
+    """A table of examples, one per row or, if ``dense``, a block of them per row in so many ``partitions``.
+
+    Examples with a ``coding`` are gathered and held compact. Only the block that a kernel works on is expanded.
+    """
 
     table: DataFrame
     names: list[str]
     dense: bool = False
     partitions: int | None = None
+    coding: Coding | None = None
 
     @classmethod
     def of(cls, examples: DataFrame, part: Column | None = None) -> "Blocks":
         """The examples divided by ``part``, or all in part 0."""
         part = F.lit(0) if part is None else part.cast("int")
         table = examples.select(part.alias("part"), "features", F.col("target").cast("int"))
-        return cls(in_small_batches(table), names_of(examples, "features"))
+        return cls(in_small_batches(table), names_of(examples, "features"), coding=coding_of(examples, "features"))
 
     @contextmanager
     def held(self) -> Iterator["Blocks"]:
@@ -71,7 +76,7 @@ class Blocks:
         with cached(self.table.mapInArrow(pack, from_arrow_schema(_BLOCKS))) as table:
             partitions = table.select(F.spark_partition_id()).distinct().count()
             with session_setting(table.sparkSession, *_ARROW_BATCH_SIZE):
-                yield Blocks(table, self.names, dense=True, partitions=partitions)
+                yield replace(self, table=table, dense=True, partitions=partitions)
 
     def only(self, parts: Iterable[int]) -> "Blocks":
         """The examples of some parts."""
@@ -89,13 +94,17 @@ class Blocks:
 
     def _reduce(self, read: Reader, kernel: Kernel, merge: Merge, collected: int) -> dict[int, np.ndarray]:
         """Merge within each task, then in a tree of tasks until at most ``collected`` results per key are left."""
+        coding = self.coding
+
+        def expand(block: Block) -> Block:
+            return block._replace(features=coding.values(block.features)) if coding else block
 
         def encode(items: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
             for key, numbers in _merged(items, merge).items():
                 yield pa.record_batch([[key], [numbers.astype(float).tobytes()]], _PARTIALS)
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return encode(item for block in read(batches) for item in kernel(block))
+            return encode(item for block in read(batches) for item in kernel(expand(block)))
 
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return encode((row["key"], np.frombuffer(row["numbers"])) for batch in batches for row in batch.to_pylist())
@@ -110,20 +119,22 @@ class Blocks:
         return _merged(((key, np.frombuffer(numbers)) for key, numbers in partials.collect()), merge)
 
     def _reader(self) -> Reader:
-        width, read_batch = len(self.names), _dense_blocks if self.dense else _blocks_of_rows
-        return lambda batches: (block for batch in batches for block in read_batch(batch, width))
+        width, coding, read_batch = len(self.names), self.coding, _dense_blocks if self.dense else _blocks_of_rows
+        return lambda batches: (block for batch in batches for block in read_batch(batch, width, coding))
 
 
-def _blocks_of_rows(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
-    parts, features, target = batch["part"].to_numpy(), to_matrix(batch["features"], width), batch["target"].to_numpy()
+def _blocks_of_rows(batch: pa.RecordBatch, width: int, coding: Coding | None) -> Iterator[Block]:
+    parts, target = batch["part"].to_numpy(), batch["target"].to_numpy()
+    features = coding.to_words(batch["features"]) if coding else to_matrix(batch["features"], width)
     for part in np.unique(parts):
         yield Block(int(part), features[parts == part], target[parts == part])
 
 
-def _dense_blocks(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
+def _dense_blocks(batch: pa.RecordBatch, width: int, coding: Coding | None) -> Iterator[Block]:
+    kind, columns = (np.int64, coding.words) if coding else (float, width)
     for part, features, target in zip(*batch.columns, strict=True):
         labels = np.frombuffer(target.as_buffer(), np.int32)
-        yield Block(part.as_py(), np.frombuffer(features.as_buffer()).reshape(len(labels), width), labels)
+        yield Block(part.as_py(), np.frombuffer(features.as_buffer(), kind).reshape(len(labels), columns), labels)
 
 
 def _in_blocks_of(size: int, blocks: Iterable[Block]) -> Iterator[Block]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from courtform.functions.vectors import names_of, to_matrix
+from courtform.functions.vectors import matrix_reader, names_of
 from courtform.models.blocks import Blocks
 from courtform.runtime import in_small_batches, small_frame
 
@@ -113,12 +113,12 @@ def with_prediction(examples: DataFrame, model: LinearModel | None) -> DataFrame
 
 def with_prediction_by(examples: DataFrame, part: Column, models: Mapping[int, LinearModel]) -> DataFrame:
     """Like ``with_prediction``, with each row scored by the model of its part. Other parts are left out."""
-    names = names_of(examples, "features")
+    names, read = names_of(examples, "features"), matrix_reader(examples, "features")
     if any(list(model.names) != names for model in models.values()):
         raise ValueError("The model was fitted to other features than the examples have")
 
     def classify(parts: pa.Array, vectors: pa.Array) -> pa.Array:
-        part_of_row, features = parts.to_numpy(), to_matrix(vectors, len(names))
+        part_of_row, features = parts.to_numpy(), read(vectors)
         best, predictions = np.zeros(len(features)), np.zeros(len(features), np.int32)
         for key, model in models.items():
             chosen = part_of_row == key

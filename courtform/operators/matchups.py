@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.functions.vectors import named
+from courtform.functions.vectors import coding_of, expanded, named
 from courtform.operators.scaling import Scaling
 from courtform.operators.team_games import DESCRIPTION
 from courtform.operators.timeline import (
@@ -18,6 +18,7 @@ from courtform.operators.timeline import (
     in_season,
     own_rows,
     team_timelines,
+    with_compact_form,
     with_form,
     with_next_game,
     with_target,
@@ -43,16 +44,26 @@ def form_examples(games: DataFrame, scaling: Scaling, form_games: int = FORM_GAM
     return rows.select(*DESCRIPTION, "target", named(F.concat("features", "form"), "features", names))
 
 
-def matchup_examples(games: DataFrame, scaling: Scaling, form_games: int = FORM_GAMES) -> DataFrame:
-    """Team-games whose next opponent is warmed up too: features, own form, next venue, then the opponent's form."""
-    pairs = with_next_opponent(with_features_and_form(games, scaling, form_games), ["form"])
-    features = F.concat("features", "form", F.array(F.col("home_next").cast("double")), "opponent.form")
-    return pairs.select(
+def matchup_examples(
+    games: DataFrame, scaling: Scaling, form_games: int = FORM_GAMES, compact: bool = False
+) -> DataFrame:
+    """Team-games whose next opponent is warmed up too: features, own form, next venue, then the opponent's form.
+
+    The vectors are compact while they are shuffled. With ``compact`` they stay so, which all models accept and which
+    keeps their caches small; otherwise they become arrays at the end.
+    """
+    timelines = _looking_ahead(scaling.apply_compact(games.select(*DESCRIPTION, "measures")), form_games)
+    rows = warmed_up(own_rows(with_compact_form(timelines, form_games, ["season", "won", "home_next"])), form_games)
+    names, form = matchup_feature_names(scaling.names, form_games), coding_of(rows, "form")
+    # This leaves out the last element, the opponent's own next venue.
+    coding = (coding_of(rows, "features") + form + form).only(range(len(names)))
+    examples = with_next_opponent(rows, ["form"]).select(
         *DESCRIPTION,
         "target",
         *(f"{name}_next" for name in _NEXT_GAME),
-        named(features, "features", matchup_feature_names(scaling.names, form_games)),
+        named(F.concat("features", "form", "opponent.form"), "features", names, coding),
     )
+    return examples if compact else expanded(examples, "features")
 
 
 def form_names(features: Sequence[str], form_games: int = FORM_GAMES, side: str = "") -> list[str]:

@@ -3,20 +3,28 @@
 Fitting and applying are separate, so that ranges learnt from past seasons can be applied to a new one.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtform.functions.vectors import constant, finite, named, names_of
-from courtform.runtime import small_frame
+from courtform.functions.compact import Coding, Slot
+from courtform.functions.vectors import constant, finite, named, names_of, to_matrix
+from courtform.runtime import in_small_batches, small_frame
 
 # A free-throw share is blank when no free throw was tried, which counts as 0.
 ZERO_WHEN_BLANK = ("ft_pct", "ft_pct_max", "ft_pct_opp", "ft_pct_max_opp")
 
+# A compact vector keeps a feature as a double if it has more decimals than this or needs larger whole numbers.
+MAX_DECIMALS = 6
+MAX_WHOLE_NUMBER = 2**31
+# It also does if the feature lies so many spans from zero that a mean would lose digits when scaled afterwards.
+MAX_SPANS_FROM_ZERO = 1_000
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -44,14 +52,28 @@ class Scaling:
 
     def for_matrices(self, measures: Sequence[str]) -> Callable[[np.ndarray], np.ndarray]:
         """``apply`` for rows that are in NumPy already, where it costs next to nothing."""
-        positions = [measures.index(name) for name in self.names]
-        fillers, lows, spans = np.array(self._fillers, dtype=float), np.array(self.lows), self.spans
-
-        def scale(matrix: np.ndarray) -> np.ndarray:
-            values = matrix.take(positions, axis=1)
-            return (np.where(np.isfinite(values), values, fillers) - lows) / spans
-
-        return scale
+        fill, lows, spans = self._filling(measures), np.array(self.lows), self.spans
+        return lambda matrix: (fill(matrix) - lows) / spans
+
+    def apply_compact(self, games: DataFrame) -> DataFrame:
+        """``apply`` with exactly the same values in a compact vector. A pass over all rows finds the bits they need."""
+        measures = names_of(games, "measures")
+        fill, lows, spans = self._filling(measures), np.array(self.lows), self.spans
+        extents = _extents(in_small_batches(games), fill, len(self.names))
+        coding = Coding.of(map(_slot, extents, lows.tolist(), spans.tolist()))
+        units = np.array([slot.unit for slot in coding.slots], float)
+        bases = np.array([slot.base for slot in coding.slots], float)
+
+        def encode(vectors: pa.Array) -> pa.Array:
+            values = fill(to_matrix(vectors, len(measures)))
+            scaled = (values - lows) / spans
+            encoded = coding.vectors(np.where(coding.is_double, scaled, np.rint(values * units) - bases))
+            if not np.array_equal(coding.values(coding.to_words(encoded)), scaled, equal_nan=np.isnan(scaled).any()):
+                raise ValueError("The games changed between two passes over them")
+            return encoded
+
+        features = named(F.arrow_udf(encode, "binary")("measures"), "features", self.names, coding)
+        return games.select("*", features).drop("measures")
 
     def count_outside(self, games: DataFrame) -> Column:
         """How many of a row's features lie outside the fitted range."""
@@ -72,6 +94,15 @@ class Scaling:
     def _fillers(self) -> list[float | None]:
         return [0.0 if name in ZERO_WHEN_BLANK else None for name in self.names]
 
+    def _filling(self, measures: Sequence[str]) -> Callable[[np.ndarray], np.ndarray]:
+        positions, fillers = [measures.index(name) for name in self.names], np.array(self._fillers, dtype=float)
+
+        def fill(matrix: np.ndarray) -> np.ndarray:
+            values = matrix.take(positions, axis=1)
+            return np.where(np.isfinite(values), values, fillers)
+
+        return fill
+
     def _ranges(self, games: DataFrame) -> Column:
         positions = map(names_of(games, "measures").index, self.names)
         fields = "pos", "filler", "low", "high", "span"
@@ -129,5 +160,41 @@ def fit_past_scalings(games: DataFrame) -> dict[int, Scaling]:
     return {season: Scaling.from_rows(group) for season, group in groupby(rows, key=lambda row: row.season)}
 
 
+def _extents(games: DataFrame, fill: Callable[[np.ndarray], np.ndarray], features: int) -> list[Row | None]:
+    """Per feature, its ``least`` and ``most`` value and the ``decimals`` that spell all values; None without rows."""
+    width = len(names_of(games, "measures"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least, most, decimals = np.full(features, np.inf), np.full(features, -np.inf), np.zeros(features, np.int64)
+        for batch in batches:
+            values = fill(to_matrix(batch["measures"], width))
+            least = np.fmin(least, values.min(axis=0, initial=np.inf))
+            most = np.fmax(most, values.max(axis=0, initial=-np.inf))
+            while (too_few := (decimals <= MAX_DECIMALS) & ~_is_spelt_with(decimals, values)).any():
+                decimals += too_few
+        yield pa.record_batch({"pos": np.arange(features), "least": least, "most": most, "decimals": decimals})
+
+    per_task = games.select("measures").mapInArrow(measure, "pos long, least double, most double, decimals long")
+    totals = F.min("least").alias("least"), F.max("most").alias("most"), F.max("decimals").alias("decimals")
+    found = {row.pos: row for row in per_task.groupBy("pos").agg(*totals).collect()}
+    return [found.get(pos) for pos in range(features)]
+
+
+def _is_spelt_with(decimals: np.ndarray, values: np.ndarray) -> np.ndarray:
+    units = (10**decimals).astype(float)
+    with np.errstate(over="ignore"):
+        return (np.rint(values * units) / units == values).all(axis=0)
+
+
+def _slot(extent: Row | None, low: float, span: float) -> Slot:
+    if extent is None or extent.decimals > MAX_DECIMALS:
+        return Slot()
+    unit, size = 10**extent.decimals, max(abs(extent.least), abs(extent.most))
+    if size * unit > MAX_WHOLE_NUMBER or size > MAX_SPANS_FROM_ZERO * span:
+        return Slot()
+    base = round(extent.least * unit)
+    return Slot(round(extent.most * unit) - base, base, unit, low, span)
+
+
 def _filled(known: Column) -> Column:
     return F.coalesce(finite(F.get("measures", known.pos)), known.filler)

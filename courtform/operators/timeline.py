@@ -13,11 +13,13 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtform.functions.vectors import from_matrix, names_of, to_matrix, vector_field
+from courtform.functions.compact import Coding, Slot
+from courtform.functions.vectors import coding_of, from_matrix, names_of, to_matrix, vector_field
 from courtform.layout import GAME_KEY
 from courtform.operators.ordering import Cuts, find_cuts
 from courtform.operators.scaling import Scaling
@@ -114,22 +116,44 @@ def with_form(timelines: DataFrame, form_games: int = FORM_GAMES, scaling: Scali
             if scale:
                 values = scale(values)
                 rows = rows.append_column("features", from_matrix(values))
-            means, earlier = _trailing_means(values, earlier, form_games)
-            yield rows.append_column("form", from_matrix(means, absent=batch["game_no"].to_numpy() < form_games))
+            totals, earlier = _trailing_sums(values, earlier, form_games)
+            warming_up = batch["game_no"].to_numpy() < form_games
+            yield rows.append_column("form", from_matrix(totals / form_games, absent=warming_up))
 
-    # In this order the rows before a warmed-up game are its own season's, so a task needs no notion of groups.
-    ordered = timelines.sortWithinPartitions("team", "slice", "season", *PLAYING_ORDER)
-    return in_small_batches(ordered).mapInArrow(roll, schema)
+    return _in_rolling_order(timelines).mapInArrow(roll, schema)
 
 
-def _trailing_means(values: np.ndarray, earlier: np.ndarray | None, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of each row and those before it, and the rows that the next batch needs as its ``earlier`` ones."""
+def with_compact_form(timelines: DataFrame, form_games: int = FORM_GAMES, appended: Sequence[str] = ()) -> DataFrame:
+    """``with_form`` for compact ``features``. The ``form`` is compact too, and ends with the columns ``appended``."""
+    features = coding_of(timelines, "features")
+    form = Coding.of([slot.averaged(form_games) for slot in features.slots] + [Slot()] * len(appended))
+    names = [*names_of(timelines, "features"), *appended]
+    schema = StructType([*timelines.schema, vector_field("form", names, form)])
+
+    def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = None
+        for batch in batches:
+            numbers = features.numbers(features.to_words(batch["features"]))
+            totals, earlier = _trailing_sums(numbers, earlier, form_games)
+            own = (batch[name].cast(pa.float64()).to_numpy(zero_copy_only=False) for name in appended)
+            forms = form.vectors(np.column_stack([totals, *own])).cast(batch["features"].type)
+            yield batch.append_column("form", pc.if_else(batch["game_no"].to_numpy() < form_games, None, forms))
+
+    return _in_rolling_order(timelines).mapInArrow(roll, schema)
+
+
+def _in_rolling_order(timelines: DataFrame) -> DataFrame:
+    """In this order the rows before a warmed-up game are its own season's, so a task needs no notion of groups."""
+    return in_small_batches(timelines.sortWithinPartitions("team", "slice", "season", *PLAYING_ORDER))
+
+
+def _trailing_sums(values: np.ndarray, earlier: np.ndarray | None, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of each row and those before it, and the rows that the next batch needs as its ``earlier`` ones."""
     run = np.concatenate([np.zeros((length - 1, values.shape[1])) if earlier is None else earlier, values])
     run[np.isinf(run)] = np.nan
     total = run[: len(values)].copy()
     for step in range(1, length):
         total += run[step : step + len(values)]
-    total /= length
     return total, run[len(values) :]
 
 

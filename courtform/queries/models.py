@@ -185,7 +185,7 @@ def score_calibration(spark: SparkSession, dataset: str) -> DataFrame:
 
 def _matchups(spark: SparkSession, dataset: str) -> DataFrame:
     games = team_games(spark, dataset)
-    return matchup_examples(games, fit_scaling(games))
+    return matchup_examples(games, fit_scaling(games), compact=True)
 
 
 def _single_games(spark: SparkSession, dataset: str) -> DataFrame:
