@@ -36,7 +36,7 @@ def nested_backtest(
     scalings = fit_past_scalings(games)
     if not scalings:
         return small_frame(games.sparkSession, [], _SCHEMA)
-    matchups = matchup_examples(games, Scaling.identity(scalings[max(scalings)].names))
+    matchups = matchup_examples(games, Scaling.identity(scalings[max(scalings)].names), compact=True)
     with cached(matchups) as rows, cached(rows.drop("features")) as keys:
         roles = {season: role for season in distinct_seasons(keys)[start:] if (role := _role(keys, season)) is not None}
         ridges = {season: Ridge(alpha * matchup_spans(scalings[season]) ** 2) for season in roles}
