@@ -89,7 +89,8 @@ def cv_score(spark: SparkSession, dataset: str) -> DataFrame:
         "matchup": Variant(features=[*own_form, "home_next", *opponent_form]),
         "all": Variant(),
     }
-    scores = cross_validate(matchup_examples(games, scaling), variants).withColumnRenamed("variant", "feature_set")
+    examples = matchup_examples(games, scaling, compact=True)
+    scores = cross_validate(examples, variants).withColumnRenamed("variant", "feature_set")
     accuracy = F.avg(F.col("n_correct") / F.col("n_test")).over(Window.partitionBy("feature_set"))
     return scores.withColumn("mean_accuracy", accuracy)
 
