@@ -162,7 +162,7 @@ def form_window_search(spark: SparkSession, dataset: str) -> DataFrame:
     scaling = fit_scaling(games)
 
     def trial(length: int) -> DataFrame:
-        with cached(matchup_examples(games, scaling, length)) as examples:
+        with cached(matchup_examples(games, scaling, length, compact=True)) as examples:
             size = F.lit(examples.count()).cast("bigint").alias("n_matchups")
             return backtest(examples).agg(F.lit(length).alias("n_games"), size, *accuracy_columns())
 
