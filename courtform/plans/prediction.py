@@ -116,7 +116,7 @@ def forecast_fixtures(store: DataFrame, folder: str, alpha: float = 1.0, count:
     append_new_pages(of_kind(store, BOX_SCORE), folder)
     games, ridge = read_games(store.sparkSession, folder), Ridge(alpha)
     scaling = fit_scaling(games)
-    examples = _with_selected_features(durable(matchup_examples(games, scaling)), folder, count, ridge)
+    examples = _with_selected_features(durable(matchup_examples(games, scaling, compact=True)), folder, count, ridge)
     model = fit(examples, ridge) if names_of(examples, "features") else None
     fixtures = open_fixtures(scheduled_games(of_kind(store, SCHEDULE)), games)
     with cached(fixtures):
