@@ -49,7 +49,7 @@ def evaluate(
     ridge = Ridge(alpha)
     with ExitStack() as holding:
         with cached(games):
-            matchups = holding.enter_context(cached(matchup_examples(games, fit_scaling(games))))
+            matchups = holding.enter_context(cached(matchup_examples(games, fit_scaling(games), compact=True)))
             matchups.count()
         predicted = backtest(_with_selected_features(matchups, folder, count, ridge), ridge, start, step)
     predicted = predicted.select(*GAME_KEY, "season", "actual", "score", "prediction")
