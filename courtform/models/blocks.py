@@ -73,7 +73,7 @@ class Blocks:
             for part, features, target in _in_blocks_of(STORED_BLOCK_ROWS, read(batches)):
                 yield pa.record_batch([[part], [features.tobytes()], [target.tobytes()]], _BLOCKS)
 
-        with cached(self.table.mapInArrow(pack, from_arrow_schema(_BLOCKS))) as table:
+        with cached(self.table.mapInArrow(pack, from_arrow_schema(_BLOCKS)), batch_rows=1) as table:
             partitions = table.select(F.spark_partition_id()).distinct().count()
             with session_setting(table.sparkSession, *_ARROW_BATCH_SIZE):
                 yield replace(self, table=table, dense=True, partitions=partitions)

@@ -5,6 +5,7 @@ warm-up games of each season; form, next game and opponent are then taken from t
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,9 @@ from courtform.operators.timeline import (
     with_target,
 )
 
+# A partition of matchups is sorted in one task and, once cached, fetched whole by a task on another executor.
+GAMES_PER_PARTITION = 100_000
+
 _NEXT_GAME = ("game_id", "date", "home", "team_opp", "season", "won")
 
 
@@ -57,7 +61,7 @@ def matchup_examples(
     names, form = matchup_feature_names(scaling.names, form_games), coding_of(rows, "form")
     # This leaves out the last element, the opponent's own next venue.
     coding = (coding_of(rows, "features") + form + form).only(range(len(names)))
-    examples = with_next_opponent(rows, ["form"]).select(
+    examples = with_next_opponent(_in_bounded_partitions(rows, games.count()), ["form"]).select(
         *DESCRIPTION,
         "target",
         *(f"{name}_next" for name in _NEXT_GAME),
@@ -100,8 +104,7 @@ def next_opponent(columns: Sequence[str]) -> Column:
     A game is the next game of at most one row per team, so each window holds one or two rows. Unlike a self-join,
     the window computes and shuffles its input once.
     """
-    sides = "team", "team_opp_next"
-    meeting = Window.partitionBy("game_id_next", "date_next", F.least(*sides), F.greatest(*sides)).orderBy("team")
+    meeting = Window.partitionBy(*_next_meeting()).orderBy("team")
     own = F.struct(*columns)
     against_itself = F.when(F.col("team") == F.col("team_opp_next"), own)
     other = F.coalesce(F.lead(own).over(meeting), F.lag(own).over(meeting), against_itself)
@@ -114,6 +117,19 @@ def with_next_opponent(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return upcoming.withColumn("opponent", next_opponent(columns)).where(F.col("opponent").isNotNull())
 
 
+def _next_meeting() -> list[Column]:
+    sides = "team", "team_opp_next"
+    return [F.col("game_id_next"), F.col("date_next"), F.least(*sides), F.greatest(*sides)]
+
+
+def _in_bounded_partitions(rows: DataFrame, games: int) -> DataFrame:
+    """The shuffle that ``next_opponent`` needs, into more partitions for more ``games`` instead of larger ones."""
+    if games <= GAMES_PER_PARTITION:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * ceil(games / (cores * GAMES_PER_PARTITION)), *_next_meeting())
+
+
 def _looking_ahead(games: DataFrame, form_games: int) -> DataFrame:
     return with_next_game(with_target(team_timelines(games, form_games)), _NEXT_GAME, form_games)
 
