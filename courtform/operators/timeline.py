@@ -10,6 +10,7 @@ side that its own rows can see. The other steps are plain windows over ``(team,
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from courtform.functions.vectors import coding_of, from_matrix, names_of, to_mat
 from courtform.layout import GAME_KEY
 from courtform.operators.ordering import Cuts, find_cuts
 from courtform.operators.scaling import Scaling
-from courtform.runtime import broadcast_if_small, durable, in_small_batches
+from courtform.runtime import broadcast_if_small, durable, in_small_batches, task_count
 
 FORM_GAMES = 10
 # The target of a team's last game. The others are 0 for a loss or draw and 1 for a win.
@@ -31,6 +32,11 @@ NO_NEXT_GAME = 2
 
 PLAYING_ORDER = ("date", "game_id")
 
+# A task sorts its games by season, by history and by season again, and holds all three copies at once.
+GAMES_PER_TASK = 50_000
+# A batch of compact vectors takes many times its size once unpacked, so only this many are unpacked at a time.
+UNPACKED_ROWS = 1_024
+
 
 def team_timelines(games: DataFrame, reach: int = FORM_GAMES) -> DataFrame:
     """Group distinct team-games for windows that look at most ``reach`` games of a season back or ahead.
@@ -39,7 +45,9 @@ def team_timelines(games: DataFrame, reach: int = FORM_GAMES) -> DataFrame:
     """
     if reach < 1:
         raise ValueError("A window must span at least one game")
-    cuts = _cuts_in_long_histories(games)
+    total = games.count()
+    tasks = max(task_count(games.sparkSession), ceil(total / GAMES_PER_TASK))
+    cuts = _cuts_in_long_histories(games, total, tasks)
     if cuts.has_flood:
         games = games.dropDuplicates(GAME_KEY)
     if cuts.keys:
@@ -47,7 +55,9 @@ def team_timelines(games: DataFrame, reach: int = FORM_GAMES) -> DataFrame:
         first_no = F.coalesce(F.first("known_no").over(in_season().rowsBetween(Window.unboundedPreceding, 0)), F.lit(1))
     else:
         sliced, first_no = games.withColumns({"slice": F.lit(0), "borrowed": F.lit(False)}), F.lit(1)
-    numbered = sliced.repartition("team", "slice").withColumns(
+    # Without a number Spark merges partitions by their compressed size, which suits only a small table.
+    partitions = [tasks] if total > GAMES_PER_TASK else []
+    numbered = sliced.repartition(*partitions, "team", "slice").withColumns(
         {
             "game_no": first_no.cast("bigint") + F.dense_rank().over(in_season()) - 1,
             "is_copy": F.equal_null("game_id", F.lag("game_id").over(in_season())),
@@ -132,7 +142,7 @@ def with_compact_form(timelines: DataFrame, form_games: int = FORM_GAMES, append
 
     def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = None
-        for batch in batches:
+        for batch in _in_pieces(batches, UNPACKED_ROWS):
             numbers = features.numbers(features.to_words(batch["features"]))
             totals, earlier = _trailing_sums(numbers, earlier, form_games)
             own = (batch[name].cast(pa.float64()).to_numpy(zero_copy_only=False) for name in appended)
@@ -147,6 +157,10 @@ def _in_rolling_order(timelines: DataFrame) -> DataFrame:
     return in_small_batches(timelines.sortWithinPartitions("team", "slice", "season", *PLAYING_ORDER))
 
 
+def _in_pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size))
+
+
 def _trailing_sums(values: np.ndarray, earlier: np.ndarray | None, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The sum of each row and those before it, and the rows that the next batch needs as its ``earlier`` ones."""
     run = np.concatenate([np.zeros((length - 1, values.shape[1])) if earlier is None else earlier, values])
@@ -157,9 +171,9 @@ def _trailing_sums(values: np.ndarray, earlier: np.ndarray | None, length: int)
     return total, run[len(values) :]
 
 
-def _cuts_in_long_histories(games: DataFrame) -> Cuts:
+def _cuts_in_long_histories(games: DataFrame, total: int, tasks: int) -> Cuts:
     """The cuts of teams that fill at least one slice. All other teams stay whole."""
-    cuts = find_cuts(games, ["team", *PLAYING_ORDER])
+    cuts = find_cuts(games, ["team", *PLAYING_ORDER], total, tasks)
     per_team = Counter(key["team"] for key in cuts.keys)
     return replace(cuts, keys=[key for key in cuts.keys if per_team[key["team"]] > 1])
 
