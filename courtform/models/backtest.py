@@ -1,5 +1,7 @@
 """Walk-forward backtests: every season is predicted by a model that has seen earlier seasons only."""
 
+from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.ml import Estimator
@@ -17,15 +19,21 @@ from courtform.runtime import cached, durable
 
 
 def backtest(
-    examples: DataFrame, model: Learner | Estimator = Ridge(), start: int = FIRST_TESTED_SEASON, step: int = 1
+    examples: DataFrame,
+    model: Learner | Estimator = Ridge(),
+    start: int = FIRST_TESTED_SEASON,
+    step: int = 1,
+    seasons: Sequence[int] | None = None,
+    cache: bool = True,
 ) -> DataFrame:
     """The examples of the tested seasons, without features, with their ``actual`` target and the ``prediction``.
 
     ``Ridge`` and ``Logistic`` fit all seasons in shared passes and also give a ``score``. Any classifier of
     ``pyspark.ml`` works too, fitted once per season. With too few seasons there are no rows.
+    Unless given, the examples' ``seasons`` are listed now. Turn ``cache`` off if they are read from a cache already.
     """
-    with cached(examples) as rows:
-        training = walk_forward(distinct_seasons(rows), start, step)
+    with cached(examples) if cache else nullcontext(examples) as rows:
+        training = walk_forward(distinct_seasons(rows) if seasons is None else seasons, start, step)
         if isinstance(model, Estimator):
             predicted = _with_estimator(expanded(rows, "features"), model, training)
         else:

@@ -16,6 +16,8 @@ from courtform.operators.scaling import Scaling
 from courtform.operators.team_games import DESCRIPTION
 from courtform.operators.timeline import (
     FORM_GAMES,
+    TimelineKeys,
+    held_keys,
     in_season,
     own_rows,
     team_timelines,
@@ -56,12 +58,14 @@ def matchup_examples(
     The vectors are compact while they are shuffled. With ``compact`` they stay so, which all models accept and which
     keeps their caches small; otherwise they become arrays at the end.
     """
-    timelines = _looking_ahead(scaling.apply_compact(games.select(*DESCRIPTION, "measures")), form_games)
+    scaled = scaling.apply_compact(games.select(*DESCRIPTION, "measures"))
+    with held_keys(games) as keys:
+        timelines = _looking_ahead(scaled, form_games, keys)
     rows = warmed_up(own_rows(with_compact_form(timelines, form_games, ["season", "won", "home_next"])), form_games)
     names, form = matchup_feature_names(scaling.names, form_games), coding_of(rows, "form")
     # This leaves out the last element, the opponent's own next venue.
     coding = (coding_of(rows, "features") + form + form).only(range(len(names)))
-    examples = with_next_opponent(_in_bounded_partitions(rows, games.count()), ["form"]).select(
+    examples = with_next_opponent(_in_bounded_partitions(rows, keys.total), ["form"]).select(
         *DESCRIPTION,
         "target",
         *(f"{name}_next" for name in _NEXT_GAME),
@@ -130,8 +134,8 @@ def _in_bounded_partitions(rows: DataFrame, games: int) -> DataFrame:
     return rows.repartition(cores * ceil(games / (cores * GAMES_PER_PARTITION)), *_next_meeting())
 
 
-def _looking_ahead(games: DataFrame, form_games: int) -> DataFrame:
-    return with_next_game(with_target(team_timelines(games, form_games)), _NEXT_GAME, form_games)
+def _looking_ahead(games: DataFrame, form_games: int, keys: TimelineKeys | None = None) -> DataFrame:
+    return with_next_game(with_target(team_timelines(games, form_games, keys)), _NEXT_GAME, form_games)
 
 
 def with_features_and_form(games: DataFrame, scaling: Scaling, form_games: int = FORM_GAMES) -> DataFrame:

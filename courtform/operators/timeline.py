@@ -9,8 +9,10 @@ side that its own rows can see. The other steps are plain windows over ``(team,
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from courtform.functions.vectors import coding_of, from_matrix, names_of, to_mat
 from courtform.layout import GAME_KEY
 from courtform.operators.ordering import Cuts, find_cuts
 from courtform.operators.scaling import Scaling
-from courtform.runtime import broadcast_if_small, durable, in_small_batches, task_count
+from courtform.runtime import broadcast_if_small, cached, durable, in_small_batches, task_count
 
 FORM_GAMES = 10
 # The target of a team's last game. The others are 0 for a loss or draw and 1 for a win.
@@ -38,20 +40,36 @@ GAMES_PER_TASK = 50_000
 UNPACKED_ROWS = 1_024
 
 
-def team_timelines(games: DataFrame, reach: int = FORM_GAMES) -> DataFrame:
+class TimelineKeys(NamedTuple):
+    """All that it takes to plan the slices: each row's team, season and playing order, and the number of rows."""
+
+    rows: DataFrame
+    total: int
+
+
+@contextmanager
+def held_keys(games: DataFrame) -> Iterator[TimelineKeys]:
+    """The keys of ``games``, read in one pass and cached without the measures."""
+    with cached(games.select("team", "season", *PLAYING_ORDER)) as rows:
+        yield TimelineKeys(rows, rows.count())
+
+
+def team_timelines(games: DataFrame, reach: int = FORM_GAMES, keys: TimelineKeys | None = None) -> DataFrame:
     """Group distinct team-games for windows that look at most ``reach`` games of a season back or ahead.
 
     Adds ``game_no``, the row's place in its team's season from 1, and the working columns ``slice`` and ``borrowed``.
+    The slices are planned now, in up to three passes over ``games`` or, if given, their ``keys``. The result does not
+    read the keys, so they can be released at once.
     """
     if reach < 1:
         raise ValueError("A window must span at least one game")
-    total = games.count()
+    key_rows, total = keys or TimelineKeys(games, games.count())
     tasks = max(task_count(games.sparkSession), ceil(total / GAMES_PER_TASK))
-    cuts = _cuts_in_long_histories(games, total, tasks)
+    cuts = _cuts_in_long_histories(key_rows, total, tasks)
     if cuts.has_flood:
-        games = games.dropDuplicates(GAME_KEY)
+        games, key_rows = games.dropDuplicates(GAME_KEY), key_rows.dropDuplicates(GAME_KEY)
     if cuts.keys:
-        sliced = _overlapping_slices(games, cuts, reach)
+        sliced = _overlapping_slices(games, key_rows, cuts, reach)
         first_no = F.coalesce(F.first("known_no").over(in_season().rowsBetween(Window.unboundedPreceding, 0)), F.lit(1))
     else:
         sliced, first_no = games.withColumns({"slice": F.lit(0), "borrowed": F.lit(False)}), F.lit(1)
@@ -178,10 +196,11 @@ def _cuts_in_long_histories(games: DataFrame, total: int, tasks: int) -> Cuts:
     return replace(cuts, keys=[key for key in cuts.keys if per_team[key["team"]] > 1])
 
 
-def _overlapping_slices(games: DataFrame, cuts: Cuts, reach: int) -> DataFrame:
+def _overlapping_slices(games: DataFrame, key_rows: DataFrame, cuts: Cuts, reach: int) -> DataFrame:
     is_long = F.col("team").isin(sorted({key["team"] for key in cuts.keys}))
-    placed = games.withColumn("own_slice", F.when(is_long, cuts.slice_of_row()).otherwise(0))
-    edges = broadcast_if_small(durable(_slice_edges(placed.where(is_long), len(cuts.keys) + 1, reach)))
+    own_slice = F.when(is_long, cuts.slice_of_row()).otherwise(0)
+    placed, placed_keys = (rows.withColumn("own_slice", own_slice) for rows in (games, key_rows))
+    edges = broadcast_if_small(durable(_slice_edges(placed_keys.where(is_long), len(cuts.keys) + 1, reach)))
     seen_from = F.sequence(F.coalesce("first_slice", "own_slice"), F.coalesce("last_slice", "own_slice"))
     return (
         placed.join(edges, GAME_KEY, "left")

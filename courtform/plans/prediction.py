@@ -10,7 +10,7 @@ from courtform.functions.vectors import keep_elements, names_of
 from courtform.layout import BOX_SCORE, GAME_KEY, SCHEDULE
 from courtform.models.backtest import accuracy_report, backtest
 from courtform.models.fixtures import pick_winners
-from courtform.models.folds import FIRST_TESTED_SEASON
+from courtform.models.folds import FIRST_TESTED_SEASON, distinct_seasons
 from courtform.models.linear import LinearModel, fit, weights_frame, with_prediction
 from courtform.models.ridge import Ridge
 from courtform.models.selection import FEATURES_TO_SELECT, candidates_frame, forward_select
@@ -50,8 +50,10 @@ def evaluate(
     with ExitStack() as holding:
         with cached(games):
             matchups = holding.enter_context(cached(matchup_examples(games, fit_scaling(games), compact=True)))
-            matchups.count()
-        predicted = backtest(_with_selected_features(matchups, folder, count, ridge), ridge, start, step)
+            # This pass also fills the cache of matchups while the games are still held.
+            seasons = distinct_seasons(matchups)
+        selected = _with_selected_features(matchups, folder, count, ridge)
+        predicted = backtest(selected, ridge, start, step, seasons, cache=False)
     predicted = predicted.select(*GAME_KEY, "season", "actual", "score", "prediction")
     report = publish(accuracy_report(publish(predicted, f"{folder}/predictions")), f"{folder}/accuracy")
     for pooled in report.where(F.col("scope") == "all").collect():
