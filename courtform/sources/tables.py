Count a batch's team-seasons once in stream_rolling_form

Symptom: stream_rolling_form read every cached batch five times, four of them only to learn its team-seasons, and looked up the touched partitions twice.
Evidence: On 443,954 team-games in three batches it ran 54 stages and 476 tasks and read 1,149 MB.
Fix: The games per team-season are counted once per batch. The partitions, the lookup of stored rows and n_games all come from these counts, and the upsert reuses the partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1745 -> 1498 s, shuffle 4.68 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 13.39 -> 6.60 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 4702 -> 4221 s, shuffle 27.65 -> 27.26 GB, spill 0.38 -> 0.36 GB, read 79.86 -> 39.11 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 875 -> 841 MB; with hot keys, at 1 GB of input CPU 1586 -> 1301 s, shuffle 4.68 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 13.39 -> 6.60 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -57,9 +57,12 @@ class Table:
         touched = rows.withColumns(self._partitioning).agg(F.collect_set(name)).first()[0]
         return F.array_contains(constant(touched, "string"), name)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The rows that equal one of ``keys``, which must hold the columns that decide a row's partition."""
-        return rows_matching(self.read(self.partitions_of(keys)), keys)
+    def rows_for(self, keys: DataFrame, partitions: Column | None = None) -> DataFrame:
+        """The rows that equal one of ``keys``, which must hold the columns that decide a row's partition.
+
+        Unless given, the ``partitions`` of the keys are looked up now.
+        """
+        return rows_matching(self.read(self.partitions_of(keys) if partitions is None else partitions), keys)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to those already there."""

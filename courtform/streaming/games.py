@@ -81,13 +81,14 @@ def track_form(games: DataFrame, folder: str, form_games: int = FORM_GAMES) -> D
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table = current_form_table(batch.sparkSession, folder, measures)
-        with cached(batch):
-            arrived = _last_games(batch, form_games).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            seasons = _with_stored_games(arrived, table.rows_for(batch.select(*_TEAM_SEASON)))
+        with cached(batch), cached(batch.groupBy(*_TEAM_SEASON).agg(F.count("*").alias("n_games"))) as touched:
+            partitions = table.partitions_of(touched)
+            arrived = _last_games(batch, touched, form_games).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            seasons = _with_stored_games(arrived, table.rows_for(touched.select(*_TEAM_SEASON), partitions))
             newest_first = F.slice(F.sort_array("recent", asc=False), 1, form_games)
             last, form = F.element_at("recent", -1), form_of(F.col("recent"), measures, form_games)
             current = seasons.withColumn("recent", F.reverse(newest_first))
-            table.upsert(current.select("*", last.game_id.alias("game_id"), last.date.alias("date"), form))
+            table.upsert(current.select("*", last.game_id.alias("game_id"), last.date.alias("date"), form), partitions)
 
     distinct = games.select(*_TEAM_SEASON, *PLAYING_ORDER, "measures").dropDuplicates(GAME_KEY)
     return writer_for(distinct, folder, "current_form").foreachBatch(merge)
@@ -137,9 +138,9 @@ def _with_stored_games(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _last_games(games: DataFrame, count: int) -> DataFrame:
-    """Per team-season, ``n_games`` and the ``recent`` ones. Each task applies the rank limit before the shuffle."""
+def _last_games(games: DataFrame, team_seasons: DataFrame, count: int) -> DataFrame:
+    """The ``team_seasons`` with their ``recent`` games. Each task applies the rank limit before the shuffle."""
     newest_first = Window.partitionBy(*_TEAM_SEASON).orderBy(*map(F.desc, PLAYING_ORDER))
     newest = games.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= count)
     recent = newest.groupBy(*_TEAM_SEASON).agg(F.collect_list(F.struct(*PLAYING_ORDER, "measures")).alias("recent"))
-    return recent.join(games.groupBy(*_TEAM_SEASON).agg(F.count("*").alias("n_games")), _TEAM_SEASON)
+    return recent.join(team_seasons, _TEAM_SEASON)
