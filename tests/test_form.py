@@ -1,9 +1,12 @@
 """A refresh finds the changed forms where they are computed."""
 
-from courtform.plans.features import build_form, refresh_form
+from courtform.operators.form import changed_form
+from courtform.plans.features import build_form, form_table, refresh_form
 from courtform.runtime import session_setting
 from courtform.sources import datasets
 from courtform.sources.tables import Table
+from tests.compare import assert_same_rows
+from tests.passes import game, packed, watched
 
 
 def shuffled_columns(node):
@@ -25,3 +28,31 @@ def test_forms_are_not_shuffled_to_be_compared(spark, awkward_dataset, tiny_slic
     ):
         refresh_form(games, games.where("day(date) <= 3"), str(tmp_path))
     assert "measures" in shuffled and "form" not in shuffled
+
+
+def test_a_build_reads_the_games_once_for_keys_and_once_for_measures(spark, tiny_slices, tmp_path):
+    games, passes = watched(packed(spark, [game(day) for day in range(60)]))
+    build_form(games, str(tmp_path))
+    assert form_table(spark, str(tmp_path)).read().count() == 51
+    assert passes() == 2
+
+
+def test_a_comparison_reads_the_games_once_more_to_place_the_stored_keys(spark, tiny_slices):
+    games, passes = watched(packed(spark, [game(day) for day in range(60)]))
+    stored = spark.createDataFrame([("2020-009", "A", "2020-000")], ["game_id", "team", "stored_since"])
+    assert sum(row.form is not None for row in changed_form(games, stored).collect()) == 50
+    assert passes() == 3
+
+
+def test_a_refresh_takes_null_keys_copies_and_no_arrivals(spark, tiny_slices, tmp_path):
+    # Made-up games. Those without a team, and those without a season, have a form of their own.
+    keyless = [row for day in (1, 2) for row in (game(day, team=None), game(day, "C", season=None))]
+    known = [game(day) for day in range(30) if day != 20] + [game(7)] * 20 + keyless
+    late = [game(20), game(20), game(7), game(1, "D", game_id=None)]
+    build_form(packed(spark, known), str(tmp_path), form_games=2)
+    for arrivals in ([], late):
+        refresh_form(packed(spark, known + arrivals), packed(spark, arrivals), str(tmp_path), form_games=2)
+    changes = {20: "inserted", 21: "updated"}
+    expected = [(f"2020-{day:03}", "A", [day - 0.5], changes.get(day, "unchanged")) for day in range(1, 30)]
+    expected += [("2020-002", None, [1.5], "unchanged"), ("None-002", "C", [1.5], "unchanged")]
+    assert_same_rows(form_table(spark, str(tmp_path)).read().select("game_id", "team", "form", "change"), expected)
